@@ -4,13 +4,14 @@ Orders with the same set are counted once with a weight, because bundles repeat.
 the catalogue, however many lines its order has.
 """
 
+import functools
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.numbers import ratio
 from tallyloom.operators.keyed import earliest_per_key, top_per_key
 from tallyloom.workspace import materialize, materialize_and_measure
 
@@ -38,6 +39,10 @@ def orders_per_sku(sets: DataFrame) -> DataFrame:
     return held.groupBy("sku").agg(F.sum("orders").alias("sku_orders"))
 
 
+def _after_position(skus: str) -> Column:
+    return F.slice(skus, F.col("position") + 2, F.size(skus))
+
+
 def pair_counts(sets: DataFrame, min_orders: int, large_set: int = 500) -> DataFrame:
     """Exactly the pairs ``sku_a`` < ``sku_b`` that at least ``min_orders`` orders hold, with ``pair_orders``.
 
@@ -60,10 +65,9 @@ def pair_counts(sets: DataFrame, min_orders: int, large_set: int = 500) -> DataF
         )
         sets = sets.where(~one_off_and_large).unionByName(remainders)
 
-    later_skus = F.slice("skus", F.col("position") + 2, F.size("skus"))
     pairs = (
         sets.select("skus", "orders", F.posexplode("skus").alias("position", "sku_a"))
-        .select("sku_a", F.explode(later_skus).alias("sku_b"), "orders")
+        .select("sku_a", F.explode(_after_position("skus")).alias("sku_b"), "orders")
         .groupBy("sku_a", "sku_b")
         .agg(F.sum("orders").alias("pair_orders"))
     )
@@ -103,25 +107,47 @@ def pair_affinity(orders: DataFrame, min_orders: int) -> DataFrame:
 def frequent_sets(orders: DataFrame, min_orders: int, min_support: float) -> DataFrame:
     """All SKU sets held by at least ``min_orders`` orders and by the share ``min_support`` of them.
 
-    Parallel FP-Growth drops the rare SKUs first and never lists the subsets of an order.
+    Sets grow by one SKU per pass. An order is carried along as a frequent ``prefix`` and the ``later`` SKUs
+    that could still extend it, and equal remainders merge. Only SKUs that are frequent after that prefix stay,
+    and there are at most (mean order size / ``min_support``) of those, however large one order is. MLlib's
+    FP-Growth is not used because a very large order overflows the stack in its recursive trees.
     """
-    orders, order_count = materialize_and_measure(orders.select("skus"), F.count("*"))
+    sets, order_count = distinct_sets(orders)
     threshold = max(min_orders, math.ceil(Fraction(str(min_support)) * order_count))
-    if threshold > order_count:
-        found = orders.select("skus", F.lit(0).cast("long")).limit(0)
-    else:
-        miner = FPGrowth(
-            itemsCol="skus",
-            # FP-Growth rounds the share up to a count; half an order less keeps that safe from float error.
-            minSupport=(threshold - 0.5) / order_count,
-            numPartitions=orders.sparkSession.sparkContext.defaultParallelism,
+    remainders = sets.select(F.array().cast("array<string>").alias("prefix"), F.col("skus").alias("later"), "orders")
+    extended = F.array_append("prefix", F.col("sku"))
+    levels = []
+    while True:
+        counts = (
+            remainders.select("prefix", F.explode("later").alias("sku"), "orders")
+            .groupBy("prefix", "sku")
+            .agg(F.sum("orders").alias("count_order"))
+            .where(F.col("count_order") >= threshold)
+            .groupBy("prefix")
+            .agg(F.sort_array(F.collect_list(F.struct("sku", "count_order"))).alias("found"))
+        )
+        counts, can_grow = materialize_and_measure(counts, F.some(F.size("found") > 1))
+        levels.append(counts)
+        if not can_grow:
+            break
+        pruned = materialize(
+            remainders.where(F.size("later") > 1)
+            .join(counts.where(F.size("found") > 1).select("prefix", F.col("found.sku").alias("frequent")), "prefix")
+            .groupBy("prefix", F.array_intersect("frequent", "later").alias("later"))
+            .agg(F.sum("orders").alias("orders"))
+        )
+        remainders = pruned.select("*", F.posexplode("later").alias("position", "sku")).select(
+            extended.alias("prefix"), _after_position("later").alias("later"), "orders"
+        )
+    return (
+        functools.reduce(DataFrame.union, levels)
+        .select("prefix", F.inline("found"))
+        .select(
+            extended.alias("skus"),
+            F.size(extended).alias("item_count"),
+            "count_order",
+            ratio("count_order", F.lit(order_count)).alias("support"),
         )
-        found = miner.fit(orders).freqItemsets
-    return found.toDF("skus", "count_order").select(
-        F.sort_array("skus").alias("skus"),
-        F.size("skus").alias("item_count"),
-        "count_order",
-        (F.col("count_order") / max(order_count, 1)).alias("support"),
     )
 
 

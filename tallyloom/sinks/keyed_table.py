@@ -122,4 +122,4 @@ class KeyedTable:
         return self.read(self._state["written"])
 
     def _partition(self) -> Column:
-        return F.expr(self._state["partitioning"]).cast("long").cast("string")
+        return F.coalesce(F.expr(self._state["partitioning"]).cast("long").cast("string"), F.lit("none"))

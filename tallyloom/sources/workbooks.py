@@ -5,6 +5,8 @@ depend on how the rows are divided among files.
 """
 
 import functools
+import posixpath
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +37,12 @@ def _as_workbooks(files: DataFrame, folder: str) -> DataFrame:
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The .xlsx files at any depth of a folder: ``file_name`` within it, ``received_at`` and ``file_bytes``."""
-    return _as_workbooks(spark.read.load(folder, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS), folder)
+    files = _as_workbooks(spark.read.load(folder, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS), folder)
+    # Spark lists a file of no bytes but gives no row for it, which would hide a failed delivery.
+    root = storage.uri_path(spark, folder)
+    listed = [(posixpath.relpath(unquote(urlsplit(uri).path), root),) for uri in files.inputFiles()]
+    empty = spark.createDataFrame(listed, "file_name string").join(files, "file_name", "left_anti")
+    return files.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
 
 
 def watch_workbook_folder(spark: SparkSession, folder: str, files_per_batch: int = 1_000) -> DataFrame:

@@ -22,6 +22,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def uri_path(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path`` within its file system, without scheme or host."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().getPath()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in a folder, without the hidden ones. A missing folder has none."""
     system, location = _locate(spark, folder)

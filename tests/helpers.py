@@ -94,3 +94,26 @@ def assert_matches_sql(result, data_dir, sql):
     expected = query(data_dir, sql)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert_same_rows(result, expected)
+
+
+def least_connected(edges):
+    """Each node of some edges, with the least node that it is connected to."""
+    groups = {node: {node} for edge in edges for node in edge}
+    for one, other in edges:
+        if groups[one] is not groups[other]:
+            merged = groups[one] | groups[other]
+            groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
+
+
+def fail_once(monkeypatch, owner, name, when=lambda *arguments: True):
+    """Make the first call of a function for which ``when`` holds raise, as if the job had been stopped there."""
+    original, pending = getattr(owner, name), [True]
+
+    def interrupted(*arguments):
+        if pending and when(*arguments):
+            pending.clear()
+            raise InterruptedError("stopped by the test")
+        return original(*arguments)
+
+    monkeypatch.setattr(owner, name, interrupted)
