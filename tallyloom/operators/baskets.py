@@ -15,6 +15,7 @@ from tallyloom.operators.catalogue import canonical_skus
 from tallyloom.operators.keyed import top_per_key
 from tallyloom.operators.reshape import spread_items
 from tallyloom.operators.statistics import histogram, summarize
+from tallyloom.workspace import as_lookup
 
 ITEM_KEY = ["order_no", "sku", "description"]
 # A frequent-items sketch with m counters errs by at most this many times the number of rows over m.
@@ -31,7 +32,7 @@ def order_items(lines: DataFrame, products: DataFrame, code: str = "mat_no") ->
     return (
         lines.where(F.col("order_no").isNotNull())
         .select("order_no", F.col(code).alias("code"), "quantity")
-        .join(canonical_skus(products), "code")
+        .join(as_lookup(canonical_skus(products)), "code")
         .groupBy(*ITEM_KEY)
         .agg(sum_or_zero(F.col("quantity") * F.col("copies")).alias("quantity"))
     )

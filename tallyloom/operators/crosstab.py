@@ -15,7 +15,7 @@ from tallyloom.functions.text import clean_branch, header_unit
 from tallyloom.operators.reshape import pivot_measures
 from tallyloom.screening import Screened, first_reason
 from tallyloom.sources.workbooks import NUMERIC_CELLS
-from tallyloom.workspace import materialize
+from tallyloom.workspace import as_lookup, materialize, materialize_for_join
 
 SHEET = ["file_name", "sheet_name"]
 
@@ -53,9 +53,9 @@ def _starts_measures() -> Column:
 
 def layout_report(cells: DataFrame) -> DataFrame:
     """Per sheet, faulty or not: where its parts are, its ``body_rows`` and its ``repeated_articles``."""
-    markers = materialize(locate_markers(cells))
+    markers, strategy = materialize_for_join(locate_markers(cells))
     counts = (
-        cells.join(markers, SHEET)
+        cells.join(markers.hint(strategy), SHEET)
         .where(_is_article() | _starts_measures())
         .groupBy(*SHEET, F.when(_is_article(), F.col("cell_value")).alias("article"))
         .agg(
@@ -73,19 +73,21 @@ def layout_report(cells: DataFrame) -> DataFrame:
 
 
 def flatten_headers(cells: DataFrame) -> DataFrame:
-    """One row per sheet and measure column, with its ``branch_id`` and ``unit`` and the sheet's markers.
+    """One row per sheet and column that matters, with the sheet's markers and any ``reason`` to reject its layout.
 
-    A sheet whose layout is unusable has a ``reason`` on its rows, of which it has at least one. The window
-    that fills the merged labels runs over two sheet rows only.
+    Those columns are the article column, and each measure with its ``branch_id`` and ``unit``. The window that
+    fills the merged labels runs over two sheet rows only.
     """
     row, value = F.col("row_idx"), F.col("cell_value")
-    markers = materialize(locate_markers(cells))
-    header_cells = cells.join(markers, SHEET).where((F.col("header_row") - row).isin(0, 1))
+    markers, strategy = materialize_for_join(locate_markers(cells))
+    header_cells = cells.join(markers.hint(strategy), SHEET).where((F.col("header_row") - row).isin(0, 1))
+    article_columns = markers.withColumn("col_idx", F.lit(0))
     rightward = Window.partitionBy(*SHEET).orderBy("col_idx", "row_idx")
     label = F.last(F.when(row < F.col("header_row"), value), ignorenulls=True).over(rightward)
-    headers = markers.unionByName(header_cells, allowMissingColumns=True).select(
+    headers = article_columns.unionByName(header_cells, allowMissingColumns=True).select(
         *markers.columns,
         "col_idx",
+        "row_idx",
         ((row == F.col("header_row")) & F.some(_starts_measures()).over(rightward)).alias("is_measure"),
         clean_branch(label).alias("branch_id"),
         header_unit(value).alias("unit"),
@@ -104,24 +106,21 @@ def flatten_headers(cells: DataFrame) -> DataFrame:
     }
     return (
         headers.withColumn("reason", first_reason(faults))
-        .where(F.col("is_measure") | (F.isnull("col_idx") & F.isnotnull("reason")))
-        .drop("is_measure", "period_row")
+        .where(F.col("is_measure") | row.isNull())
+        .drop("is_measure", "period_row", "row_idx")
     )
 
 
 def _figures(cells: DataFrame, headers: DataFrame) -> DataFrame:
     """The numeric body cells of well laid out sheets, each with its article, branch, unit and date."""
-    usable = headers.where(F.isnull("reason"))
-    articles = (
-        cells.join(usable.select(*SHEET, "header_row").distinct(), SHEET)
-        .where(_is_article())
-        .select(*SHEET, "row_idx", F.col("cell_value").alias("shop_barcode"))
-    )
+    in_article_column = F.col("col_idx") == 0
+    wanted = headers.where(F.isnull("reason") & (in_article_column | F.col("unit").isin(*MEASURES)))
+    barcode = F.max(F.when(_is_article(), F.col("cell_value"))).over(Window.partitionBy("row_idx", *SHEET))
     return (
         cells.where(F.col("cell_type").isin(*NUMERIC_CELLS))
-        .select(*SHEET, "row_idx", "col_idx", F.col("cell_value").try_cast("double").alias("figure"))
-        .join(usable.where(F.col("unit").isin(*MEASURES)), [*SHEET, "col_idx"])
-        .join(articles, [*SHEET, "row_idx"])
+        .join(wanted, [*SHEET, "col_idx"])
+        .withColumns({"shop_barcode": barcode, "figure": F.col("cell_value").try_cast("double")})
+        .where(F.isnotnull("shop_barcode") & ~in_article_column)
     )
 
 
@@ -144,10 +143,10 @@ def tidy_rows(cells: DataFrame) -> Screened:
     Total columns, footers and barcodes stored as text are left out. A sheet is rejected whole if its layout
     is unusable or if it gives one article, branch and unit twice.
     """
-    headers = materialize(flatten_headers(cells))
-    pivoted = materialize(_by_article_and_branch(_figures(cells, headers)))
-    ambiguous = _ambiguous_sheets(pivoted)
-    rows = pivoted.join(ambiguous, SHEET, "left_anti")
+    headers, strategy = materialize_for_join(flatten_headers(cells))
+    pivoted = materialize(_by_article_and_branch(_figures(cells, headers.hint(strategy))))
+    ambiguous, strategy = materialize_for_join(_ambiguous_sheets(pivoted))
+    rows = pivoted.join(ambiguous.hint(strategy), SHEET, "left_anti")
     malformed = headers.where(F.isnotnull("reason")).select(*SHEET, "reason").distinct()
     return Screened(
         rows.select(*SHEET, "shop_barcode", "branch_id", *MEASURES.values(), "sale_date"),
@@ -157,7 +156,7 @@ def tidy_rows(cells: DataFrame) -> Screened:
 
 def wrong_totals(cells: DataFrame, tolerance: float) -> DataFrame:
     """The body rows and units, in accepted sheets, whose ``stated_total`` is not the ``branch_sum``."""
-    figures = materialize(_figures(cells, materialize(flatten_headers(cells))))
+    figures = materialize(_figures(cells, as_lookup(flatten_headers(cells))))
     total_column = F.when(F.col("branch_id") == TOTAL_MARKER, F.col("col_idx"))
     return (
         figures.groupBy(*SHEET, "row_idx", "unit", "shop_barcode")
@@ -166,5 +165,5 @@ def wrong_totals(cells: DataFrame, tolerance: float) -> DataFrame:
             sum_or_zero(F.when(_is_branch(), F.col("figure"))).alias("branch_sum"),
         )
         .where(F.round(F.abs(F.col("stated_total") - F.col("branch_sum")), 8) > tolerance)
-        .join(_ambiguous_sheets(_by_article_and_branch(figures)), SHEET, "left_anti")
+        .join(as_lookup(_ambiguous_sheets(_by_article_and_branch(figures))), SHEET, "left_anti")
     )

@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.workspace import materialize_and_measure
+from tallyloom.workspace import as_lookup, materialize_and_measure
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -54,14 +54,15 @@ def connected_components(edges: DataFrame, edges_per_task: int = 200_000) -> Dat
     schema = links.schema.toNullable()
     links, count = materialize_and_measure(links.mapInArrow(_contract_each, schema), F.count("*"))
     while count:
-        gathered = links.repartition(math.ceil(count / edges_per_task), "node")
+        tasks = math.ceil(count / edges_per_task)
+        gathered = links.repartition(tasks, "node")
         stars, count = materialize_and_measure(gathered.mapInArrow(_contract, schema), F.count("*"))
-        parents = stars.groupBy(F.col("node").alias("via")).agg(
-            F.min("component").alias("parent"), F.count("*").alias("labels")
-        )
+        if tasks == 1:
+            return stars
+        parents = as_lookup(stars.groupBy(F.col("node").alias("via")).agg(F.min("component").alias("parent")))
         lifted = stars.join(parents, F.col("component") == F.col("via"), "left")
-        unsettled = parents.where(F.col("labels") > 1).select("via").union(lifted.select("via").dropna())
-        if unsettled.isEmpty():
+        lifted, moved = materialize_and_measure(lifted, F.count("parent"))
+        if not moved and stars.select("node").distinct().count() == count:
             return stars
         links = lifted.select("node", F.coalesce("parent", "component").alias("component"))
     return links

@@ -11,9 +11,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numbers import ratio
+from tallyloom.functions.numbers import ratio, sum_or_zero
 from tallyloom.operators.keyed import earliest_per_key, top_per_key
-from tallyloom.workspace import materialize, materialize_and_measure
+from tallyloom.workspace import before_fan_out, materialize, materialize_and_measure, materialize_for_join
 
 
 def order_sets(order_data: DataFrame) -> DataFrame:
@@ -27,10 +27,7 @@ def order_sets(order_data: DataFrame) -> DataFrame:
 def distinct_sets(orders: DataFrame) -> tuple[DataFrame, int]:
     """The distinct ``skus`` sets, each with a ``set_id`` and its number of ``orders``; and all orders' number."""
     sets = orders.groupBy("skus").agg(F.count("*").alias("orders"))
-    sets, order_count = materialize_and_measure(
-        sets.withColumn("set_id", F.monotonically_increasing_id()), F.sum("orders")
-    )
-    return sets, order_count or 0
+    return materialize_and_measure(sets.withColumn("set_id", F.monotonically_increasing_id()), sum_or_zero("orders"))
 
 
 def orders_per_sku(sets: DataFrame) -> DataFrame:
@@ -112,9 +109,9 @@ def frequent_sets(orders: DataFrame, min_orders: int, min_support: float) -> Dat
     and there are at most (mean order size / ``min_support``) of those, however large one order is. MLlib's
     FP-Growth is not used because a very large order overflows the stack in its recursive trees.
     """
-    sets, order_count = distinct_sets(orders)
+    whole = orders.groupBy(F.array().cast("array<string>").alias("prefix"), F.col("skus").alias("later"))
+    remainders, order_count = materialize_and_measure(whole.agg(F.count("*").alias("orders")), sum_or_zero("orders"))
     threshold = max(min_orders, math.ceil(Fraction(str(min_support)) * order_count))
-    remainders = sets.select(F.array().cast("array<string>").alias("prefix"), F.col("skus").alias("later"), "orders")
     extended = F.array_append("prefix", F.col("sku"))
     levels = []
     while True:
@@ -126,13 +123,14 @@ def frequent_sets(orders: DataFrame, min_orders: int, min_support: float) -> Dat
             .groupBy("prefix")
             .agg(F.sort_array(F.collect_list(F.struct("sku", "count_order"))).alias("found"))
         )
-        counts, can_grow = materialize_and_measure(counts, F.some(F.size("found") > 1))
+        counts, strategy = materialize_for_join(counts)
         levels.append(counts)
-        if not can_grow:
+        growing = counts.where(F.size("found") > 1).select("prefix", F.col("found.sku").alias("frequent"))
+        if growing.isEmpty():
             break
         pruned = materialize(
             remainders.where(F.size("later") > 1)
-            .join(counts.where(F.size("found") > 1).select("prefix", F.col("found.sku").alias("frequent")), "prefix")
+            .join(growing.hint(strategy), "prefix")
             .groupBy("prefix", F.array_intersect("frequent", "later").alias("later"))
             .agg(F.sum("orders").alias("orders"))
         )
@@ -184,14 +182,17 @@ def containment(orders: DataFrame, top: int) -> DataFrame:
         F.col("set_id").alias("chosen_id"), F.col("skus").alias("wanted"), F.col("orders").alias("exact_orders")
     )
     members = chosen.withColumn("sku", F.explode("wanted")).join(orders_per_sku(sets), "sku")
-    chosen = materialize(earliest_per_key(members, ["chosen_id"], ["sku_orders", "sku"]))
+    chosen, strategy = materialize_for_join(earliest_per_key(members, ["chosen_id"], ["sku_orders", "sku"]))
+    containing = (
+        sets.withColumn("sku", F.explode("skus"))
+        .join(chosen.hint(strategy), "sku")
+        .where(F.size(F.array_intersect("skus", "wanted")) == F.size("wanted"))
+    )
 
     # The null in front of the add-ons counts each containing order once.
     extras = F.array_prepend(F.array_except("skus", "wanted"), F.lit(None).cast("string"))
     tallies = (
-        sets.withColumn("sku", F.explode("skus"))
-        .join(chosen, "sku")
-        .where(F.size(F.array_except("wanted", "skus")) == 0)
+        before_fan_out(containing, "chosen_id", "set_id")
         .select("chosen_id", F.explode(extras).alias("add_on"), "orders")
         .groupBy("chosen_id", "add_on")
         .agg(F.sum("orders").alias("orders"))

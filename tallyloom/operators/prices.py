@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import Period
-from tallyloom.functions.numbers import as_double, ratio, round_price, sum_or_zero
+from tallyloom.functions.numbers import ratio, round_price, sum_or_zero
 from tallyloom.operators.statistics import STATISTICS, cumulate, histogram, summarize, weighted_mode
 from tallyloom.sources.feeds import ALL_FEEDS
 from tallyloom.sources.tables import MONEY
+from tallyloom.workspace import as_lookup
 
 CHANNEL_SKU = ["channel", "mat_no"]
 _SUNDAYS_IN_A_MONTH = 5
@@ -155,17 +156,20 @@ def outliers(lines: DataFrame, factor: int, min_lines: int) -> DataFrame:
 
     A group's extremes tell whether it has an outlier, so only those few groups are joined back to the lines.
     """
-    # The mean of two prices has one more decimal place; comparing in decimals keeps equality exact.
-    median = F.col("median_price").cast("decimal(20,5)")
+    median = F.col("median")
 
     def side(low: str, high: str) -> Column:
         return F.when(F.col(high) > factor * median, "high").when(factor * F.col(low) < median, "low")
 
-    suspects = price_statistics(lines, CHANNEL_SKU).where(
-        (F.col("line_count") >= min_lines) & (median > 0) & side("min_price", "max_price").isNotNull()
+    suspects = (
+        price_statistics(lines, CHANNEL_SKU)
+        # The mean of two prices has one more decimal place; comparing in decimals keeps equality exact.
+        .withColumn("median", F.col("median_price").cast("decimal(20,5)"))
+        .where((F.col("line_count") >= min_lines) & (median > 0) & side("min_price", "max_price").isNotNull())
+        .select(*CHANNEL_SKU, "median", "median_price")
     )
     return (
-        lines.join(suspects, CHANNEL_SKU)
+        lines.join(as_lookup(suspects), CHANNEL_SKU)
         .withColumn("side", side("unit_price", "unit_price"))
         .where(F.col("side").isNotNull())
         .select("line_id", *CHANNEL_SKU, F.col("unit_price").alias("price"), "median_price", "side")

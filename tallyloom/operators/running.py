@@ -5,7 +5,7 @@ keys that are too large for that into slices of consecutive rows. Each slice is
 row of state per slice carries the result across. Where no key is hot, it is a plain window.
 """
 
-import json
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyloom.functions.numbers import as_column
+from tallyloom.workspace import task_count
 
 # Session setting for the least average number of rows in a slice.
 MIN_SLICE_ROWS = "spark.tallyloom.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 4_096
-_SLICES_PER_PARTITION = 16
+_SLICES_PER_TASK = 16
 _SLICES_IN_HOT_KEY = 4
 
 
@@ -100,40 +101,39 @@ def running(
     """
     scopes = {"before": before or {}, "after": after or {}, "overall": overall or {}}
     measures = [(name, measure, scope) for scope, named in scopes.items() for name, measure in named.items()]
-    slice_number = _slice_number(rows, keys, order)
-    sliced = rows if slice_number is None else rows.withColumn("_slice", slice_number)
-    partition = [*keys] if slice_number is None else [*keys, "_slice"]
+    cuts = _pick_cuts(rows, keys, order)
+    partition = [*keys, "_slice"] if cuts else keys
     frames = {scope: _frame(scope, partition, order) for scope, named in scopes.items() if named}
+    states = (cuts.number_slices(rows) if cuts else rows).withColumns(
+        {name: measure.state(frames[scope]) for name, measure, scope in measures}
+    )
 
-    states = sliced.withColumns({name: measure.state(frames[scope]) for name, measure, scope in measures})
-    if slice_number is None:
-        nothing = {f"_{name}": F.lit(None).cast(states.schema[name].dataType) for name, _, _ in measures}
-        states = states.withColumns(nothing)
-    else:
+    if cuts:
         whole = Window.unboundedPreceding, Window.unboundedFollowing
-        slices = (
-            sliced.where(F.col("_slice").isNotNull())
-            .select(
-                *partition,
-                F.row_number().over(Window.partitionBy(*partition).orderBy(*order)).alias("_position"),
-                *(measure.state(frames[scope].rowsBetween(*whole)).alias(name) for name, measure, scope in measures),
-            )
-            .where(F.col("_position") == 1)
+        slices = cuts.number_slices(rows.where(cuts.in_hot_key)).select(
+            *partition,
+            F.row_number().over(Window.partitionBy(*partition).orderBy(*order)).alias("_position"),
+            *(measure.state(frames[scope].rowsBetween(*whole)).alias(name) for name, measure, scope in measures),
         )
-        carried = slices.select(
+        carried = slices.where(F.col("_position") == 1).select(
             F.struct(*partition).alias("_slice_id"),
             *(
                 measure.carry(F.col(name), _frame(scope, keys, ["_slice"])).alias(f"_{name}")
                 for name, measure, scope in measures
             ),
         )
-        # One row per slice, and _slice_number bounds the slices by the number of shuffle partitions.
+        # One row per slice, and the number of cuts is bounded by the number of tasks.
         states = states.join(F.broadcast(carried), F.struct(*partition) == F.col("_slice_id"), "left")
+    else:
+        states = states.withColumns({f"_{name}": F.when(F.lit(False), F.col(name)) for name, _, _ in measures})
+
     results = []
     for name, measure, scope in measures:
         carried, own = F.col(f"_{name}"), F.col(name)
-        # What is carried for an overall measure already includes the row's own slice.
-        results.append(measure.result(carried, F.when(carried.isNull(), own) if scope == "overall" else own).alias(name))
+        if scope == "overall":
+            # What is carried for an overall measure already includes the row's own slice.
+            own = F.when(carried.isNull(), own)
+        results.append(measure.result(carried, own).alias(name))
     return states.select(*rows.columns, *results)
 
 
@@ -143,35 +143,44 @@ def _frame(scope: str, partition: Sequence[str], order: Sequence[str]) -> Window
     return Window.partitionBy(*partition).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, end)
 
 
-def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A number that rises with ``order`` within each hot key and is null in other keys; None if none is hot.
+@dataclass(frozen=True)
+class _Cuts:
+    """The ``count`` sorted ``places`` where hot keys are cut, and the expression for a row's own ``place``."""
+
+    places: Column
+    count: int
+    place: Column
+    in_hot_key: Column
 
-    Rows are picked by hash to be the cuts between slices, so a key gets cuts in proportion to its size. The
-    choice only affects balance: any cuts give the same result.
+    def number_slices(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: in a hot key the number of cuts up to the row, found by binary search; else null."""
+        passed = F.col("_slice")
+        rows = rows.withColumns({"_place": self.place, "_slice": F.when(self.in_hot_key, 0)})
+        for power in reversed(range(self.count.bit_length())):
+            beyond = F.get(self.places, passed + (2**power - 1)) <= F.col("_place")
+            rows = rows.withColumn("_slice", F.when(beyond, passed + 2**power).otherwise(passed))
+        return rows.drop("_place")
+
+
+def _pick_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    """Pick rows by hash to be cuts, so that a key gets them in proportion to its size; None if no key is hot.
+
+    The choice only affects how evenly the work is spread: any cuts give the same result.
     """
     spark = rows.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    wanted_cuts = partitions * _SLICES_PER_PARTITION
+    wanted = task_count(spark) * _SLICES_PER_TASK
     row_count = rows.count()
-    slice_rows = max(int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))), row_count // wanted_cuts)
+    slice_rows = max(int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))), row_count // wanted)
     if row_count < slice_rows * _SLICES_IN_HOT_KEY:
         return None
 
     key = F.xxhash64(*keys)
     place = F.struct(key.alias("_key"), *order)
     picked = rows.where(F.xxhash64(*keys, *order) >= 2**63 - 2**64 // slice_rows).select(place.alias("place"))
-    in_hot_key = F.count("*").over(Window.partitionBy("place._key")) >= _SLICES_IN_HOT_KEY
-    hot = picked.select(F.to_json("place").alias("cut"), in_hot_key.alias("hot")).where("hot")
-    cuts = [row.cut for row in hot.orderBy(F.xxhash64("cut")).take(2 * wanted_cuts)]
-    if not cuts:
+    drawn = picked.select(F.to_json("place").alias("cut"), "place._key").orderBy(F.xxhash64("cut")).take(2 * wanted)
+    hot_keys = {key for key, cuts in Counter(key for _, key in drawn).items() if cuts >= _SLICES_IN_HOT_KEY}
+    if not hot_keys:
         return None
-
-    cut_type = ArrayType(picked.schema["place"].dataType)
-    sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type))
-    halvings = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-    cuts_passed = F.aggregate(
-        halvings,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(sorted_cuts, passed + step - 1) <= place, passed + step).otherwise(passed),
-    )
-    return F.when(key.isin(sorted({json.loads(cut)["_key"] for cut in cuts})), cuts_passed)
+    cuts = [cut for cut, key in drawn if key in hot_keys]
+    places = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(picked.schema["place"].dataType))
+    return _Cuts(F.sort_array(places), len(cuts), place, key.isin(hot_keys))

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from tallyloom.functions import geo
 from tallyloom.operators.graph import label_components
 from tallyloom.operators.keyed import top_per_key
-from tallyloom.workspace import materialize, materialize_and_measure
+from tallyloom.workspace import as_lookup, before_fan_out, materialize, materialize_and_measure
 
 # Cubes at level n have a side of 2**n metres. All distances inside the finest ones come to 0 whole metres.
 _FINEST_LEVEL = -2
 # A patch with no more points than this is compared point by point instead of being divided.
 _FEW_POINTS = 32
 _SLACK_M = 1e-6
+# Sorting by plain numbers is several times faster than sorting by a struct of them.
+_POSITION = [f"point.{axis}" for axis in geo.AXES]
 
 
 def _side(level: Column | str) -> Column:
@@ -49,7 +51,7 @@ def nearest(probes: DataFrame, targets: DataFrame, count: int, within_m: float =
     cube = geo.cell(F.col("point"), _side("level"))
     spot = geo.cell(F.col("point"), 2.0**_FINEST_LEVEL)
 
-    targets = materialize(top_per_key(targets.select("name", "point"), ["point"], ["name"], wanted).drop("rank"))
+    targets = materialize(top_per_key(targets.select("name", "point"), _POSITION, ["name"], wanted).drop("rank"))
     gridded = targets.withColumn("level", levels).withColumn("cube", cube)
     full_cubes = (
         gridded.groupBy("level", "cube")
@@ -75,7 +77,8 @@ def nearest(probes: DataFrame, targets: DataFrame, count: int, within_m: float =
     from_corner = F.col("reach") + geo.chord(F.col("box.low"), F.col("box.high"))
     target_box = F.struct(F.col("point").alias("low"), F.col("point").alias("high"))
     candidates = (
-        searches.withColumn("level", _level_covering(from_corner))
+        before_fan_out(searches, "spot", "reach")
+        .withColumn("level", _level_covering(from_corner))
         .withColumn("cube", F.explode(geo.cells_around(F.col("box.low"), from_corner, _side("level"))))
         .join(gridded, ["level", "cube"])
         .where(F.col("last_name").isNull() | (F.col("name") <= F.col("last_name")))
@@ -86,13 +89,13 @@ def nearest(probes: DataFrame, targets: DataFrame, count: int, within_m: float =
         "point", "neighbour", _whole_metres(geo.chord(F.col("point"), F.col("there"))).alias("distance_m")
     )
     shortlists = (
-        top_per_key(measured.where(F.col("distance_m") <= within_m), ["point"], ["distance_m", "neighbour"], wanted)
+        top_per_key(measured.where(F.col("distance_m") <= within_m), _POSITION, ["distance_m", "neighbour"], wanted)
         .groupBy("point")
         .agg(F.sort_array(F.collect_list(F.struct("distance_m", "neighbour"))).alias("shortlist"))
     )
     others = F.slice(F.filter("shortlist", lambda found: found.neighbour != F.col("name")), 1, count)
     return (
-        probes.join(shortlists, "point")
+        probes.join(as_lookup(shortlists), "point")
         .select("name", F.posexplode(others).alias("position", "found"))
         .select("name", (F.col("position") + 1).alias("rank"), "found.neighbour", "found.distance_m")
     )
@@ -125,7 +128,7 @@ def links_within(points: DataFrame, metres: float, same: Sequence[str] = ()) ->
     side = _clique_side(reach)
     cubed = points.select(*same, "name", "point", geo.cell(F.col("point"), side).alias("cube"))
     leaders = cubed.groupBy(*same, "cube").agg(F.min("name").alias("leader"))
-    members = materialize(cubed.join(leaders, [*same, "cube"]).drop("cube"))
+    members = materialize(cubed.join(as_lookup(leaders), [*same, "cube"]).drop("cube"))
     sites = members.drop("name").distinct()
     edges = members.select("name", "leader")
 
@@ -196,7 +199,7 @@ def density_clusters(points: DataFrame, metres: float, min_points: int) -> DataF
     sites = points.groupBy("point").agg(F.min("name").alias("name"), F.count("*").alias("weight"))
     sites = sites.withColumn("cube", geo.cell(F.col("point"), _clique_side(reach)))
     fullness = sites.groupBy("cube").agg((F.sum("weight") >= min_points).alias("in_full_cube"))
-    sites = materialize(sites.join(fullness, "cube").drop("cube"))
+    sites = materialize(sites.join(as_lookup(fullness), "cube").drop("cube"))
 
     everything = sites.select(F.col("point").alias("there"), "weight")
     outskirts = materialize(

@@ -18,7 +18,7 @@ from tallyloom.functions.numbers import is_plain_decimal
 from tallyloom.screening import Screened
 from tallyloom.sources import xlsx
 from tallyloom.sources.tables import read_table
-from tallyloom.workspace import materialize, use_all_cores
+from tallyloom.workspace import materialize, materialize_for_join, use_all_cores
 
 NUMERIC_CELLS = ("int", "float")
 ANY_CELL = "any"
@@ -107,7 +107,7 @@ def sheet_rows(files: DataFrame, columns: dict[str, str], sheet: int | str = 0)
     names = list(columns)
     in_header = F.col("row_idx") == 0
     leftmost = [F.min(F.when(in_header & (F.col("cell_value") == name), F.col("col_idx"))) for name in names]
-    headers = materialize(cells.groupBy("file_name").agg(F.array(*leftmost).alias("positions")))
+    headers, strategy = materialize_for_join(cells.groupBy("file_name").agg(F.array(*leftmost).alias("positions")))
     lacking = F.concat_ws(", ", *(F.when(F.col("positions")[i].isNull(), name) for i, name in enumerate(names)))
 
     typed = {
@@ -116,7 +116,7 @@ def sheet_rows(files: DataFrame, columns: dict[str, str], sheet: int | str = 0)
     }
     fields = (
         cells.where(~in_header)
-        .join(headers.where(lacking == ""), "file_name")
+        .join(headers.where(lacking == "").hint(strategy), "file_name")
         .where(F.array_contains("positions", F.col("col_idx")))
     )
     rows = fields.groupBy("file_name", "row_idx").agg(*(F.max(value).alias(name) for name, value in typed.items()))

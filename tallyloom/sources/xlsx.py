@@ -109,6 +109,8 @@ class _Workbook:
             return f"{datetime.fromisoformat(stored) + timedelta(seconds=0.5):%Y-%m-%d %H:%M:%S}", "date"
         if cell.get("s", "0") in self.date_styles and -693_593 <= float(stored) < 2_957_003:
             return self._date(float(stored)), "date"
+        if stored.isdecimal():
+            return stored.lstrip("0") or "0", "int"
         number = Decimal(stored)
         return (str(int(number)), "int") if number == number.to_integral_value() else (stored, "float")
 

@@ -16,8 +16,13 @@ from tallyloom import storage
 from tallyloom.sinks.files import write_table
 from tallyloom.sources.tables import SCHEMAS, read_table, table_path
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
@@ -34,24 +39,24 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, output_dir: str
     stored = read_table(spark, data_dir, table)
     if not storage.exists(spark, f"{landing}.complete"):
         if (file_count := len(stored.inputFiles())) >= max(batches, 2):
-            return watch_table(spark, table_path(data_dir, table), table, math.ceil(file_count / batches))
+            return watch_table(spark, table_path(data_dir, table), table, file_count // batches)
         rows_per_file = math.ceil(stored.count() / batches)
         stored.write.option("maxRecordsPerFile", rows_per_file).parquet(landing, mode="overwrite")
         storage.publish_text(spark, f"{landing}.complete", table_path(data_dir, table))
-    return watch_table(spark, landing, table, math.ceil(len(storage.children(spark, landing)) / batches))
+    return watch_table(spark, landing, table, max(len(storage.children(spark, landing)) // batches, 1))
 
 
 @contextlib.contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state, which may outgrow the heap, unless the session names a store itself."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Start queries with RocksDB state, which may outgrow the heap, unless the session says otherwise."""
+    unset = [name for name in _STATE_STORE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_STORE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:
