@@ -6,74 +6,82 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numbers import ratio
 from tallyloom.operators.prices import price_histogram, real_sales, with_month
 from tallyloom.operators.statistics import cumulate, median_of_cumulated
-from tallyloom.workspace import materialize
+from tallyloom.workspace import as_lookup, materialize
 
 # A price more than this many times above or below the SKU's median is a typing error, not a policy.
 _MISTYPED_FACTOR = 3
 
 
-def price_segments(lines: DataFrame, min_lines: int, steady_below: float) -> DataFrame:
-    """Per SKU: its ``price_variation``, the shares of that which have each cause, and the resulting ``segment``.
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
-    The variation is the standard deviation of log price, so 0.05 is about 5%. A nested analysis of variance
-    splits it three ways: between channels (``channel_share``), between the months of a channel
-    (``drift_share``) and within a channel and month (``promotion_share``). Unless a SKU is 'sparse' or
-    'steady', the largest share names it 'channel_dependent', 'repriced' or 'promotion_driven'.
+
+def _sums_of_squares(lines: DataFrame) -> DataFrame:
+    """Per SKU, the sum of squared log prices ``by_line``, and what it is when lines take their group's mean.
+
+    The groups are the ``months`` of each channel (``by_month``), the ``channels`` (``by_channel``) or all (``by_sku``).
     """
     rungs = materialize(price_histogram(with_month(real_sales(lines)), ["mat_no", "channel", "sale_month"]))
-    pooled = rungs.groupBy("mat_no", "value").agg(F.sum("line_count").alias("line_count"))
+    pooled = rungs.groupBy("mat_no", "value").agg(*_sums("line_count"))
     medians = cumulate(pooled, ["mat_no"]).groupBy("mat_no").agg(median_of_cumulated().alias("median_price"))
     deviation = F.log(F.col("value") / F.col("median_price"))
-    n, total = F.col("line_count"), F.col("total")
+    count = F.col("line_count")
+    at_the_mean = ratio(F.pow("total", 2), count)
 
     months = (
-        rungs.join(medians, "mat_no")
-        .withColumn("line_count", F.when(F.exp(F.abs(deviation)) <= _MISTYPED_FACTOR, n).otherwise(0))
+        rungs.join(as_lookup(medians), "mat_no")
+        .withColumn("line_count", F.when(F.exp(F.abs(deviation)) <= _MISTYPED_FACTOR, count).otherwise(0))
         .groupBy("mat_no", "median_price", "channel", "sale_month")
         .agg(
-            F.sum(n).alias("line_count"),
-            F.sum(n * deviation).alias("total"),
-            F.sum(n * deviation * deviation).alias("by_line"),
+            *_sums("line_count"),
+            F.sum(count * deviation).alias("total"),
+            F.sum(count * deviation * deviation).alias("by_line"),
         )
     )
-    explained = F.sum(ratio(total * total, n))
     channels = months.groupBy("mat_no", "median_price", "channel").agg(
-        *_sums("line_count", "total", "by_line"), explained.alias("by_month"), F.count_if(n > 0).alias("months")
+        *_sums("line_count", "total", "by_line"),
+        F.sum(at_the_mean).alias("by_month"),
+        F.count_if(count > 0).alias("months"),
     )
     skus = channels.groupBy("mat_no", "median_price").agg(
         *_sums("line_count", "total", "by_line", "by_month", "months"),
-        explained.alias("by_channel"),
-        F.count_if(n > 0).alias("channels"),
+        F.sum(at_the_mean).alias("by_channel"),
+        F.count_if(count > 0).alias("channels"),
     )
+    return skus.withColumn("by_sku", at_the_mean)
 
-    # Small groups differ by chance alone. That part of each level is credited to the level below it.
-    all_squares = F.greatest(F.col("by_line") - ratio(total * total, n), F.lit(0.0))
-    within_channel = F.least(ratio(F.col("by_line") - F.col("by_channel"), n - F.col("channels")) * (n - 1), all_squares)
-    within_month = F.least(ratio(F.col("by_line") - F.col("by_month"), n - F.col("months")) * (n - 1), within_channel)
-    shares = {
-        "channel_share": all_squares - within_channel,
-        "drift_share": within_channel - within_month,
-        "promotion_share": within_month,
-    }
-    variation = F.round(F.sqrt(ratio(all_squares, n)), 6)
-    measured = skus.select(
+
+def price_segments(lines: DataFrame, min_lines: int, steady_below: float) -> DataFrame:
+    """Per SKU: its ``price_variation``, the shares of that which have each cause, and the resulting ``segment``.
+
+    The variation is the standard deviation of log price, so 0.05 is about 5%. A nested analysis of variance
+    splits it three ways: between channels (``channel_share``), between the months of a channel
+    (``drift_share``) and within a channel and month (``promotion_share``). Unless a SKU is 'sparse' or
+    'steady', the largest share names it 'channel_dependent', 'repriced' or 'promotion_driven'.
+    """
+
+    def variance_within(means: str, groups: Column | int) -> Column:
+        return ratio(F.abs(F.col("by_line") - F.col(means)), F.col("line_count") - groups)
+
+    overall = variance_within("by_sku", 1)
+    in_channel = F.least(variance_within("by_channel", F.col("channels")), overall)
+    in_month = F.least(variance_within("by_month", F.col("months")), in_channel)
+    parts = {"channel_share": overall - in_channel, "drift_share": in_channel - in_month, "promotion_share": in_month}
+    variation = F.round(F.sqrt(overall), 6)
+    measured = _sums_of_squares(lines).select(
         "mat_no",
         "line_count",
         "channels",
         "median_price",
         variation.alias("price_variation"),
-        *(F.when(variation > 0, F.round(ratio(part, all_squares), 6)).alias(name) for name, part in shares.items()),
+        *(F.when(variation > 0, F.round(ratio(part, overall), 6)).alias(name) for name, part in parts.items()),
     )
-    largest = F.greatest(*shares)
+    largest = F.greatest(*parts)
     segment = (
-        F.when(n < min_lines, "sparse")
+        F.when(F.col("line_count") < min_lines, "sparse")
         .when(F.col("price_variation") < steady_below, "steady")
         .when(F.col("channel_share") == largest, "channel_dependent")
         .when(F.col("drift_share") == largest, "repriced")
         .otherwise("promotion_driven")
     )
     return measured.withColumn("segment", segment)
-
-
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import ratio
-from tallyloom.operators.crosstab import SHEET, tidy_rows
+from tallyloom.operators.crosstab import SHEET
 from tallyloom.operators.keyed import latest_per_key
 from tallyloom.operators.prices import real_sales, with_month
 from tallyloom.operators.running import closest, running
-from tallyloom.screening import Screened
-from tallyloom.sources.workbooks import cell_grid
 from tallyloom.workspace import materialize
 
 SALES_KEY = ["shop_barcode", "branch_id", "sale_date"]
@@ -17,13 +15,6 @@ SALES_COLUMNS = [*SALES_KEY, "qty", "amount", "file_name"]
 BY_SALE_MONTH = "year(sale_date) * 100 + month(sale_date)"
 
 
-def rows_from_workbooks(files: DataFrame) -> Screened:
-    """The tidy rows on the first sheet of each report workbook, and the files that were rejected."""
-    cells, unreadable = cell_grid(files, sheet=0)
-    rows, rejected = tidy_rows(cells)
-    return Screened(rows.drop("sheet_name"), rejected.drop("sheet_name")).also_rejecting(unreadable)
-
-
 def restatements(rows: DataFrame) -> DataFrame:
     """The articles that each version of a branch's weekly report added, removed or changed.
 
@@ -79,7 +70,10 @@ def prices_against_sell_out(rows: DataFrame, products: DataFrame, sell_out_lines
         with_month(latest_per_key(rows, SALES_KEY, SHEET).where("qty > 0 AND amount > 0"))
         .join(skus, "shop_barcode")
         .groupBy(*keys)
-        .agg(F.count_distinct("branch_id").alias("branches"), ratio(F.sum("amount"), F.sum("qty")).alias("report_price"))
+        .agg(
+            F.count_distinct("branch_id").alias("branches"),
+            ratio(F.sum("amount"), F.sum("qty")).alias("report_price"),
+        )
     )
     fed = (
         with_month(real_sales(sell_out_lines))

@@ -113,14 +113,13 @@ def flatten_headers(cells: DataFrame) -> DataFrame:
 
 def _figures(cells: DataFrame, headers: DataFrame) -> DataFrame:
     """The numeric body cells of well laid out sheets, each with its article, branch, unit and date."""
-    in_article_column = F.col("col_idx") == 0
-    wanted = headers.where(F.isnull("reason") & (in_article_column | F.col("unit").isin(*MEASURES)))
     barcode = F.max(F.when(_is_article(), F.col("cell_value"))).over(Window.partitionBy("row_idx", *SHEET))
     return (
         cells.where(F.col("cell_type").isin(*NUMERIC_CELLS))
-        .join(wanted, [*SHEET, "col_idx"])
+        .join(headers.where(F.isnull("reason")), [*SHEET, "col_idx"])
         .withColumns({"shop_barcode": barcode, "figure": F.col("cell_value").try_cast("double")})
-        .where(F.isnotnull("shop_barcode") & ~in_article_column)
+        .where(F.isnotnull("shop_barcode") & (F.col("col_idx") != 0))
+        .select(*SHEET, "row_idx", "col_idx", "shop_barcode", "branch_id", "unit", "sale_date", "figure")
     )
 
 
@@ -128,9 +127,13 @@ def _is_branch() -> Column:
     return ~F.col("branch_id").contains(TOTAL_MARKER)
 
 
+def _is_kept_unit() -> Column:
+    return F.col("unit").isin(*MEASURES)
+
+
 def _by_article_and_branch(figures: DataFrame) -> DataFrame:
     keys = [*SHEET, "shop_barcode", "branch_id", "sale_date"]
-    return pivot_measures(figures.where(_is_branch()), keys, "unit", "figure", MEASURES)
+    return pivot_measures(figures.where(_is_branch() & _is_kept_unit()), keys, "unit", "figure", MEASURES)
 
 
 def _ambiguous_sheets(pivoted: DataFrame) -> DataFrame:
@@ -154,16 +157,27 @@ def tidy_rows(cells: DataFrame) -> Screened:
     )
 
 
+def _accepted_figures(cells: DataFrame) -> DataFrame:
+    """The figures, totals included, of the sheets that :func:`tidy_rows` accepts."""
+    figures = materialize(_figures(cells, as_lookup(flatten_headers(cells))))
+    return figures.join(as_lookup(_ambiguous_sheets(_by_article_and_branch(figures))), SHEET, "left_anti")
+
+
+def long_figures(cells: DataFrame) -> DataFrame:
+    """One row per branch ``figure`` of any ``unit`` in the accepted sheets, with the cell that it came from."""
+    return _accepted_figures(cells).where(_is_branch())
+
+
 def wrong_totals(cells: DataFrame, tolerance: float) -> DataFrame:
     """The body rows and units, in accepted sheets, whose ``stated_total`` is not the ``branch_sum``."""
-    figures = materialize(_figures(cells, as_lookup(flatten_headers(cells))))
     total_column = F.when(F.col("branch_id") == TOTAL_MARKER, F.col("col_idx"))
     return (
-        figures.groupBy(*SHEET, "row_idx", "unit", "shop_barcode")
+        _accepted_figures(cells)
+        .where(_is_kept_unit())
+        .groupBy(*SHEET, "row_idx", "unit", "shop_barcode")
         .agg(
             F.min_by("figure", total_column).alias("stated_total"),
             sum_or_zero(F.when(_is_branch(), F.col("figure"))).alias("branch_sum"),
         )
         .where(F.round(F.abs(F.col("stated_total") - F.col("branch_sum")), 8) > tolerance)
-        .join(as_lookup(_ambiguous_sheets(_by_article_and_branch(figures))), SHEET, "left_anti")
     )

@@ -12,7 +12,7 @@ from tallyloom.operators.keyed import latest_per_key
 from tallyloom.operators.running import closest, running, total
 from tallyloom.operators.web_pages import Selector, select_attributes
 from tallyloom.screening import first_reason
-from tallyloom.workspace import as_lookup, materialize, use_all_cores
+from tallyloom.workspace import as_lookup, materialize
 
 # Where a map page keeps a place's contact details.
 CONTACT_SELECTORS = {
@@ -39,7 +39,7 @@ def lookups(pages: DataFrame) -> DataFrame:
     A page without coordinates or an address has an ``error`` and nulls for everything extracted, rather than
     a position of 0, 0, which is a real one. Phone and website are optional.
     """
-    found = select_attributes(use_all_cores(pages), CONTACT_SELECTORS).withColumns(
+    found = select_attributes(pages, CONTACT_SELECTORS).withColumns(
         {
             **url_coordinates(F.col("url")),
             "address": clean_address(F.col("address")),

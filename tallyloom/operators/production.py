@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tallyloom.functions.dates import seconds_between
 from tallyloom.functions.numbers import as_double, ratio, sum_or_zero
 from tallyloom.operators.graph import label_components
-from tallyloom.operators.keyed import latest_per_key
 from tallyloom.operators.matching import Ledger
+from tallyloom.operators.running import lowest, running
 from tallyloom.operators.statistics import exact_median
-from tallyloom.screening import Screened, first_reason
+from tallyloom.screening import first_reason
 from tallyloom.workspace import materialize
 
 
@@ -24,19 +24,34 @@ def cancellation_mapping(entries: DataFrame) -> DataFrame:
     return pairs.select(F.col("plus_id").alias("plus_produce_id"), F.col("minus_id").alias("minus_produce_id"))
 
 
-def pool_sheets(sheet_rows: DataFrame) -> Screened:
-    """One ledger from overlapping sheets: of the usable rows with one id, the last of the greatest file counts."""
-    faults = {
-        "no whole-number ID": F.isnull("id"),
-        "no PRODORDER": F.isnull("prodorder"),
-        "no QUANTITY other than 0": F.coalesce("quantity", F.lit(0)) == 0,
+def orphan_causes(entries: DataFrame) -> DataFrame:
+    """Each cancellation that takes no entry, with the first ``cause`` that explains it.
+
+    'no_order': it names no production order. 'doubled': the earlier entries of its size were all cancelled
+    already. 'misspelt_order': there is one under the same order but for case and spaces. 'partial': its order
+    has an earlier, larger entry. 'entry_follows': an entry of its size comes only later. Else 'no_entry'.
+    """
+    size, first_id = F.abs("quantity").alias("size"), F.min("id")
+    spelling = F.upper(F.trim("prodorder")).alias("spelling")
+    keyed = entries.where(F.isnotnull("prodorder")).select("id", "prodorder", "quantity", size, spelling)
+    booked = keyed.where(F.col("quantity") > 0)
+    orphans = cancellation_mapping(entries).where(F.isnull("plus_produce_id")).select("minus_produce_id").toDF("id")
+    causes = {
+        "doubled": F.col("first_same") < F.col("id"),
+        "misspelt_order": F.col("first_alike") < F.col("id"),
+        "partial": F.col("deepest_possible") < F.col("quantity"),
+        "entry_follows": F.isnotnull("first_same"),
+        "no_entry": F.lit(True),
     }
-    rows = materialize(sheet_rows.withColumn("reason", first_reason(faults)))
-    entries = latest_per_key(rows.where(F.isnull("reason")), ["id"], ["file_name", "row_idx"])
-    return Screened(
-        materialize(entries.select("id", "prodorder", "quantity")),
-        rows.where(F.isnotnull("reason")).select("file_name", "row_idx", "reason"),
+    explained = (
+        running(keyed, ["prodorder"], ["id"], before={"deepest_possible": lowest(-F.col("quantity"))})
+        .join(orphans, "id")
+        .join(booked.groupBy("prodorder", "size").agg(first_id.alias("first_same")), ["prodorder", "size"], "left")
+        .join(booked.groupBy("spelling", "size").agg(first_id.alias("first_alike")), ["spelling", "size"], "left")
+        .select(F.col("id").alias("minus_produce_id"), "prodorder", "quantity", first_reason(causes).alias("cause"))
     )
+    orderless = entries.where("prodorder IS NULL AND quantity < 0")
+    return explained.union(orderless.select("id", "prodorder", "quantity", F.lit("no_order")))
 
 
 def _dated_output(entries: DataFrame) -> DataFrame:
@@ -59,8 +74,8 @@ def net_daily_output(entries: DataFrame) -> DataFrame:
 def reversal_lags(entries: DataFrame) -> DataFrame:
     """Per material, the share of entries that were cancelled, and the median and longest wait in seconds."""
     pairs = production_ledger(entries).earliest_first(carry=["material", "posted_at"])
-    lag = seconds_between(F.col("plus_posted_at"), F.col("minus_posted_at"))
-    lags = materialize(pairs.select(F.col("plus_material").alias("material"), lag.alias("lag")).dropna(subset="material"))
+    lag = seconds_between(F.col("plus_posted_at"), F.col("minus_posted_at")).alias("lag")
+    lags = materialize(pairs.select(F.col("plus_material").alias("material"), lag).dropna(subset="material"))
     cancelled = lags.groupBy("material").agg(
         F.count("*").alias("reversed_entries"), F.max("lag").cast("double").alias("max_lag_seconds")
     )

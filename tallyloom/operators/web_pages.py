@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions import markup
 from tallyloom.functions.text import strip_space
 from tallyloom.sources.html_tables import cut_tables
+from tallyloom.workspace import use_all_cores
 
 HEADER_ROW = -1
 
@@ -41,7 +42,7 @@ def select_attributes(pages: DataFrame, selectors: Mapping[str, Selector]) -> Da
     tags = markup.start_tags(F.col("html"), (selector.tag for selector in selectors.values()))
     picked = F.struct(*(selector.pick(F.col("_tags")).alias(name) for name, selector in selectors.items()))
     # A filter is not pushed below a generator, where it would scan every page a second time.
-    return pages.select(*others, tags.alias("_tags")).select(*others, F.inline(F.array(picked)))
+    return use_all_cores(pages).select(*others, tags.alias("_tags")).select(*others, F.inline(F.array(picked)))
 
 
 def table_cells(pages: DataFrame, header_class: str, body_class: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tallyloom.functions.dates import Period
 from tallyloom.functions.numbers import as_double
 from tallyloom.operators.branch_sales import SALES_COLUMNS
 from tallyloom.operators.prices import CHANNEL_SKU, prevailing_price
+from tallyloom.operators.sheets import REPORTS
 from tallyloom.sinks.keyed_table import KeyedTable
 from tallyloom.sources.feeds import ORDER_FEEDS, read_sales
 from tallyloom.sources.tables import read_table
@@ -92,7 +93,7 @@ def stream_crosstab_ingest(
     """Merge each report workbook that arrives into the branch sales table."""
     folder = output_folder(spark, output_dir)
     stream = replay_table(spark, data_dir, "workbooks", folder, batches)
-    documents.start_report_ingest(stream.where(F.col("file_name").startswith("reports/")), folder).awaitTermination()
+    documents.start_report_ingest(stream.where(F.col("file_name").startswith(REPORTS)), folder).awaitTermination()
     return KeyedTable(spark, f"{folder}/branch_sales").read().select(SALES_COLUMNS)
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.models.companions import companions
-from tallyloom.operators import baskets, itemsets
+from tallyloom.operators import baskets, itemsets, sheets
 from tallyloom.plans.workbooks import read_order_sheets
 from tallyloom.sinks.files import write_json_records
 from tallyloom.sources.tables import read_table
+from tallyloom.sources.workbooks import read_workbooks
 from tallyloom.workspace import materialize, output_folder
 
 
@@ -28,7 +29,9 @@ def _rank_and_export(all_baskets: DataFrame, top: int, folder: str) -> DataFrame
     return ranking
 
 
-def basket_combinations(spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = 1000) -> DataFrame:
+def basket_combinations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = 1000
+) -> DataFrame:
     """Rank the whole baskets, products and quantities alike, that are ordered most.
 
     ``basket_combinations`` gets one JSON record each, most ordered first: ``count_order``, ``product_1`` and so on.
@@ -37,12 +40,23 @@ def basket_combinations(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def basket_combinations_from_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = 1000, workbook_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    top: int = 1000,
+    workbook_dir: str | None = None,
+    master_dir: str | None = None,
 ) -> DataFrame:
-    """Rank and export the most ordered whole baskets straight from order workbooks; an order may span files."""
+    """Rank and export the most ordered whole baskets straight from order workbooks; an order may span files.
+
+    With ``master_dir``, the product master too comes from the workbooks in a folder, and must be free of faults.
+    """
     folder = output_folder(spark, output_dir)
-    lines = read_order_sheets(spark, data_dir, folder, workbook_dir)
-    items = baskets.order_items(lines, read_table(spark, data_dir, "product_master"), code="material")
+    if master_dir:
+        products = sheets.master_rows(read_workbooks(spark, data_dir, folder=master_dir)).or_fail()
+    else:
+        products = read_table(spark, data_dir, "product_master")
+    items = baskets.order_items(read_order_sheets(spark, data_dir, folder, workbook_dir), products, code="material")
     return _rank_and_export(baskets.baskets_of(items), top, folder)
 
 

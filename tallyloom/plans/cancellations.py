@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.models.reversals import reversal_scores
-from tallyloom.operators import production
+from tallyloom.operators import production, sheets
 from tallyloom.operators.keyed import count_distinct_per_key, require_unique
 from tallyloom.operators.matching import Ledger
 from tallyloom.sinks.files import quarantine, write_table
 from tallyloom.sources.feeds import read_sales
 from tallyloom.sources.tables import read_table
-from tallyloom.sources.workbooks import ANY_CELL, read_workbooks, sheet_rows
+from tallyloom.sources.workbooks import read_workbooks
 from tallyloom.workspace import materialize, output_folder
 
-PRODUCTION_SHEET = {"ID": "bigint", "PRODORDER": ANY_CELL, "QUANTITY": "double"}
 _PRODUCE_IDS = {"plus_id": "plus_produce_id", "minus_id": "minus_produce_id"}
 
 
@@ -55,7 +54,7 @@ def match_cancellations_from_workbooks(
     data_dir: str,
     output_dir: str | None = None,
     workbook_dir: str | None = None,
-    sheet: str = "data",
+    sheet: str = sheets.PRODUCTION_SHEET_NAME,
     strict: bool = False,
 ) -> DataFrame:
     """Pair cancellations with their entries across production workbooks that overlap.
@@ -63,9 +62,13 @@ def match_cancellations_from_workbooks(
     Bad files and rows are listed in ``quarantine/production_sheets``.
     """
     folder = output_folder(spark, output_dir)
-    rows, unread = sheet_rows(read_workbooks(spark, data_dir, "production/", workbook_dir), PRODUCTION_SHEET, sheet)
-    entries = quarantine(production.pool_sheets(rows).also_rejecting(unread), folder, "production_sheets")
-    return _write_mapping(entries, folder, strict)
+    rows = sheets.production_rows(read_workbooks(spark, data_dir, sheets.PRODUCTION, workbook_dir), sheet)
+    return _write_mapping(sheets.pooled_entries(quarantine(rows, folder, "production_sheets")), folder, strict)
+
+
+def orphan_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each cancellation that finds no entry, so that a clerk knows what to correct."""
+    return production.orphan_causes(_entries(spark, data_dir))
 
 
 def match_cancellations_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,21 @@ SELECT entry.*, minus_produce_id AS taken_by
 FROM production_ledger entry LEFT JOIN ({MATCH_CANCELLATIONS}) ON plus_produce_id = id WHERE quantity > 0
 """
 
+ORPHAN_REVERSALS = f"""
+SELECT minus.id AS minus_produce_id, minus.prodorder, minus.quantity,
+       CASE WHEN minus.prodorder IS NULL THEN 'no_order'
+            WHEN bool_or(same_order AND same_size AND earlier) THEN 'doubled'
+            WHEN bool_or(same_size AND earlier) THEN 'misspelt_order'
+            WHEN bool_or(same_order AND earlier AND plus.quantity > -minus.quantity) THEN 'partial'
+            WHEN bool_or(same_order AND same_size) THEN 'entry_follows'
+            ELSE 'no_entry' END AS cause
+FROM (FROM production_ledger ANTI JOIN ({_POSITIVES}) ON taken_by = production_ledger.id WHERE quantity < 0) minus
+LEFT JOIN production_ledger plus ON upper(trim(plus.prodorder, ' ')) = upper(trim(minus.prodorder, ' ')),
+LATERAL (SELECT plus.prodorder = minus.prodorder, plus.quantity = -minus.quantity, plus.id < minus.id)
+    AS compared(same_order, same_size, earlier)
+GROUP BY 1, 2, 3
+"""
+
 MATCH_CANCELLATIONS_LATEST = f"""
 SELECT minus_produce_id, latest.plus_produce_id, earliest.plus_produce_id AS earliest_plus_id,
        latest.plus_produce_id IS DISTINCT FROM earliest.plus_produce_id AS differs
@@ -124,7 +139,9 @@ def least_reachable(links: str) -> str:
     """
 
 
-_MADE = "SELECT DISTINCT prodorder, material FROM production_ledger WHERE prodorder IS NOT NULL AND material IS NOT NULL"
+_MADE = """
+SELECT DISTINCT prodorder, material FROM production_ledger WHERE prodorder IS NOT NULL AND material IS NOT NULL
+"""
 _MADE_TOGETHER = f"SELECT DISTINCT a.material, b.material FROM ({_MADE}) a JOIN ({_MADE}) b USING (prodorder)"
 
 MATERIAL_GROUPS = f"""

@@ -14,6 +14,7 @@ from tallyloom.operators import places, spatial
 from tallyloom.operators.keyed import split_at
 from tallyloom.sinks.files import write_table
 from tallyloom.sinks.keyed_table import KeyedTable, hash_buckets
+from tallyloom.sources.folders import read_page_folder
 from tallyloom.sources.tables import read_table
 from tallyloom.workspace import materialize, output_folder
 
@@ -26,12 +27,16 @@ def _places(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.current_places(_lookups(spark, data_dir))
 
 
-def place_details(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def place_details(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, page_dir: str | None = None
+) -> DataFrame:
     """Extract position, address, postcode, phone and website from every map page into the table ``place_details``.
 
-    A page that shows no place fills its ``error`` and never fails the job.
+    A page that shows no place fills its ``error`` and never fails the job. With ``page_dir``, the pages come from
+    a folder that has a subfolder per key word.
     """
-    return write_table(_lookups(spark, data_dir).drop("fetched_at"), output_folder(spark, output_dir), "place_details")
+    records = places.lookups(read_page_folder(spark, page_dir, "key_word")) if page_dir else _lookups(spark, data_dir)
+    return write_table(records.drop("fetched_at"), output_folder(spark, output_dir), "place_details")
 
 
 def place_directory_upsert(
@@ -87,7 +92,9 @@ def place_duplicate_groups(spark: SparkSession, data_dir: str, same_phone_within
     return places.duplicate_groups(_places(spark, data_dir), same_phone_within_m)
 
 
-def place_density_clusters(spark: SparkSession, data_dir: str, within_m: float = 500.0, min_places: int = 4) -> DataFrame:
+def place_density_clusters(
+    spark: SparkSession, data_dir: str, within_m: float = 500.0, min_places: int = 4
+) -> DataFrame:
     """Find shopping districts as dense clusters of places."""
     clusters = spatial.density_clusters(places.as_points(_places(spark, data_dir)), within_m, min_places)
     return clusters.withColumnsRenamed({"name": "key_word", "cluster": "cluster_key_word"})

@@ -5,7 +5,7 @@ Distances come from the haversine formula over all pairs, which suits small tabl
 
 from tallyloom.plans.cancellations_sql import least_reachable
 
-_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#x27;": "''", "&#39;": "''", "&nbsp;": " ", "&amp;": "&"}
+_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#x27;": "''", "&#39;": "''", "&nbsp;": "\xa0", "&amp;": "&"}
 
 
 def _attribute(tag: str, item_id: str, name: str) -> str:
@@ -103,7 +103,9 @@ SELECT key_word, row_number() OVER (PARTITION BY key_word ORDER BY round(metres)
 FROM pairs WHERE other <> key_word AND round(metres) <= 1000 QUALIFY neighbour_rank <= 5
 """
 
-_SAME_PLACE = "SELECT key_word, other FROM pairs WHERE key_word = other OR same_address OR (same_phone AND metres <= 100)"
+_SAME_PLACE = """
+SELECT key_word, other FROM pairs WHERE key_word = other OR same_address OR (same_phone AND metres <= 100)
+"""
 
 PLACE_DUPLICATE_GROUPS = f"""
 WITH {_PLACES}

@@ -55,6 +55,8 @@ def price_elasticity(spark: SparkSession, data_dir: str, min_weeks: int = 8) ->
     return elasticities(read_sales(spark, data_dir), min_weeks)
 
 
-def sku_price_segments(spark: SparkSession, data_dir: str, min_lines: int = 12, steady_below: float = 0.05) -> DataFrame:
+def sku_price_segments(
+    spark: SparkSession, data_dir: str, min_lines: int = 12, steady_below: float = 0.05
+) -> DataFrame:
     """Class SKUs as steady, promotion-driven, repriced or channel-dependent, to guide price policy."""
     return price_segments(read_sales(spark, data_dir), min_lines, steady_below)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators import branch_sales, crosstab
+from tallyloom.operators import branch_sales, crosstab, sheets
 from tallyloom.operators.keyed import split_at
 from tallyloom.sinks.files import quarantine, write_table
 from tallyloom.sinks.keyed_table import KeyedTable
@@ -31,7 +31,7 @@ def crosstab_report_to_rows(
     A faulty file is listed in ``quarantine/reports`` while the others go on, or with ``strict`` fails the job.
     """
     folder = output_folder(spark, output_dir)
-    screened = branch_sales.rows_from_workbooks(read_workbooks(spark, data_dir, "reports/", workbook_dir))
+    screened = sheets.report_rows(read_workbooks(spark, data_dir, sheets.REPORTS, workbook_dir))
     return write_table(screened.or_fail() if strict else quarantine(screened, folder, "reports"), folder, "report_rows")
 
 
@@ -40,6 +40,11 @@ def crosstab_cells_to_rows(spark: SparkSession, data_dir: str, output_dir: str |
     return quarantine(crosstab.tidy_rows(_cells(spark, data_dir)), output_folder(spark, output_dir), "report_sheets")
 
 
+def crosstab_figures_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpivot the archived reports to one row per branch figure, including units such as cost that tidy rows omit."""
+    return crosstab.long_figures(_cells(spark, data_dir))
+
+
 def crosstab_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate banner, header and measures in every archived sheet, so that broken layouts show before loading."""
     return crosstab.layout_report(_cells(spark, data_dir))

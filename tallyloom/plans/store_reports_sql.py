@@ -8,7 +8,8 @@ markers AS (
            max(row_idx) FILTER (col_idx = 0 AND starts_with(cell_value, 'Article')) AS header_row
     FROM report_cells GROUP BY ALL
 ), cells AS (
-    SELECT *, try_strptime(replace(array_to_string(split(banner, '-')[-3:], '-'), ' ', ''), '%b-%d-%Y')::DATE AS sale_date,
+    SELECT *, try_strptime(replace(array_to_string(split(banner, '-')[-3:], '-'), ' ', ''), '%b-%d-%Y')::DATE
+               AS sale_date,
            min(col_idx) FILTER (row_idx = header_row AND starts_with(cell_value, 'Sales'))
                OVER (PARTITION BY file_name, sheet_name) AS first_sales_col,
            max(cell_value) FILTER (col_idx = 0 AND cell_type = 'int' AND row_idx > header_row)
@@ -27,10 +28,10 @@ WITH {_LAYOUTS}, measures AS (
     SELECT file_name, sheet_name, row_idx, col_idx, shop_barcode, branch_id, unit, sale_date,
            try_cast(cell_value AS DOUBLE) AS figure, NOT contains(branch_id, 'Total') AS of_branch
     FROM cells JOIN measures USING (file_name, sheet_name, col_idx)
-    WHERE cell_type IN ('int', 'float') AND unit IN ('Qty', 'THB') AND shop_barcode IS NOT NULL AND sale_date IS NOT NULL
+    WHERE cell_type IN ('int', 'float') AND shop_barcode IS NOT NULL AND sale_date IS NOT NULL
 ), rejected AS (
     SELECT file_name, sheet_name FROM measures WHERE unit IS NULL OR branch_id IS NULL
-    UNION SELECT file_name, sheet_name FROM figures WHERE of_branch
+    UNION SELECT file_name, sheet_name FROM figures WHERE of_branch AND unit IN ('Qty', 'THB')
           GROUP BY file_name, sheet_name, shop_barcode, branch_id, unit HAVING count(*) > 1
 )
 FROM figures ANTI JOIN rejected USING (file_name, sheet_name)
@@ -48,13 +49,16 @@ GROUP BY ALL
 CROSSTAB_CELLS_TO_ROWS = f"""
 SELECT file_name, sheet_name, shop_barcode, branch_id,
        max(figure) FILTER (unit = 'Qty') AS qty, max(figure) FILTER (unit = 'THB') AS amount, sale_date
-FROM ({_FIGURES}) WHERE of_branch GROUP BY ALL
+FROM ({_FIGURES}) WHERE of_branch AND unit IN ('Qty', 'THB') GROUP BY ALL
 """
 
+CROSSTAB_FIGURES_LONG = f"SELECT * EXCLUDE (of_branch) FROM ({_FIGURES}) WHERE of_branch"
+
 CROSSTAB_TOTALS_CHECK = f"""
 SELECT file_name, sheet_name, row_idx, unit, shop_barcode,
-       arg_min(figure, col_idx) FILTER (branch_id = 'Total') AS stated_total, sum(if(of_branch, figure, 0)) AS branch_sum
-FROM ({_FIGURES}) GROUP BY ALL HAVING round(abs(stated_total - branch_sum), 8) > 0.005
+       arg_min(figure, col_idx) FILTER (branch_id = 'Total') AS stated_total,
+       sum(if(of_branch, figure, 0)) AS branch_sum
+FROM ({_FIGURES}) WHERE unit IN ('Qty', 'THB') GROUP BY ALL HAVING round(abs(stated_total - branch_sum), 8) > 0.005
 """
 
 BRANCH_SALES_UPSERT = f"""
@@ -72,14 +76,16 @@ SELECT sheets.file_name, sheets.sheet_name, branch_id, shop_barcode, sale_date,
            AS change_kind,
        was.qty AS old_qty, now.qty AS new_qty, was.amount AS old_amount, now.amount AS new_amount
 FROM versioned now
-FULL JOIN (SELECT * REPLACE (version + 1 AS version) FROM versioned) was USING (branch_id, sale_date, version, shop_barcode)
+FULL JOIN (SELECT * REPLACE (version + 1 AS version) FROM versioned) was
+USING (branch_id, sale_date, version, shop_barcode)
 JOIN (SELECT DISTINCT branch_id, sale_date, version, file_name, sheet_name FROM versioned) sheets
 USING (branch_id, sale_date, version)
 WHERE version > 1 AND (was.qty IS DISTINCT FROM now.qty OR was.amount IS DISTINCT FROM now.amount)
 """
 
 MISSING_BRANCH_REPORTS = f"""
-SELECT branch_id, sale_date AS last_report, lead(sale_date) OVER (PARTITION BY branch_id ORDER BY sale_date) AS next_report,
+SELECT branch_id, sale_date AS last_report,
+       lead(sale_date) OVER (PARTITION BY branch_id ORDER BY sale_date) AS next_report,
        len(range(7, next_report - last_report, 7))::INT AS missing_weeks
 FROM (SELECT DISTINCT branch_id, sale_date FROM ({CROSSTAB_CELLS_TO_ROWS})) QUALIFY next_report - last_report > 7
 """

@@ -6,7 +6,8 @@ WITH visible AS (
     FROM calendar_pages
 ), tables AS (
     SELECT * EXCLUDE (page),
-           regexp_extract(page, '(?s)<tr class="table-header text-center align-middle">(.*?)</?t(r|head|body)', 1) AS head,
+           regexp_extract(page, '(?s)<tr class="table-header text-center align-middle">(.*?)</?t(r|head|body)', 1)
+               AS head,
            split(regexp_extract(page, '(?s)<tbody class="text-center align-middle">(.*?)</t(body|able)>', 1), '<tr')[2:]
                AS body
     FROM visible
@@ -36,7 +37,8 @@ WITH visible AS (
     FROM dated WHERE sun_date IS NOT NULL GROUP BY ALL
 )
 SELECT * EXCLUDE (repeated) FROM days
-WHERE sunrise_time <> '' AND sunset_time IS DISTINCT FROM '' AND page_id NOT IN (SELECT page_id FROM days WHERE repeated)
+WHERE sunrise_time <> '' AND sunset_time IS DISTINCT FROM ''
+  AND page_id NOT IN (SELECT page_id FROM days WHERE repeated)
 """
 _LATEST = f"""
 FROM ({_TIMES}) QUALIFY row_number() OVER (PARTITION BY station, sun_date ORDER BY fetched_at DESC, page_id DESC) = 1

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.operators.calendars import BODY_CLASS, HEADER_CLASS
 from tallyloom.operators.web_pages import Selector, select_attributes, table_cells
 from tallyloom.sources.tables import read_table
-from tallyloom.workspace import use_all_cores
 
 PAGE_SELECTORS = {
     "first_link": Selector("a", "href"),
@@ -19,9 +18,10 @@ def html_table_cells(
     spark: SparkSession, data_dir: str, header_class: str = HEADER_CLASS, body_class: str = BODY_CLASS
 ) -> DataFrame:
     """Extract the header and body cells of one table from every calendar page, aligned on a grid."""
-    return table_cells(read_table(spark, data_dir, "calendar_pages").select("page_id", "html"), header_class, body_class)
+    pages = read_table(spark, data_dir, "calendar_pages").select("page_id", "html")
+    return table_cells(pages, header_class, body_class)
 
 
 def html_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull two links, an advert's label and the language from arbitrary, badly closed web pages."""
-    return select_attributes(use_all_cores(read_table(spark, data_dir, "pages").select("page_id", "html")), PAGE_SELECTORS)
+    return select_attributes(read_table(spark, data_dir, "pages").select("page_id", "html"), PAGE_SELECTORS)

@@ -5,13 +5,12 @@ Like every job on workbooks, these read the ``workbooks`` table, or the .xlsx fi
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.operators import sheets
 from tallyloom.sinks.files import quarantine
-from tallyloom.sources.tables import UNITS
-from tallyloom.sources.workbooks import cell_grid, read_workbooks, sheet_rows
+from tallyloom.sources.tables import read_table
+from tallyloom.sources.workbooks import cell_grid, read_workbooks
 from tallyloom.workspace import output_folder
 
-ORDER_SHEET = {"ORDER_NO": "string", "ORDER_CDATE": "timestamp_ntz", "MATERIAL": "string", "QUANTITY": UNITS}
-
 
 def read_order_sheets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, workbook_dir: str | None = None
@@ -20,7 +19,7 @@ def read_order_sheets(
 
     Bad files and cells that do not convert are listed in ``quarantine/order_sheets``.
     """
-    rows = sheet_rows(read_workbooks(spark, data_dir, "orders/", workbook_dir), ORDER_SHEET)
+    rows = sheets.order_lines(read_workbooks(spark, data_dir, sheets.ORDERS, workbook_dir))
     return quarantine(rows, output_folder(spark, output_dir), "order_sheets")
 
 
@@ -33,3 +32,8 @@ def read_cell_grid(
     """
     cells = cell_grid(read_workbooks(spark, data_dir, folder=workbook_dir))
     return quarantine(cells, output_folder(spark, output_dir), "workbooks")
+
+
+def workbook_intake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every stored workbook: how many rows it gave, or why it gave none and must be sent again."""
+    return sheets.intake(read_table(spark, data_dir, "workbooks"))

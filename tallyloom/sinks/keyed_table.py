@@ -47,14 +47,14 @@ class KeyedTable:
         """Whether any load has been published."""
         return self._state["version"] > 0
 
-    def has_applied(self, batch_id: int) -> bool:
-        """Whether a streaming batch is already in the table."""
-        return batch_id <= self._state["last_batch"]
+    def require_exists(self) -> None:
+        """Fail unless the table exists."""
+        if not self.exists:
+            raise FileNotFoundError(f"There is no table in {self.path}.")
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The table's rows, optionally only those of some partitions."""
-        if not self.exists:
-            raise FileNotFoundError(f"There is no table in {self.path}.")
+        self.require_exists()
         schema = StructType.fromJson(self._state["schema"])
         paths = [
             f"{self.path}/{folder}/{_PARTITION}={partition}"
@@ -70,7 +70,7 @@ class KeyedTable:
         folder = f"data/{uuid.uuid4().hex}"
         arranged = rows.withColumn(_PARTITION, self._partition()).hint("rebalance", _PARTITION)
         arranged.write.parquet(f"{self.path}/{folder}", partitionBy=_PARTITION)
-        written = [name.partition("=")[2] for name in storage.children(self.spark, f"{self.path}/{folder}")]
+        written = storage.partition_values(self.spark, f"{self.path}/{folder}")
         state = {
             "version": self._state["version"] + 1,
             "partitioning": self._state["partitioning"],
@@ -89,7 +89,7 @@ class KeyedTable:
 
         A streaming batch that was applied before is skipped, so ``combine`` may add.
         """
-        if batch_id is not None and self.has_applied(batch_id):
+        if batch_id is not None and batch_id <= self._state["last_batch"]:
             return
         if self.exists:
             updates, touched = materialize_and_measure(updates, F.collect_set(self._partition()))
@@ -100,8 +100,7 @@ class KeyedTable:
 
     def upsert(self, updates: DataFrame, keys: Sequence[str]) -> None:
         """Replace or insert rows by key. The table must exist and no key may come twice."""
-        if not self.exists:
-            raise FileNotFoundError(f"There is no table in {self.path} to upsert into.")
+        self.require_exists()
 
         def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
             keyed.require_unique(arrived, keys)

@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyloom import storage
 from tallyloom.operators.keyed import sum_per_key
@@ -33,8 +34,9 @@ class MonthlyPrices:
 
     def applied_loads(self) -> list[dict]:
         """The loads so far, oldest first: their ``id``, the last ``loaded_at`` they took and the ``months`` touched."""
-        records = storage.children(self.spark, f"{self.folder}/applied_loads")
-        return json.loads(storage.read_text(self.spark, f"{self.folder}/applied_loads/{records[-1]}")) if records else []
+        folder = f"{self.folder}/applied_loads"
+        records = storage.children(self.spark, folder)
+        return json.loads(storage.read_text(self.spark, f"{folder}/{records[-1]}")) if records else []
 
     def catch_up(self, order_data: DataFrame) -> None:
         """Apply, as one load, the rows of ``order_data`` that were loaded after those of the last one."""
@@ -48,22 +50,24 @@ class MonthlyPrices:
         load_id = uuid.uuid4().hex
         counts = price_histogram(with_month(complete(order_lines(order_data))), _KEYS)
         write_table(counts, self.folder, f"histograms/load={load_id}", partition_by=["sale_month"])
-        partitions = storage.children(self.spark, f"{self.folder}/histograms/load={load_id}")
-        loads.append({"id": load_id, "loaded_at": newest, "months": [name.partition("=")[2] for name in partitions]})
+        months = storage.partition_values(self.spark, f"{self.folder}/histograms/load={load_id}")
+        loads.append({"id": load_id, "loaded_at": newest, "months": months})
+        if months:
+            self._rewrite(months, loads, counts.schema)
+        storage.publish_text(self.spark, f"{self.folder}/applied_loads/{len(loads):012d}.json", json.dumps(loads))
 
+    def _rewrite(self, months: list[str], loads: list[dict], histogram_schema: StructType) -> None:
+        root = f"{self.folder}/histograms"
         paths = [
-            f"{self.folder}/histograms/load={load['id']}/sale_month={month}"
+            f"{root}/load={load['id']}/sale_month={month}"
             for load in loads
             for month in load["months"]
-            if month in loads[-1]["months"]
+            if month in months
         ]
-        if paths:
-            stored = self.spark.read.schema(counts.schema).option("basePath", f"{self.folder}/histograms").parquet(*paths)
-            merged = sum_per_key(stored.select(counts.columns), [*_KEYS, "value"])
-            statistics = summarize(merged, _KEYS, "price").hint("rebalance", "sale_month")
-            writer = statistics.write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(f"{self.folder}/monthly_prices", mode="overwrite", partitionBy="sale_month")
-        storage.publish_text(self.spark, f"{self.folder}/applied_loads/{len(loads):012d}.json", json.dumps(loads))
+        stored = self.spark.read.schema(histogram_schema).option("basePath", root).parquet(*paths).drop("load")
+        statistics = summarize(sum_per_key(stored, [*_KEYS, "value"]), _KEYS, "price")
+        writer = statistics.hint("rebalance", "sale_month").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{self.folder}/monthly_prices", mode="overwrite", partitionBy="sale_month")
 
     def read(self) -> DataFrame:
         """One row per month, channel and SKU, with its line count and unrounded price statistics."""

@@ -6,7 +6,7 @@ own and is its own channel.
 """
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import Period
 from tallyloom.screening import Screened, first_reason
+from tallyloom.sources.database import Database
 from tallyloom.sources.tables import read_table
 
 
@@ -27,6 +28,7 @@ class SalesTable(NamedTuple):
     quantity: str
 
 
+ORDER_TABLE = SalesTable("order_data", "mat_no", "price", "order_cdate", "quantity")
 # The value of order_data.online that marks each of its feeds.
 ORDER_FEEDS = {"Online": 1, "Offline": 0}
 TRADE_FEEDS = {
@@ -35,7 +37,7 @@ TRADE_FEEDS = {
     "Storefront": SalesTable("stf_order", "bill_mat_no", "bill_unit_price", "bill_date", "bill_qty"),
 }
 ALL_FEEDS = (*ORDER_FEEDS, *TRADE_FEEDS)
-SALES_TABLES = (SalesTable("order_data", "mat_no", "price", "order_cdate", "quantity"), *TRADE_FEEDS.values())
+SALES_TABLES = (ORDER_TABLE, *TRADE_FEEDS.values())
 
 LINE_COLUMNS = ["feed", "channel", "mat_no", "unit_price", "sale_date", "qty"]
 REQUIRED_COLUMNS = ["channel", "mat_no", "unit_price", "sale_date"]
@@ -62,7 +64,7 @@ def order_lines(order_data: DataFrame, feeds: Sequence[str] = tuple(ORDER_FEEDS)
         {
             "feed": F.when(online, "Online").otherwise("Offline"),
             "channel": F.when(online, F.col("web_name")).otherwise("Offline"),
-            **line_values(SALES_TABLES[0]),
+            **line_values(ORDER_TABLE),
         }
     )
 
@@ -84,23 +86,30 @@ def screen_lines(lines: DataFrame) -> Screened:
     return Screened(complete(lines), lines.withColumn("reason", reason).where(F.col("reason").isNotNull()))
 
 
-def union_feeds(spark: SparkSession, data_dir: str, feeds: Sequence[str] = ALL_FEEDS) -> DataFrame:
-    """All lines of the chosen feeds, complete or not. A table is scanned once, and only if it is needed."""
+def union_feeds(read: Callable[[str], DataFrame], feeds: Sequence[str] = ALL_FEEDS) -> DataFrame:
+    """All lines of the chosen feeds, complete or not. Each table is ``read`` once, and only if it is needed."""
     if not feeds or not set(feeds) <= set(ALL_FEEDS):
         raise ValueError(f"Choose one or more feeds from {ALL_FEEDS}, not {feeds}.")
-    parts = [
-        trade_lines(read_table(spark, data_dir, source.table), feed)
-        for feed, source in TRADE_FEEDS.items()
-        if feed in feeds
-    ]
+    parts = [trade_lines(read(source.table), feed) for feed, source in TRADE_FEEDS.items() if feed in feeds]
     if order_feeds := [feed for feed in ORDER_FEEDS if feed in feeds]:
-        parts.append(order_lines(read_table(spark, data_dir, "order_data"), order_feeds).select(LINE_COLUMNS))
+        parts.append(order_lines(read(ORDER_TABLE.table), order_feeds).select(LINE_COLUMNS))
     return functools.reduce(DataFrame.unionByName, parts)
 
 
+def sales_lines(read: Callable[[str], DataFrame], feeds: Sequence[str], period: Period | None = None) -> DataFrame:
+    """The complete lines of the chosen feeds, over all time or in one period."""
+    lines = complete(union_feeds(read, feeds))
+    return lines.where(period.covers(F.col("sale_date"))) if period else lines
+
+
 def read_sales(
     spark: SparkSession, data_dir: str, feeds: Sequence[str] = ALL_FEEDS, period: Period | None = None
 ) -> DataFrame:
-    """The complete lines of the chosen feeds, over all time or in one period."""
-    lines = complete(union_feeds(spark, data_dir, feeds))
-    return lines.where(period.covers(F.col("sale_date"))) if period else lines
+    """The :func:`sales_lines` of the Parquet tables in a folder."""
+    return sales_lines(functools.partial(read_table, spark, data_dir), feeds, period)
+
+
+def database_reader(database: Database, connections: int) -> Callable[[str], DataFrame]:
+    """Read tables by name from a database: sales tables over parallel connections, dimensions over one."""
+    split_by = {source.table: source.date for source in TRADE_FEEDS.values()} | {ORDER_TABLE.table: "line_id"}
+    return lambda table: database.read(table, split_by.get(table), connections)

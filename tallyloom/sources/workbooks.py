@@ -5,56 +5,27 @@ depend on how the rows are divided among files.
 """
 
 import functools
-import posixpath
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyloom import storage
 from tallyloom.functions.numbers import is_plain_decimal
 from tallyloom.screening import Screened
 from tallyloom.sources import xlsx
+from tallyloom.sources.folders import WORKBOOK_FILES, read_folder
 from tallyloom.sources.tables import read_table
 from tallyloom.workspace import materialize, materialize_for_join, use_all_cores
 
 NUMERIC_CELLS = ("int", "float")
 ANY_CELL = "any"
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.[xX][lL][sS][xX]"}
-
-
-def _as_workbooks(files: DataFrame, folder: str) -> DataFrame:
-    return files.select(
-        F.substr("path", F.lit(len(storage.qualified(files.sparkSession, folder)) + 2)).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
-def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The .xlsx files at any depth of a folder: ``file_name`` within it, ``received_at`` and ``file_bytes``."""
-    files = _as_workbooks(spark.read.load(folder, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS), folder)
-    # Spark lists a file of no bytes but gives no row for it, which would hide a failed delivery.
-    root = storage.uri_path(spark, folder)
-    listed = [(posixpath.relpath(unquote(urlsplit(uri).path), root),) for uri in files.inputFiles()]
-    empty = spark.createDataFrame(listed, "file_name string").join(files, "file_name", "left_anti")
-    return files.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
-
-
-def watch_workbook_folder(spark: SparkSession, folder: str, files_per_batch: int = 1_000) -> DataFrame:
-    """The rows of :func:`read_workbook_folder` as a stream of the files dropped into the folder."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _as_workbooks(reader.load(folder, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS), folder)
-
 
 def read_workbooks(spark: SparkSession, data_dir: str, under: str = "", folder: str | None = None) -> DataFrame:
     """Name and content of the files in ``folder`` if one is given, else of stored workbooks ``under`` a path."""
     if folder:
-        files = read_workbook_folder(spark, folder)
+        files = read_folder(spark, folder, WORKBOOK_FILES)
     else:
         files = read_table(spark, data_dir, "workbooks").where(F.col("file_name").startswith(under))
     return files.select("file_name", "file_bytes")

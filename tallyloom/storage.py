@@ -37,6 +37,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def partition_values(spark: SparkSession, folder: str) -> list[str]:
+    """The values of the partitions that were written into a folder, as text."""
+    return [name.partition("=")[2] for name in children(spark, folder)]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.numbers import ratio
-from tallyloom.operators import branch_sales, calendars, places
+from tallyloom.operators import branch_sales, calendars, places, sheets
 from tallyloom.sinks.keyed_table import KeyedTable
 from tallyloom.streaming.runner import append_batch, start_batches
 from tallyloom.workspace import materialize
@@ -15,7 +15,7 @@ def start_report_ingest(files: DataFrame, output_dir: str, every: str | None = N
     """Merge each report workbook into the keyed table ``branch_sales``, where the file received last wins."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows, rejected = branch_sales.rows_from_workbooks(batch.drop("received_at"))
+        rows, rejected = sheets.report_rows(batch.drop("received_at"))
         append_batch(rejected, output_dir, "quarantine/reports", batch_id)
         dated = rows.join(batch.drop("file_bytes"), "file_name").select(*branch_sales.SALES_COLUMNS, "received_at")
         table = KeyedTable(batch.sparkSession, f"{output_dir}/branch_sales", branch_sales.BY_SALE_MONTH)

@@ -8,11 +8,11 @@ from tallyloom.functions import dates, numbers, text
 from tallyloom.functions.dates import Period
 
 TEXT_CASES = {
-    text.strip_space: {" \ta b \n": "a b", "　": "", None: None},
+    text.strip_space: {" \ta b\xa0\n": "a b", "\u3000": "", None: None},
     text.ascii_digits: {"๑๐๓๓๐": "10330", "١٢x3": "12x3", "𝟗": "9"},
     text.clean_branch: {" Branch_Code:  001": "001", "Sub Total": "SubTotal"},
     text.header_unit: {"Sales (Qty.)": "Qty", "Sales (THB) (net)": "THB", "Sales value": None, "Sales (": None},
-    text.clean_address: {"ที่อยู่: 1 Sample Rd 10330  ": "1 Sample Rd 10330", "": ""},
+    text.clean_address: {"ที่อยู่: 1 Sample Rd 10330\xa0 ": "1 Sample Rd 10330", "": ""},
     text.clean_phone: {"โทรศัพท์: 00 000 0000\t": "000000000", None: None},
     text.postcode: {"Rd 10330": "10330", "Rd ๑๐๓๓๐": "๑๐๓๓๐", "10330 Town": "", "Rd 1033": "", "Rd\t10330": "", "": ""},
     text.words: {"Quilt 3.5FT, สีฟ้า": ["quilt", "3", "5ft", "สีฟ้า"], "--": []},

@@ -98,6 +98,7 @@ def test_allocation_on_the_sample_ledger(spark, sample_dir):
         cancellations.unmatched_entries,
         cancellations.reversal_candidates,
         cancellations.correction_chains,
+        cancellations.orphan_reversals,
         cancellations.reversal_lag_by_material,
     ],
     ids=lambda job: job.__name__,

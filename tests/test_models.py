@@ -27,14 +27,16 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir):
     FROM forecast LEFT JOIN (FROM demand WHERE week = '2024-11-25') latest USING (mat_no)
     LEFT JOIN demand actual ON actual.mat_no = forecast.mat_no AND actual.week = week_start
     """
-    error, naive_error, sound, rows_per_sku = measure(sample_dir, sql, forecast=sales.weekly_demand_forecast(spark, sample_dir))
+    forecast = sales.weekly_demand_forecast(spark, sample_dir)
+    error, naive_error, sound, rows_per_sku = measure(sample_dir, sql, forecast=forecast)
     assert error < 0.6 * naive_error and sound and rows_per_sku == 4
 
 
 def test_a_steady_seller_is_forecast_at_its_level_whatever_comes_later(spark, tmp_path):
     monday = date(2024, 12, 2)
     lines = [("A", 1, monday - timedelta(days=1 + 7 * weeks), 5) for weeks in range(8)]
-    lines += [("B", *line[1:]) for line in lines[1:]] + [("A", 1, monday, 900), ("B", 1, monday, 1), ("A", 1, monday, -1)]
+    lines += [("B", *line[1:]) for line in lines[1:]]
+    lines += [("A", 1, monday, 900), ("B", 1, monday, 1), ("A", 1, monday, -1)]
     expected = [("A", monday + timedelta(weeks=weeks), 5, 0 if weeks else 900) for weeks in range(4)]
     assert_same_rows(sales.weekly_demand_forecast(spark, make_data(tmp_path, md_sell_out=lines)), expected)
 
@@ -43,7 +45,8 @@ def test_reversal_risk_ranks_cancelled_entries_higher(spark, sample_dir):
     sql = f"""
     SELECT (SELECT avg((sign(bad.risk - good.risk) + 1) / 2) FROM scores bad, scores good
             WHERE bad.was_reversed AND NOT good.was_reversed),
-           bool_and(coalesce(risk BETWEEN 0 AND 1 AND was_reversed = (plus_produce_id IS NOT NULL) AND quantity > 0, false))
+           bool_and(coalesce(risk BETWEEN 0 AND 1 AND was_reversed = (plus_produce_id IS NOT NULL)
+                             AND quantity > 0, false))
     FROM scores FULL JOIN (FROM production_ledger WHERE quantity > 0 AND posted_at >= '2024-07-01') USING (id)
     LEFT JOIN ({MATCH_CANCELLATIONS}) ON plus_produce_id = id
     """
@@ -78,7 +81,8 @@ def test_companions_beat_always_offering_the_best_sellers(spark, sample_dir):
         SELECT a.mat_no, b.mat_no AS companion FROM held a JOIN held b USING (order_no) WHERE NOT a.training
     )
     SELECT (SELECT count(*) FROM together NATURAL JOIN offers) / (SELECT count(*) FROM together NATURAL JOIN naive),
-           (SELECT count(DISTINCT (mat_no, companion)) FROM offers WHERE mat_no <> companion) / (SELECT count(*) FROM skus)
+           (SELECT count(DISTINCT (mat_no, companion)) FROM offers WHERE mat_no <> companion)
+               / (SELECT count(*) FROM skus)
     """
     gain, offers_per_sku = measure(sample_dir, sql, offers=baskets.basket_recommendations(spark, sample_dir))
     assert gain > 1.5 and offers_per_sku == 5
@@ -86,8 +90,10 @@ def test_companions_beat_always_offering_the_best_sellers(spark, sample_dir):
 
 def test_companions_come_from_training_orders_only(spark, tmp_path):
     lines = [("1", "A", "2024-09-30"), ("1", "B", "2024-10-05"), ("2", "C", "2024-01-01"), ("3", "C", "2024-01-01")]
-    lines += [(order, sku, day) for order, day in (("4", "2024-10-01"), ("5", "2024-10-01"), ("6", None)) for sku in "AX"]
-    data = make_data(tmp_path, order_data=[dict(zip(("order_no", "mat_no", "order_cdate"), line), quantity=1) for line in lines])
+    unused = {"4": "2024-10-01", "5": "2024-10-01", "6": None}
+    lines += [(order, sku, day) for order, day in unused.items() for sku in "AX"]
+    rows = [{"order_no": order, "mat_no": sku, "order_cdate": day, "quantity": 1} for order, sku, day in lines]
+    data = make_data(tmp_path, order_data=rows)
     expected = [("A", 1, "C"), ("A", 2, "B"), ("B", 1, "C"), ("B", 2, "A"), ("C", 1, "A"), ("C", 2, "B")]
     assert_same_rows(baskets.basket_recommendations(spark, data), expected)
 
@@ -100,8 +106,9 @@ def test_divisions_are_mostly_recovered(spark, sample_dir):
 
 
 def test_a_misfiled_product_does_not_vouch_for_itself(spark, tmp_path):
-    products = [(f"T{n}", "Bath", "soft towel") for n in range(4)] + [(f"Q{n}", "Bedding", "warm quilt") for n in range(2)]
-    products += [("misfiled", "Bedding", "soft towel"), ("lone", "Rugs", "warm quilt"), ("bare", "unlisted"), (None, "Bath")]
+    products = [(f"T{n}", "Bath", "soft towel") for n in range(4)] + [("bare", "unlisted"), (None, "Bath")]
+    products += [(f"Q{n}", "Bedding", "warm quilt") for n in range(2)]
+    products += [("misfiled", "Bedding", "soft towel"), ("lone", "Rugs", "warm quilt")]
     data = make_data(tmp_path, product_master=products, divisions=[("Bath",), ("Bedding",), ("Rugs",)])
     assert_same_rows(
         sales.division_from_name(spark, data).where("length(sku_id) > 2"),
@@ -142,7 +149,8 @@ def test_lookups_that_led_elsewhere_are_flagged(spark, sample_dir, tmp_path):
     pages = [page for page in stored_rows(sample_dir, "place_pages") if page["key_word"] and page["url"]]
     chance, wrong = random.Random(10), set()
     for page in pages[::10]:
-        other = chance.choice([other for other in pages[1::10] if other["url"].split("/")[4] != page["url"].split("/")[4]])
+        place = page["url"].split("/")[4]
+        other = chance.choice([other for other in pages[1::10] if other["url"].split("/")[4] != place])
         page["key_word"] = other["key_word"] + "!"
         wrong.add(page["key_word"])
     scored = places.key_word_match_quality(spark, make_data(tmp_path, place_pages=pages)).collect()

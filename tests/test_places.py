@@ -34,6 +34,14 @@ def test_records_and_their_error_slot(spark, tmp_path):
     )
 
 
+def test_a_page_saved_by_a_browser_brings_its_url(spark, tmp_path):
+    _, _, url, html, *_ = map_page(1, "")
+    (tmp_path / "Sample Mall").mkdir()
+    (tmp_path / "Sample Mall" / "map.htm").write_bytes(f"<!-- saved from url=(0044){url} -->{html}".encode() + b"\xff")
+    record = places.place_details(spark, "", page_dir=str(tmp_path)).select("key_word", "latitude", "postcode")
+    assert_same_rows(record, [("Sample Mall", 13.5, "10330")])
+
+
 @pytest.fixture(scope="module")
 def crawl_dir(tmp_path_factory):
     """A made-up crawl with one dominant key word, equal fetch times, failures and impossible positions."""

@@ -8,8 +8,11 @@ import pytest
 from tallyloom import storage
 from tallyloom.plans import price_analysis, price_reports, sales
 from tallyloom.plans.price_reports_sql import SALES_LINES
+from tallyloom.sinks.database import copy_to_database
 from tallyloom.sinks.monthly_prices import MonthlyPrices
-from tallyloom.sources.tables import table_path
+from tallyloom.sources.database import open_database
+from tallyloom.sources.feeds import SALES_TABLES
+from tallyloom.sources.tables import read_table, table_path
 from tests.helpers import assert_matches_sql, assert_same_rows, fail_once, make_data, query, rows_of, sql_of
 
 JANUARY = {"start": date(2024, 1, 1), "end": date(2024, 1, 31)}
@@ -66,6 +69,15 @@ def test_any_text_survives_the_export_and_a_rerun_replaces_it(spark, tmp_path):
     assert (tmp_path / "out" / "unrelated.txt").exists()
 
 
+def test_all_feeds_can_come_from_a_database(spark, sample_dir):
+    with open_database(spark) as database:
+        for table in (*(source.table for source in SALES_TABLES), "product_master", "divisions"):
+            rows = read_table(spark, sample_dir, table)
+            copy_to_database(rows.toDF(*map(str.upper, rows.columns)), database, table)
+        report = price_reports.price_structure_report(spark, "", jdbc_url=database.url, connections=3)
+    assert_matches_sql(report, sample_dir, sql_of(price_reports.price_structure_report))
+
+
 @pytest.mark.parametrize("feeds", [[], ["Online"], ["Wholesale"]])
 def test_the_modern_trade_report_refuses_other_feeds(spark, sample_dir, feeds):
     with pytest.raises(ValueError, match="feeds"):
@@ -75,7 +87,8 @@ def test_the_modern_trade_report_refuses_other_feeds(spark, sample_dir, feeds):
 def test_a_price_exactly_at_the_limit_is_no_outlier(spark, tmp_path):
     prices = [0.0999, 0.1, 0.3, 0.3, 0.3, 0.9, 0.9001]
     data = make_data(tmp_path, order_data=[line(price, line_id=number) for number, price in enumerate(prices)] * 2)
-    assert_same_rows(price_analysis.price_outlier_lines(spark, data).select("line_id", "side"), [(0, "low"), (6, "high")])
+    outliers = price_analysis.price_outlier_lines(spark, data)
+    assert_same_rows(outliers.select("line_id", "side"), [(0, "low"), (6, "high")])
 
 
 def test_fact_load_sets_incomplete_lines_aside_and_doubles_nothing(spark, tmp_path):

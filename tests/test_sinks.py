@@ -84,7 +84,10 @@ def test_a_database_upsert_is_all_or_nothing_and_survives_retried_tasks(database
         upsert_into_database(rows((1, 10), (3, 300)), database, "kept", ["id"])
     assert_same_rows(database.read("kept"), [(1, 1, 7), (2, 2, 7)])
 
-    monkeypatch.setattr(database_sink, "copy_to_database", lambda staged, *to: copy_to_database(staged.union(staged), *to))
+    def copy_twice(staged, *destination):
+        copy_to_database(staged.union(staged), *destination)
+
+    monkeypatch.setattr(database_sink, "copy_to_database", copy_twice)
     for _ in range(2):
         upsert_into_database(rows((1, None), (3, 30)), database, "kept", ["id"])
         assert_same_rows(database.read("kept"), [(1, None, 7), (2, 2, 7), (3, 30, None)])

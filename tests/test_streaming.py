@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyloom.plans import backfills
 from tallyloom.sinks.keyed_table import KeyedTable
-from tallyloom.sources.workbooks import watch_workbook_folder
+from tallyloom.sources.folders import WORKBOOK_FILES, watch_folder
 from tallyloom.streaming import documents, ledger, orders
 from tallyloom.streaming.runner import start_batches, watch_table
 from tests.documents import calendar_page, map_page, report, sunrise_row, workbook
@@ -55,7 +55,7 @@ def shuffled_dir(tmp_path_factory):
     }
     for rows in tables.values():
         chance.shuffle(rows)
-    products = [{"sku_id": "A", "description": "a"}, {"sku_id": "B", "material_ref": "A"}, {"sku_id": "C", "description": "c"}]
+    products = [{"sku_id": sku, "description": sku.lower()} for sku in "AC"] + [{"sku_id": "B", "material_ref": "A"}]
     days = [("A", "2024-01-01", "05:00", "17:00"), ("C", "2022-01-01", None, None)]
     return make_data(tmp_path_factory.mktemp("shuffled"), product_master=products, sun_days=days, **tables)
 
@@ -101,7 +101,8 @@ def test_a_resumed_stream_equals_one_pass(stop_and_resume, shuffled_dir, job):
 def test_late_lines_are_set_apart_once(spark, stop_and_resume, shuffled_dir, tmp_path):
     daily = stop_and_resume(backfills.stream_daily_channel_sales)
     assert_matches_sql(daily, shuffled_dir, sql_of(backfills.stream_daily_channel_sales))
-    assert spark.read.parquet(str(tmp_path / "late_lines")).count() == sum(day.late_lines for day in daily.collect()) > 0
+    set_apart = spark.read.parquet(str(tmp_path / "late_lines"))
+    assert set_apart.count() == sum(day.late_lines for day in daily.collect()) > 0
 
 
 def test_each_map_page_is_appended_once(spark, stop_and_resume, shuffled_dir, tmp_path):
@@ -144,6 +145,7 @@ def test_a_late_entry_revises_earlier_pairs(spark, tmp_path):
 def test_watching_a_folder_of_workbook_files(spark, tmp_path):
     (tmp_path / "drop").mkdir()
     (tmp_path / "drop" / "week 5.xlsx").write_bytes(workbook({"s": report([1, "Pillow", 2, 20])}))
-    documents.start_report_ingest(watch_workbook_folder(spark, str(tmp_path / "drop")), str(tmp_path)).awaitTermination()
+    dropped = watch_folder(spark, str(tmp_path / "drop"), WORKBOOK_FILES)
+    documents.start_report_ingest(dropped, str(tmp_path)).awaitTermination()
     table = KeyedTable(spark, str(tmp_path / "branch_sales")).read()
     assert_same_rows(table.select("file_name", "qty"), [("week 5.xlsx", 2)])

@@ -3,18 +3,20 @@ from html.parser import HTMLParser
 from tallyloom.plans.web_pages import html_attributes, html_table_cells
 from tests.helpers import assert_same_rows, make_data, stored_rows
 
+VERY_LONG_PAGE = "<p " + 'x="y" ' * 50_000 + ">" + "<br>text" * 50_000 + "<a " + "x=y " * 50_000 + "href=/t1>"
 # Broken and misleading markup, made up for the test, with first_link, t_link, ad_label and page_lang.
 ATTRIBUTE_CASES = [
     (None, None, None, None, None),
     ("1 < 2 <abbr href='/t0'> <a", None, None, None, None),
     ("<HTML LANG=th><A name=x><a HREF = '/t?a=1&amp;b=2&copy=3'>", "", "/t?a=1&b=2&copy=3", None, "th"),
-    ("<!-- <a href='/t1'> --><script>'<a href=\"/t2\">'</SCRIPT ><style><a href=/t3></style><a href=/T4>", "/T4", *[None] * 3),
+    ("<!-- <a href=/t1> --><script><a href=/t2></SCRIPT ><style><a href=/t3></style><a href=/T4>", "/T4", *[None] * 3),
     ('<img alt="<a href=/t1>"><a title="a > b href=/t2" data-href="/t3" href=" /t4 ">', " /t4 ", None, None, None),
     ('<a href="/x" href="/t1"><a href="&#47;&#x74;2&hellip;">', "/x", "/t2…", None, None),
-    ('<div class="ad wide" aria-label=a><div class=Ad><div aria-label="it\'s &quot;b&quot;"class=ad>', None, None, 'it\'s "b"', None),
+    ('<div class="ad wide" aria-label=a><div class=Ad aria-label=b>', None, None, None, None),
+    ('<div aria-label="it\'s &quot;b&quot;"class=ad>', None, None, 'it\'s "b"', None),
     ("<p title=it's><div class='ad' aria-label><a/href=/t1/><!-- <html lang=en>", "/t1/", "/t1/", "", None),
     ('<!--><p title="<!--"><a\nhref="/t\n1">', "/t\n1", "/t\n1", None, None),
-    ("<p " + 'x="y" ' * 50_000 + ">" + "<br>text" * 50_000 + "<a " + "x=y " * 50_000 + "href=/t1>", "/t1", "/t1", None, None),
+    (VERY_LONG_PAGE, "/t1", "/t1", None, None),
 ]
 
 
