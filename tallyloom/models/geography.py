@@ -14,6 +14,8 @@ from tallyloom.workspace import as_lookup, materialize_and_measure
 # A neighbour this far away has half the vote of one at the same position.
 _HALF_VOTE_M = 100
 _SEED = 7
+# K-means stops once no centre moves by more than this share of the places' spread.
+_SETTLED_BELOW = 1e-5
 
 
 def predict_postcodes(places: DataFrame, neighbours: int) -> DataFrame:
@@ -35,11 +37,12 @@ def predict_postcodes(places: DataFrame, neighbours: int) -> DataFrame:
 
 def territories(places: DataFrame, count: int) -> DataFrame:
     """Assign each place to the nearest of at most ``count`` k-means centres, in plane coordinates."""
-    places, place_count = materialize_and_measure(places.select("key_word", "latitude", "longitude"), F.count("*"))
+    spread = F.hypot(F.stddev_pop("latitude"), F.stddev_pop("longitude"))
+    places, degrees = materialize_and_measure(places.select("key_word", "latitude", "longitude"), spread)
     centres = []
-    if place_count:
+    if degrees is not None:
         positions = places.select(array_to_vector(F.array("latitude", "longitude")).alias("features"))
-        model = KMeans(k=count, seed=_SEED, maxIter=100).fit(positions)
+        model = KMeans(k=count, seed=_SEED, maxIter=100, tol=degrees * _SETTLED_BELOW).fit(positions)
         centres = sorted({tuple(map(float, centre)) for centre in model.clusterCenters()})
 
     def option(centre: Column, number: Column) -> Column:

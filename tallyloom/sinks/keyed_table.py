@@ -57,7 +57,7 @@ class KeyedTable:
         self.require_exists()
         schema = StructType.fromJson(self._state["schema"])
         paths = [
-            f"{self.path}/{folder}/{_PARTITION}={partition}"
+            f"{self.path}/data/{folder}/{_PARTITION}={partition}"
             for partition, folder in self._state["partitions"].items()
             if partitions is None or partition in partitions
         ]
@@ -67,10 +67,10 @@ class KeyedTable:
 
     def replace_partitions(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the content of the partitions they fall in, creating the table if need be."""
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = uuid.uuid4().hex
         arranged = rows.withColumn(_PARTITION, self._partition()).hint("rebalance", _PARTITION)
-        arranged.write.parquet(f"{self.path}/{folder}", partitionBy=_PARTITION)
-        written = storage.partition_values(self.spark, f"{self.path}/{folder}")
+        arranged.write.parquet(f"{self.path}/data/{folder}", partitionBy=_PARTITION)
+        written = storage.partition_values(self.spark, f"{self.path}/data/{folder}")
         state = {
             "version": self._state["version"] + 1,
             "partitioning": self._state["partitioning"],
@@ -120,5 +120,10 @@ class KeyedTable:
         """The rows of the partitions that the latest load rewrote."""
         return self.read(self._state["written"])
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the table no longer uses. They may be deleted once no job is running on it."""
+        unused = set(storage.children(self.spark, f"{self.path}/data")) - set(self._state["partitions"].values())
+        return [f"{self.path}/data/{folder}" for folder in sorted(unused)]
+
     def _partition(self) -> Column:
         return F.coalesce(F.expr(self._state["partitioning"]).cast("long").cast("string"), F.lit("none"))

@@ -8,6 +8,9 @@ from tallyloom.session import build_session
 
 pytest.register_assert_rewrite("tests.helpers")
 
+# Thousands of short queries gain nothing from the optimizing compiler, and would fill the default code cache.
+JAVA_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +20,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+        "spark.driver.extraJavaOptions": f"{JAVA_OPTIONS} -Dderby.stream.error.file={scratch / 'derby.log'}",
     }
     session = build_session("tallyloom tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

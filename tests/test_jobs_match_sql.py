@@ -1,4 +1,9 @@
-"""Every job on the sample tables against its SQL, and on empty tables."""
+"""Every job on the sample tables against its SQL, and on empty tables.
+
+At this size a job mostly waits for its plans to be made, so a few run at a time and each test awaits its own.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,18 +11,25 @@ from tallyloom.cli import jobs
 from tests.helpers import assert_matches_sql, make_data, sql_of
 
 JOBS = jobs()
+CASES = [(name, "sample") for name, job in JOBS.items() if sql_of(job)] + [(name, "empty") for name in JOBS]
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return make_data(tmp_path_factory.mktemp("empty"))
+def outcomes(request, spark, sample_dir, tmp_path_factory):
+    empty_dir = make_data(tmp_path_factory.mktemp("empty"))
 
+    def check(name, tables):
+        if tables == "sample":
+            assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, sql_of(JOBS[name]))
+        else:
+            assert JOBS[name](spark, empty_dir).collect() == []
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_of(job)])
-def test_job_matches_its_sql(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, sql_of(JOBS[name]))
+    selected = [item for item in request.session.items if getattr(item, "function", None) is test_job]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {item: pool.submit(check, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_job(request, outcomes, name, tables):
+    outcomes[request.node].result()

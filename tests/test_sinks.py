@@ -46,6 +46,8 @@ def test_a_repeated_batch_is_added_once(table, rows):
     for batch_id in (0, 0, 1):
         table.add_up(rows((1, 10), (None, 10)), ["id"], batch_id)
     assert_same_rows(table.read(), [(1, 21), (2, 2), (11, 11), (None, 20)])
+    (superseded,) = table.superseded_folders()
+    assert not any(superseded in path for path in table.read().inputFiles())
 
 
 def test_a_second_writer_fails_rather_than_losing_a_load(spark, table, rows):
