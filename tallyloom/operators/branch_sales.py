@@ -8,7 +8,7 @@ from tallyloom.operators.crosstab import SHEET
 from tallyloom.operators.keyed import latest_per_key
 from tallyloom.operators.prices import real_sales, with_month
 from tallyloom.operators.running import closest, running
-from tallyloom.workspace import materialize
+from tallyloom.workspace import as_lookup, materialize
 
 SALES_KEY = ["shop_barcode", "branch_id", "sale_date"]
 SALES_COLUMNS = [*SALES_KEY, "qty", "amount", "file_name"]
@@ -68,7 +68,7 @@ def prices_against_sell_out(rows: DataFrame, products: DataFrame, sell_out_lines
     skus = products.groupBy(F.col("barcode").alias("shop_barcode")).agg(F.min("sku_id").alias("mat_no")).dropna()
     reported = (
         with_month(latest_per_key(rows, SALES_KEY, SHEET).where("qty > 0 AND amount > 0"))
-        .join(skus, "shop_barcode")
+        .join(as_lookup(skus), "shop_barcode")
         .groupBy(*keys)
         .agg(
             F.count_distinct("branch_id").alias("branches"),

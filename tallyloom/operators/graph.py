@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.workspace import as_lookup, materialize_and_measure
 
+# This module travels with the tasks that use it, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 

@@ -8,13 +8,15 @@ import functools
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import ratio, sum_or_zero
-from tallyloom.operators.keyed import earliest_per_key, top_per_key
+from tallyloom.operators.keyed import earliest_per_key, sum_per_key, top_per_key, with_every_salt, with_salt
 from tallyloom.workspace import before_fan_out, materialize, materialize_and_measure, materialize_for_join
 
+_PAIR = ["sku_a", "sku_b"]
+
 
 def order_sets(order_data: DataFrame) -> DataFrame:
     """Per order, the distinct ``skus`` of its lines with a positive quantity, ascending, and when it began."""
@@ -43,49 +45,55 @@ def _after_position(skus: str) -> Column:
 def pair_counts(sets: DataFrame, min_orders: int, large_set: int = 500) -> DataFrame:
     """Exactly the pairs ``sku_a`` < ``sku_b`` that at least ``min_orders`` orders hold, with ``pair_orders``.
 
-    A giant order is not expanded into all its pairs. By the prefix filter of set-similarity joins, each SKU
-    can sit out its ``min_orders - 1`` largest one-off orders: a pair that reaches ``min_orders`` still turns
-    up in an order that neither sat out. Only the pairs found that way are then looked up in the orders they
-    sat out, which completes their count.
+    Only a set of up to ``large_set`` SKUs lists its pairs outright. Larger ones pass the prefix filter of
+    set-similarity joins: each SKU sits out its ``min_orders - 1`` largest orders, since a pair that reaches
+    ``min_orders`` still turns up in an order that neither sat out. The pairs found that way are then looked up
+    in the orders they sat out, which completes their count.
     """
-    one_off_and_large = (F.size("skus") > large_set) & (F.col("orders") == 1)
-    members = sets.where(one_off_and_large).select(
-        "set_id", F.size("skus").alias("size"), F.explode("skus").alias("sku")
-    )
-    filtering = min_orders > 1 and not members.isEmpty()
-    if filtering:
-        sat_out = materialize(top_per_key(members, ["sku"], [F.desc("size"), "set_id"], min_orders - 1))
-        remainders = (
-            members.join(sat_out, ["set_id", "sku"], "left_anti")
-            .groupBy("set_id")
-            .agg(F.sort_array(F.collect_list("sku")).alias("skus"), F.lit(1).alias("orders"))
-        )
-        sets = sets.where(~one_off_and_large).unionByName(remainders)
-
-    pairs = (
-        sets.select("skus", "orders", F.posexplode("skus").alias("position", "sku_a"))
+    is_large = F.size("skus") > large_set
+    in_small_sets = (
+        sets.where(~is_large)
+        .select("skus", "orders", F.posexplode("skus").alias("position", "sku_a"))
         .select("sku_a", F.explode(_after_position("skus")).alias("sku_b"), "orders")
-        .groupBy("sku_a", "sku_b")
-        .agg(F.sum("orders").alias("pair_orders"))
     )
-    if filtering:
-        pairs = _add_orders_sat_out(materialize(pairs), sat_out, members)
-    return pairs.where(F.col("pair_orders") >= min_orders)
+    members = sets.where(is_large).withColumns({"size": F.size("skus"), "sku": F.explode("skus")}).drop("skus")
+    if members.isEmpty():
+        meetings = in_small_sets
+    else:
+        largest = top_per_key(members, ["sku"], [F.desc("size"), "set_id"], min_orders - 1)
+        orders_so_far = F.sum("orders").over(Window.partitionBy("sku").orderBy("rank"))
+        sat_out = materialize(largest.withColumn("so_far", orders_so_far).where(F.col("so_far") < min_orders))
+        in_large_sets = _meetings(members.join(sat_out, ["set_id", "sku"], "left_anti"))
+        candidates = materialize(sum_per_key(in_small_sets.union(in_large_sets), _PAIR))
+        meetings = candidates.union(_meetings_sat_out(candidates, sat_out, members))
+    return sum_per_key(meetings, _PAIR).where(F.col("orders") >= min_orders).withColumnRenamed("orders", "pair_orders")
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """The pairs among the members of each set, salted so that no set is left to one task."""
+    firsts = with_salt(members.select("set_id", F.col("sku").alias("sku_a")), "sku_a")
+    seconds = with_every_salt(members.select("set_id", F.col("sku").alias("sku_b"), "orders"))
+    return (
+        before_fan_out(firsts, "set_id", "salt")
+        .join(seconds.hint("merge"), ["set_id", "salt"])
+        .where(F.col("sku_a") < F.col("sku_b"))
+        .select(*_PAIR, "orders")
+    )
 
 
-def _add_orders_sat_out(pairs: DataFrame, sat_out: DataFrame, members: DataFrame) -> DataFrame:
-    """Add to each pair the orders that hold both SKUs but that one of them, or both, sat out."""
-    skipped = sat_out.groupBy("sku").agg(F.collect_list("set_id"))
-    holds = members.select("set_id", "sku")
-    missed = (
+def _meetings_sat_out(pairs: DataFrame, sat_out: DataFrame, members: DataFrame) -> DataFrame:
+    """For each pair, the sets that hold both SKUs but that one of them, or both, sat out."""
+    skipped = (
+        members.select("sku").distinct().join(sat_out, "sku", "left").groupBy("sku").agg(F.collect_list("set_id"))
+    )
+    return (
         pairs.join(skipped.toDF("sku_a", "skipped_by_a"), "sku_a")
         .join(skipped.toDF("sku_b", "skipped_by_b"), "sku_b")
-        .select("sku_a", "sku_b", F.explode(F.array_union("skipped_by_a", "skipped_by_b")).alias("set_id"))
-        .join(holds.toDF("set_id", "sku_a"), ["set_id", "sku_a"], "left_semi")
-        .join(holds.toDF("set_id", "sku_b"), ["set_id", "sku_b"], "left_semi")
-        .select("sku_a", "sku_b", F.lit(1).alias("pair_orders"))
+        .select(*_PAIR, F.explode(F.array_union("skipped_by_a", "skipped_by_b")).alias("set_id"))
+        .join(members.select("set_id", F.col("sku").alias("sku_a")), ["set_id", "sku_a"])
+        .join(members.select("set_id", F.col("sku").alias("sku_b"), "orders"), ["set_id", "sku_b"])
+        .select(*_PAIR, "orders")
     )
-    return pairs.union(missed).groupBy("sku_a", "sku_b").agg(F.sum("pair_orders").alias("pair_orders"))
 
 
 def pair_affinity(orders: DataFrame, min_orders: int) -> DataFrame:

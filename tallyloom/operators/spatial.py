@@ -68,7 +68,7 @@ def nearest(probes: DataFrame, targets: DataFrame, count: int, within_m: float =
     searches = (
         spots.withColumns({"point": F.col("box.low"), "level": levels})
         .withColumn("cube", cube)
-        .join(full_cubes, ["level", "cube"], "left")
+        .join(as_lookup(full_cubes), ["level", "cube"], "left")
         .groupBy("spot", "box")
         .agg(F.least(F.when(F.count("held") > 0, enough_within), F.lit(farthest)).alias("reach"))
         .join(last_names, "spot", "left")
@@ -80,7 +80,7 @@ def nearest(probes: DataFrame, targets: DataFrame, count: int, within_m: float =
         before_fan_out(searches, "spot", "reach")
         .withColumn("level", _level_covering(from_corner))
         .withColumn("cube", F.explode(geo.cells_around(F.col("box.low"), from_corner, _side("level"))))
-        .join(gridded, ["level", "cube"])
+        .join(gridded.hint("merge"), ["level", "cube"])
         .where(F.col("last_name").isNull() | (F.col("name") <= F.col("last_name")))
         .where(geo.box_gap(F.col("box"), target_box) <= F.col("reach"))
         .select("spot", F.col("name").alias("neighbour"), F.col("point").alias("there"))

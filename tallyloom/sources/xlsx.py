@@ -1,12 +1,13 @@
 """The per-file step of the workbook reader: unzip one .xlsx file and list its filled cells."""
 
 import io
+import itertools
 import posixpath
 import re
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
 from xml.etree import ElementTree
@@ -15,6 +16,7 @@ from xml.etree.ElementTree import Element
 import pyarrow as pa
 from pyspark import cloudpickle
 
+# This module travels with the tasks that use it, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CELL_SCHEMA = pa.schema(
@@ -130,27 +132,28 @@ class _Workbook:
             row.clear()
 
 
-def decode(content: bytes, sheet: int | str | None) -> list[tuple]:
-    """Rows of ``CELL_SCHEMA`` for one sheet or all. A file that gives no cell gives one row with the reason."""
+def _to_arrow(cells: Sequence[tuple]) -> pa.RecordBatch:
+    return pa.record_batch(list(map(list, zip(*cells))), schema=CELL_SCHEMA)
+
+
+def decode(content: bytes, sheet: int | str | None) -> list[pa.RecordBatch]:
+    """The cells of one sheet or all. A file that is damaged anywhere, or has no cell, gives one row with the reason."""
     try:
         book = _Workbook(content)
         chosen = [(name, part) for place, (name, part) in enumerate(book.sheets) if sheet in (None, place, name)]
-        cells = [cell for name, part in chosen for cell in book.cells(name, part)]
+        cells = itertools.chain.from_iterable(itertools.starmap(book.cells, chosen))
+        batches = [_to_arrow(part) for part in itertools.batched(cells, _CELLS_PER_BATCH)]
         reason = "no filled cell" if chosen else f"no sheet {sheet!r}"
     except _DAMAGE as damage:
-        cells, reason = [], f"unreadable: {damage}"
-    return cells or [(None, None, None, None, None, reason)]
+        batches, reason = [], f"unreadable: {damage}"
+    return batches or [_to_arrow([(None, None, None, None, None, reason)])]
 
 
 def decode_batches(batches: Iterator[pa.RecordBatch], sheet: int | str | None) -> Iterator[pa.RecordBatch]:
     """Replace ``file_bytes`` by the file's cells, repeating its other columns on each."""
     for batch in batches:
         labels = batch.drop_columns("file_bytes")
-        owners, cells = [], []
         for position, content in enumerate(batch["file_bytes"]):
-            cells += decode(content.as_py(), sheet)
-            owners += [position] * (len(cells) - len(owners))
-            if len(cells) >= _CELLS_PER_BATCH or position == len(batch) - 1:
-                decoded = [pa.array(values, field.type) for values, field in zip(zip(*cells), CELL_SCHEMA)]
-                yield pa.record_batch(labels.take(owners).columns + decoded, labels.schema.names + CELL_SCHEMA.names)
-                owners, cells = [], []
+            for cells in decode(content.as_py(), sheet):
+                repeated = labels.take(pa.repeat(position, len(cells)))
+                yield pa.record_batch(repeated.columns + cells.columns, labels.schema.names + CELL_SCHEMA.names)

@@ -41,3 +41,11 @@ def any_windows(request, spark):
         spark.conf.set(MIN_SLICE_ROWS, "2")
     yield
     spark.conf.unset(MIN_SLICE_ROWS)
+
+
+@pytest.fixture
+def nothing_broadcast(spark):
+    """Make every join side count as too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -56,6 +56,14 @@ def test_monthly_rankings_are_cut_before_their_shuffle(spark, sample_dir, plan_o
     assert "row_number(), 10, Partial" in plan_of(baskets.top_baskets_by_month(spark, sample_dir))
 
 
+def test_the_catalogue_is_broadcast_rather_than_the_lines(spark, sample_dir, plan_of):
+    assert "BroadcastHashJoin Inner BuildRight" in plan_of(baskets.order_baskets(spark, sample_dir))
+
+
+def test_a_catalogue_over_the_threshold_is_not_broadcast(spark, sample_dir, plan_of, nothing_broadcast):
+    assert "Broadcast" not in plan_of(baskets.order_baskets(spark, sample_dir))
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert workspace.output_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 

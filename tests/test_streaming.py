@@ -119,7 +119,7 @@ def test_the_report_received_last_wins(spark, stop_and_resume, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine" / "reports")).select("file_name"), [("reports/c",)])
 
 
-def test_an_alert_is_not_repeated_after_a_restart(spark, tmp_path):
+def test_an_alert_is_not_repeated_after_a_restart(spark, tmp_path, nothing_broadcast):
     usual = spark.sql("SELECT 'Offline' AS channel, 'A' AS mat_no, CAST(100 AS DECIMAL(18, 4)) AS reference_price")
     common = {"mat_no": "A", "order_cdate": "2024-01-01", "amount": 1, "online": 0}
     for delivery, prices in enumerate([{1: 74.9999, 2: 75}, {1: 74.9999, 3: -1}]):
