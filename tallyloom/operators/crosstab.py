@@ -80,7 +80,10 @@ def flatten_headers(cells: DataFrame) -> DataFrame:
     """
     row, value = F.col("row_idx"), F.col("cell_value")
     markers, strategy = materialize_for_join(locate_markers(cells))
-    header_cells = cells.join(markers.hint(strategy), SHEET).where((F.col("header_row") - row).isin(0, 1))
+    header_rows = markers.withColumn("row_idx", F.explode(F.array(F.col("header_row") - 1, "header_row")))
+    # Headers lie near the top, so this bound keeps most body cells out of the join.
+    deepest = markers.agg(F.max("header_row")).first()[0]
+    header_cells = cells.where(row <= deepest).join(header_rows.hint(strategy), [*SHEET, "row_idx"])
     article_columns = markers.withColumn("col_idx", F.lit(0))
     rightward = Window.partitionBy(*SHEET).orderBy("col_idx", "row_idx")
     label = F.last(F.when(row < F.col("header_row"), value), ignorenulls=True).over(rightward)
