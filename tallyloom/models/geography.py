@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numbers import ratio, sum_or_zero
 from tallyloom.functions.text import ascii_digits, words
 from tallyloom.operators import spatial
+from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.places import as_points
-from tallyloom.workspace import as_lookup, materialize_and_measure
+from tallyloom.workspace import materialize_and_measure
 
 # A neighbour this far away has half the vote of one at the same position.
 _HALF_VOTE_M = 100
@@ -92,6 +93,6 @@ def match_quality(pages: DataFrame, min_score: float) -> DataFrame:
         return sum_or_zero(F.when(present, F.pow("rarity", 2)))
 
     overlap = ratio(weight(F.col("asked") & F.col("got")), F.least(weight(F.col("asked")), weight(F.col("got"))))
-    scores = pieces.join(as_lookup(rarity), "piece").groupBy(*pair).agg(F.round(overlap, 6).alias("match_score"))
+    scores = join_lookup(pieces, rarity, ["piece"]).groupBy(*pair).agg(F.round(overlap, 6).alias("match_score"))
     scored = results.join(scores, pair, "left").fillna({"match_score": 0.0})
     return scored.withColumn("suspect", F.col("match_score") < min_score)

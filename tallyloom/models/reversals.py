@@ -7,8 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.production import production_ledger
-from tallyloom.workspace import as_lookup, materialize, materialize_and_measure
+from tallyloom.workspace import materialize, materialize_and_measure
 
 # A material's or a quantity's own record is blended with this many entries at the overall rate.
 _PRIOR_ENTRIES = 20
@@ -25,7 +26,7 @@ def _with_track_record(entries: DataFrame, history: DataFrame, key: str, base_ra
     seen = F.coalesce(F.col("seen") - F.col("training").cast("int"), F.lit(0))
     cancelled = F.coalesce(F.col("cancelled") - (F.col("training") & F.col("taken")).cast("int"), F.lit(0))
     rate = (cancelled + _PRIOR_ENTRIES * base_rate) / (seen + _PRIOR_ENTRIES)
-    return entries.join(as_lookup(record), key, "left").select(*entries.columns, _log_odds(rate).alias(f"{key}_odds"))
+    return join_lookup(entries, record, [key], "left").select(*entries.columns, _log_odds(rate).alias(f"{key}_odds"))
 
 
 def reversal_scores(ledger_entries: DataFrame, score_from: date) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import ratio
+from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.prices import price_histogram, real_sales, with_month
 from tallyloom.operators.statistics import cumulate, median_of_cumulated
-from tallyloom.workspace import as_lookup, materialize
+from tallyloom.workspace import materialize
 
 # A price more than this many times above or below the SKU's median is a typing error, not a policy.
 _MISTYPED_FACTOR = 3
@@ -29,7 +30,7 @@ def _sums_of_squares(lines: DataFrame) -> DataFrame:
     at_the_mean = ratio(F.pow("total", 2), count)
 
     months = (
-        rungs.join(as_lookup(medians), "mat_no")
+        join_lookup(rungs, medians, ["mat_no"])
         .withColumn("line_count", F.when(F.exp(F.abs(deviation)) <= _MISTYPED_FACTOR, count).otherwise(0))
         .groupBy("mat_no", "median_price", "channel", "sale_month")
         .agg(

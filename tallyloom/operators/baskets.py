@@ -9,17 +9,15 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numbers import ratio, sum_or_zero
+from tallyloom.functions.numbers import frequent_items, ratio, sum_or_zero
 from tallyloom.functions.text import item_label
 from tallyloom.operators.catalogue import canonical_skus
+from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.keyed import top_per_key
 from tallyloom.operators.reshape import spread_items
 from tallyloom.operators.statistics import histogram, summarize
-from tallyloom.workspace import as_lookup
 
 ITEM_KEY = ["order_no", "sku", "description"]
-# A frequent-items sketch with m counters errs by at most this many times the number of rows over m.
-_SKETCH_ERROR_FACTOR = 3.5
 
 
 def most_ordered_first() -> list[Column]:
@@ -32,7 +30,7 @@ def order_items(lines: DataFrame, products: DataFrame, code: str = "mat_no") ->
     return (
         lines.where(F.col("order_no").isNotNull())
         .select("order_no", F.col(code).alias("code"), "quantity")
-        .join(as_lookup(canonical_skus(products)), "code")
+        .transform(join_lookup, canonical_skus(products), ["code"])
         .groupBy(*ITEM_KEY)
         .agg(sum_or_zero(F.col("quantity") * F.col("copies")).alias("quantity"))
     )
@@ -89,8 +87,7 @@ def dominant_baskets(baskets: DataFrame, share: float) -> DataFrame:
     of the share, and the cut lies midway between the two bounds.
     """
     cut = 0.75 * share
-    counters = math.ceil(8 * _SKETCH_ERROR_FACTOR / share)
-    leaders = F.call_function("approx_top_k", F.col("signature"), F.lit(math.ceil(2 / share)), F.lit(counters))
+    leaders = frequent_items(F.col("signature"), top=math.ceil(2 / share), error=share / 8)
     return (
         baskets.agg(F.count("*").alias("orders"), leaders.alias("leaders"))
         .select("orders", F.inline("leaders").alias("signature", "approx_orders"))

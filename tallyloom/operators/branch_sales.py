@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import ratio
 from tallyloom.operators.crosstab import SHEET
+from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.keyed import latest_per_key
 from tallyloom.operators.prices import real_sales, with_month
 from tallyloom.operators.running import closest, running
-from tallyloom.workspace import as_lookup, materialize
+from tallyloom.workspace import materialize
 
 SALES_KEY = ["shop_barcode", "branch_id", "sale_date"]
 SALES_COLUMNS = [*SALES_KEY, "qty", "amount", "file_name"]
@@ -47,7 +48,7 @@ def restatements(rows: DataFrame) -> DataFrame:
         .when(~figures["old_amount"].eqNullSafe(figures["new_amount"]), "changed")
     )
     return (
-        rows.join(offered, [*report, *SHEET])
+        join_lookup(rows, offered, [*report, *SHEET])
         .groupBy("version.file_name", "version.sheet_name", "branch_id", "shop_barcode", "sale_date")
         .agg(change_kind.alias("change_kind"), *(figure.alias(name) for name, figure in figures.items()))
         .where(F.isnotnull("change_kind"))
@@ -68,7 +69,7 @@ def prices_against_sell_out(rows: DataFrame, products: DataFrame, sell_out_lines
     skus = products.groupBy(F.col("barcode").alias("shop_barcode")).agg(F.min("sku_id").alias("mat_no")).dropna()
     reported = (
         with_month(latest_per_key(rows, SALES_KEY, SHEET).where("qty > 0 AND amount > 0"))
-        .join(as_lookup(skus), "shop_barcode")
+        .transform(join_lookup, skus, ["shop_barcode"])
         .groupBy(*keys)
         .agg(
             F.count_distinct("branch_id").alias("branches"),

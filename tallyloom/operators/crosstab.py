@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tallyloom.functions.dates import report_date
 from tallyloom.functions.numbers import sum_or_zero
 from tallyloom.functions.text import clean_branch, header_unit
+from tallyloom.operators.joins import Lookup, join_lookup
 from tallyloom.operators.reshape import pivot_measures
 from tallyloom.screening import Screened, first_reason
 from tallyloom.sources.workbooks import NUMERIC_CELLS
-from tallyloom.workspace import as_lookup, materialize, materialize_for_join
+from tallyloom.workspace import materialize
 
 SHEET = ["file_name", "sheet_name"]
 
@@ -53,9 +54,10 @@ def _starts_measures() -> Column:
 
 def layout_report(cells: DataFrame) -> DataFrame:
     """Per sheet, faulty or not: where its parts are, its ``body_rows`` and its ``repeated_articles``."""
-    markers, strategy = materialize_for_join(locate_markers(cells))
+    markers = Lookup.of(locate_markers(cells))
     counts = (
-        cells.join(markers.hint(strategy), SHEET)
+        cells.where((F.col("col_idx") == 0) | F.col("cell_value").startswith(MEASURE_MARKER))
+        .transform(join_lookup, markers, SHEET)
         .where(_is_article() | _starts_measures())
         .groupBy(*SHEET, F.when(_is_article(), F.col("cell_value")).alias("article"))
         .agg(
@@ -69,7 +71,7 @@ def layout_report(cells: DataFrame) -> DataFrame:
             F.count_if(F.col("rows") > 1).alias("repeated_articles"),
         )
     )
-    return markers.join(counts, SHEET, "left").fillna(0, ["body_rows", "repeated_articles"])
+    return markers.rows.join(counts, SHEET, "left").fillna(0, ["body_rows", "repeated_articles"])
 
 
 def flatten_headers(cells: DataFrame) -> DataFrame:
@@ -79,16 +81,17 @@ def flatten_headers(cells: DataFrame) -> DataFrame:
     fills the merged labels runs over two sheet rows only.
     """
     row, value = F.col("row_idx"), F.col("cell_value")
-    markers, strategy = materialize_for_join(locate_markers(cells))
-    header_rows = markers.withColumn("row_idx", F.explode(F.array(F.col("header_row") - 1, "header_row")))
+    markers = Lookup.of(locate_markers(cells))
+    both_rows = F.explode(F.array(F.col("header_row") - 1, "header_row"))
+    header_rows = markers.reshaped(lambda sheets: sheets.withColumn("row_idx", both_rows))
     # Headers lie near the top, so this bound keeps most body cells out of the join.
-    deepest = markers.agg(F.max("header_row")).first()[0]
-    header_cells = cells.where(row <= deepest).join(header_rows.hint(strategy), [*SHEET, "row_idx"])
-    article_columns = markers.withColumn("col_idx", F.lit(0))
+    deepest = markers.rows.agg(F.max("header_row")).first()[0]
+    header_cells = join_lookup(cells.where(row <= deepest), header_rows, [*SHEET, "row_idx"])
+    article_columns = markers.rows.withColumn("col_idx", F.lit(0))
     rightward = Window.partitionBy(*SHEET).orderBy("col_idx", "row_idx")
     label = F.last(F.when(row < F.col("header_row"), value), ignorenulls=True).over(rightward)
     headers = article_columns.unionByName(header_cells, allowMissingColumns=True).select(
-        *markers.columns,
+        *markers.rows.columns,
         "col_idx",
         "row_idx",
         ((row == F.col("header_row")) & F.some(_starts_measures()).over(rightward)).alias("is_measure"),
@@ -114,12 +117,12 @@ def flatten_headers(cells: DataFrame) -> DataFrame:
     )
 
 
-def _figures(cells: DataFrame, headers: DataFrame) -> DataFrame:
+def _figures(cells: DataFrame, headers: Lookup) -> DataFrame:
     """The numeric body cells of well laid out sheets, each with its article, branch, unit and date."""
     barcode = F.max(F.when(_is_article(), F.col("cell_value"))).over(Window.partitionBy("row_idx", *SHEET))
     return (
         cells.where(F.col("cell_type").isin(*NUMERIC_CELLS))
-        .join(headers.where(F.isnull("reason")), [*SHEET, "col_idx"])
+        .transform(join_lookup, headers.reshaped(lambda rows: rows.where(F.isnull("reason"))), [*SHEET, "col_idx"])
         .withColumns({"shop_barcode": barcode, "figure": F.col("cell_value").try_cast("double")})
         .where(F.isnotnull("shop_barcode") & (F.col("col_idx") != 0))
         .select(*SHEET, "row_idx", "col_idx", "shop_barcode", "branch_id", "unit", "sale_date", "figure")
@@ -149,21 +152,21 @@ def tidy_rows(cells: DataFrame) -> Screened:
     Total columns, footers and barcodes stored as text are left out. A sheet is rejected whole if its layout
     is unusable or if it gives one article, branch and unit twice.
     """
-    headers, strategy = materialize_for_join(flatten_headers(cells))
-    pivoted = materialize(_by_article_and_branch(_figures(cells, headers.hint(strategy))))
-    ambiguous, strategy = materialize_for_join(_ambiguous_sheets(pivoted))
-    rows = pivoted.join(ambiguous.hint(strategy), SHEET, "left_anti")
-    malformed = headers.where(F.isnotnull("reason")).select(*SHEET, "reason").distinct()
+    headers = Lookup.of(flatten_headers(cells))
+    pivoted = materialize(_by_article_and_branch(_figures(cells, headers)))
+    ambiguous = Lookup.of(_ambiguous_sheets(pivoted))
+    rows = join_lookup(pivoted, ambiguous, SHEET, "left_anti")
+    malformed = headers.rows.where(F.isnotnull("reason")).select(*SHEET, "reason").distinct()
     return Screened(
         rows.select(*SHEET, "shop_barcode", "branch_id", *MEASURES.values(), "sale_date"),
-        malformed.union(ambiguous.select(*SHEET, F.lit("two figures for one article, branch and unit"))),
+        malformed.union(ambiguous.rows.select(*SHEET, F.lit("two figures for one article, branch and unit"))),
     )
 
 
 def _accepted_figures(cells: DataFrame) -> DataFrame:
     """The figures, totals included, of the sheets that :func:`tidy_rows` accepts."""
-    figures = materialize(_figures(cells, as_lookup(flatten_headers(cells))))
-    return figures.join(as_lookup(_ambiguous_sheets(_by_article_and_branch(figures))), SHEET, "left_anti")
+    figures = materialize(_figures(cells, Lookup.of(flatten_headers(cells))))
+    return join_lookup(figures, _ambiguous_sheets(_by_article_and_branch(figures)), SHEET, "left_anti")
 
 
 def long_figures(cells: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.workspace import as_lookup, materialize_and_measure
+from tallyloom.operators.joins import join_lookup
+from tallyloom.workspace import materialize_and_measure
 
 # This module travels with the tasks that use it, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -60,9 +61,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = 200_000) -> Dat
         stars, count = materialize_and_measure(gathered.mapInArrow(_contract, schema), F.count("*"))
         if tasks == 1:
             return stars
-        parents = as_lookup(stars.groupBy(F.col("node").alias("via")).agg(F.min("component").alias("parent")))
-        lifted = stars.join(parents, F.col("component") == F.col("via"), "left")
-        lifted, moved = materialize_and_measure(lifted, F.count("parent"))
+        parents = stars.groupBy("node").agg(F.min("component")).toDF("component", "parent")
+        lifted, moved = materialize_and_measure(join_lookup(stars, parents, ["component"], "left"), F.count("parent"))
         if not moved and stars.select("node").distinct().count() == count:
             return stars
         links = lifted.select("node", F.coalesce("parent", "component").alias("component"))

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import ratio, sum_or_zero
-from tallyloom.operators.keyed import earliest_per_key, sum_per_key, top_per_key, with_every_salt, with_salt
-from tallyloom.workspace import before_fan_out, materialize, materialize_and_measure, materialize_for_join
+from tallyloom.operators.joins import Lookup, join_lookup, salt
+from tallyloom.operators.keyed import earliest_per_key, sum_per_key, top_per_key
+from tallyloom.workspace import before_fan_out, materialize, materialize_and_measure
 
 _PAIR = ["sku_a", "sku_b"]
 
@@ -71,8 +72,7 @@ def pair_counts(sets: DataFrame, min_orders: int, large_set: int = 500) -> DataF
 
 def _meetings(members: DataFrame) -> DataFrame:
     """The pairs among the members of each set, salted so that no set is left to one task."""
-    firsts = with_salt(members.select("set_id", F.col("sku").alias("sku_a")), "sku_a")
-    seconds = with_every_salt(members.select("set_id", F.col("sku").alias("sku_b"), "orders"))
+    firsts, seconds = salt(members.selectExpr("set_id", "sku AS sku_a"), members.withColumnRenamed("sku", "sku_b"))
     return (
         before_fan_out(firsts, "set_id", "salt")
         .join(seconds.hint("merge"), ["set_id", "salt"])
@@ -131,15 +131,14 @@ def frequent_sets(orders: DataFrame, min_orders: int, min_support: float) -> Dat
             .groupBy("prefix")
             .agg(F.sort_array(F.collect_list(F.struct("sku", "count_order"))).alias("found"))
         )
-        counts, strategy = materialize_for_join(counts)
-        levels.append(counts)
-        growing = counts.where(F.size("found") > 1).select("prefix", F.col("found.sku").alias("frequent"))
-        if growing.isEmpty():
+        level = Lookup.of(counts)
+        levels.append(level.rows)
+        growing = level.reshaped(lambda rows: rows.where(F.size("found") > 1).select("prefix", "found.sku"))
+        if growing.rows.isEmpty():
             break
         pruned = materialize(
-            remainders.where(F.size("later") > 1)
-            .join(growing.hint(strategy), "prefix")
-            .groupBy("prefix", F.array_intersect("frequent", "later").alias("later"))
+            join_lookup(remainders.where(F.size("later") > 1), growing, ["prefix"])
+            .groupBy("prefix", F.array_intersect("sku", "later").alias("later"))
             .agg(F.sum("orders").alias("orders"))
         )
         remainders = pruned.select("*", F.posexplode("later").alias("position", "sku")).select(
@@ -190,10 +189,10 @@ def containment(orders: DataFrame, top: int) -> DataFrame:
         F.col("set_id").alias("chosen_id"), F.col("skus").alias("wanted"), F.col("orders").alias("exact_orders")
     )
     members = chosen.withColumn("sku", F.explode("wanted")).join(orders_per_sku(sets), "sku")
-    chosen, strategy = materialize_for_join(earliest_per_key(members, ["chosen_id"], ["sku_orders", "sku"]))
+    anchored = Lookup.of(earliest_per_key(members, ["chosen_id"], ["sku_orders", "sku"]))
     containing = (
         sets.withColumn("sku", F.explode("skus"))
-        .join(chosen.hint(strategy), "sku")
+        .transform(join_lookup, anchored, ["sku"])
         .where(F.size(F.array_intersect("skus", "wanted")) == F.size("wanted"))
     )
 
@@ -211,6 +210,6 @@ def containment(orders: DataFrame, top: int) -> DataFrame:
         F.min_by("add_on", F.when(is_add_on, F.struct(-F.col("orders"), "add_on"))).alias("top_add_on"),
         F.max(F.when(is_add_on, F.col("orders")).otherwise(0)).alias("add_on_orders"),
     )
-    return chosen.join(found, "chosen_id").select(
+    return anchored.rows.join(found, "chosen_id").select(
         F.col("wanted").alias("skus"), "exact_orders", "containing_orders", "top_add_on", "add_on_orders"
     )

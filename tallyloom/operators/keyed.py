@@ -5,8 +5,6 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SALTS = 32
-
 
 def _ordered_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))
@@ -56,16 +54,6 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
         raise ValueError(f"Key ({', '.join(keys)}) must be filled and unique, but found {example.asDict()}.")
 
 
-def with_salt(rows: DataFrame, by: str) -> DataFrame:
-    """Add a ``salt`` that divides a hot join key's rows by the hash of another column."""
-    return rows.withColumn("salt", F.pmod(F.hash(by), _SALTS))
-
-
-def with_every_salt(rows: DataFrame) -> DataFrame:
-    """Repeat each row once per ``salt``, to be joined to the result of :func:`with_salt`."""
-    return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-
-
 def split_at(rows: DataFrame, value: Column, cuts: Sequence) -> Iterator[DataFrame]:
     """Divide rows into successive loads: those whose non-null ``value`` is below each cut in turn, then the rest."""
     for cut in sorted(cuts):

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.graph import connected_components
+from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.running import Measure, closest, lowest, running, stock, total
-from tallyloom.workspace import as_lookup, materialize
+from tallyloom.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -123,7 +124,7 @@ class Ledger:
     def with_reversals(self) -> DataFrame:
         """All entries of the keys that have a negative entry."""
         reversed_keys = self.entries.where(F.col(self.quantity) < 0).select(*self.keys).distinct()
-        return self.entries.join(as_lookup(reversed_keys), list(self.keys), "left_semi").select(self.entries.columns)
+        return join_lookup(self.entries, reversed_keys, self.keys, "left_semi").select(self.entries.columns)
 
     def correction_chains(self) -> DataFrame:
         """Chains of entry, reversal, re-entry and so on: ``first_id``, ``last_id``, ``reversals``, ``stands``.

@@ -8,11 +8,12 @@ from tallyloom.functions.numbers import finite_number
 from tallyloom.functions.text import ascii_digits, clean_address, clean_phone, postcode
 from tallyloom.operators import spatial
 from tallyloom.operators.graph import label_components
+from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.keyed import latest_per_key
 from tallyloom.operators.running import closest, running, total
 from tallyloom.operators.web_pages import Selector, select_attributes
 from tallyloom.screening import first_reason
-from tallyloom.workspace import as_lookup, materialize
+from tallyloom.workspace import materialize
 
 # Where a map page keeps a place's contact details.
 CONTACT_SELECTORS = {
@@ -91,7 +92,7 @@ def failing_key_words(records: DataFrame) -> DataFrame:
     totals = attempts.groupBy("key_word").agg(F.count("*").alias("attempts"), last_success.alias("success"))
     return (
         attempts.where(~F.col("found"))
-        .join(as_lookup(totals), "key_word")
+        .transform(join_lookup, totals, ["key_word"])
         .where(F.isnull("success") | (F.col("attempt") > F.col("success")))
         .groupBy("key_word", "attempts")
         .agg(
@@ -149,9 +150,9 @@ def duplicate_groups(places: DataFrame, same_phone_within_m: float) -> DataFrame
     points = as_points(places, "address", "phone")
     addressed = points.where(F.col("address") != "")
     firsts = addressed.groupBy("address").agg(F.min("name").alias("first"))
-    by_address = addressed.join(as_lookup(firsts), "address").select("name", "first")
+    by_address = join_lookup(addressed, firsts, ["address"]).select("name", "first")
     by_phone = spatial.links_within(points.where(F.col("phone") != ""), same_phone_within_m, same=["phone"])
     key_words = points.select(F.col("name").alias("key_word"))
     members = label_components(key_words, "key_word", by_address.union(by_phone), "group_key_word")
     sizes = members.groupBy("group_key_word").agg(F.count("*").alias("group_size"))
-    return members.join(as_lookup(sizes), "group_key_word").select("key_word", "group_key_word", "group_size")
+    return join_lookup(members, sizes, ["group_key_word"]).select("key_word", "group_key_word", "group_size")

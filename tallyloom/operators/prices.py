@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import Period
 from tallyloom.functions.numbers import ratio, round_price, sum_or_zero
-from tallyloom.operators.keyed import with_every_salt, with_salt
+from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.statistics import STATISTICS, cumulate, histogram, summarize, weighted_mode
 from tallyloom.sources.feeds import ALL_FEEDS
 from tallyloom.sources.tables import MONEY
-from tallyloom.workspace import as_lookup, materialize_for_join
 
 CHANNEL_SKU = ["channel", "mat_no"]
 _SUNDAYS_IN_A_MONTH = 5
@@ -170,7 +169,7 @@ def outliers(lines: DataFrame, factor: int, min_lines: int) -> DataFrame:
         .select(*CHANNEL_SKU, "median", "median_price")
     )
     return (
-        lines.join(as_lookup(suspects), CHANNEL_SKU)
+        join_lookup(lines.select("line_id", *CHANNEL_SKU, "unit_price"), suspects, CHANNEL_SKU)
         .withColumn("side", side("unit_price", "unit_price"))
         .where(F.col("side").isNotNull())
         .select("line_id", *CHANNEL_SKU, F.col("unit_price").alias("price"), "median_price", "side")
@@ -179,17 +178,11 @@ def outliers(lines: DataFrame, factor: int, min_lines: int) -> DataFrame:
 
 
 def undercutting(lines: DataFrame, usual_prices: DataFrame, share: float) -> DataFrame:
-    """The lines priced below a ``share`` of the positive ``reference_price`` of their channel and SKU.
-
-    ``lines`` may be a stream, in which Spark splits no hot key by itself. So prices too many to broadcast are salted.
-    """
-    usual, strategy = materialize_for_join(usual_prices.where(F.col("reference_price") > 0))
-    keys = CHANNEL_SKU
-    if strategy != "broadcast":
-        lines, usual, keys = with_salt(lines, "line_id"), with_every_salt(usual), [*keys, "salt"]
+    """The lines priced below a ``share`` of the positive ``reference_price`` of their channel and SKU."""
     limit = F.col("reference_price") * F.lit(share).cast("decimal(9,6)")
     return (
-        lines.join(usual.hint(strategy), keys)
+        lines.select("line_id", *CHANNEL_SKU, "unit_price")
+        .transform(join_lookup, usual_prices.where(F.col("reference_price") > 0), CHANNEL_SKU)
         .where(F.col("unit_price") < limit)
         .select("line_id", *CHANNEL_SKU, F.col("unit_price").alias("price"), "reference_price")
     )

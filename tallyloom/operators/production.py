@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.dates import seconds_between
 from tallyloom.functions.numbers import as_double, ratio, sum_or_zero
 from tallyloom.operators.graph import label_components
+from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.matching import Ledger
 from tallyloom.operators.running import lowest, running
 from tallyloom.operators.statistics import exact_median
@@ -115,11 +116,12 @@ def material_families(entries: DataFrame) -> DataFrame:
     """
     made = materialize(entries.select("prodorder", "material").dropna().distinct())
     leads = made.groupBy("prodorder").agg(F.min("material").alias("lead"))
-    links = materialize(made.join(leads, "prodorder").groupBy("material", "lead").agg(F.count("*").alias("orders")))
+    led_by = join_lookup(made, leads, ["prodorder"])
+    links = materialize(led_by.groupBy("material", "lead").agg(F.count("*").alias("orders")))
     led = sum_or_zero(F.when(F.col("material") == F.col("lead"), F.col("orders")))
     materials = links.groupBy("material").agg(led.alias("orders_led"))
     members = label_components(materials, "material", links.drop("orders"), "group_material")
     groups = members.groupBy("group_material").agg(
         F.count("*").alias("group_size"), F.sum("orders_led").alias("group_orders")
     )
-    return members.join(groups, "group_material").select("material", *groups.columns)
+    return join_lookup(members, groups, ["group_material"]).select("material", *groups.columns)

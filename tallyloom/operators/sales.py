@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import as_double, ratio, sum_or_zero
 from tallyloom.operators.catalogue import in_listed_divisions
+from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.prices import with_month
 from tallyloom.sources.feeds import SalesTable, line_values
-from tallyloom.workspace import as_lookup
 
 
 def _volume(lines: DataFrame, *keys: str) -> DataFrame:
@@ -30,7 +30,7 @@ def division_rollup(lines: DataFrame, products: DataFrame) -> DataFrame:
     levels = ["division", "channel", "sale_month"]
     divisions = products.groupBy(F.col("sku_id").alias("mat_no")).agg(F.min("division_name").alias("division"))
     totals = (
-        _volume(with_month(lines).join(as_lookup(divisions), "mat_no", "left"), *levels)
+        _volume(join_lookup(with_month(lines), divisions, ["mat_no"], "left"), *levels)
         .rollup(*levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
@@ -62,7 +62,7 @@ def feed_flaws(tables: Mapping[SalesTable, DataFrame], products: DataFrame) -> D
     }
     return (
         with_month(distinct_rows)
-        .join(as_lookup(products.select("sku_id").distinct()), F.col("mat_no") == F.col("sku_id"), "left")
+        .transform(join_lookup, products.selectExpr("sku_id", "sku_id AS mat_no").distinct(), ["mat_no"], "left")
         .groupBy("source_table", "sale_month")
         .agg(
             F.sum("copies").alias("row_count"),

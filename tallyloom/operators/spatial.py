@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions import geo
 from tallyloom.operators.graph import label_components
+from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.keyed import top_per_key
-from tallyloom.workspace import as_lookup, before_fan_out, materialize, materialize_and_measure
+from tallyloom.workspace import before_fan_out, materialize, materialize_and_measure
 
 # Cubes at level n have a side of 2**n metres. All distances inside the finest ones come to 0 whole metres.
 _FINEST_LEVEL = -2
@@ -68,7 +69,7 @@ def nearest(probes: DataFrame, targets: DataFrame, count: int, within_m: float =
     searches = (
         spots.withColumns({"point": F.col("box.low"), "level": levels})
         .withColumn("cube", cube)
-        .join(as_lookup(full_cubes), ["level", "cube"], "left")
+        .transform(join_lookup, full_cubes, ["level", "cube"], "left")
         .groupBy("spot", "box")
         .agg(F.least(F.when(F.count("held") > 0, enough_within), F.lit(farthest)).alias("reach"))
         .join(last_names, "spot", "left")
@@ -95,7 +96,7 @@ def nearest(probes: DataFrame, targets: DataFrame, count: int, within_m: float =
     )
     others = F.slice(F.filter("shortlist", lambda found: found.neighbour != F.col("name")), 1, count)
     return (
-        probes.join(as_lookup(shortlists), "point")
+        join_lookup(probes, shortlists, ["point"])
         .select("name", F.posexplode(others).alias("position", "found"))
         .select("name", (F.col("position") + 1).alias("rank"), "found.neighbour", "found.distance_m")
     )
@@ -128,7 +129,7 @@ def links_within(points: DataFrame, metres: float, same: Sequence[str] = ()) ->
     side = _clique_side(reach)
     cubed = points.select(*same, "name", "point", geo.cell(F.col("point"), side).alias("cube"))
     leaders = cubed.groupBy(*same, "cube").agg(F.min("name").alias("leader"))
-    members = materialize(cubed.join(as_lookup(leaders), [*same, "cube"]).drop("cube"))
+    members = materialize(join_lookup(cubed, leaders, [*same, "cube"]).drop("cube"))
     sites = members.drop("name").distinct()
     edges = members.select("name", "leader")
 
@@ -199,7 +200,7 @@ def density_clusters(points: DataFrame, metres: float, min_points: int) -> DataF
     sites = points.groupBy("point").agg(F.min("name").alias("name"), F.count("*").alias("weight"))
     sites = sites.withColumn("cube", geo.cell(F.col("point"), _clique_side(reach)))
     fullness = sites.groupBy("cube").agg((F.sum("weight") >= min_points).alias("in_full_cube"))
-    sites = materialize(sites.join(as_lookup(fullness), "cube").drop("cube"))
+    sites = materialize(join_lookup(sites, fullness, ["cube"]).drop("cube"))
 
     everything = sites.select(F.col("point").alias("there"), "weight")
     outskirts = materialize(

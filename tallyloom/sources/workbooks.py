@@ -12,11 +12,12 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyloom.functions.numbers import is_plain_decimal
+from tallyloom.operators.joins import Lookup, join_lookup
 from tallyloom.screening import Screened
 from tallyloom.sources import xlsx
 from tallyloom.sources.folders import WORKBOOK_FILES, read_folder
 from tallyloom.sources.tables import read_table
-from tallyloom.workspace import materialize, materialize_for_join, use_all_cores
+from tallyloom.workspace import materialize, use_all_cores
 
 NUMERIC_CELLS = ("int", "float")
 ANY_CELL = "any"
@@ -78,7 +79,7 @@ def sheet_rows(files: DataFrame, columns: dict[str, str], sheet: int | str = 0)
     names = list(columns)
     in_header = F.col("row_idx") == 0
     leftmost = [F.min(F.when(in_header & (F.col("cell_value") == name), F.col("col_idx"))) for name in names]
-    headers, strategy = materialize_for_join(cells.groupBy("file_name").agg(F.array(*leftmost).alias("positions")))
+    headers = Lookup.of(cells.groupBy("file_name").agg(F.array(*leftmost).alias("positions")))
     lacking = F.concat_ws(", ", *(F.when(F.col("positions")[i].isNull(), name) for i, name in enumerate(names)))
 
     typed = {
@@ -87,7 +88,7 @@ def sheet_rows(files: DataFrame, columns: dict[str, str], sheet: int | str = 0)
     }
     fields = (
         cells.where(~in_header)
-        .join(headers.where(lacking == "").hint(strategy), "file_name")
+        .transform(join_lookup, headers.reshaped(lambda rows: rows.where(lacking == "")), ["file_name"])
         .where(F.array_contains("positions", F.col("col_idx")))
     )
     rows = fields.groupBy("file_name", "row_idx").agg(*(F.max(value).alias(name) for name, value in typed.items()))
@@ -98,7 +99,7 @@ def sheet_rows(files: DataFrame, columns: dict[str, str], sheet: int | str = 0)
         "row_idx",
         F.format_string("%s cannot be read from %s cell '%s'", header_name, "cell_type", "cell_value").alias("reason"),
     )
-    incomplete = headers.where(lacking != "").select(
+    incomplete = headers.rows.where(lacking != "").select(
         "file_name", F.concat(F.lit("missing columns: "), lacking).alias("reason")
     )
     return Screened(rows, unconvertible).also_rejecting(incomplete).also_rejecting(unreadable)

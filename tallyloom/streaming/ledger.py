@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.keyed import upsert
 from tallyloom.operators.production import cancellation_mapping
 from tallyloom.sinks.keyed_table import KeyedTable, hash_buckets
 from tallyloom.streaming.runner import all_batches, append_batch, start_batches
-from tallyloom.workspace import as_lookup, materialize
+from tallyloom.workspace import materialize
 
 
 def start_matching(entries: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
@@ -23,7 +24,7 @@ def start_matching(entries: DataFrame, output_dir: str, every: str | None = None
         spark = batch.sparkSession
         arrived = append_batch(batch, output_dir, "entries", batch_id)
         history = all_batches(arrived, output_dir, "entries")
-        touched = history.join(as_lookup(arrived.select(queue).distinct()), queue, "left_semi")
+        touched = join_lookup(history, arrived.select(queue).distinct(), queue, "left_semi")
         pairs = cancellation_mapping(materialize(touched.select("id", "prodorder", "quantity")))
         mapping = KeyedTable(spark, f"{output_dir}/cancellation_mapping", hash_buckets(spark, "minus_produce_id"))
         mapping.merge(pairs, lambda stored, revised: upsert(stored, revised, ["minus_produce_id"]), batch_id)

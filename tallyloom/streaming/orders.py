@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.numbers import sum_or_zero
 from tallyloom.operators import baskets, prices
+from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.keyed import sum_per_key
 from tallyloom.operators.statistics import summarize
 from tallyloom.sinks.keyed_table import KeyedTable, hash_buckets
@@ -88,8 +89,8 @@ def start_basket_ranking(
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         arrived = append_batch(baskets.order_items(batch, products), output_dir, "order_items", batch_id)
-        touched = all_batches(arrived, output_dir, "order_items").join(arrived, "order_no", "left_semi")
-        earlier = touched.where(F.col("batch") < batch_id).drop("batch")
+        history = all_batches(arrived, output_dir, "order_items").where(F.col("batch") < batch_id).drop("batch")
+        earlier = join_lookup(history, arrived.select("order_no").distinct(), ["order_no"], "left_semi")
         withdrawn = baskets.baskets_of(sum_per_key(earlier, baskets.ITEM_KEY))
         added = baskets.baskets_of(sum_per_key(earlier.unionByName(arrived), baskets.ITEM_KEY))
         changes = added.selectExpr("signature", "1L AS count_order").union(withdrawn.selectExpr("signature", "-1L"))

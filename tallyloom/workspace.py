@@ -5,9 +5,6 @@ import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-
-_BYTES_PER_FIELD = 8
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -46,25 +43,6 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
     return saved, observation.get["measure"]
 
 
-def materialize_for_join(rows: DataFrame) -> tuple[DataFrame, str]:
-    """Materialize the lesser side of a join, and name the join hint that its measured size calls for."""
-    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
-    nested = [F.to_json(name) for name, kind in rows.dtypes if "<" in kind]
-    lengths = (F.coalesce(F.octet_length(value), F.lit(0)) for value in texts + nested)
-    rows, size = materialize_and_measure(rows, F.sum(sum(lengths, F.lit(_BYTES_PER_FIELD * len(rows.columns)))))
-    return rows, "broadcast" if (size or 0) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold() else "merge"
-
-
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """The lesser side of a join: broadcast if it measures under the session's threshold, else sorted and merged.
-
-    Left to its estimates, Spark would sooner broadcast well-compressed facts than anything derived from a join.
-    Nor does it split a hot key in a join that reads straight from an aggregate; after a checkpoint it does.
-    """
-    rows, strategy = materialize_for_join(rows)
-    return rows.hint(strategy)
-
-
 def task_count(spark: SparkSession) -> int:
     """Into how many tasks the session divides a large step."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -5,8 +5,7 @@ import pytest
 
 from tallyloom.operators.running import MIN_SLICE_ROWS
 from tallyloom.session import build_session
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.helpers import session_setting
 
 # Thousands of short queries gain nothing from the optimizing compiler, and would fill the default code cache.
 JAVA_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -34,18 +33,15 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
-@pytest.fixture(params=["plain windows", "sliced windows"])
+@pytest.fixture(params=["1000000", "2"], ids=["plain windows", "sliced windows"])
 def any_windows(request, spark):
     """Run a test twice, the second time with slices so small that ordinary keys count as hot."""
-    if request.param == "sliced windows":
-        spark.conf.set(MIN_SLICE_ROWS, "2")
-    yield
-    spark.conf.unset(MIN_SLICE_ROWS)
+    with session_setting(spark, MIN_SLICE_ROWS, request.param):
+        yield
 
 
 @pytest.fixture
 def nothing_broadcast(spark):
     """Make every join side count as too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield

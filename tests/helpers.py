@@ -1,6 +1,7 @@
 """Small tables for tests, and comparisons of results."""
 
-import importlib
+import contextlib
+import importlib.util
 import math
 from datetime import date, datetime
 from decimal import Decimal
@@ -117,3 +118,12 @@ def fail_once(monkeypatch, owner, name, when=lambda *arguments: True):
         return original(*arguments)
 
     monkeypatch.setattr(owner, name, interrupted)
+
+
+@contextlib.contextmanager
+def session_setting(spark, name, value):
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
