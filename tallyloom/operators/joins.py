@@ -5,10 +5,11 @@ lookup derived from a join. And it leaves a hot key whole in a stream, or where
 """
 
 import math
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import frequent_items
@@ -21,6 +22,12 @@ _PARTS_PER_TASK = 4
 _SALTS_FOR_ANY_KEY = 32
 
 
+def _broadcast_threshold(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.match(r"(-?[0-9]+)([kmgtp]?)", setting).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+
+
 @dataclass(frozen=True)
 class Lookup:
     """Materialized ``rows``, and whether they measure under ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -35,7 +42,7 @@ class Lookup:
         nested = [F.to_json(name) for name, kind in rows.dtypes if "<" in kind]
         lengths = (F.coalesce(F.octet_length(value), F.lit(0)) for value in texts + nested)
         rows, size = materialize_and_measure(rows, F.sum(sum(lengths, F.lit(_BYTES_PER_FIELD * len(rows.columns)))))
-        return cls(rows, small=(size or 0) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold())
+        return cls(rows, small=(size or 0) <= _broadcast_threshold(rows.sparkSession))
 
     def reshaped(self, change: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """The lookup after a change that leaves it no larger, or hardly so."""

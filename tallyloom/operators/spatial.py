@@ -38,54 +38,75 @@ def _whole_metres(chord: Column) -> Column:
     return F.floor(geo.arc_of(chord) + 0.5).cast("int")
 
 
-def nearest(probes: DataFrame, targets: DataFrame, count: int, within_m: float = math.inf) -> DataFrame:
-    """For each probe the ``count`` nearest targets of another name: ``name``, ``rank``, ``neighbour``, ``distance_m``.
+def _with_spot(points: DataFrame) -> DataFrame:
+    """Add ``spot``, the cube of the finest level. The probes of one spot search together."""
+    return points.withColumn("spot", geo.cell(F.col("point"), 2.0**_FINEST_LEVEL))
 
-    Distances are rounded to whole metres before they are compared, and ties go to the lesser name.
 
-    The smallest cube around a probe that holds enough targets bounds how far it must look. It then searches
-    the grid at that scale only, so a probe in a crowd meets about as many candidates as a lonely one.
-    """
-    wanted = count + 1
-    farthest = geo.chord_of(within_m + 0.5) + _SLACK_M
-    levels = F.explode(F.lit(list(range(_FINEST_LEVEL, math.ceil(math.log2(2 * (farthest + 1))) + 1))))
-    cube = geo.cell(F.col("point"), _side("level"))
-    spot = geo.cell(F.col("point"), 2.0**_FINEST_LEVEL)
+def _on_every_level(points: DataFrame, farthest: float) -> DataFrame:
+    """Repeat each point with its ``cube`` on every ``level`` that a search up to ``farthest`` can use."""
+    levels = range(_FINEST_LEVEL, math.ceil(math.log2(2 * (farthest + 1))) + 1)
+    leveled = points.withColumn("level", F.explode(F.lit(list(levels))))
+    return leveled.withColumn("cube", geo.cell(F.col("point"), _side("level")))
 
-    targets = materialize(top_per_key(targets.select("name", "point"), _POSITION, ["name"], wanted).drop("rank"))
-    gridded = targets.withColumn("level", levels).withColumn("cube", cube)
+
+def _searches(sites: DataFrame, targets: DataFrame, wanted: int, farthest: float) -> DataFrame:
+    """Per spot: the ``box`` around its sites, and a ``reach`` and ``last_name`` that no wanted target lies beyond.
+
+    Any cube with enough targets bounds the reach. If the spot itself has enough, they are all 0 m away, so only
+    the names up to the last of them can win the tie.
+    """
     full_cubes = (
-        gridded.groupBy("level", "cube")
+        _on_every_level(targets, farthest)
+        .groupBy("level", "cube")
         .agg(F.count("*").alias("held"), geo.bounding_box(F.col("point")).alias("cube_box"))
         .where(F.col("held") >= wanted)
     )
-    # Probes search together per spot, a cube of the finest level. If the spot holds enough targets itself,
-    # all its neighbours are 0 m away and none can have a name after the last of those.
-    last_names = top_per_key(targets.withColumn("spot", spot), ["spot"], ["name"], wanted)
-    last_names = last_names.where(F.col("rank") == wanted).select("spot", F.col("name").alias("last_name"))
-    sites = probes.select("point").distinct().withColumn("spot", spot)
+    last_names = top_per_key(_with_spot(targets), ["spot"], ["name"], wanted).where(F.col("rank") == wanted)
     spots = sites.groupBy("spot").agg(geo.bounding_box(F.col("point")).alias("box"))
     enough_within = _whole_metres(F.min(geo.box_span(F.col("box"), F.col("cube_box")))) + 0.5 + _SLACK_M
-    searches = (
-        spots.withColumns({"point": F.col("box.low"), "level": levels})
-        .withColumn("cube", cube)
+    return (
+        _on_every_level(spots.withColumn("point", F.col("box.low")), farthest)
         .transform(join_lookup, full_cubes, ["level", "cube"], "left")
         .groupBy("spot", "box")
         .agg(F.least(F.when(F.count("held") > 0, enough_within), F.lit(farthest)).alias("reach"))
-        .join(last_names, "spot", "left")
+        .join(last_names.select("spot", F.col("name").alias("last_name")), "spot", "left")
     )
 
+
+def _candidates(searches: DataFrame, targets: DataFrame, farthest: float) -> DataFrame:
+    """The targets within each spot's bounds, found on the level whose cubes are just large enough for its reach.
+
+    A cube may hold any number of targets, but only a few spots probe it, so those are the lookup side.
+    """
     from_corner = F.col("reach") + geo.chord(F.col("box.low"), F.col("box.high"))
+    probed = searches.withColumns({"from_corner": from_corner, "level": _level_covering(from_corner)}).withColumn(
+        "cube", F.explode(geo.cells_around(F.col("box.low"), F.col("from_corner"), _side("level")))
+    )
     target_box = F.struct(F.col("point").alias("low"), F.col("point").alias("high"))
-    candidates = (
-        before_fan_out(searches, "spot", "reach")
-        .withColumn("level", _level_covering(from_corner))
-        .withColumn("cube", F.explode(geo.cells_around(F.col("box.low"), from_corner, _side("level"))))
-        .join(gridded.hint("merge"), ["level", "cube"])
+    return (
+        _on_every_level(before_fan_out(targets, "name"), farthest)
+        .transform(join_lookup, probed, ["level", "cube"])
         .where(F.col("last_name").isNull() | (F.col("name") <= F.col("last_name")))
         .where(geo.box_gap(F.col("box"), target_box) <= F.col("reach"))
         .select("spot", F.col("name").alias("neighbour"), F.col("point").alias("there"))
     )
+
+
+def nearest(probes: DataFrame, targets: DataFrame, count: int, within_m: float = math.inf) -> DataFrame:
+    """For each probe the ``count`` nearest targets of another name: ``name``, ``rank``, ``neighbour``, ``distance_m``.
+
+    Distances are rounded to whole metres before they are compared, and ties go to the lesser name.
+
+    The smallest cube around a probe that holds enough targets bounds how far it must look. It then searches
+    the grid at that scale only, so a probe in a crowd meets about as many candidates as a lonely one.
+    """
+    # One more than asked for, because a probe may find itself.
+    wanted = count + 1
+    farthest = geo.chord_of(within_m + 0.5) + _SLACK_M
+    targets = materialize(top_per_key(targets.select("name", "point"), _POSITION, ["name"], wanted).drop("rank"))
+    sites = _with_spot(probes.select("point").distinct())
+    candidates = _candidates(_searches(sites, targets, wanted, farthest), targets, farthest)
     measured = sites.join(candidates, "spot").select(
         "point", "neighbour", _whole_metres(geo.chord(F.col("point"), F.col("there"))).alias("distance_m")
     )
