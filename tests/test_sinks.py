@@ -79,7 +79,7 @@ def test_a_database_upsert_needs_its_table(database, rows):
 def test_a_database_upsert_is_all_or_nothing_and_survives_retried_tasks(database, rows, monkeypatch):
     execute(
         database,
-        'CREATE TABLE kept ("id" BIGINT PRIMARY KEY, "amount" BIGINT CHECK ("amount" < 100), "note" INT)',
+        "CREATE TABLE kept (ID BIGINT PRIMARY KEY, AMOUNT BIGINT CHECK (AMOUNT < 100), NOTE INT)",
         "INSERT INTO kept VALUES (1, 1, 7), (2, 2, 7)",
     )
     with pytest.raises(Py4JJavaError, match="check constraint"):
