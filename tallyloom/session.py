@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join partition even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark drop its checkpoint of a DataFrame that is no longer in use; a stream makes some in every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterative and streaming jobs reuse more generated classes than the default hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes plans several times slower to build.

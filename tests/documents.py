@@ -69,6 +69,17 @@ def report(*body, banner="Period: Jan-01-2024 - Jan-31-2024"):
     ]
 
 
+def cell_rows(file_name, sheet_name, rows):
+    """The rows of a sheet as rows of ``report_cells``."""
+    kinds = {str: "text", int: "int", float: "float"}
+    return [
+        (file_name, sheet_name, row, column, str(value), kinds[type(value)])
+        for row, values in enumerate(rows)
+        for column, value in enumerate(values)
+        if value is not None
+    ]
+
+
 def calendar_page(body, months=("ม.ค.", "ก.พ.")):
     """A calendar page around the markup of its body rows."""
     header = "".join(f"<td> <b>{month}</b>\n</td>" for month in ("วันที่", *months))

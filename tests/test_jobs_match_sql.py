@@ -1,31 +1,41 @@
-"""Every job on the sample tables against its SQL, and on empty tables.
+"""Every job against its SQL on the sample tables and on odd ones, and on empty tables.
 
 At this size a job mostly waits for its plans to be made, so a few run at a time and each test awaits its own.
 """
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyloom.cli import jobs
 from tests.helpers import assert_matches_sql, make_data, sql_of
+from tests.odd_tables import OddTables
 
 JOBS = jobs()
-CASES = [(name, "sample") for name, job in JOBS.items() if sql_of(job)] + [(name, "empty") for name in JOBS]
+CASES = [(name, "sample") for name, job in JOBS.items() if sql_of(job)]
+CASES += [(name, tables) for tables in ("odd", "empty") for name in JOBS]
 
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, sample_dir, tmp_path_factory):
-    empty_dir = make_data(tmp_path_factory.mktemp("empty"))
+    folders = {
+        "sample": sample_dir,
+        "odd": make_data(tmp_path_factory.mktemp("odd"), **OddTables(11).all()),
+        "empty": make_data(tmp_path_factory.mktemp("empty")),
+    }
 
     def check(name, tables):
-        if tables == "sample":
-            assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, sql_of(JOBS[name]))
+        result = JOBS[name](spark, folders[tables])
+        if tables == "empty":
+            assert result.collect() == []
+        elif sql := sql_of(JOBS[name]):
+            assert_matches_sql(result, folders[tables], sql)
         else:
-            assert JOBS[name](spark, empty_dir).collect() == []
+            assert all(math.isfinite(value) for row in result.collect() for value in row if isinstance(value, float))
 
     selected = [item for item in request.session.items if getattr(item, "function", None) is test_job]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {item: pool.submit(check, **item.callspec.params) for item in selected}
     pool.shutdown(cancel_futures=True)
 
