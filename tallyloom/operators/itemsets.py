@@ -190,9 +190,14 @@ def containment(orders: DataFrame, top: int) -> DataFrame:
     )
     members = chosen.withColumn("sku", F.explode("wanted")).join(orders_per_sku(sets), "sku")
     anchored = Lookup.of(earliest_per_key(members, ["chosen_id"], ["sku_orders", "sku"]))
+    to_test = (
+        join_lookup(sets.select("set_id", F.explode("skus").alias("sku")), anchored, ["sku"])
+        .groupBy("set_id")
+        .agg(F.collect_list(F.struct("chosen_id", "wanted")).alias("tests"))
+    )
     containing = (
-        sets.withColumn("sku", F.explode("skus"))
-        .transform(join_lookup, anchored, ["sku"])
+        sets.join(to_test.hint("merge"), "set_id")
+        .select(*sets.columns, F.inline("tests"))
         .where(F.size(F.array_intersect("skus", "wanted")) == F.size("wanted"))
     )
 
