@@ -1,13 +1,9 @@
 """Arithmetic for money and quantities, which stay exact decimals until they are reported."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PLAIN_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
-# A frequent-items sketch with m counters errs by at most this many times the number of rows over m.
-_SKETCH_ERROR_FACTOR = 3.5
 
 
 def as_column(value: Column | str) -> Column:
@@ -38,11 +34,6 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
 
 
-def frequent_items(value: Column, top: int, error: float) -> Column:
-    """Aggregate into the ``top`` values as ``item`` and ``count``, each count off by at most that share of all rows."""
-    return F.call_function("approx_top_k", value, F.lit(top), F.lit(math.ceil(_SKETCH_ERROR_FACTOR / error)))
-
-
 def is_plain_decimal(text: Column) -> Column:
     """Whether text is digits with an optional sign and decimal point, and nothing else."""
     return text.rlike(rf"\A{PLAIN_DECIMAL}\z")

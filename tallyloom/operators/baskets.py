@@ -9,15 +9,18 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numbers import frequent_items, ratio, sum_or_zero
+from tallyloom.functions.numbers import ratio, sum_or_zero
 from tallyloom.functions.text import item_label
 from tallyloom.operators.catalogue import canonical_skus
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.keyed import top_per_key
 from tallyloom.operators.reshape import spread_items
 from tallyloom.operators.statistics import histogram, summarize
+from tallyloom.workspace import materialize_and_measure
 
 ITEM_KEY = ["order_no", "sku", "description"]
+# A frequent-items sketch with m counters errs by at most this many times the number of rows over m.
+_SKETCH_ERROR_FACTOR = 3.5
 
 
 def most_ordered_first() -> list[Column]:
@@ -83,14 +86,16 @@ def basket_totals(baskets: DataFrame, order_data: DataFrame, min_orders: int) ->
 def dominant_baskets(baskets: DataFrame, share: float) -> DataFrame:
     """Every signature above a ``share`` of the orders and none below half of that, with ``approx_orders``.
 
-    Tasks exchange fixed-size sketches, so signatures are never shuffled. The sketch errs by under an eighth
-    of the share, and the cut lies midway between the two bounds.
+    Each task keeps a sketch of fixed size and reports only its leaders, so the many rare signatures are never
+    shuffled. Together the tasks err by under a quarter of the share, and the cut lies midway between the bounds.
     """
-    cut = 0.75 * share
-    leaders = frequent_items(F.col("signature"), top=math.ceil(2 / share), error=share / 8)
+    top, counters = math.ceil(8 / share), math.ceil(16 * _SKETCH_ERROR_FACTOR / share)
+    leaders = F.call_function("approx_top_k", F.col("signature"), F.lit(top), F.lit(counters)).alias("leaders")
+    per_task = baskets.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("orders"), leaders)
+    per_task, order_count = materialize_and_measure(per_task, sum_or_zero("orders"))
     return (
-        baskets.agg(F.count("*").alias("orders"), leaders.alias("leaders"))
-        .select("orders", F.inline("leaders").alias("signature", "approx_orders"))
-        .where(F.col("approx_orders") >= cut * F.col("orders"))
-        .drop("orders")
+        per_task.select(F.inline("leaders").alias("signature", "orders"))
+        .groupBy("signature")
+        .agg(F.sum("orders").alias("approx_orders"))
+        .where(F.col("approx_orders") >= 0.75 * share * order_count)
     )

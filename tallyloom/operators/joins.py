@@ -6,17 +6,18 @@ lookup derived from a join. And it leaves a hot key whole in a stream, or where
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numbers import frequent_items
+from tallyloom.functions.numbers import sum_or_zero
 from tallyloom.workspace import materialize_and_measure, task_count
 
 _BYTES_PER_FIELD = 8
-_MAX_HOT_KEYS = 1_000
+_BUCKETS_PER_TASK = 32
 # A hot key gets enough salts for each of its parts to be this many times smaller than an average task.
 _PARTS_PER_TASK = 4
 _SALTS_FOR_ANY_KEY = 32
@@ -77,12 +78,17 @@ def salt(rows: DataFrame, other: DataFrame, salts: Column | int = _SALTS_FOR_ANY
 
 
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """The number of salts for a row's key: 1 unless it has more rows than an average task. None if no key has."""
+    """The number of salts for a row's key: 1 unless it has more rows than an average task. None if no key has.
+
+    Rows are counted per hash bucket, which bounds the count's size. The few keys that share a hot key's bucket
+    are salted along with it.
+    """
     tasks = task_count(rows.sparkSession)
-    candidates = min(tasks, _MAX_HOT_KEYS)
-    key = F.xxhash64(*keys)
-    row_count, leaders = rows.agg(F.count("*"), frequent_items(key, candidates, error=0.1 / candidates)).first()
-    hot = {item: count for item, count in leaders if count * candidates > row_count}
-    if not hot:
+    bucket = F.pmod(F.xxhash64(*keys), tasks * _BUCKETS_PER_TASK)
+    counts, row_count = materialize_and_measure(rows.groupBy(bucket.alias("bucket")).count(), sum_or_zero("count"))
+    buckets_by_salts = defaultdict(list)
+    for hot_bucket, count in counts.where(F.col("count") * tasks > row_count).take(tasks):
+        buckets_by_salts[2 ** math.ceil(math.log2(_PARTS_PER_TASK * tasks * count / row_count))].append(hot_bucket)
+    if not buckets_by_salts:
         return None
-    return F.when(key.isin(*hot), math.ceil(_PARTS_PER_TASK * tasks * max(hot.values()) / row_count)).otherwise(1)
+    return F.coalesce(*(F.when(bucket.isin(buckets), salts) for salts, buckets in buckets_by_salts.items()), F.lit(1))

@@ -43,7 +43,7 @@ def count_distinct_per_key(rows: DataFrame, key: str, value: str, name: str) ->
 
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``updates``, and the rows of ``target`` whose key they do not have."""
-    return target.join(updates, list(keys), "left_anti").unionByName(updates).select(target.columns)
+    return target.join(updates.hint("merge"), list(keys), "left_anti").unionByName(updates).select(target.columns)
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:

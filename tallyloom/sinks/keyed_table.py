@@ -116,9 +116,13 @@ class KeyedTable:
         """Add one streaming batch's ``changes`` to the stored totals, exactly once."""
         self.merge(changes, lambda stored, arrived: keyed.sum_per_key(stored.unionByName(arrived), keys), batch_id)
 
-    def last_written(self) -> DataFrame:
-        """The rows of the partitions that the latest load rewrote."""
-        return self.read(self._state["written"])
+    def refresh_summary(self, path: str, summarize: Callable[[DataFrame], DataFrame]) -> None:
+        """Bring the keyed table in ``path`` up to date by summarizing the partitions that the latest load rewrote.
+
+        The summary is partitioned like this table, so each of its rows must come from one partition.
+        """
+        summary = KeyedTable(self.spark, path, self._state["partitioning"])
+        summary.replace_partitions(summarize(self.read(self._state["written"])))
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the table no longer uses. They may be deleted once no job is running on it."""

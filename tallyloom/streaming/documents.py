@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.numbers import ratio
 from tallyloom.operators import branch_sales, calendars, places, sheets
+from tallyloom.operators.joins import join_lookup
 from tallyloom.sinks.keyed_table import KeyedTable
 from tallyloom.streaming.runner import append_batch, start_batches
 from tallyloom.workspace import materialize
@@ -17,7 +18,7 @@ def start_report_ingest(files: DataFrame, output_dir: str, every: str | None = N
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows, rejected = sheets.report_rows(batch.drop("received_at"))
         append_batch(rejected, output_dir, "quarantine/reports", batch_id)
-        dated = rows.join(batch.drop("file_bytes"), "file_name").select(*branch_sales.SALES_COLUMNS, "received_at")
+        dated = join_lookup(rows, batch.drop("file_bytes"), ["file_name"])
         table = KeyedTable(batch.sparkSession, f"{output_dir}/branch_sales", branch_sales.BY_SALE_MONTH)
         table.keep_latest(dated, branch_sales.SALES_KEY, ["received_at", "file_name"])
 
@@ -45,6 +46,16 @@ def start_sun_times_upsert(
     return start_batches(pages, apply, output_dir, every)
 
 
+def _daily_lookups(per_key_word: DataFrame) -> DataFrame:
+    return per_key_word.groupBy("fetch_date").agg(
+        F.sum("pages").alias("page_count"),
+        F.sum("failed").alias("failed_pages"),
+        ratio(F.sum("failed"), F.sum("pages")).alias("failure_rate"),
+        F.sum("without_postcode").alias("without_postcode"),
+        F.count("key_word").alias("key_words"),
+    )
+
+
 def start_place_lookups(pages: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Append each map page to ``places`` or ``failed_lookups``, and keep the keyed table ``daily_lookups`` current.
 
@@ -66,13 +77,6 @@ def start_place_lookups(pages: DataFrame, output_dir: str, every: str | None = N
         )
         per_key_word = KeyedTable(spark, f"{output_dir}/key_word_lookups", by_quarter)
         per_key_word.add_up(counts, ["fetch_date", "key_word"], batch_id)
-        days = per_key_word.last_written().groupBy("fetch_date").agg(
-            F.sum("pages").alias("page_count"),
-            F.sum("failed").alias("failed_pages"),
-            ratio(F.sum("failed"), F.sum("pages")).alias("failure_rate"),
-            F.sum("without_postcode").alias("without_postcode"),
-            F.count("key_word").alias("key_words"),
-        )
-        KeyedTable(spark, f"{output_dir}/daily_lookups", by_quarter).replace_partitions(days)
+        per_key_word.refresh_summary(f"{output_dir}/daily_lookups", _daily_lookups)
 
     return start_batches(pages, apply, output_dir, every)

@@ -23,16 +23,15 @@ def start_price_structure(orders: DataFrame, output_dir: str, every: str | None
     A median cannot be updated, but the histogram behind it can. Each batch is added to ``price_histograms``,
     and the statistics are taken afresh for the partitions that this changed.
     """
+    keys = prices.CHANNEL_SKU
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        by_sku = hash_buckets(spark, "mat_no")
-        histograms = KeyedTable(spark, f"{output_dir}/price_histograms", by_sku)
-        histograms.add_up(prices.price_histogram(batch, prices.CHANNEL_SKU), [*prices.CHANNEL_SKU, "value"], batch_id)
-        statistics = summarize(histograms.last_written(), prices.CHANNEL_SKU, "price")
-        KeyedTable(spark, f"{output_dir}/price_structure", by_sku).replace_partitions(statistics)
+        histograms = KeyedTable(spark, f"{output_dir}/price_histograms", hash_buckets(spark, "mat_no"))
+        histograms.add_up(prices.price_histogram(batch, keys), [*keys, "value"], batch_id)
+        histograms.refresh_summary(f"{output_dir}/price_structure", lambda counts: summarize(counts, keys, "price"))
 
-    lines = complete(order_lines(orders)).select(*prices.CHANNEL_SKU, "unit_price", "qty")
+    lines = complete(order_lines(orders)).select(*keys, "unit_price", "qty")
     return start_batches(lines, apply, output_dir, every)
 
 
