@@ -17,6 +17,8 @@ from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.running import Measure, closest, lowest, running, stock, total
 from tallyloom.workspace import materialize
 
+_WORKING_COLUMNS = {"size", "rank", "booked", "waiting", "matched", "taken", "height", "supplied", "left", "start"}
+
 
 @dataclass(frozen=True)
 class Ledger:
@@ -30,6 +32,10 @@ class Ledger:
     id: str = "id"
     quantity: str = "quantity"
 
+    def __post_init__(self) -> None:
+        if taken := _WORKING_COLUMNS.intersection(map(str.lower, self.entries.columns)):
+            raise ValueError(f"Matching uses the column names {sorted(taken)} itself; rename them first.")
+
     @property
     def _positive(self) -> Column:
         return F.col(self.quantity) > 0

@@ -125,6 +125,7 @@ def running(
         # One row per slice, and the number of cuts is bounded by the number of tasks.
         states = states.join(F.broadcast(carried), F.struct(*partition) == F.col("_slice_id"), "left")
     else:
+        # Nothing is carried: a null of each state's own type.
         states = states.withColumns({f"_{name}": F.when(F.lit(False), F.col(name)) for name, _, _ in measures})
 
     results = []

@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import pytest
 
+from tallyloom.operators.matching import Ledger
 from tallyloom.plans import cancellations
 from tests.helpers import assert_matches_sql, assert_same_rows, make_data, sql_of, stored_rows
 
@@ -77,6 +78,13 @@ def test_ids_must_be_filled_and_unique(spark, tmp_path, bad_id):
         cancellations.match_cancellations(spark, data)
 
 
+def test_any_table_of_signed_amounts_can_be_matched(spark):
+    payments = spark.sql("SELECT * FROM VALUES (1, 'a', 1.5), (2, 'b', 1.5), (3, 'b', -1.5) AS t(no, account, amount)")
+    assert_same_rows(Ledger(payments, ["account"], id="no", quantity="amount").earliest_first(), [("b", 2, 3)])
+    with pytest.raises(ValueError, match="rename"):
+        Ledger(payments.withColumnRenamed("account", "size"), ["size"], id="no", quantity="amount")
+
+
 def test_both_rules_equal_a_replay(spark, odd_dir, any_windows):
     earliest, latest = replay(odd_ledger(), 0), replay(odd_ledger(), -1)
     expected = [(minus, plus, earliest[minus], plus != earliest[minus]) for minus, plus in latest.items()]

@@ -38,8 +38,9 @@ def test_a_page_saved_by_a_browser_brings_its_url(spark, tmp_path):
     _, _, url, html, *_ = map_page(1, "")
     (tmp_path / "Sample Mall").mkdir()
     (tmp_path / "Sample Mall" / "map.htm").write_bytes(f"<!-- saved from url=(0044){url} -->{html}".encode() + b"\xff")
+    (tmp_path / "Sample Mall" / "empty.html").touch()
     record = places.place_details(spark, "", page_dir=str(tmp_path)).select("key_word", "latitude", "postcode")
-    assert_same_rows(record, [("Sample Mall", 13.5, "10330")])
+    assert_same_rows(record, [("Sample Mall", 13.5, "10330"), ("Sample Mall", None, None)])
 
 
 @pytest.fixture(scope="module")
