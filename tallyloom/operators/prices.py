@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tallyloom.functions.dates import Period
 from tallyloom.functions.numbers import ratio, round_price, sum_or_zero
 from tallyloom.operators.joins import join_lookup
-from tallyloom.operators.statistics import STATISTICS, cumulate, histogram, summarize, weighted_mode
+from tallyloom.operators.running import lowest, running
+from tallyloom.operators.statistics import STATISTICS, cumulate, histogram, mode_first, summarize, weighted_mode
 from tallyloom.sources.feeds import ALL_FEEDS
 from tallyloom.sources.tables import MONEY
+from tallyloom.workspace import materialize
 
 CHANNEL_SKU = ["channel", "mat_no"]
 _SUNDAYS_IN_A_MONTH = 5
@@ -128,10 +130,10 @@ def below_regular_price(lines: DataFrame) -> DataFrame:
     The regular price is the prevailing one of the channel, SKU and month.
     """
     keys = [*CHANNEL_SKU, "sale_month"]
-    heaviest_first = Window.partitionBy(*keys).orderBy(F.desc("weight"), "value")
+    rungs = materialize(price_histogram(with_month(real_sales(lines)), keys))
     return (
-        price_histogram(with_month(real_sales(lines)), keys)
-        .withColumn("regular", F.first("value").over(heaviest_first))
+        running(rungs, keys, ["value"], overall={"regular": lowest(mode_first())})
+        .withColumn("regular", F.col("regular.value"))
         .withColumn("discount", F.greatest(F.col("regular") - F.col("value"), F.lit(0)))
     )
 

@@ -1,17 +1,17 @@
-"""Exact statistics of money values, taken from a histogram instead of from the lines.
+"""Exact statistics, taken from a histogram instead of from the lines.
 
 A histogram has one row per key and distinct ``value``, with its ``line_count`` and summed ``weight``. It is
-built with map-side combining, spreads a hot key over many tasks and can be added to another histogram. What
-one task then sees of a key is its list of price points, however many lines were sold at them.
+built with map-side combining, spreads a hot key over many tasks and can be added to another histogram. A key that
+is still hot after that, because its values seldom repeat, is ranked in slices.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import ratio, sum_or_zero
-from tallyloom.operators.running import running, total
+from tallyloom.operators.running import Measure, lowest, running, total
 from tallyloom.workspace import materialize
 
 STATISTICS = ("min", "max", "avg", "median", "mode")
@@ -24,12 +24,18 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, weight: Column |
     )
 
 
-def cumulate(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the key's ``lines_up_to`` each value, that value included, and its ``lines_in_all``."""
-    ascending = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    lines = F.sum("line_count")
-    return counts.withColumns({"lines_up_to": lines.over(ascending), "lines_in_all": lines.over(whole)})
+def cumulate(counts: DataFrame, keys: Sequence[str], **overall: Measure) -> DataFrame:
+    """Add the key's ``lines_up_to`` each value, that value included, its ``lines_in_all`` and any other measures."""
+    lines = total("line_count")
+    ranked = running(
+        materialize(counts), keys, ["value"], before={"lines_up_to": lines}, overall={"lines_in_all": lines, **overall}
+    )
+    return ranked.withColumn("lines_up_to", F.col("lines_up_to") + F.col("line_count"))
+
+
+def mode_first() -> Column:
+    """A histogram row's ``value`` in a struct that is least for the largest weight, and then the lowest value."""
+    return F.struct((-F.col("weight")).alias("lightness"), "value")
 
 
 def median_of_cumulated() -> Column:
@@ -44,37 +50,26 @@ def summarize(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
 
     Mean and median are over lines. The mode is the value with the largest weight, the lowest on a tie.
     """
-    heaviest = F.col("weight") == F.max("weight").over(Window.partitionBy(*keys))
     statistics = {
         "min": F.min("value"),
         "max": F.max("value"),
         "avg": ratio(F.sum(F.col("value") * F.col("line_count")), F.sum("line_count")),
         "median": median_of_cumulated(),
-        "mode": F.min(F.when(F.col("heaviest"), F.col("value"))),
+        "mode": F.min("mode.value"),
     }
-    return (
-        cumulate(counts, keys)
-        .withColumn("heaviest", heaviest)
-        .groupBy(*keys)
-        .agg(
-            F.sum("line_count").alias("line_count"),
-            *(statistics[kind].cast("double").alias(f"{kind}_{name}") for kind in STATISTICS),
-        )
+    per_key = cumulate(counts, keys, mode=lowest(mode_first())).groupBy(*keys)
+    return per_key.agg(
+        F.sum("line_count").alias("line_count"),
+        *(statistics[kind].cast("double").alias(f"{kind}_{name}") for kind in STATISTICS),
     )
 
 
 def weighted_mode(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Per key of a histogram, the value with the largest weight, the lowest on a tie, in its own type."""
-    return counts.groupBy(*keys).agg(F.min_by("value", F.struct(-F.col("weight"), "value")).alias(name))
+    return counts.groupBy(*keys).agg(F.min(mode_first()).value.alias(name))
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """The median of values that seldom repeat, such as durations, for which a histogram is no reduction.
-
-    A hot key's values are ranked in slices rather than by one task. Keys without a value give no row.
-    """
-    counts = materialize(histogram(rows.dropna(subset=value), keys, value, F.lit(0)).drop("weight"))
-    lines = total("line_count")
-    ranked = running(counts, keys, ["value"], before={"lines_below": lines}, overall={"lines_in_all": lines})
-    cumulated = ranked.withColumn("lines_up_to", F.col("lines_below") + F.col("line_count"))
-    return cumulated.groupBy(*keys).agg(median_of_cumulated().alias(name))
+    """The median of the non-null values per key. A key without any gives no row."""
+    counts = histogram(rows.dropna(subset=value), keys, value, F.lit(0)).drop("weight")
+    return cumulate(counts, keys).groupBy(*keys).agg(median_of_cumulated().alias(name))

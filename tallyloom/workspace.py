@@ -33,7 +33,8 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for reuse or to cut a growing lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Fresh column identities let the result be joined back to the rows that it was derived from.
+    return rows.checkpoint().toDF(*rows.columns)
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

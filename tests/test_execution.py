@@ -32,7 +32,9 @@ def shuffles(plan):
 
 def test_price_statistics_scan_each_table_once_and_shuffle_twice(spark, sample_dir, plan_of):
     lines = read_sales(spark, sample_dir, period=Period(date(2024, 1, 1), date(2024, 1, 31)))
-    plan = plan_of(prices.price_statistics(lines, ["feed", "channel", "mat_no"]))
+    keys = ["feed", "channel", "mat_no"]
+    # The statistics start from a checkpoint of the histogram, so the whole plan is these two halves.
+    plan = plan_of(prices.price_histogram(lines, keys)) + plan_of(prices.price_statistics(lines, keys))
     pushed = re.findall(r"PushedFilters: .*", plan)
     assert len(pushed) == 4 and all("GreaterThanOrEqual" in filters for filters in pushed)
     assert shuffles(plan) == 2

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyloom import storage
+from tallyloom.operators.running import MIN_SLICE_ROWS
 from tallyloom.plans import price_analysis, price_reports, sales
 from tallyloom.plans.price_reports_sql import SALES_LINES
 from tallyloom.sinks.database import copy_to_database
@@ -13,7 +14,16 @@ from tallyloom.sinks.monthly_prices import MonthlyPrices
 from tallyloom.sources.database import open_database
 from tallyloom.sources.feeds import SALES_TABLES
 from tallyloom.sources.tables import read_table, table_path
-from tests.helpers import assert_matches_sql, assert_same_rows, fail_once, make_data, query, rows_of, sql_of
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    fail_once,
+    make_data,
+    query,
+    rows_of,
+    session_setting,
+    sql_of,
+)
 
 JANUARY = {"start": date(2024, 1, 1), "end": date(2024, 1, 31)}
 DIMENSIONS = {"product_master": [("A", "Home", "Pillow")], "divisions": [("Home",), ("Home",), (None,)]}
@@ -84,10 +94,24 @@ def test_the_modern_trade_report_refuses_other_feeds(spark, sample_dir, feeds):
         price_reports.modern_trade_price_report(spark, sample_dir, feeds=feeds)
 
 
-def test_a_price_exactly_at_the_limit_is_no_outlier(spark, tmp_path):
+@pytest.mark.parametrize(
+    "job",
+    [price_reports.price_structure_report, price_analysis.price_ladder, price_analysis.discount_depth],
+    ids=lambda job: job.__name__,
+)
+def test_a_sku_with_more_prices_than_one_task_should_rank(spark, tmp_path, job):
+    lines = [line(number * 7 % 311 / 4, number % 5) for number in range(400)] + [line(1, web_name="other")]
+    data = make_data(tmp_path, order_data=lines, **DIMENSIONS)
+    with session_setting(spark, MIN_SLICE_ROWS, "10"):
+        assert_matches_sql(job(spark, data), data, sql_of(job))
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_price_exactly_at_the_limit_is_no_outlier(spark, tmp_path, adaptive):
     prices = [0.0999, 0.1, 0.3, 0.3, 0.3, 0.9, 0.9001]
     data = make_data(tmp_path, order_data=[line(price, line_id=number) for number, price in enumerate(prices)] * 2)
-    outliers = price_analysis.price_outlier_lines(spark, data)
+    with session_setting(spark, "spark.sql.adaptive.enabled", adaptive):
+        outliers = price_analysis.price_outlier_lines(spark, data)
     assert_same_rows(outliers.select("line_id", "side"), [(0, "low"), (6, "high")])
 
 
