@@ -18,26 +18,26 @@ from tallyloom.workspace import materialize_and_measure
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace some edges by edges from each node to the least node that they connect it to."""
-    batches = [batch for batch in batches if len(batch)]
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
-    names = pa.chunked_array(edges["node"].chunks + edges["component"].chunks).unique().sort()
-    one, other = (pc.index_in(edges[side], names).to_numpy() for side in ("node", "component"))
+def contract(edges: pa.Table) -> pa.RecordBatch:
+    """Replace a task's edges by one edge from each ``node`` to the least node of its ``component`` among them."""
+    names = pa.chunked_array(edges[0].chunks + edges[1].chunks, edges[0].type).unique().sort()
+    one, other = (pc.index_in(side, names).to_numpy() for side in edges.columns)
     root = np.arange(len(names))
     while (root[one] != root[other]).any():
         np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
         while (root != root[root]).any():
             root = root[root]
     members = np.flatnonzero(root != np.arange(len(names)))
-    yield pa.record_batch({"node": names.take(members), "component": names.take(root[members])})
+    return pa.record_batch({"node": names.take(members), "component": names.take(root[members])})
+
+
+def _contract_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        yield contract(pa.Table.from_batches(batches))
 
 
 def _contract_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from _contract(iter([batch]))
+    return (contract(pa.table(batch)) for batch in batches)
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = 200_000) -> DataFrame:
@@ -57,8 +57,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = 200_000) -> Dat
     links, count = materialize_and_measure(links.mapInArrow(_contract_each, schema), F.count("*"))
     while count:
         tasks = math.ceil(count / edges_per_task)
-        gathered = links.repartition(tasks, "node")
-        stars, count = materialize_and_measure(gathered.mapInArrow(_contract, schema), F.count("*"))
+        gathered = links.repartition(tasks, "node") if tasks > 1 else links.coalesce(1)
+        stars, count = materialize_and_measure(gathered.mapInArrow(_contract_all, schema), F.count("*"))
         if tasks == 1:
             return stars
         parents = stars.groupBy("node").agg(F.min("component")).toDF("component", "parent")

@@ -93,15 +93,18 @@ def running(
     before: Mapping[str, Measure] | None = None,
     after: Mapping[str, Measure] | None = None,
     overall: Mapping[str, Measure] | None = None,
+    row_count: int | None = None,
+    min_slice_rows: int | None = None,
 ) -> DataFrame:
     """Add measures over the rows of the same key that come ``before`` or ``after`` each row, or ``overall``.
 
     ``order`` must be unique within a key. ``rows`` is scanned at once to find hot keys, so materialize it
-    first if it is costly to compute.
+    first if it is costly to compute. A ``row_count`` that is known already saves one scan. Where there are only a
+    few keys, a low ``min_slice_rows`` spreads even a small table over all tasks.
     """
     scopes = {"before": before or {}, "after": after or {}, "overall": overall or {}}
     measures = [(name, measure, scope) for scope, named in scopes.items() for name, measure in named.items()]
-    cuts = _pick_cuts(rows, keys, order)
+    cuts = _pick_cuts(rows, keys, order, rows.count() if row_count is None else row_count, min_slice_rows)
     partition = [*keys, "_slice"] if cuts else keys
     frames = {scope: _frame(scope, partition, order) for scope, named in scopes.items() if named}
     states = (cuts.number_slices(rows) if cuts else rows).withColumns(
@@ -163,15 +166,17 @@ class _Cuts:
         return rows.drop("_place")
 
 
-def _pick_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+def _pick_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int, min_slice_rows: int | None
+) -> _Cuts | None:
     """Pick rows by hash to be cuts, so that a key gets them in proportion to its size; None if no key is hot.
 
     The choice only affects how evenly the work is spread: any cuts give the same result.
     """
     spark = rows.sparkSession
     wanted = task_count(spark) * _SLICES_PER_TASK
-    row_count = rows.count()
-    slice_rows = max(int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))), row_count // wanted)
+    min_slice_rows = min_slice_rows or int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+    slice_rows = max(min_slice_rows, row_count // wanted)
     if row_count < slice_rows * _SLICES_IN_HOT_KEY:
         return None
 
