@@ -2,8 +2,9 @@
 
 import json
 import uuid
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,37 +34,51 @@ class MonthlyPrices:
         self.folder = folder
 
     def applied_loads(self) -> list[dict]:
-        """The loads so far, oldest first: their ``id``, the last ``loaded_at`` they took and the ``months`` touched."""
-        folder = f"{self.folder}/applied_loads"
-        records = storage.children(self.spark, folder)
-        return json.loads(storage.read_text(self.spark, f"{folder}/{records[-1]}")) if records else []
-
-    def catch_up(self, order_data: DataFrame) -> None:
-        """Apply, as one load, the rows of ``order_data`` that were loaded after those of the last one."""
-        loads = self.applied_loads()
-        if loads:
-            order_data = order_data.where(F.col("loaded_at") > F.lit(loads[-1]["loaded_at"]).cast("timestamp_ntz"))
-        newest = order_data.agg(F.max("loaded_at").cast("string")).first()[0]
-        if newest is None:
+        """The loads so far, oldest first: ``id``, the last ``loaded_at`` taken, ``rows``, and lines per ``months``."""
+        records = self._records()
+        return json.loads(storage.read_text(self.spark, f"{self.folder}/applied_loads/{records[-1]}")) if records else []
+
+    def catch_up(self, order_data: DataFrame, before: date | None = None) -> None:
+        """Apply, as one load, the rows of the whole ``order_data`` that were loaded since the last, and ``before`` a day.
+
+        Rows can also turn up within an applied load, if it was still landing or is delivered again. So the rows of
+        each are counted, which reads one column, and a load that has grown is taken afresh. One that has shrunk is an
+        error.
+        """
+        loads, loaded_at = self.applied_loads(), F.col("loaded_at")
+        bounds = [load["loaded_at"] for load in loads]
+        if before:
+            is_applied = loaded_at <= _moment(bounds[-1]) if bounds else F.lit(False)
+            order_data = order_data.where(is_applied | (loaded_at.cast("date") < before))
+        found = _rows_per_load(order_data, bounds)
+        if any(found.get(number, {"rows": 0})["rows"] < load["rows"] for number, load in enumerate(loads)):
+            raise ValueError("Rows of an applied load are gone from order_data; refresh into a new folder.")
+        if len(loads) in found:
+            loads.append({"loaded_at": found[len(loads)]["newest"], "rows": 0, "months": {}})
+        grown = [(number, load) for number, load in enumerate(loads) if found[number]["rows"] > load["rows"]]
+        if not grown:
             return
 
-        load_id = uuid.uuid4().hex
-        counts = price_histogram(with_month(complete(order_lines(order_data))), _KEYS)
-        write_table(counts, self.folder, f"histograms/load={load_id}", partition_by=["sale_month"])
-        months = storage.partition_values(self.spark, f"{self.folder}/histograms/load={load_id}")
-        loads.append({"id": load_id, "loaded_at": newest, "months": months})
-        if months:
-            self._rewrite(months, loads, counts.schema)
-        storage.publish_text(self.spark, f"{self.folder}/applied_loads/{len(loads):012d}.json", json.dumps(loads))
+        touched = set()
+        for number, load in grown:
+            rows = order_data.where(loaded_at > _moment(bounds[number - 1])) if number else order_data
+            lines = with_month(complete(order_lines(rows.where(loaded_at <= _moment(load["loaded_at"])))))
+            load_id = uuid.uuid4().hex
+            counts = write_table(price_histogram(lines, _KEYS), self.folder, f"histograms/load={load_id}", ["sale_month"])
+            months = dict(counts.groupBy(F.col("sale_month").cast("string")).sum("line_count").collect())
+            touched |= {month for month, count in months.items() if count != load["months"].get(month)}
+            load.update(id=load_id, rows=found[number]["rows"], months=months)
+        if touched:
+            self._rewrite(touched, loads, counts.schema)
+        record = f"{self.folder}/applied_loads/{len(self._records()) + 1:012d}.json"
+        storage.publish_text(self.spark, record, json.dumps(loads))
 
-    def _rewrite(self, months: list[str], loads: list[dict], histogram_schema: StructType) -> None:
+    def _records(self) -> list[str]:
+        return storage.children(self.spark, f"{self.folder}/applied_loads")
+
+    def _rewrite(self, months: set[str], loads: list[dict], histogram_schema: StructType) -> None:
         root = f"{self.folder}/histograms"
-        paths = [
-            f"{root}/load={load['id']}/sale_month={month}"
-            for load in loads
-            for month in load["months"]
-            if month in months
-        ]
+        paths = [f"{root}/load={load['id']}/sale_month={month}" for load in loads for month in months & {*load["months"]}]
         stored = self.spark.read.schema(histogram_schema).option("basePath", root).parquet(*paths).drop("load")
         statistics = summarize(sum_per_key(stored, [*_KEYS, "value"]), _KEYS, "price")
         writer = statistics.hint("rebalance", "sale_month").write.option("partitionOverwriteMode", "dynamic")
@@ -75,3 +90,16 @@ class MonthlyPrices:
         if not storage.exists(self.spark, f"{self.folder}/monthly_prices"):
             return nothing
         return self.spark.read.schema(_SCHEMA).parquet(f"{self.folder}/monthly_prices").select(nothing.columns)
+
+
+def _moment(text: str) -> Column:
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def _rows_per_load(order_data: DataFrame, bounds: list[str]) -> dict[int, dict]:
+    """The ``rows`` and the ``newest`` time up to each of some rising ``bounds``, and beyond the last, by number."""
+    moments = F.from_json(F.lit(json.dumps(bounds)), "array<string>").cast("array<timestamp_ntz>")
+    passed = F.filter(moments, lambda bound: bound < F.col("loaded_at"))
+    per_load = order_data.groupBy("loaded_at").count().groupBy(F.size(passed).alias("number"))
+    totals = per_load.agg(F.sum("count").alias("rows"), F.max("loaded_at").cast("string").alias("newest"))
+    return {row.number: row.asDict() for row in totals.collect()}

@@ -153,6 +153,22 @@ def test_monthly_refresh_rewrites_only_touched_months_and_survives_a_stop(spark,
     assert len(MonthlyPrices(spark, output).applied_loads()) == 2
 
 
+def test_monthly_refresh_takes_rows_that_turn_up_within_an_applied_load(spark, tmp_path):
+    output = str(tmp_path / "out")
+    old = [line(7, at="2024-03-01"), line(5, at="2024-02-01")]
+    one_load = [line(price, loaded_at="2024-12-02 10:00:00") for price in (10, 30)]
+    first = make_data(tmp_path / "first", order_data=old + one_load[:1])
+    sales.monthly_price_refresh(spark, first, output)
+    february = storage.children(spark, f"{output}/monthly_prices/sale_month=2024-02-01")
+
+    data = make_data(tmp_path / "all", order_data=old + one_load + old[:1])
+    table = sales.monthly_price_refresh(spark, data, output).selectExpr("month(sale_month)", "line_count", "max_price")
+    assert_same_rows(table, [(1, 2, 30), (2, 1, 5), (3, 2, 7)])
+    assert storage.children(spark, f"{output}/monthly_prices/sale_month=2024-02-01") == february
+    with pytest.raises(ValueError, match="are gone"):
+        sales.monthly_price_refresh(spark, first, output)
+
+
 def test_sketched_quantiles_keep_their_rank_bounds(spark, sample_dir):
     within_bounds = " AND ".join(
         f"count_if(unit_price::DOUBLE < {band}) <= {share + 0.01} * count(*) + 1 "
