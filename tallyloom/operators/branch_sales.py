@@ -13,7 +13,7 @@ from tallyloom.workspace import materialize
 
 SALES_KEY = ["shop_barcode", "branch_id", "sale_date"]
 SALES_COLUMNS = [*SALES_KEY, "qty", "amount", "file_name"]
-BY_SALE_MONTH = "year(sale_date) * 100 + month(sale_date)"
+DELIVERY_ORDER = ["received_at", "file_name"]
 
 
 def restatements(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The streaming jobs, run over a stored table until they have caught up.
 
 Each replays its table in ``batches`` and returns the table that the stream maintains. Run again with the same
-``output_dir``, it resumes where it stopped. For a live folder, start the job in :mod:`tallyloom.streaming` instead.
+``output_dir``, it resumes where it stopped and takes in the files that the table has gained since. For a live folder,
+start the job in :mod:`tallyloom.streaming` instead.
 """
 
 from datetime import date, timedelta
@@ -14,7 +15,7 @@ from tallyloom.functions.numbers import as_double
 from tallyloom.operators.branch_sales import SALES_COLUMNS
 from tallyloom.operators.prices import CHANNEL_SKU, prevailing_price
 from tallyloom.operators.sheets import REPORTS
-from tallyloom.sinks.keyed_table import KeyedTable
+from tallyloom.sinks.keyed_table import KeyedTable, Keying
 from tallyloom.sources.feeds import ORDER_FEEDS, read_sales
 from tallyloom.sources.tables import read_table
 from tallyloom.streaming import documents, ledger, orders
@@ -57,10 +58,10 @@ def stream_price_alerts(
     """
     folder = output_folder(spark, output_dir)
     year = Period(date(base_year, 1, 1), date(base_year, 12, 31))
-    usual = KeyedTable(spark, f"{folder}/usual_prices")
+    usual = KeyedTable(spark, f"{folder}/usual_prices", Keying(CHANNEL_SKU))
     if not usual.exists:
         lines = read_sales(spark, data_dir, tuple(ORDER_FEEDS), year)
-        usual.replace_partitions(prevailing_price(lines, CHANNEL_SKU, "reference_price"))
+        usual.overwrite(prevailing_price(lines, CHANNEL_SKU, "reference_price"))
     stream = replay_table(spark, data_dir, "order_data", folder, batches)
     later = stream.where(F.col("order_cdate").cast("date") > year.end)
     orders.start_price_alerts(later, usual.read(), folder, below).awaitTermination()

@@ -13,7 +13,7 @@ from tallyloom.models import geography
 from tallyloom.operators import places, spatial
 from tallyloom.operators.keyed import split_at
 from tallyloom.sinks.files import write_table
-from tallyloom.sinks.keyed_table import KeyedTable, hash_buckets
+from tallyloom.sinks.keyed_table import KeyedTable, Keying
 from tallyloom.sources.folders import read_page_folder
 from tallyloom.sources.tables import read_table
 from tallyloom.workspace import materialize, output_folder
@@ -49,9 +49,9 @@ def place_directory_upsert(
     folder = output_folder(spark, output_dir)
     records = materialize(_lookups(spark, data_dir))
     write_table(places.failures(records).hint("rebalance"), folder, "failed_lookups")
-    directory = KeyedTable(spark, f"{folder}/place_directory", hash_buckets(spark, "key_word"))
+    directory = KeyedTable(spark, f"{folder}/place_directory", Keying(["key_word"], latest_by=places.FETCH_ORDER))
     for load in split_at(places.successes(records), F.col("fetched_at").cast("date"), cuts):
-        directory.keep_latest(load, ["key_word"], places.FETCH_ORDER)
+        directory.load(load)
     return directory.read()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators import branch_sales, crosstab, sheets
 from tallyloom.operators.keyed import split_at
 from tallyloom.sinks.files import quarantine, write_table
-from tallyloom.sinks.keyed_table import KeyedTable
+from tallyloom.sinks.keyed_table import KeyedTable, Keying
 from tallyloom.sources.feeds import read_sales
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.workbooks import read_workbooks
@@ -63,9 +63,9 @@ def branch_sales_upsert(
     The archive is applied in loads, divided by file name at the ``cuts``. Later file and sheet names win.
     """
     folder = output_folder(spark, output_dir)
-    table = KeyedTable(spark, f"{folder}/branch_sales", branch_sales.BY_SALE_MONTH)
+    table = KeyedTable(spark, f"{folder}/branch_sales", Keying(branch_sales.SALES_KEY, latest_by=crosstab.SHEET))
     for load in split_at(crosstab_cells_to_rows(spark, data_dir, folder), F.col("file_name"), cuts):
-        table.keep_latest(load, branch_sales.SALES_KEY, crosstab.SHEET)
+        table.load(load)
     return table.read().select(branch_sales.SALES_COLUMNS)
 
 

@@ -1,46 +1,56 @@
-"""A Parquet table that takes upserts without ever being half written.
+"""A Parquet table that takes keyed loads at the cost of what they change, without ever being half written.
 
-Plain Parquet has no ``MERGE``, and overwriting a table while reading it loses data when the job stops. So
-each load writes the partitions it touches to a new folder, then publishes a small version file that names
-the current folder of every partition. Readers follow the latest version file. There must be one writer at
-a time.
+Plain Parquet has no ``MERGE``, and overwriting a table while reading it loses data when the job stops. So each load
+is written to a folder of its own, a *layer*, and a small version file then lists the current layers. Reading combines
+the layers by key. The newest are merged once they rival the one before in size, which keeps their number logarithmic.
+There must be one writer at a time.
 """
 
+import functools
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom import storage
 from tallyloom.operators import keyed
-from tallyloom.workspace import materialize_and_measure
+from tallyloom.operators.joins import Lookup, join_lookup
 
-_PARTITION = "part"
+_HASH = "key_hash"
+# A layer is left alone while it has more than this many times the rows of all newer ones.
+_LAYER_RATIO = 2
+# With more keys than this, a lookup could skip too few row groups to be worth naming them all.
+_MAX_KEYS_TO_SKIP_BY = 2_000
 
 
-def hash_buckets(spark: SparkSession, key: str) -> str:
-    """A partitioning for a table whose key has no date in it: one bucket for each of the cluster's cores."""
-    return f"pmod(xxhash64({key}), {spark.sparkContext.defaultParallelism})"
+@dataclass(frozen=True)
+class Keying:
+    """The ``keys`` of a table, and what becomes of two rows that share them.
 
+    They are ``summed``, or the one that is last in ``latest_by`` stays, or else that of the later load. Rows are laid
+    out by ``looked_up_by``, which is some of the keys and by default all.
+    """
 
-class KeyedTable:
-    """The table in ``path``.
+    keys: Sequence[str]
+    summed: bool = False
+    latest_by: Sequence[str] = ()
+    looked_up_by: Sequence[str] = ()
 
-    ``partitioning`` is an integer SQL expression of the key with few values, such as a year. It is only used
-    to create the table, which then remembers it.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: str = "0") -> None:
+class KeyedTable:
+    """The table in ``path``. The ``keying`` is only needed to create it, as the table remembers it."""
+
+    def __init__(self, spark: SparkSession, path: str, keying: Keying | None = None) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        versions = storage.children(spark, f"{self.path}/versions")
-        if versions:
+        self._state = {"version": 0, "layers": [], "last_batch": -1}
+        if versions := storage.children(spark, f"{self.path}/versions"):
             self._state = json.loads(storage.read_text(spark, f"{self.path}/versions/{versions[-1]}"))
-        else:
-            self._state = {"version": 0, "partitioning": partitioning, "partitions": {}, "last_batch": -1}
+        self._keying = Keying(**self._state["keying"]) if versions else keying
 
     @property
     def exists(self) -> bool:
@@ -52,82 +62,94 @@ class KeyedTable:
         if not self.exists:
             raise FileNotFoundError(f"There is no table in {self.path}.")
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The table's rows, optionally only those of some partitions."""
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a streaming batch has been loaded."""
+        return batch_id <= self._state["last_batch"]
+
+    def read(self) -> DataFrame:
+        """The table's rows, one per key."""
         self.require_exists()
-        schema = StructType.fromJson(self._state["schema"])
-        paths = [
-            f"{self.path}/data/{folder}/{_PARTITION}={partition}"
-            for partition, folder in self._state["partitions"].items()
-            if partitions is None or partition in partitions
-        ]
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-
-    def replace_partitions(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make ``rows`` the content of the partitions they fall in, creating the table if need be."""
-        folder = uuid.uuid4().hex
-        arranged = rows.withColumn(_PARTITION, self._partition()).hint("rebalance", _PARTITION)
-        arranged.write.parquet(f"{self.path}/data/{folder}", partitionBy=_PARTITION)
-        written = storage.partition_values(self.spark, f"{self.path}/data/{folder}")
-        state = {
-            "version": self._state["version"] + 1,
-            "partitioning": self._state["partitioning"],
-            "partitions": self._state["partitions"] | dict.fromkeys(written, folder),
-            "written": written,
-            "last_batch": self._state["last_batch"] if batch_id is None else batch_id,
-            "schema": rows.schema.toNullable().jsonValue(),
-        }
-        storage.publish_text(self.spark, f"{self.path}/versions/{state['version']:012d}.json", json.dumps(state))
-        self._state = state
+        return self._combine(self._state["layers"])
 
-    def merge(
-        self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
-    ) -> None:
-        """Rewrite the partitions that ``updates`` touch as ``combine(their stored rows, updates)``.
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The table's rows that agree with any of ``rows`` in the columns that it is looked up by.
 
-        A streaming batch that was applied before is skipped, so ``combine`` may add.
+        For a small batch, Parquet skips the row groups that hold none of its keys.
         """
-        if batch_id is not None and batch_id <= self._state["last_batch"]:
+        self.require_exists()
+        wanted = Lookup.of(rows.select(*self._lookup_columns).distinct())
+        hashes = [str(value) for (value,) in wanted.rows.select(self._hash).take(_MAX_KEYS_TO_SKIP_BY + 1)]
+        stored = self._stack(self._state["layers"])
+        if len(hashes) <= _MAX_KEYS_TO_SKIP_BY:
+            stored = stored.where(f"{_HASH} IN ({', '.join(hashes) or 'NULL'})")
+        return self._one_per_key(join_lookup(stored, wanted, self._lookup_columns, "left_semi"))
+
+    def load(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows by the table's keying, creating it if need be. A streaming batch counts once, however often it comes."""
+        if batch_id is not None and self.has_batch(batch_id):
             return
-        if self.exists:
-            updates, touched = materialize_and_measure(updates, F.collect_set(self._partition()))
-            stored = self.read(touched)
-        else:
-            stored = updates.limit(0)
-        self.replace_partitions(combine(stored, updates), batch_id)
-
-    def upsert(self, updates: DataFrame, keys: Sequence[str]) -> None:
-        """Replace or insert rows by key. The table must exist and no key may come twice."""
+        layers = [*self._state["layers"], self._write(self._reduce(rows))]
+        kept = len(layers) - 1
+        while kept and layers[kept - 1]["rows"] <= _LAYER_RATIO * sum(layer["rows"] for layer in layers[kept:]):
+            kept -= 1
+        if len(layers) - kept > 1:
+            layers[kept:] = [self._write(self._combine(layers[kept:]))]
+        self._publish([layer for layer in layers if layer["rows"]] or layers[:1], rows.schema, batch_id)
+
+    def upsert(self, updates: DataFrame) -> None:
+        """Load rows that may hold no key twice into a table that must exist."""
         self.require_exists()
+        keyed.require_unique(updates, self._keying.keys)
+        self.load(updates)
 
-        def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            keyed.require_unique(arrived, keys)
-            return keyed.upsert(stored, arrived, keys)
-
-        self.merge(updates, combine)
-
-    def keep_latest(self, updates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-        """Keep for each key the row that is last by ``order``, so that loads may repeat or come in any order."""
-        self.merge(updates, lambda stored, arrived: keyed.latest_per_key(stored.unionByName(arrived), keys, order))
-
-    def add_up(self, changes: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-        """Add one streaming batch's ``changes`` to the stored totals, exactly once."""
-        self.merge(changes, lambda stored, arrived: keyed.sum_per_key(stored.unionByName(arrived), keys), batch_id)
-
-    def refresh_summary(self, path: str, summarize: Callable[[DataFrame], DataFrame]) -> None:
-        """Bring the keyed table in ``path`` up to date by summarizing the partitions that the latest load rewrote.
-
-        The summary is partitioned like this table, so each of its rows must come from one partition.
-        """
-        summary = KeyedTable(self.spark, path, self._state["partitioning"])
-        summary.replace_partitions(summarize(self.read(self._state["written"])))
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows``, one per key, the table's only layer. To compact a table, overwrite it with its own rows."""
+        self._publish([self._write(rows)], rows.schema)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the table no longer uses. They may be deleted once no job is running on it."""
-        unused = set(storage.children(self.spark, f"{self.path}/data")) - set(self._state["partitions"].values())
-        return [f"{self.path}/data/{folder}" for folder in sorted(unused)]
+        used = {layer["folder"] for layer in self._state["layers"]}
+        return [f"{self.path}/data/{name}" for name in storage.children(self.spark, f"{self.path}/data") if name not in used]
 
-    def _partition(self) -> Column:
-        return F.coalesce(F.expr(self._state["partitioning"]).cast("long").cast("string"), F.lit("none"))
+    @property
+    def _lookup_columns(self) -> Sequence[str]:
+        return self._keying.looked_up_by or self._keying.keys
+
+    @property
+    def _hash(self) -> Column:
+        """Short enough for a row group to keep a dictionary of its values, which is what a lookup skips by."""
+        return F.pmod(F.hash(*self._lookup_columns), 1 << 20)
+
+    def _stack(self, layers: list[dict]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(self._state["schema"]).add(_HASH, "integer"))
+        parts = (reader.parquet(f"{self.path}/data/{layer['folder']}") for layer in layers)
+        return functools.reduce(DataFrame.union, (part.withColumn("_age", F.lit(-n)) for n, part in enumerate(parts)))
+
+    def _combine(self, layers: list[dict]) -> DataFrame:
+        stacked = self._stack(layers)
+        return self._one_per_key(stacked) if len(layers) > 1 else stacked.drop(_HASH, "_age")
+
+    def _one_per_key(self, stacked: DataFrame) -> DataFrame:
+        if not (self._keying.summed or self._keying.latest_by):
+            newest = F.min("_age").over(Window.partitionBy(*self._keying.keys))
+            stacked = stacked.withColumn("_age", F.col("_age") - newest).where("_age = 0")
+        return self._reduce(stacked.select(StructType.fromJson(self._state["schema"]).names))
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        if self._keying.latest_by:
+            return keyed.latest_per_key(rows, self._keying.keys, self._keying.latest_by)
+        return keyed.sum_per_key(rows, self._keying.keys) if self._keying.summed else rows
+
+    def _write(self, rows: DataFrame) -> dict:
+        folder, written = uuid.uuid4().hex, Observation()
+        arranged = rows.withColumn(_HASH, self._hash).hint("rebalance", _HASH).sortWithinPartitions(_HASH)
+        arranged.observe(written, F.count("*").alias("rows")).write.parquet(f"{self.path}/data/{folder}")
+        return {"folder": folder, "rows": written.get["rows"]}
+
+    def _publish(self, layers: list[dict], schema: StructType, batch_id: int | None = None) -> None:
+        state = {"keying": asdict(self._keying), "schema": schema.toNullable().jsonValue()} | self._state
+        state |= {"version": state["version"] + 1, "layers": layers}
+        if batch_id is not None:
+            state["last_batch"] = batch_id
+        storage.publish_text(self.spark, f"{self.path}/versions/{state['version']:012d}.json", json.dumps(state))
+        self._state = state

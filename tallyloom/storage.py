@@ -37,9 +37,10 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def partition_values(spark: SparkSession, folder: str) -> list[str]:
-    """The values of the partitions that were written into a folder, as text."""
-    return [name.partition("=")[2] for name in children(spark, folder)]
+def count_files(spark: SparkSession, pattern: str) -> int:
+    """How many files match a glob pattern. Their names are not fetched."""
+    system, location = _locate(spark, pattern)
+    return len(system.globStatus(location) or ())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

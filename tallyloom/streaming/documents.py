@@ -7,20 +7,28 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyloom.functions.numbers import ratio
 from tallyloom.operators import branch_sales, calendars, places, sheets
 from tallyloom.operators.joins import join_lookup
-from tallyloom.sinks.keyed_table import KeyedTable
-from tallyloom.streaming.runner import append_batch, start_batches
+from tallyloom.sinks.keyed_table import KeyedTable, Keying
+from tallyloom.sources.folders import empty_files_watched
+from tallyloom.streaming.runner import append_batch, earlier_batches, start_batches
 from tallyloom.workspace import materialize
 
 
 def start_report_ingest(files: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Merge each report workbook into the keyed table ``branch_sales``, where the file received last wins."""
+    """Merge each report workbook into the keyed table ``branch_sales``, where the file received last wins.
+
+    A faulty file, even an empty one in a watched folder, is listed once in ``quarantine/reports``.
+    """
+    quarantine = "quarantine/reports"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if (empty := empty_files_watched(batch)) is not None:
+            reported = earlier_batches(batch.select("file_name"), output_dir, quarantine, batch_id)
+            batch = batch.unionByName(materialize(empty.join(reported, "file_name", "left_anti")))
         rows, rejected = sheets.report_rows(batch.drop("received_at"))
-        append_batch(rejected, output_dir, "quarantine/reports", batch_id)
-        dated = join_lookup(rows, batch.drop("file_bytes"), ["file_name"])
-        table = KeyedTable(batch.sparkSession, f"{output_dir}/branch_sales", branch_sales.BY_SALE_MONTH)
-        table.keep_latest(dated, branch_sales.SALES_KEY, ["received_at", "file_name"])
+        append_batch(rejected, output_dir, quarantine, batch_id)
+        keying = Keying(branch_sales.SALES_KEY, latest_by=branch_sales.DELIVERY_ORDER)
+        table = KeyedTable(batch.sparkSession, f"{output_dir}/branch_sales", keying)
+        table.load(join_lookup(rows, batch.drop("file_bytes"), ["file_name"]), batch_id)
 
     return start_batches(files, apply, output_dir, every)
 
@@ -33,15 +41,15 @@ def start_sun_times_upsert(
     A row remembers the page that set it, so an old page that arrives late cannot overwrite a newer one.
     """
     path = f"{output_dir}/sun_days"
-    table = KeyedTable(pages.sparkSession, path, calendars.BY_YEAR)
+    table = KeyedTable(pages.sparkSession, path, Keying(calendars.DAY_KEY, latest_by=calendars.FETCH_ORDER))
     if not table.exists:
         no_page = {name: F.lit(None).cast(pages.schema[name].dataType) for name in calendars.FETCH_ORDER}
-        table.replace_partitions(starting_days.withColumns(no_page))
+        table.overwrite(starting_days.withColumns(no_page))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         times, rejected = calendars.screen_calendars(batch)
         append_batch(rejected, output_dir, "quarantine/calendar_pages", batch_id)
-        KeyedTable(batch.sparkSession, path).keep_latest(times, calendars.DAY_KEY, calendars.FETCH_ORDER)
+        KeyedTable(batch.sparkSession, path).load(times, batch_id)
 
     return start_batches(pages, apply, output_dir, every)
 
@@ -62,7 +70,7 @@ def start_place_lookups(pages: DataFrame, output_dir: str, every: str | None = N
     Distinct key words cannot be added up, so the days are totalled from stored counts per day and key word.
     """
     failed = F.isnotnull("error")
-    by_quarter = "year(fetch_date) * 10 + quarter(fetch_date)"
+    keying = Keying(["fetch_date", "key_word"], summed=True, looked_up_by=["fetch_date"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -75,8 +83,9 @@ def start_place_lookups(pages: DataFrame, output_dir: str, every: str | None = N
             F.count_if(failed).alias("failed"),
             F.count_if(F.col("postcode") == "").alias("without_postcode"),
         )
-        per_key_word = KeyedTable(spark, f"{output_dir}/key_word_lookups", by_quarter)
-        per_key_word.add_up(counts, ["fetch_date", "key_word"], batch_id)
-        per_key_word.refresh_summary(f"{output_dir}/daily_lookups", _daily_lookups)
+        per_key_word = KeyedTable(spark, f"{output_dir}/key_word_lookups", keying)
+        per_key_word.load(counts, batch_id)
+        daily = KeyedTable(spark, f"{output_dir}/daily_lookups", Keying(["fetch_date"]))
+        daily.load(_daily_lookups(per_key_word.matching(counts)), batch_id)
 
     return start_batches(pages, apply, output_dir, every)

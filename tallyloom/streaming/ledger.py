@@ -4,30 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.operators.joins import join_lookup
-from tallyloom.operators.keyed import upsert
 from tallyloom.operators.production import cancellation_mapping
-from tallyloom.sinks.keyed_table import KeyedTable, hash_buckets
-from tallyloom.streaming.runner import all_batches, append_batch, start_batches
-from tallyloom.workspace import materialize
+from tallyloom.sinks.keyed_table import KeyedTable, Keying
+from tallyloom.streaming.runner import start_batches
+from tallyloom.workspace import materialize, materialize_and_measure
+
+_QUEUE = ["prodorder", "queue_size"]
 
 
 def start_matching(entries: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep the keyed table ``cancellation_mapping`` current as entries arrive in any order.
 
     An entry with a low id can shift every later pair of its order and size. So the queues that a batch touches
-    are matched again from the stored ``entries``, which keeps a hot order out of any one task's state.
+    are matched again from the stored ``entries``, which keeps a hot order out of any one task's state. Pairs from
+    before the batch's first id cannot have changed, and are not written again.
     """
-    queue = ["prodorder", "queue_size"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        arrived = append_batch(batch, output_dir, "entries", batch_id)
-        history = all_batches(arrived, output_dir, "entries")
-        touched = join_lookup(history, arrived.select(queue).distinct(), queue, "left_semi")
-        pairs = cancellation_mapping(materialize(touched.select("id", "prodorder", "quantity")))
-        mapping = KeyedTable(spark, f"{output_dir}/cancellation_mapping", hash_buckets(spark, "minus_produce_id"))
-        mapping.merge(pairs, lambda stored, revised: upsert(stored, revised, ["minus_produce_id"]), batch_id)
+        batch, first_id = materialize_and_measure(batch, F.min("id"))
+        history = KeyedTable(spark, f"{output_dir}/entries", Keying([*_QUEUE, "id"], looked_up_by=_QUEUE))
+        history.load(batch, batch_id)
+        pairs = cancellation_mapping(materialize(history.matching(batch).select("id", "prodorder", "quantity")))
+        mapping = KeyedTable(spark, f"{output_dir}/cancellation_mapping", Keying(["minus_produce_id"]))
+        mapping.load(pairs.where(F.col("minus_produce_id") >= (first_id or 0)), batch_id)
 
     matchable = entries.where("prodorder IS NOT NULL AND quantity != 0")
     sized = matchable.select("id", "prodorder", "quantity", F.abs("quantity").alias("queue_size"))

@@ -8,28 +8,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.numbers import sum_or_zero
 from tallyloom.operators import baskets, prices
-from tallyloom.operators.joins import join_lookup
-from tallyloom.operators.keyed import sum_per_key
+from tallyloom.operators.keyed import sum_per_key, upsert
 from tallyloom.operators.statistics import summarize
-from tallyloom.sinks.keyed_table import KeyedTable, hash_buckets
+from tallyloom.sinks.keyed_table import KeyedTable, Keying
 from tallyloom.sources.feeds import complete, order_lines
-from tallyloom.streaming.runner import all_batches, append_batch, start_appending, start_batches
-from tallyloom.workspace import materialize
+from tallyloom.streaming.runner import append_batch, start_appending, start_batches
+from tallyloom.workspace import materialize, materialize_and_measure
 
 
 def start_price_structure(orders: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep the keyed table ``price_structure`` current: exact price statistics per channel and SKU.
 
     A median cannot be updated, but the histogram behind it can. Each batch is added to ``price_histograms``,
-    and the statistics are taken afresh for the partitions that this changed.
+    and the statistics are taken afresh for the channels and SKUs that it has lines of.
     """
     keys = prices.CHANNEL_SKU
+    per_price = Keying([*keys, "value"], summed=True, looked_up_by=keys)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        histograms = KeyedTable(spark, f"{output_dir}/price_histograms", hash_buckets(spark, "mat_no"))
-        histograms.add_up(prices.price_histogram(batch, keys), [*keys, "value"], batch_id)
-        histograms.refresh_summary(f"{output_dir}/price_structure", lambda counts: summarize(counts, keys, "price"))
+        changes = materialize(prices.price_histogram(batch, keys))
+        histograms = KeyedTable(spark, f"{output_dir}/price_histograms", per_price)
+        histograms.load(changes, batch_id)
+        statistics = summarize(histograms.matching(changes), keys, "price")
+        KeyedTable(spark, f"{output_dir}/price_structure", Keying(keys)).load(statistics, batch_id)
 
     lines = complete(order_lines(orders)).select(*keys, "unit_price", "qty")
     return start_batches(lines, apply, output_dir, every)
@@ -52,8 +54,8 @@ def start_daily_sales(
             *(sum_or_zero(F.when(~late, F.col(name))).alias(name) for name in ("qty", "amount")),
             F.count_if(late).alias("late_lines"),
         )
-        daily = KeyedTable(batch.sparkSession, f"{output_dir}/daily_sales", "year(sale_date)")
-        daily.add_up(totals, ["sale_date", "channel"], batch_id)
+        per_day = Keying(["sale_date", "channel"], summed=True)
+        KeyedTable(batch.sparkSession, f"{output_dir}/daily_sales", per_day).load(totals, batch_id)
 
     lines = (
         order_lines(orders)
@@ -84,19 +86,43 @@ def start_basket_ranking(
     For each order that a batch touches, its basket before the batch loses a count in ``basket_counts`` and its
     basket after the batch gains one. Both are rebuilt from the stored ``order_items``.
     """
+    per_item = Keying(baskets.ITEM_KEY, summed=True, looked_up_by=["order_no"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        arrived = append_batch(baskets.order_items(batch, products), output_dir, "order_items", batch_id)
-        history = all_batches(arrived, output_dir, "order_items").where(F.col("batch") < batch_id).drop("batch")
-        earlier = join_lookup(history, arrived.select("order_no").distinct(), ["order_no"], "left_semi")
-        withdrawn = baskets.baskets_of(sum_per_key(earlier, baskets.ITEM_KEY))
+        items = KeyedTable(spark, f"{output_dir}/order_items", per_item)
+        # The items are stored last, so a batch that is repeated still finds its orders as they were before it.
+        if items.has_batch(batch_id):
+            return
+        arrived = materialize(baskets.order_items(batch, products))
+        earlier = materialize(items.matching(arrived)) if items.exists else arrived.limit(0)
+        withdrawn = baskets.baskets_of(earlier).selectExpr("signature", "-1L AS count_order")
         added = baskets.baskets_of(sum_per_key(earlier.unionByName(arrived), baskets.ITEM_KEY))
-        changes = added.selectExpr("signature", "1L AS count_order").union(withdrawn.selectExpr("signature", "-1L"))
+        changes = materialize(sum_per_key(withdrawn.union(added.selectExpr("signature", "1L")), ["signature"]))
 
-        counts = KeyedTable(spark, f"{output_dir}/basket_counts", hash_buckets(spark, "signature"))
-        counts.add_up(sum_per_key(changes, ["signature"]), ["signature"], batch_id)
-        ranking = counts.read().where("count_order > 0").orderBy(*baskets.most_ordered_first()).limit(top)
-        KeyedTable(spark, f"{output_dir}/basket_ranking").replace_partitions(ranking)
+        counts = KeyedTable(spark, f"{output_dir}/basket_counts", Keying(["signature"], summed=True))
+        counts.load(changes, batch_id)
+        leaders = KeyedTable(spark, f"{output_dir}/basket_leaders", Keying(["signature"]))
+        leaders.overwrite(_leading_baskets(counts, leaders, changes, top))
+        ranking = leaders.read().orderBy(*baskets.most_ordered_first()).limit(top)
+        KeyedTable(spark, f"{output_dir}/basket_ranking", Keying(["signature"])).overwrite(ranking)
+        items.load(arrived, batch_id)
 
     return start_batches(orders.select("order_no", "mat_no", "quantity"), apply, output_dir, every)
+
+
+def _leading_baskets(counts: KeyedTable, leaders: KeyedTable, changed: DataFrame, top: int) -> DataFrame:
+    """The head of the ranking: at least ``top`` baskets if there are so many, and up to as many again in reserve.
+
+    A basket that has not ``changed`` cannot have passed the last of the former ``leaders``. So all counts are read
+    only when too many of those have fallen behind it.
+    """
+    candidates = counts.read()
+    if leaders.exists and (last := leaders.read().orderBy("count_order", F.desc("signature")).first()):
+        count = F.col("count_order")
+        ahead = (count > last.count_order) | ((count == last.count_order) & (F.col("signature") <= last.signature))
+        known = upsert(leaders.read(), counts.matching(changed), ["signature"]).where(ahead)
+        known, known_count = materialize_and_measure(known, F.count("*"))
+        if known_count >= top:
+            candidates = known
+    return candidates.where("count_order > 0").orderBy(*baskets.most_ordered_first()).limit(2 * top)

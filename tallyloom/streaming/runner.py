@@ -10,12 +10,17 @@ import math
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyloom import storage
+from tallyloom.operators.joins import join_lookup
 from tallyloom.sinks.files import write_table
 from tallyloom.sources.tables import SCHEMAS, read_table, table_path
+from tallyloom.workspace import materialize
 
+# What tells one version of a stored file from another.
+_FILE = ("file_path", "file_size", "file_modification_time")
 _STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,19 +36,34 @@ def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: i
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, output_dir: str, batches: int) -> DataFrame:
-    """A stored table as a stream of about so many batches, to backfill a streaming job.
+    """A stored table as a stream, with what is new since the last run in about so many batches, for a backfill.
 
-    A batch consists of whole files, so a table with too few is first copied, once, into more.
+    A batch consists of whole files, and a table may be a single one. So each run lands the rows of the table's new
+    files in a folder of smaller files, which the stream watches. A landed file that has changed or gone is an error,
+    as its rows might otherwise be lost or come again under another name.
     """
     landing = f"{output_dir}/landing/{table}"
-    stored = read_table(spark, data_dir, table)
-    if not storage.exists(spark, f"{landing}.complete"):
-        if (file_count := len(stored.inputFiles())) >= max(batches, 2):
-            return watch_table(spark, table_path(data_dir, table), table, file_count // batches)
-        rows_per_file = math.ceil(stored.count() / batches)
-        stored.write.option("maxRecordsPerFile", rows_per_file).parquet(landing, mode="overwrite")
-        storage.publish_text(spark, f"{landing}.complete", table_path(data_dir, table))
-    return watch_table(spark, landing, table, max(len(storage.children(spark, landing)) // batches, 1))
+    deliveries = storage.children(spark, f"{landing}/deliveries")
+    stored = read_table(spark, data_dir, table).selectExpr("*", *(f"_metadata.{part} AS _{part}" for part in _FILE))
+    identity = [f"_{part}" for part in _FILE]
+    new = materialize(stored.groupBy(*identity).count())
+    if deliveries:
+        landed = spark.read.schema(new.schema).parquet(*(f"{landing}/files/{name}" for name in deliveries))
+        if changed := landed.join(new, identity, "left_anti").first():
+            raise ValueError(f"{changed[0]} of {table} has changed or gone since it was streamed into {output_dir}.")
+        new = new.join(landed, identity, "left_anti")
+
+    row_count = new.agg(F.sum("count")).first()[0] or 0
+    if row_count or not deliveries:
+        # No stream sees a delivery before it is recorded, so one that was cut short is simply made again.
+        deliveries.append(f"{len(deliveries):012d}")
+        rows = join_lookup(stored, new.select(identity), identity, "left_semi") if deliveries[:-1] else stored
+        writer = rows.drop(*identity).write.option("maxRecordsPerFile", math.ceil(row_count / batches))
+        writer.parquet(f"{landing}/rows/{deliveries[-1]}", mode="overwrite")
+        write_table(new, landing, f"files/{deliveries[-1]}")
+        storage.publish_text(spark, f"{landing}/deliveries/{deliveries[-1]}", table_path(data_dir, table))
+    file_count = storage.count_files(spark, f"{landing}/rows/{deliveries[-1]}/*.parquet")
+    return watch_table(spark, f"{landing}/rows/*", table, max(file_count // batches, 1))
 
 
 @contextlib.contextmanager
@@ -78,12 +98,15 @@ def start_appending(stream: DataFrame, output_dir: str, name: str, every: str |
     return _start(stream.sparkSession, writer, output_dir, every)
 
 
-def append_batch(rows: DataFrame, output_dir: str, name: str, batch_id: int) -> DataFrame:
+def append_batch(rows: DataFrame, output_dir: str, name: str, batch_id: int) -> None:
     """Store a batch's rows as their own partition of a table, so that a repeated batch adds nothing."""
-    return write_table(rows.hint("rebalance"), output_dir, f"{name}/batch={batch_id}")
+    write_table(rows.hint("rebalance"), output_dir, f"{name}/batch={batch_id}")
 
 
-def all_batches(like: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Everything that :func:`append_batch` stored in a table with the columns of ``like``, plus ``batch``."""
-    schema = like.selectExpr("*", "0L AS batch").schema
-    return like.sparkSession.read.schema(schema).parquet(f"{output_dir}/{name}")
+def earlier_batches(like: DataFrame, output_dir: str, name: str, batch_id: int) -> DataFrame:
+    """The columns of ``like`` from what :func:`append_batch` stored in a table before a batch."""
+    spark, folder = like.sparkSession, f"{output_dir}/{name}"
+    if not storage.exists(spark, folder):
+        return like.limit(0)
+    stored = spark.read.schema(like.selectExpr("*", "0L AS batch").schema).parquet(folder)
+    return stored.where(F.col("batch") < batch_id).drop("batch")

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from tallyloom.sinks import database as database_sink
 from tallyloom.sinks.database import copy_to_database, execute, upsert_into_database
 from tallyloom.sinks.files import write_table
-from tallyloom.sinks.keyed_table import KeyedTable
+from tallyloom.sinks.keyed_table import KeyedTable, Keying
 from tallyloom.sources.database import open_database
 from tests.helpers import assert_same_rows
 
@@ -17,8 +17,8 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path, rows):
-    table = KeyedTable(spark, str(tmp_path), partitioning="id div 10")
-    table.replace_partitions(rows((1, 1), (2, 2), (11, 11), (None, 0)))
+    table = KeyedTable(spark, str(tmp_path), Keying(["id"]))
+    table.overwrite(rows((1, 1), (2, 2), (11, 11), (None, 0)))
     return table
 
 
@@ -28,33 +28,54 @@ def database(spark):
         yield database
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table, rows):
-    untouched, earlier = table.read(["1"]).inputFiles(), table.read()
-    reopened = KeyedTable(spark, table.path)
-    reopened.upsert(rows((2, None), (-21, 21)), ["id"])
-    assert_same_rows(reopened.read(), [(1, 1), (2, None), (11, 11), (-21, 21), (None, 0)])
-    assert reopened.read(["1"]).inputFiles() == untouched
-    assert earlier.count() == 4
+def test_an_upsert_leaves_the_stored_files_alone_until_the_table_is_compacted(spark, table, rows):
+    others = [(number, number) for number in range(100, 120)]
+    table.load(rows(*others))
+    earlier, reopened = table.read(), KeyedTable(spark, table.path)
+    reopened.upsert(rows((2, None), (-21, 21)))
+    expected = [(1, 1), (2, None), (11, 11), (-21, 21), (None, 0), *others]
+    assert_same_rows(reopened.read(), expected)
+    assert set(earlier.inputFiles()) < set(reopened.read().inputFiles())
+    reopened.overwrite(reopened.read())
+    assert_same_rows(spark.read.parquet(*reopened.read().inputFiles()).select("id", "amount"), expected)
+    assert earlier.count() == 24
+
+
+def test_many_small_loads_leave_few_layers(table, rows):
+    for number in range(12):
+        table.load(rows((number, -number), (100 + number, 0)))
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 3
+    assert_same_rows(table.read().where("id < 100"), [(number, -number) for number in range(12)])
+
+
+def test_a_lookup_reaches_the_parquet_reader(table, rows, capsys):
+    table.load(rows((2, 20)))
+    found = table.matching(rows((2, 0), (2, 1), (11, 0), (7, 0)))
+    assert_same_rows(found, [(2, 20), (11, 11)])
+    found.explain("formatted")
+    assert "In(key_hash" in capsys.readouterr().out
 
 
 def test_an_upsert_refuses_a_repeated_key(table, rows):
     with pytest.raises(ValueError, match="unique"):
-        table.upsert(rows((2, 5), (2, 6)), ["id"])
+        table.upsert(rows((2, 5), (2, 6)))
 
 
-def test_a_repeated_batch_is_added_once(table, rows):
+def test_a_repeated_batch_is_added_once(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), Keying(["id"], summed=True))
+    table.load(rows((1, 1), (2, 2), (11, 11), (None, 0)))
     for batch_id in (0, 0, 1):
-        table.add_up(rows((1, 10), (None, 10)), ["id"], batch_id)
+        table.load(rows((1, 10), (None, 10)), batch_id)
     assert_same_rows(table.read(), [(1, 21), (2, 2), (11, 11), (None, 20)])
-    (superseded,) = table.superseded_folders()
-    assert not any(superseded in path for path in table.read().inputFiles())
+    superseded = table.superseded_folders()
+    assert superseded and not any(folder in path for folder in superseded for path in table.read().inputFiles())
 
 
 def test_a_second_writer_fails_rather_than_losing_a_load(spark, table, rows):
     rival = KeyedTable(spark, table.path)
-    table.replace_partitions(rows((1, 5)))
+    table.load(rows((1, 5)))
     with pytest.raises(FileExistsError):
-        rival.replace_partitions(rows((11, 5)))
+        rival.load(rows((11, 5)))
 
 
 @pytest.mark.parametrize("name", ["", "..", "a/../.."])

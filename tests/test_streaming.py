@@ -1,18 +1,22 @@
 """Each stream is fed shuffled input, stopped in the middle of a batch and resumed."""
 
+import functools
 import random
+import shutil
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyloom.plans import backfills
 from tallyloom.sinks.keyed_table import KeyedTable
 from tallyloom.sources.folders import WORKBOOK_FILES, watch_folder
+from tallyloom.sources.tables import SCHEMAS, read_table, table_path
 from tallyloom.streaming import documents, ledger, orders
-from tallyloom.streaming.runner import start_batches, watch_table
+from tallyloom.streaming.runner import replay_table, start_batches, watch_table
 from tests.documents import calendar_page, map_page, report, sunrise_row, workbook
-from tests.helpers import assert_matches_sql, assert_same_rows, make_data, query, sql_of, write_rows
+from tests.helpers import assert_matches_sql, assert_same_rows, make_data, query, sql_of, stored_rows, write_rows
 
 
 @pytest.fixture(scope="module")
@@ -142,10 +146,94 @@ def test_a_late_entry_revises_earlier_pairs(spark, tmp_path):
         assert_same_rows(KeyedTable(spark, str(tmp_path / "cancellation_mapping")).read(), pairs)
 
 
-def test_watching_a_folder_of_workbook_files(spark, tmp_path):
-    (tmp_path / "drop").mkdir()
-    (tmp_path / "drop" / "week 5.xlsx").write_bytes(workbook({"s": report([1, "Pillow", 2, 20])}))
-    dropped = watch_folder(spark, str(tmp_path / "drop"), WORKBOOK_FILES)
-    documents.start_report_ingest(dropped, str(tmp_path)).awaitTermination()
+def test_watching_a_folder_of_workbook_files_reports_each_empty_one_once(spark, tmp_path):
+    (tmp_path / "drop box").mkdir()
+    deliveries = {"a 100%+.xlsx": b"", "week 5.xlsx": workbook({"s": report([1, "Pillow", 2, 20])}), "b.xlsx": b""}
+    for name, content in deliveries.items():
+        (tmp_path / "drop box" / name).write_bytes(content)
+        dropped = watch_folder(spark, str(tmp_path / "drop box"), WORKBOOK_FILES)
+        documents.start_report_ingest(dropped, str(tmp_path)).awaitTermination()
     table = KeyedTable(spark, str(tmp_path / "branch_sales")).read()
     assert_same_rows(table.select("file_name", "qty"), [("week 5.xlsx", 2)])
+    rejected = spark.read.parquet(str(tmp_path / "quarantine" / "reports"))
+    assert_same_rows(rejected.select("file_name", "batch"), [("a 100%+.xlsx", 0), ("b.xlsx", 2)])
+
+
+def with_table_as_folder(folder, data_dir, table):
+    """A data folder with the tables of another, but for one, whose files go into the folder that is returned."""
+    (folder / f"{table}.parquet").mkdir(parents=True)
+    for name in SCHEMAS.keys() - {table}:
+        shutil.copy(table_path(data_dir, name), folder)
+    return folder / f"{table}.parquet"
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "files_at_first"),
+    [
+        (backfills.stream_price_structure, "order_data", 1),
+        (backfills.stream_price_structure, "order_data", 3),
+        (backfills.stream_daily_channel_sales, "order_data", 1),
+        (backfills.stream_price_alerts, "order_data", 3),
+        (backfills.stream_basket_counts, "order_data", 1),
+        (backfills.stream_match_cancellations, "production_ledger", 3),
+        (backfills.stream_crosstab_ingest, "workbooks", 1),
+        (backfills.stream_sun_times_upsert, "calendar_pages", 3),
+        (backfills.stream_place_lookups, "place_pages", 1),
+    ],
+    ids=lambda value: getattr(value, "__name__", None),
+)
+def test_a_rerun_takes_in_a_file_that_was_added(spark, shuffled_dir, tmp_path, job, table, files_at_first):
+    files = with_table_as_folder(tmp_path / "in", shuffled_dir, table)
+    # The lines of the alerts' base year must all be there at the first run.
+    rows = sorted(stored_rows(shuffled_dir, table), key=lambda row: str(row.get("order_cdate")).startswith("2024"))
+    split = len(rows) * 4 // 5
+    for number in range(files_at_first):
+        write_rows(files / f"{number}.parquet", table, rows[number:split:files_at_first])
+    job(spark, str(files.parent), str(tmp_path), batches=1)
+    write_rows(files / "added.parquet", table, rows[split:])
+    one_pass = query(shuffled_dir, sql_of(job)) if sql_of(job) else job(spark, shuffled_dir, batches=1)
+    for _ in range(2):
+        assert_same_rows(job(spark, str(files.parent), str(tmp_path), batches=1), one_pass)
+
+
+def test_a_landed_file_that_changes_is_an_error(spark, tmp_path):
+    data = make_data(tmp_path / "in", divisions=[("Bath",)])
+    replay_table(spark, data, "divisions", str(tmp_path), batches=3)
+    write_rows(table_path(data, "divisions"), "divisions", [("Bath",), ("Rugs",)])
+    with pytest.raises(ValueError, match="has changed or gone"):
+        replay_table(spark, data, "divisions", str(tmp_path), batches=3)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (backfills.stream_price_structure, "order_data"),
+        (functools.partial(backfills.stream_basket_counts, top=10), "order_data"),
+        (backfills.stream_match_cancellations, "production_ledger"),
+    ],
+    ids=["prices", "baskets", "cancellations"],
+)
+def test_a_small_batch_writes_a_small_part_of_the_stored_tables(spark, sample_dir, tmp_path, job, table):
+    files, rows = with_table_as_folder(tmp_path / "in", sample_dir, table), stored_rows(sample_dir, table)
+    written = []
+    for name, delivered in (("many", rows[:-100]), ("few", rows[-100:])):
+        write_rows(files / f"{name}.parquet", table, delivered)
+        job(spark, str(files.parent), str(tmp_path / "out"), batches=1)
+        written.append(sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("out/*/data/*/*.parquet")))
+    assert 0 < written[1] - written[0] < min(300, written[0] / 50)
+
+
+def test_the_ranking_stays_exact_while_its_leaders_rise_and_fall(spark, tmp_path):
+    data = make_data(tmp_path / "in", product_master=[{"sku_id": sku, "description": "x"} for sku in "ABCD"])
+    deliveries = [
+        ({"A": "123", "B": "45", "C": "67"}, ("x (A)_ [1]", 3)),
+        ({"D": "12"}, ("x (A)_ [1],x (D)_ [1]", 2)),
+        ({"C": "14"}, ("x (C)_ [1]", 2)),
+    ]
+    for delivery, (ordered, leader) in enumerate(deliveries):
+        lines = [{"order_no": order, "mat_no": sku, "quantity": 1} for sku in ordered for order in ordered[sku]]
+        write_rows(tmp_path / "landing" / f"{delivery}.parquet", "order_data", lines)
+        stream = watch_table(spark, str(tmp_path / "landing"), "order_data")
+        products = read_table(spark, data, "product_master")
+        orders.start_basket_ranking(stream, products, str(tmp_path), top=1).awaitTermination()
+        assert_same_rows(KeyedTable(spark, str(tmp_path / "basket_ranking")).read(), [leader])
