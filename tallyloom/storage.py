@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -43,6 +43,15 @@ def count_files(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(location) or ())
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a scan. They go from its file index straight to executors."""
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    uris = java.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    spread = spark.sparkContext._jsc.parallelize(java.scala.jdk.javaapi.CollectionConverters.asJava(uris))
+    listing = spark._jsparkSession.createDataset(spread.rdd(), java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("uri")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
