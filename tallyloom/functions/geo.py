@@ -43,6 +43,11 @@ def chord_of(metres: float) -> float:
     return 2 * EARTH_RADIUS_M * math.sin(min(metres / (2 * EARTH_RADIUS_M), math.pi / 2))
 
 
+def chord_spanning(metres: Column) -> Column:
+    """:func:`chord_of` for a column."""
+    return 2 * EARTH_RADIUS_M * F.sin(F.least(metres / (2 * EARTH_RADIUS_M), F.lit(math.pi / 2)))
+
+
 def arc_of(chord_length: Column) -> Column:
     """The great-circle distance that a chord spans."""
     return 2 * EARTH_RADIUS_M * F.asin(F.least(chord_length / (2 * EARTH_RADIUS_M), F.lit(1.0)))

@@ -5,35 +5,30 @@ are handled once, and the grid is refined wherever it is crowded, so no cell is
 by pair.
 """
 
+import functools
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions import geo
 from tallyloom.operators.graph import label_components
-from tallyloom.operators.joins import join_lookup
+from tallyloom.operators.joins import Lookup, join_lookup
 from tallyloom.operators.keyed import top_per_key
-from tallyloom.workspace import before_fan_out, materialize, materialize_and_measure
+from tallyloom.workspace import materialize, materialize_and_measure
 
 # Cubes at level n have a side of 2**n metres. All distances inside the finest ones come to 0 whole metres.
 _FINEST_LEVEL = -2
 # A patch with no more points than this is compared point by point instead of being divided.
 _FEW_POINTS = 32
+# Dividing a patch halves its sides this many times.
+_LEVELS_PER_STEP = 2
 _SLACK_M = 1e-6
 # Sorting by plain numbers is several times faster than sorting by a struct of them.
 _POSITION = [f"point.{axis}" for axis in geo.AXES]
 
 
-def _side(level: Column | str) -> Column:
-    return F.pow(2.0, level)
-
-
-def _level_covering(reach: Column) -> Column:
-    return F.ceil(F.log2(2 * reach)).cast("int")
-
-
 def _whole_metres(chord: Column) -> Column:
     return F.floor(geo.arc_of(chord) + 0.5).cast("int")
 
@@ -43,53 +38,67 @@ def _with_spot(points: DataFrame) -> DataFrame:
     return points.withColumn("spot", geo.cell(F.col("point"), 2.0**_FINEST_LEVEL))
 
 
-def _on_every_level(points: DataFrame, farthest: float) -> DataFrame:
-    """Repeat each point with its ``cube`` on every ``level`` that a search up to ``farthest`` can use."""
-    levels = range(_FINEST_LEVEL, math.ceil(math.log2(2 * (farthest + 1))) + 1)
-    leveled = points.withColumn("level", F.explode(F.lit(list(levels))))
-    return leveled.withColumn("cube", geo.cell(F.col("point"), _side("level")))
+def _patch(level: Column | int, cube: Column) -> Column:
+    return F.struct(F.lit(level).alias("level"), cube.alias("cube"))
 
 
-def _searches(sites: DataFrame, targets: DataFrame, wanted: int, farthest: float) -> DataFrame:
-    """Per spot: the ``box`` around its sites, and a ``reach`` and ``last_name`` that no wanted target lies beyond.
+def _own_patch(level: Column | int) -> Column:
+    return _patch(level, geo.cell(F.col("point"), F.pow(2.0, level)))
 
-    Any cube with enough targets bounds the reach. If the spot itself has enough, they are all 0 m away, so only
-    the names up to the last of them can win the tie.
-    """
-    full_cubes = (
-        _on_every_level(targets, farthest)
-        .groupBy("level", "cube")
-        .agg(F.count("*").alias("held"), geo.bounding_box(F.col("point")).alias("cube_box"))
-        .where(F.col("held") >= wanted)
-    )
-    last_names = top_per_key(_with_spot(targets), ["spot"], ["name"], wanted).where(F.col("rank") == wanted)
-    spots = sites.groupBy("spot").agg(geo.bounding_box(F.col("point")).alias("box"))
-    enough_within = _whole_metres(F.min(geo.box_span(F.col("box"), F.col("cube_box")))) + 0.5 + _SLACK_M
+
+def _shrink_reach(visits: DataFrame, wanted: int) -> DataFrame:
+    """Cut each spot's ``reach`` to where its patches surely hold enough targets, and drop the patches beyond."""
+    span, spot = geo.box_span(F.col("box"), F.col("patch_box")), Window.partitionBy("spot")
+    surely_held = F.sum("held").over(spot.orderBy(span))
+    enough_within = F.when(surely_held >= wanted, geo.chord_spanning(_whole_metres(span) + 0.5) + _SLACK_M)
     return (
-        _on_every_level(spots.withColumn("point", F.col("box.low")), farthest)
-        .transform(join_lookup, full_cubes, ["level", "cube"], "left")
-        .groupBy("spot", "box")
-        .agg(F.least(F.when(F.count("held") > 0, enough_within), F.lit(farthest)).alias("reach"))
-        .join(last_names.select("spot", F.col("name").alias("last_name")), "spot", "left")
+        visits.withColumn("reach", F.least("reach", enough_within))
+        .withColumn("reach", F.min("reach").over(spot))
+        .where(geo.box_gap(F.col("box"), F.col("patch_box")) <= F.col("reach"))
     )
 
 
-def _candidates(searches: DataFrame, targets: DataFrame, farthest: float) -> DataFrame:
-    """The targets within each spot's bounds, found on the level whose cubes are just large enough for its reach.
+def candidates(probes: DataFrame, targets: DataFrame, wanted: int, within_m: float = math.inf) -> DataFrame:
+    """Per ``spot`` of probes, a few targets (``neighbour``, ``there``) that include the ``wanted`` nearest of each.
 
-    A cube may hold any number of targets, but only a few spots probe it, so those are the lookup side.
+    The search goes from coarse to fine. A spot visits the patches of targets within its reach, and their counts and
+    bounding boxes shrink that reach. Crowded patches that remain in it are divided and visited again. Single targets
+    are met only at the end, so a town is a few boxes to a probe far from it.
     """
-    from_corner = F.col("reach") + geo.chord(F.col("box.low"), F.col("box.high"))
-    probed = searches.withColumns({"from_corner": from_corner, "level": _level_covering(from_corner)}).withColumn(
-        "cube", F.explode(geo.cells_around(F.col("box.low"), F.col("from_corner"), _side("level")))
-    )
-    target_box = F.struct(F.col("point").alias("low"), F.col("point").alias("high"))
+    farthest = geo.chord_of(within_m + 0.5) + _SLACK_M
+    top = math.ceil(math.log2(2 * (farthest + 1)))
+    spots = _with_spot(probes).groupBy("spot").agg(geo.bounding_box(F.col("point")).alias("box"))
+    around = spots.withColumn("cube", F.explode(geo.cells_around(F.col("box.low"), farthest + 1, 2.0**top)))
+    to_divide = around.select("spot", "box", F.lit(farthest).alias("reach"), _patch(top, F.col("cube")).alias("parent"))
+    placed = targets.select("name", "point", _own_patch(top).alias("parent"), _own_patch(top - 1).alias("patch"))
+
+    crowded = (F.col("held") > _FEW_POINTS) & (F.col("patch.level") > _FINEST_LEVEL)
+    extent = F.greatest(*(F.col(f"patch_box.high.{axis}") - F.col(f"patch_box.low.{axis}") for axis in geo.AXES))
+    finer = F.greatest(F.ceil(F.log2(extent)) - _LEVELS_PER_STEP, F.lit(_FINEST_LEVEL)).cast("int")
+    visited, members = [], []
+    while True:
+        summary = F.count("*").alias("held"), geo.bounding_box(F.col("point")).alias("patch_box")
+        patches = Lookup.of(placed.groupBy("parent", "patch").agg(*summary))
+        visits = functools.reduce(DataFrame.unionByName, visited, join_lookup(to_divide, patches, ["parent"]))
+        visits, crowds = materialize_and_measure(_shrink_reach(visits, wanted), F.count_if(crowded))
+        placed = materialize(join_lookup(placed, patches, ["parent", "patch"]))
+        visited = [visits.where(~crowded)]
+        members.append(placed.where(~crowded).selectExpr("patch", "name AS neighbour", "point AS there"))
+        if not crowds:
+            break
+        to_divide = visits.where(crowded).selectExpr("spot", "box", "reach", "patch AS parent")
+        parts = F.col("patch").alias("parent"), _own_patch(finer).alias("patch")
+        placed = placed.where(crowded).select("name", "point", *parts)
+
+    # If a spot itself has enough targets, they are all 0 m away, and only the names up to the last of them can win.
+    last_names = top_per_key(_with_spot(targets), ["spot"], ["name"], wanted).where(F.col("rank") == wanted)
+    target_box = F.struct(F.col("there").alias("low"), F.col("there").alias("high"))
     return (
-        _on_every_level(before_fan_out(targets, "name"), farthest)
-        .transform(join_lookup, probed, ["level", "cube"])
-        .where(F.col("last_name").isNull() | (F.col("name") <= F.col("last_name")))
+        visits.join(last_names.selectExpr("spot", "name AS last_name"), "spot", "left")
+        .transform(join_lookup, functools.reduce(DataFrame.union, members), ["patch"])
+        .where(F.col("last_name").isNull() | (F.col("neighbour") <= F.col("last_name")))
         .where(geo.box_gap(F.col("box"), target_box) <= F.col("reach"))
-        .select("spot", F.col("name").alias("neighbour"), F.col("point").alias("there"))
+        .select("spot", "neighbour", "there")
     )
 
 
@@ -97,17 +106,12 @@ def nearest(probes: DataFrame, targets: DataFrame, count: int, within_m: float =
     """For each probe the ``count`` nearest targets of another name: ``name``, ``rank``, ``neighbour``, ``distance_m``.
 
     Distances are rounded to whole metres before they are compared, and ties go to the lesser name.
-
-    The smallest cube around a probe that holds enough targets bounds how far it must look. It then searches
-    the grid at that scale only, so a probe in a crowd meets about as many candidates as a lonely one.
     """
     # One more than asked for, because a probe may find itself.
     wanted = count + 1
-    farthest = geo.chord_of(within_m + 0.5) + _SLACK_M
     targets = materialize(top_per_key(targets.select("name", "point"), _POSITION, ["name"], wanted).drop("rank"))
-    sites = _with_spot(probes.select("point").distinct())
-    candidates = _candidates(_searches(sites, targets, wanted, farthest), targets, farthest)
-    measured = sites.join(candidates, "spot").select(
+    sites = materialize(probes.select("point").distinct())
+    measured = join_lookup(_with_spot(sites), candidates(sites, targets, wanted, within_m), ["spot"]).select(
         "point", "neighbour", _whole_metres(geo.chord(F.col("point"), F.col("there"))).alias("distance_m")
     )
     shortlists = (
@@ -124,11 +128,11 @@ def nearest(probes: DataFrame, targets: DataFrame, count: int, within_m: float =
 
 
 def _join_within(probes: DataFrame, targets: DataFrame, reach: float, same: Sequence[str] = ()) -> DataFrame:
-    """Join each probe ``point`` to the targets ``there`` within ``reach``. One side must be sparse at that scale."""
+    """Join each probe ``point`` to the targets ``there`` within ``reach``. Probes must be sparse at that scale."""
     blocks = F.explode(geo.cells_around(F.col("point"), reach + _SLACK_M, 2 * (reach + _SLACK_M)))
     return (
-        probes.withColumn("block", blocks)
-        .join(targets.withColumn("block", geo.cell(F.col("there"), 2 * (reach + _SLACK_M))), [*same, "block"])
+        targets.withColumn("block", geo.cell(F.col("there"), 2 * (reach + _SLACK_M)))
+        .transform(join_lookup, probes.withColumn("block", blocks), [*same, "block"])
         .where(geo.chord(F.col("point"), F.col("there")) <= reach)
         .drop("block")
     )
@@ -239,4 +243,5 @@ def density_clusters(points: DataFrame, metres: float, min_points: int) -> DataF
         .agg(F.min("cluster").alias("cluster"))
     )
     labels = cores.select("point", "cluster", F.lit(True).alias("is_core")).union(borders.select("*", F.lit(False)))
-    return points.join(labels, "point", "left").select("name", "is_core", "cluster").fillna({"is_core": False})
+    labelled = join_lookup(points, labels, ["point"], "left")
+    return labelled.select("name", "is_core", "cluster").fillna({"is_core": False})
