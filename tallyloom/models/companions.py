@@ -2,31 +2,40 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators import itemsets
+from tallyloom.operators.joins import Lookup, join_lookup
 from tallyloom.operators.keyed import top_per_key
 
 # Two SKUs that met in one order only are no evidence of anything.
 _MIN_ORDERS_TOGETHER = 2
 
 
-def companions(order_data: DataFrame, train_before: date, count: int) -> DataFrame:
+def companions(order_data: DataFrame, train_before: date, count: int, context: int = 16) -> DataFrame:
     """``count`` ranked companions for each SKU in the orders that began before ``train_before``.
 
-    They are the SKUs most often bought with it. Where those are too few, the best sellers fill the list.
+    As in a skip-gram model, each order is read as a sequence, best sellers first, and every SKU in it meets those
+    within ``context`` places. In an ordinary order that is all of them. In a wholesale one it is the SKUs of like
+    popularity, so every line counts and the work stays linear in the lines. A SKU's companions are those that it met
+    most often. Where they are too few, the best sellers fill the list.
     """
     orders = itemsets.order_sets(order_data).where(F.col("ordered_at").cast("date") < train_before)
     sets, _ = itemsets.distinct_sets(orders)
-    popularity = itemsets.orders_per_sku(sets)
-    best_sellers = [row.sku for row in popularity.orderBy(F.desc("sku_orders"), "sku").take(count + 1)]
+    popularity = Lookup.of(itemsets.orders_per_sku(sets))
+    best_first = F.desc("sku_orders"), "sku"
+    best_sellers = [row.sku for row in popularity.rows.orderBy(*best_first).take(count + 1)]
 
-    both_ways = F.stack(F.lit(2), "sku_a", "sku_b", "sku_b", "sku_a").alias("sku", "companion")
+    nearby = Window.partitionBy("set_id").orderBy(*best_first).rowsBetween(-context, context)
     together = (
-        itemsets.pair_counts(sets, _MIN_ORDERS_TOGETHER)
-        .select(both_ways, "pair_orders")
-        .join(popularity.toDF("companion", "companion_orders"), "companion")
+        join_lookup(sets.select("set_id", "orders", F.explode("skus").alias("sku")), popularity, ["sku"])
+        .withColumn("met", F.collect_list(F.struct("sku", "sku_orders")).over(nearby))
+        .select("sku", "orders", F.inline("met").alias("companion", "companion_orders"))
+        .where(F.col("sku") != F.col("companion"))
+        .groupBy("sku", "companion", "companion_orders")
+        .agg(F.sum("orders").alias("pair_orders"))
+        .where(F.col("pair_orders") >= _MIN_ORDERS_TOGETHER)
     )
     learned = (
         top_per_key(together, ["sku"], [F.desc("pair_orders"), F.desc("companion_orders"), "companion"], count)
@@ -36,7 +45,7 @@ def companions(order_data: DataFrame, train_before: date, count: int) -> DataFra
     fallback = F.array_remove(F.lit(best_sellers).cast("array<string>"), F.col("sku"))
     offered = F.slice(F.array_union(F.coalesce("learned", F.array()), fallback), 1, count)
     return (
-        popularity.join(learned, "sku", "left")
+        popularity.rows.join(learned, "sku", "left")
         .select(F.col("sku").alias("mat_no"), F.posexplode(offered).alias("position", "companion"))
         .select("mat_no", (F.col("position") + 1).alias("companion_rank"), "companion")
     )

@@ -17,6 +17,10 @@ _HALF_VOTE_M = 100
 _SEED = 7
 # K-means stops once no centre moves by more than this share of the places' spread.
 _SETTLED_BELOW = 1e-5
+# What people add to a place's name when they search, in English and Thai: parts of a site, which may bear a number,
+# and other words that name no place.
+_SITE_PARTS = ("entrance", "exit", "gate", "floor", "parking", "ทางเข้า", "ทางออก", "ประตู", "ชั้น", "ที่จอดรถ")
+_FILLERS = ("the", "main", "branch", "near", "สาขา", "ใกล้")
 
 
 def predict_postcodes(places: DataFrame, neighbours: int) -> DataFrame:
@@ -25,7 +29,7 @@ def predict_postcodes(places: DataFrame, neighbours: int) -> DataFrame:
     voters = points.where(F.col("postcode") != "")
     predictions = (
         spatial.nearest(points, voters, neighbours)
-        .join(voters.select(F.col("name").alias("neighbour"), "postcode"), "neighbour")
+        .transform(join_lookup, voters.select(F.col("name").alias("neighbour"), "postcode"), ["neighbour"])
         .groupBy("name", "postcode")
         .agg(F.round(F.sum(_HALF_VOTE_M / (F.col("distance_m") + _HALF_VOTE_M)), 12).alias("votes"))
         .groupBy("name")
@@ -59,8 +63,11 @@ def territories(places: DataFrame, count: int) -> DataFrame:
 
 
 def _trigrams(text: Column) -> Column:
-    """The distinct three-letter pieces of a text's words. A number stays whole, as a near miss is no match."""
-    spaced = F.concat(F.lit(" "), F.array_join(words(ascii_digits(text)), "  "), F.lit(" "))
+    """The distinct three-letter pieces of the words that name a place. A number stays whole, as a near miss is none."""
+    whole = F.array_join(words(ascii_digits(text)), " ")
+    additions = rf"(?<![^ ])(?:(?:{'|'.join(_SITE_PARTS)})(?: [0-9]{{1,2}})?|{'|'.join(_FILLERS)})(?![^ ])"
+    named = F.coalesce(F.nullif(F.trim(F.regexp_replace(whole, additions, "")), F.lit("")), whole)
+    spaced = F.concat(F.lit(" "), F.replace(named, F.lit(" "), F.lit("  ")), F.lit(" "))
     pieces = F.regexp_extract_all(spaced, F.lit(r"(?=([^0-9][^ 0-9][^0-9]|(?<![0-9])[0-9]+))"), 1)
     return F.array_distinct(pieces)
 
@@ -68,9 +75,10 @@ def _trigrams(text: Column) -> Column:
 def match_quality(pages: DataFrame, min_score: float) -> DataFrame:
     """Per key word and ``place_name`` that it led to: a ``match_score`` from 0 to 1, and whether it is ``suspect``.
 
-    The name is the one in the map URL. The score is the share of the shorter text's trigrams that the other
-    has too, each weighted by its rarity. So 'mall' or 'branch' count for little, and case, spacing, a typo or
-    an added word do no harm, while another name or branch number does.
+    The name is the one in the map URL. The texts are compared by their trigrams, each weighted by its rarity, and the
+    score is the lowest of three measures. One is the share of the shorter text that the other has too, which another
+    name fails. The others are how much of the key word, and of its numbers, the name covers, which a fallback to the
+    town or the chain fails. Case, spacing, a longer official name and additions such as 'entrance' do no harm.
     """
     in_url = F.regexp_extract("url", r"/place/([^/?#]+)", 1)
     name = F.coalesce(F.try_url_decode(in_url), F.translate(in_url, "+", " "))
@@ -92,7 +100,11 @@ def match_quality(pages: DataFrame, min_score: float) -> DataFrame:
     def weight(present: Column) -> Column:
         return sum_or_zero(F.when(present, F.pow("rarity", 2)))
 
-    overlap = ratio(weight(F.col("asked") & F.col("got")), F.least(weight(F.col("asked")), weight(F.col("got"))))
-    scores = join_lookup(pieces, rarity, ["piece"]).groupBy(*pair).agg(F.round(overlap, 6).alias("match_score"))
+    asked, got, is_number = F.col("asked"), F.col("got"), F.col("piece").rlike("^[0-9]")
+    overlap = ratio(weight(asked & got), F.least(weight(asked), weight(got)))
+    covered = F.sqrt(ratio(weight(asked & got), weight(asked)))
+    numbers_covered = (1 + ratio(F.count_if(asked & got & is_number), F.count_if(asked & is_number))) / 2
+    score = F.round(F.least(overlap, covered, numbers_covered), 6).alias("match_score")
+    scores = join_lookup(pieces, rarity, ["piece"]).groupBy(*pair).agg(score)
     scored = results.join(scores, pair, "left").fillna({"match_score": 0.0})
     return scored.withColumn("suspect", F.col("match_score") < min_score)

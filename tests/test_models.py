@@ -98,6 +98,17 @@ def test_companions_come_from_training_orders_only(spark, tmp_path):
     assert_same_rows(baskets.basket_recommendations(spark, data), expected)
 
 
+def test_every_line_of_two_overlapping_wholesale_orders_teaches_companions(spark, tmp_path):
+    rows = [
+        {"order_no": str(first), "mat_no": f"{sku:05d}", "order_cdate": "2024-01-01", "quantity": 1}
+        for first in (0, 1_000)
+        for sku in range(first, first + 12_000)
+    ]
+    offers = rows_of(baskets.basket_recommendations(spark, make_data(tmp_path, order_data=rows)))
+    assert len(offers) == 5 * 13_000
+    assert all(0 < abs(int(sku) - int(companion)) <= 16 for sku, _, companion in offers if 1_000 <= int(sku) < 12_000)
+
+
 def test_divisions_are_mostly_recovered(spark, sample_dir):
     sql = "SELECT avg((known_division = predicted_division)::INT), count(predicted_division) FROM predicted"
     accuracy, predicted = measure(sample_dir, sql, predicted=sales.division_from_name(spark, sample_dir))
@@ -159,6 +170,26 @@ def test_lookups_that_led_elsewhere_are_flagged(spark, sample_dir, tmp_path):
     assert not any(row.suspect for row in scored if row.key_word not in wrong)
 
 
+def test_a_fallback_to_the_town_or_chain_is_flagged_but_a_common_addition_is_not(spark, tmp_path):
+    lookups = [
+        ("Lotus Bedding Outlet Chiang Mai 12", "Chiang Mai", True),
+        ("Lotus Bedding Outlet Hat Yai", "Hat Yai", True),
+        ("Central Plaza Rama 9", "Central", True),
+        ("Central Plaza Rama 9", "Central Plaza Rama 2", True),
+        ("central plaza rama ๙ entrance 2", "Central Plaza Rama 9", False),
+        ("Zen main entrance", "Zen", False),
+        ("สาขา Big C 4", "Big C 4", False),
+        ("Siam Paragon", "Siam Paragon Shopping Centre", False),
+        ("The Gate", "The Gate", False),
+    ]
+    pages = [
+        (page_id, key_word, f"https://maps.example/place/{name.replace(' ', '+')}/@1,2,3z", "", None, "2024-01-01")
+        for page_id, (key_word, name, _) in enumerate(lookups)
+    ]
+    scored = places.key_word_match_quality(spark, make_data(tmp_path, place_pages=pages))
+    assert_same_rows(scored.select("key_word", "place_name", "suspect"), lookups)
+
+
 def test_each_pricing_behaviour_gets_its_segment(spark, tmp_path):
     def sold(sku, price):
         return [(sku, price(month, day), date(2024, month, day), 1) for month in range(1, 7) for day in range(1, 6)]
