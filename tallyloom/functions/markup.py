@@ -81,8 +81,9 @@ def has_attribute(tag: Column, name: str, value: str, prefix: bool = False) -> C
 def attribute(tag: Column, name: str) -> Column:
     """A start tag's decoded attribute: ``''`` if the tag lacks it, null if there is no tag.
 
-    Only this short value goes to Python, which has the table of entity names.
+    Only a value with an ampersand goes to Python, which has the table of entity names.
     """
     value = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
     written = F.regexp_extract(tag, rf"{_up_to_attribute(name)}\s*+=\s*+{value}", 1)
-    return F.arrow_udf(_unescape_batch, "string")(written)
+    with_entities = F.when(written.contains("&"), written)
+    return F.coalesce(F.arrow_udf(_unescape_batch, "string")(with_entities), written)

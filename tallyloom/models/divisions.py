@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import words
 from tallyloom.operators.catalogue import in_listed_divisions
+from tallyloom.operators.joins import join_lookup
 from tallyloom.workspace import materialize
 
 _SMOOTHING = 0.1
@@ -44,7 +45,7 @@ def predict_divisions(products: DataFrame, divisions: DataFrame, order_data: Dat
     own = F.col("division").eqNullSafe(F.col("known")).cast("int")
     others = F.col("count") - own
     evidence = (
-        features.join(counts, "feature")
+        join_lookup(features, counts, ["feature"])
         .groupBy("sku_id", "division")
         .agg(
             F.sum(F.log1p(others / _SMOOTHING)).alias("evidence"),

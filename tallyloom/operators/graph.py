@@ -91,7 +91,7 @@ def follow_successors(links: DataFrame) -> DataFrame:
     finished, open_before = walks.where("not open"), None
     while still_open and still_open != open_before:
         ahead = walks.where("open").union(finished).toDF("end", "next_end", "next_hops", "next_open")
-        doubled = walks.where("open").join(ahead, "end", "left").select(
+        doubled = join_lookup(walks.where("open"), ahead, ["end"], "left").select(
             "node",
             F.coalesce("next_end", "end").alias("end"),
             (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),

@@ -17,6 +17,7 @@ from tallyloom.operators.keyed import earliest_per_key, sum_per_key, top_per_key
 from tallyloom.workspace import before_fan_out, materialize, materialize_and_measure
 
 _PAIR = ["sku_a", "sku_b"]
+_PAIRS_PER_SALT = 1_000_000
 
 
 def order_sets(order_data: DataFrame) -> DataFrame:
@@ -71,8 +72,10 @@ def pair_counts(sets: DataFrame, min_orders: int, large_set: int = 500) -> DataF
 
 
 def _meetings(members: DataFrame) -> DataFrame:
-    """The pairs among the members of each set, salted so that no set is left to one task."""
-    firsts, seconds = salt(members.selectExpr("set_id", "sku AS sku_a"), members.withColumnRenamed("sku", "sku_b"))
+    """The pairs among the members of each set, with more salts for a larger set, so that none is left to one task."""
+    salts = F.ceil(F.pow("size", 2) / _PAIRS_PER_SALT).cast("int")
+    firsts = members.selectExpr("set_id", "size", "sku AS sku_a")
+    firsts, seconds = salt(firsts, members.withColumnRenamed("sku", "sku_b"), salts)
     return (
         before_fan_out(firsts, "set_id", "salt")
         .join(seconds.hint("merge"), ["set_id", "salt"])
@@ -87,11 +90,11 @@ def _meetings_sat_out(pairs: DataFrame, sat_out: DataFrame, members: DataFrame)
         members.select("sku").distinct().join(sat_out, "sku", "left").groupBy("sku").agg(F.collect_list("set_id"))
     )
     return (
-        pairs.join(skipped.toDF("sku_a", "skipped_by_a"), "sku_a")
-        .join(skipped.toDF("sku_b", "skipped_by_b"), "sku_b")
+        join_lookup(pairs, skipped.toDF("sku_a", "skipped_by_a"), ["sku_a"])
+        .transform(join_lookup, skipped.toDF("sku_b", "skipped_by_b"), ["sku_b"])
         .select(*_PAIR, F.explode(F.array_union("skipped_by_a", "skipped_by_b")).alias("set_id"))
-        .join(members.select("set_id", F.col("sku").alias("sku_a")), ["set_id", "sku_a"])
-        .join(members.select("set_id", F.col("sku").alias("sku_b"), "orders"), ["set_id", "sku_b"])
+        .transform(join_lookup, members.selectExpr("set_id", "sku AS sku_a"), ["set_id", "sku_a"])
+        .transform(join_lookup, members.selectExpr("set_id", "sku AS sku_b", "orders"), ["set_id", "sku_b"])
         .select(*_PAIR, "orders")
     )
 
