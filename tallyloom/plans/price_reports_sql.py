@@ -61,3 +61,5 @@ MODERN_TRADE_PRICE_REPORT = _report(
 )
 
 OFFLINE_PRICE_REPORT_FROM_DATABASE = _report(ORDER_LINES, "feed = 'Offline' AND year(sale_date) IN (2023, 2024)")
+
+PRICE_REPORT_FROM_DATABASES = _report(SALES_LINES, "year(sale_date) IN (2023, 2024)")

@@ -6,7 +6,7 @@ own and is its own channel.
 """
 
 import functools
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +38,12 @@ TRADE_FEEDS = {
 }
 ALL_FEEDS = (*ORDER_FEEDS, *TRADE_FEEDS)
 SALES_TABLES = (ORDER_TABLE, *TRADE_FEEDS.values())
+# The systems that the price report draws on, and the tables of each.
+SOURCE_TABLES = {
+    "orders": [ORDER_TABLE.table],
+    "trade": [source.table for source in TRADE_FEEDS.values()],
+    "master": ["product_master", "divisions"],
+}
 
 LINE_COLUMNS = ["feed", "channel", "mat_no", "unit_price", "sale_date", "qty"]
 REQUIRED_COLUMNS = ["channel", "mat_no", "unit_price", "sale_date"]
@@ -109,7 +115,14 @@ def read_sales(
     return sales_lines(functools.partial(read_table, spark, data_dir), feeds, period)
 
 
-def database_reader(database: Database, connections: int) -> Callable[[str], DataFrame]:
-    """Read tables by name from a database: sales tables over parallel connections, dimensions over one."""
+def database_reader(databases: Mapping[str, Database], connections: int) -> Callable[[str], DataFrame]:
+    """Read each table from the database of its source: sales over parallel connections, dimensions over one."""
     split_by = {source.table: source.date for source in TRADE_FEEDS.values()} | {ORDER_TABLE.table: "line_id"}
-    return lambda table: database.read(table, split_by.get(table), connections)
+    source_of = {table: source for source, tables in SOURCE_TABLES.items() for table in tables}
+
+    def read(table: str) -> DataFrame:
+        if source_of[table] not in databases:
+            raise ValueError(f"Table {table} needs a database for the source '{source_of[table]}'.")
+        return databases[source_of[table]].read(table, split_by.get(table), connections)
+
+    return read
