@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numbers import ratio
-from tallyloom.operators.crosstab import SHEET
+from tallyloom.functions.numbers import ratio, sum_or_zero
+from tallyloom.operators.crosstab import MEASURES, SHEET, unit_columns
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.keyed import latest_per_key
 from tallyloom.operators.prices import real_sales, with_month
@@ -14,6 +14,8 @@ from tallyloom.workspace import materialize
 SALES_KEY = ["shop_barcode", "branch_id", "sale_date"]
 SALES_COLUMNS = [*SALES_KEY, "qty", "amount", "file_name"]
 DELIVERY_ORDER = ["received_at", "file_name"]
+# The unit in which some chains report what the goods cost them.
+COST = "Cost"
 
 
 def restatements(rows: DataFrame) -> DataFrame:
@@ -82,3 +84,22 @@ def prices_against_sell_out(rows: DataFrame, products: DataFrame, sell_out_lines
         .agg(ratio(F.sum(F.col("unit_price") * F.col("qty")), F.sum("qty")).alias("sell_out_price"))
     )
     return reported.join(fed, keys, "left").withColumn("price_ratio", ratio("report_price", "sell_out_price"))
+
+
+def margins(figures: DataFrame, deliveries: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales and gross margin per branch, month and division, from the figures of the files received last.
+
+    A missing cost is not 0, so ``margin`` and ``costed_amount`` cover only the rows with both amount and cost. A
+    barcode counts under its least division, so no row is multiplied.
+    """
+    rows = join_lookup(unit_columns(figures, [*MEASURES, COST]), deliveries, ["file_name"])
+    divisions = products.groupBy(F.col("barcode").alias("shop_barcode")).agg(F.min("division_name").alias("division"))
+    return (
+        join_lookup(with_month(latest_per_key(rows, SALES_KEY, DELIVERY_ORDER)), divisions, ["shop_barcode"], "left")
+        .groupBy("branch_id", "sale_month", "division")
+        .agg(
+            *(sum_or_zero(measure).alias(measure) for measure in MEASURES.values()),
+            F.sum(F.when(F.isnotnull(COST), F.col("amount"))).alias("costed_amount"),
+            F.sum(F.col("amount") - F.col(COST)).alias("margin"),
+        )
+    )

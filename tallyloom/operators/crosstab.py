@@ -6,6 +6,8 @@ out differently. The input is a cell grid (see :func:`tallyloom.sources.workbook
 layout becomes a small table that is joined to its cells, so no step gathers a sheet in one task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ HEADER_MARKER = "Article"
 MEASURE_MARKER = "Sales"
 TOTAL_MARKER = "Total"
 MEASURES = {"Qty": "qty", "THB": "amount"}
+MAX_UNIT_COLUMNS = 1_000
+
+_TIDY_KEY = [*SHEET, "shop_barcode", "branch_id", "sale_date"]
 
 
 def locate_markers(cells: DataFrame) -> DataFrame:
@@ -84,9 +89,7 @@ def flatten_headers(cells: DataFrame) -> DataFrame:
     markers = Lookup.of(locate_markers(cells))
     both_rows = F.explode(F.array(F.col("header_row") - 1, "header_row"))
     header_rows = markers.reshaped(lambda sheets: sheets.withColumn("row_idx", both_rows))
-    # Headers lie near the top, so this bound keeps most body cells out of the join.
-    deepest = markers.rows.agg(F.max("header_row")).first()[0]
-    header_cells = join_lookup(cells.where(row <= deepest), header_rows, [*SHEET, "row_idx"])
+    header_cells = join_lookup(cells, header_rows, [*SHEET, "row_idx"])
     article_columns = markers.rows.withColumn("col_idx", F.lit(0))
     rightward = Window.partitionBy(*SHEET).orderBy("col_idx", "row_idx")
     label = F.last(F.when(row < F.col("header_row"), value), ignorenulls=True).over(rightward)
@@ -138,14 +141,18 @@ def _is_kept_unit() -> Column:
 
 
 def _by_article_and_branch(figures: DataFrame) -> DataFrame:
-    keys = [*SHEET, "shop_barcode", "branch_id", "sale_date"]
-    return pivot_measures(figures.where(_is_branch() & _is_kept_unit()), keys, "unit", "figure", MEASURES)
+    return pivot_measures(figures.where(_is_branch() & _is_kept_unit()), _TIDY_KEY, "unit", "figure", MEASURES)
 
 
 def _ambiguous_sheets(pivoted: DataFrame) -> DataFrame:
     return pivoted.where("repeated").select(*SHEET).distinct()
 
 
+def _rejected_sheets(headers: Lookup, ambiguous: Lookup) -> DataFrame:
+    malformed = headers.rows.where(F.isnotnull("reason")).select(*SHEET, "reason").distinct()
+    return malformed.union(ambiguous.rows.select(*SHEET, F.lit("two figures for one article, branch and unit")))
+
+
 def tidy_rows(cells: DataFrame) -> Screened:
     """One row per sheet, ``shop_barcode`` and ``branch_id``, with ``qty``, ``amount`` and ``sale_date``.
 
@@ -156,33 +163,72 @@ def tidy_rows(cells: DataFrame) -> Screened:
     pivoted = materialize(_by_article_and_branch(_figures(cells, headers)))
     ambiguous = Lookup.of(_ambiguous_sheets(pivoted))
     rows = join_lookup(pivoted, ambiguous, SHEET, "left_anti")
-    malformed = headers.rows.where(F.isnotnull("reason")).select(*SHEET, "reason").distinct()
-    return Screened(
-        rows.select(*SHEET, "shop_barcode", "branch_id", *MEASURES.values(), "sale_date"),
-        malformed.union(ambiguous.rows.select(*SHEET, F.lit("two figures for one article, branch and unit"))),
-    )
+    rows = rows.select(*SHEET, "shop_barcode", "branch_id", *MEASURES.values(), "sale_date")
+    return Screened(rows, _rejected_sheets(headers, ambiguous))
 
 
-def _accepted_figures(cells: DataFrame) -> DataFrame:
+def figures_of_all_units(cells: DataFrame) -> Screened:
+    """One ``figure`` per sheet, article, branch and ``unit``. A sheet with two, in any unit, is rejected whole."""
+    headers = Lookup.of(flatten_headers(cells))
+    per_unit = _figures(cells, headers).where(_is_branch()).groupBy(*_TIDY_KEY, "unit")
+    figures = materialize(per_unit.agg(F.max("figure").alias("figure"), (F.count("*") > 1).alias("repeated")))
+    ambiguous = Lookup.of(_ambiguous_sheets(figures))
+    accepted = join_lookup(figures.drop("repeated"), ambiguous, SHEET, "left_anti")
+    return Screened(accepted, _rejected_sheets(headers, ambiguous))
+
+
+def units_in(figures: DataFrame) -> list[str]:
+    """The units that some figures have, by code point. So many that they could not be columns are an error."""
+    units = sorted(row.unit for row in figures.select("unit").distinct().take(MAX_UNIT_COLUMNS + 1))
+    if len(units) > MAX_UNIT_COLUMNS:
+        raise ValueError(f"The reports hold more than {MAX_UNIT_COLUMNS} units; name those to keep.")
+    return units
+
+
+def unit_columns(figures: DataFrame, units: Sequence[str]) -> DataFrame:
+    """One row per sheet, article and branch among :func:`figures_of_all_units`, and a column for each of ``units``.
+
+    A column is named as in ``MEASURES``, or else like its unit. Column names must differ in more than case, so one
+    that is taken already gains underscores.
+    """
+    names, taken = dict(MEASURES), {"", *_TIDY_KEY, *MEASURES.values()}
+    for unit in units:
+        if unit not in names:
+            names[unit] = unit
+            while names[unit].lower() in taken:
+                names[unit] += "_"
+            taken.add(names[unit].lower())
+    numbered = {unit: f"unit_{number}" for number, unit in enumerate(units)}
+    pivoted = pivot_measures(figures, _TIDY_KEY, "unit", "figure", numbered).drop("repeated")
+    return pivoted.toDF(*_TIDY_KEY, *map(names.get, numbered))
+
+
+def _accepted_figures(cells: DataFrame, headers: Lookup) -> DataFrame:
     """The figures, totals included, of the sheets that :func:`tidy_rows` accepts."""
-    figures = materialize(_figures(cells, Lookup.of(flatten_headers(cells))))
+    figures = materialize(_figures(cells, headers))
     return join_lookup(figures, _ambiguous_sheets(_by_article_and_branch(figures)), SHEET, "left_anti")
 
 
 def long_figures(cells: DataFrame) -> DataFrame:
     """One row per branch ``figure`` of any ``unit`` in the accepted sheets, with the cell that it came from."""
-    return _accepted_figures(cells).where(_is_branch())
+    return _accepted_figures(cells, Lookup.of(flatten_headers(cells))).where(_is_branch())
 
 
 def wrong_totals(cells: DataFrame, tolerance: float) -> DataFrame:
-    """The body rows and units, in accepted sheets, whose ``stated_total`` is not the ``branch_sum``."""
-    total_column = F.when(F.col("branch_id") == TOTAL_MARKER, F.col("col_idx"))
+    """The body rows and units, in accepted sheets, whose ``stated_total`` is not the ``branch_sum``.
+
+    A unit's total is stated in the sheet's leftmost total column of that unit. A row without a number there is not
+    checked, whatever later columns hold.
+    """
+    headers = Lookup.of(flatten_headers(cells))
+    total_columns = headers.rows.where(F.col("branch_id") == TOTAL_MARKER).groupBy(*SHEET, "unit")
     return (
-        _accepted_figures(cells)
+        _accepted_figures(cells, headers)
         .where(_is_kept_unit())
+        .transform(join_lookup, total_columns.agg(F.min("col_idx").alias("total_column")), [*SHEET, "unit"])
         .groupBy(*SHEET, "row_idx", "unit", "shop_barcode")
         .agg(
-            F.min_by("figure", total_column).alias("stated_total"),
+            F.max(F.when(F.col("col_idx") == F.col("total_column"), F.col("figure"))).alias("stated_total"),
             sum_or_zero(F.when(_is_branch(), F.col("figure"))).alias("branch_sum"),
         )
         .where(F.round(F.abs(F.col("stated_total") - F.col("branch_sum")), 8) > tolerance)

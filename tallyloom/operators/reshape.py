@@ -1,4 +1,4 @@
-"""From long to wide and back."""
+"""From long to wide."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,16 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def melt(wide: DataFrame, ids: Sequence[str], into: Sequence[str], separator: str = "/") -> DataFrame:
-    """One row per filled cell outside the ``ids``, as ``value``.
-
-    Column names such as ``001/Qty`` are split at the ``separator`` over the columns named by ``into``.
-    """
-    long = wide.unpivot(list(ids), None, "_header", "value").dropna(subset="value")
-    parts = (F.split_part("_header", F.lit(separator), F.lit(place)).alias(name) for place, name in enumerate(into, 1))
-    return long.select(*ids, *parts, "value")
-
-
 def pivot_measures(long: DataFrame, keys: Sequence[str], unit: str, value: str, names: Mapping[str, str]) -> DataFrame:
     """One row per key and one column per unit in ``names``, null where the unit is missing.
 
@@ -24,7 +14,7 @@ def pivot_measures(long: DataFrame, keys: Sequence[str], unit: str, value: str,
     cells = {name: F.when(F.col(unit) == code, F.col(value)) for code, name in names.items()}
     return long.groupBy(*keys).agg(
         *(F.max(cell).alias(name) for name, cell in cells.items()),
-        (F.array_max(F.array(*map(F.count, cells.values()))) > 1).alias("repeated"),
+        (F.array_max(F.array(F.lit(0), *map(F.count, cells.values()))) > 1).alias("repeated"),
     )
 
 

@@ -11,7 +11,7 @@ from tallyloom.sinks.files import quarantine, write_table
 from tallyloom.sinks.keyed_table import KeyedTable, Keying
 from tallyloom.sources.feeds import read_sales
 from tallyloom.sources.tables import read_table
-from tallyloom.sources.workbooks import read_workbooks
+from tallyloom.sources.workbooks import read_deliveries, read_workbooks
 from tallyloom.workspace import output_folder
 
 
@@ -35,6 +35,40 @@ def crosstab_report_to_rows(
     return write_table(screened.or_fail() if strict else quarantine(screened, folder, "reports"), folder, "report_rows")
 
 
+def crosstab_unit_columns(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    workbook_dir: str | None = None,
+    units: Sequence[str] = (),
+) -> DataFrame:
+    """Turn report workbooks into the table ``report_units``, with a column for each of ``units`` or all that they hold.
+
+    So that its schema does not depend on the data, the result has those columns as the arrays ``units`` and
+    ``figures``. Faulty files are listed in ``quarantine/reports``.
+    """
+    folder = output_folder(spark, output_dir)
+    files = read_workbooks(spark, data_dir, sheets.REPORTS, workbook_dir)
+    figures = quarantine(sheets.report_figures(files), folder, "reports")
+    units = sorted(set(units)) or crosstab.units_in(figures)
+    wide = crosstab.unit_columns(figures.where(F.col("unit").isin(units)), units).drop("sheet_name")
+    keys, columns = ["file_name", *branch_sales.SALES_KEY], [f"unit_{number}" for number in range(len(units))]
+    arrays = {"units": F.lit(units).cast("array<string>"), "figures": F.array(*columns).cast("array<double>")}
+    return write_table(wide, folder, "report_units").toDF(*keys, *columns).withColumns(arrays).drop(*columns)
+
+
+def branch_margin_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, workbook_dir: str | None = None
+) -> DataFrame:
+    """Report each branch's monthly sales and gross margin by division, with corrected workbooks applied.
+
+    Faulty files are listed in ``quarantine/reports``.
+    """
+    files = read_deliveries(spark, data_dir, sheets.REPORTS, workbook_dir)
+    figures = quarantine(sheets.report_figures(files.drop("received_at")), output_folder(spark, output_dir), "reports")
+    return branch_sales.margins(figures, files.drop("file_bytes"), read_table(spark, data_dir, "product_master"))
+
+
 def crosstab_cells_to_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the archive of report cells into tidy sales rows; faulty sheets go to ``quarantine/report_sheets``."""
     return quarantine(crosstab.tidy_rows(_cells(spark, data_dir)), output_folder(spark, output_dir), "report_sheets")

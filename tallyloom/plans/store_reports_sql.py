@@ -24,10 +24,13 @@ WITH {_LAYOUTS}, measures AS (
            replace(replace(above.cell_value, 'Branch_Code:', ''), ' ', '') AS branch_id
     FROM (FROM cells WHERE row_idx = header_row AND col_idx >= first_sales_col) head
     ASOF LEFT JOIN (FROM cells WHERE row_idx = header_row - 1) above USING (file_name, sheet_name, col_idx)
+), ranked AS (
+    SELECT *, col_idx = min(col_idx) OVER (PARTITION BY file_name, sheet_name, branch_id, unit) AS leftmost
+    FROM measures
 ), figures AS (
     SELECT file_name, sheet_name, row_idx, col_idx, shop_barcode, branch_id, unit, sale_date,
-           try_cast(cell_value AS DOUBLE) AS figure, NOT contains(branch_id, 'Total') AS of_branch
-    FROM cells JOIN measures USING (file_name, sheet_name, col_idx)
+           try_cast(cell_value AS DOUBLE) AS figure, NOT contains(branch_id, 'Total') AS of_branch, leftmost
+    FROM cells JOIN ranked USING (file_name, sheet_name, col_idx)
     WHERE cell_type IN ('int', 'float') AND shop_barcode IS NOT NULL AND sale_date IS NOT NULL
 ), rejected AS (
     SELECT file_name, sheet_name FROM measures WHERE unit IS NULL OR branch_id IS NULL
@@ -52,11 +55,11 @@ SELECT file_name, sheet_name, shop_barcode, branch_id,
 FROM ({_FIGURES}) WHERE of_branch AND unit IN ('Qty', 'THB') GROUP BY ALL
 """
 
-CROSSTAB_FIGURES_LONG = f"SELECT * EXCLUDE (of_branch) FROM ({_FIGURES}) WHERE of_branch"
+CROSSTAB_FIGURES_LONG = f"SELECT * EXCLUDE (of_branch, leftmost) FROM ({_FIGURES}) WHERE of_branch"
 
 CROSSTAB_TOTALS_CHECK = f"""
 SELECT file_name, sheet_name, row_idx, unit, shop_barcode,
-       arg_min(figure, col_idx) FILTER (branch_id = 'Total') AS stated_total,
+       max(figure) FILTER (branch_id = 'Total' AND leftmost) AS stated_total,
        sum(if(of_branch, figure, 0)) AS branch_sum
 FROM ({_FIGURES}) WHERE unit IN ('Qty', 'THB') GROUP BY ALL HAVING round(abs(stated_total - branch_sum), 8) > 0.005
 """

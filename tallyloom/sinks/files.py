@@ -31,7 +31,8 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
     # Rebalancing gathers each partition into few files, yet lets Spark split one that is too large for a task.
     arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
     arranged.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(rows.columns) if partition_by else stored
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> None:

@@ -23,13 +23,16 @@ NUMERIC_CELLS = ("int", "float")
 ANY_CELL = "any"
 
 
-def read_workbooks(spark: SparkSession, data_dir: str, under: str = "", folder: str | None = None) -> DataFrame:
-    """Name and content of the files in ``folder`` if one is given, else of stored workbooks ``under`` a path."""
+def read_deliveries(spark: SparkSession, data_dir: str, under: str = "", folder: str | None = None) -> DataFrame:
+    """The files in ``folder`` if one is given, else the stored workbooks ``under`` a path, with ``received_at``."""
     if folder:
-        files = read_folder(spark, folder, WORKBOOK_FILES)
-    else:
-        files = read_table(spark, data_dir, "workbooks").where(F.col("file_name").startswith(under))
-    return files.select("file_name", "file_bytes")
+        return read_folder(spark, folder, WORKBOOK_FILES)
+    return read_table(spark, data_dir, "workbooks").where(F.col("file_name").startswith(under))
+
+
+def read_workbooks(spark: SparkSession, data_dir: str, under: str = "", folder: str | None = None) -> DataFrame:
+    """Name and content of the files that :func:`read_deliveries` finds."""
+    return read_deliveries(spark, data_dir, under, folder).select("file_name", "file_bytes")
 
 
 def cell_grid(files: DataFrame, sheet: int | str | None = None) -> Screened:
