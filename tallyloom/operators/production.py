@@ -25,6 +25,13 @@ def cancellation_mapping(entries: DataFrame) -> DataFrame:
     return pairs.select(F.col("plus_id").alias("plus_produce_id"), F.col("minus_id").alias("minus_produce_id"))
 
 
+def code_profile(entries: DataFrame) -> DataFrame:
+    """Per ``code`` of the ``code_type`` 'material' or 'prodorder', the ``distinct_count`` of the other type with it."""
+    both_ways = F.expr("stack(2, 'material', material, prodorder, 'prodorder', prodorder, material)")
+    pairs = entries.select("material", "prodorder").distinct().select(both_ways.alias("code_type", "code", "other"))
+    return pairs.dropna(subset="code").groupBy("code_type", "code").agg(F.count("other").alias("distinct_count"))
+
+
 def orphan_causes(entries: DataFrame) -> DataFrame:
     """Each cancellation that takes no entry, with the first ``cause`` that explains it.
 

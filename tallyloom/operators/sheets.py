@@ -5,7 +5,7 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.crosstab import tidy_rows
+from tallyloom.operators.crosstab import figures_of_all_units, tidy_rows
 from tallyloom.operators.keyed import latest_per_key
 from tallyloom.screening import Screened, first_reason
 from tallyloom.sources.tables import UNITS
@@ -19,6 +19,7 @@ ORDERS, PRODUCTION, REPORTS = "orders/", "production/", "reports/"
 ORDER_SHEET = {"ORDER_NO": "string", "ORDER_CDATE": "timestamp_ntz", "MATERIAL": "string", "QUANTITY": UNITS}
 MASTER_SHEET = {"MATERIAL": "string", "MATERIAL REF": "string", "DESCRIPTION": "string"}
 PRODUCTION_SHEET = {"ID": "bigint", "PRODORDER": ANY_CELL, "QUANTITY": "double"}
+PRODUCTION_CODES = {"MATERIAL": "string", "PRODORDER": "string"}
 PRODUCTION_SHEET_NAME = "data"
 
 
@@ -40,24 +41,39 @@ def report_rows(files: DataFrame) -> Screened:
     return Screened(rows.drop("sheet_name"), rejected.drop("sheet_name")).also_rejecting(unreadable)
 
 
-def production_rows(files: DataFrame, sheet: str = PRODUCTION_SHEET_NAME) -> Screened:
-    """The rows of production workbooks that have a whole-number id, an order and a quantity other than 0."""
+def report_figures(files: DataFrame) -> Screened:
+    """The figures of all units on the first sheet of report workbooks."""
+    cells, unreadable = cell_grid(files, sheet=0)
+    figures, rejected = figures_of_all_units(cells)
+    return Screened(figures, rejected.drop("sheet_name")).also_rejecting(unreadable)
+
+
+def production_codes(files: DataFrame, sheet: str = PRODUCTION_SHEET_NAME) -> Screened:
+    """The ``material`` and ``prodorder`` of every row in production workbooks, whatever its id and quantity."""
+    return sheet_rows(files, PRODUCTION_CODES, sheet)
+
+
+def production_rows(files: DataFrame, sheet: str = PRODUCTION_SHEET_NAME, pooled: bool = False) -> Screened:
+    """The rows of production workbooks that have a whole-number id, an order and a quantity other than 0.
+
+    If ``pooled``, overlapping sheets become one ledger: of the rows with one id, the greatest file's last counts.
+    """
     rows, unread = sheet_rows(files, PRODUCTION_SHEET, sheet)
     faults = {
         "no whole-number ID": F.isnull("id"),
         "no PRODORDER": F.isnull("prodorder"),
         "no QUANTITY other than 0": F.coalesce("quantity", F.lit(0)) == 0,
     }
-    checked = materialize(rows.withColumn("reason", first_reason(faults)))
-    unusable = checked.where(F.isnotnull("reason")).select("file_name", "row_idx", "reason")
+    checked, origin = rows.withColumn("reason", first_reason(faults)), ["file_name", "row_idx"]
+    if pooled:
+        # A faulty row is a key of its own, so that one checkpoint holds both the ledger and what was rejected.
+        apart = checked.withColumn("apart", F.when(F.isnotnull("reason"), F.struct(*origin)))
+        checked = latest_per_key(apart, ["id", "apart"], origin).drop("apart")
+    checked = materialize(checked)
+    unusable = checked.where(F.isnotnull("reason")).select(*origin, "reason")
     return Screened(checked.where(F.isnull("reason")).drop("reason"), unusable).also_rejecting(unread)
 
 
-def pooled_entries(rows: DataFrame) -> DataFrame:
-    """One ledger from overlapping production sheets: of the rows with one id, the greatest file's last counts."""
-    return materialize(latest_per_key(rows, ["id"], ["file_name", "row_idx"]).drop("file_name", "row_idx"))
-
-
 def intake(workbooks: DataFrame) -> DataFrame:
     """Per file: its ``kind``, the ``rows`` it gave, its ``faulty_rows`` and the ``reason`` if it gave none."""
     readers = {ORDERS: order_lines, PRODUCTION: production_rows, REPORTS: report_rows}

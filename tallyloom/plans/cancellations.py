@@ -62,8 +62,9 @@ def match_cancellations_from_workbooks(
     Bad files and rows are listed in ``quarantine/production_sheets``.
     """
     folder = output_folder(spark, output_dir)
-    rows = sheets.production_rows(read_workbooks(spark, data_dir, sheets.PRODUCTION, workbook_dir), sheet)
-    return _write_mapping(sheets.pooled_entries(quarantine(rows, folder, "production_sheets")), folder, strict)
+    files = read_workbooks(spark, data_dir, sheets.PRODUCTION, workbook_dir)
+    entries = quarantine(sheets.production_rows(files, sheet, pooled=True), folder, "production_sheets")
+    return _write_mapping(entries, folder, strict)
 
 
 def orphan_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +113,21 @@ def materials_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_distinct_per_key(_entries(spark, data_dir), "prodorder", "material", "count_material")
 
 
+def ledger_profile_from_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    workbook_dir: str | None = None,
+    sheet: str = sheets.PRODUCTION_SHEET_NAME,
+) -> DataFrame:
+    """Profile production workbooks before matching them: orders per material, and materials per order.
+
+    Bad files and cells are listed in ``quarantine/production_codes``.
+    """
+    codes = sheets.production_codes(read_workbooks(spark, data_dir, sheets.PRODUCTION, workbook_dir), sheet)
+    return production.code_profile(quarantine(codes, output_folder(spark, output_dir), "production_codes"))
+
+
 def orders_with_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract, for audit, the whole history of every production order that has a cancellation."""
     return _ledger(spark, data_dir).with_reversals().drop("posted_at").withColumn("abs_quantity", F.abs("quantity"))
