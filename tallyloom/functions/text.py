@@ -11,6 +11,8 @@ BRANCH_CAPTION = "Branch_Code:"
 ADDRESS_CAPTION = "ที่อยู่: "
 PHONE_CAPTION = "โทรศัพท์:"
 
+ITEM_LABEL_END = r"\)_ \[-?[0-9]{1,19}\]"
+
 
 def without(text: Column, *fragments: str) -> Column:
     """Text with every occurrence of each fragment taken out, in the order given."""

@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import ratio, sum_or_zero
-from tallyloom.functions.text import item_label
+from tallyloom.functions.text import ITEM_LABEL_END, item_label
 from tallyloom.operators.catalogue import canonical_skus
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.keyed import top_per_key
 from tallyloom.operators.reshape import spread_items
 from tallyloom.operators.statistics import histogram, summarize
-from tallyloom.workspace import materialize_and_measure
+from tallyloom.workspace import materialize, materialize_and_measure
 
 ITEM_KEY = ["order_no", "sku", "description"]
 # A frequent-items sketch with m counters errs by at most this many times the number of rows over m.
@@ -47,10 +47,26 @@ def baskets_of(items: DataFrame) -> DataFrame:
     return baskets.withColumn("signature", F.array_join("products", ","))
 
 
+def basket_counts(baskets: DataFrame) -> DataFrame:
+    """Per signature, its ``count_order`` and its least ``item_count``. Numbers alone let Spark aggregate by hash."""
+    return baskets.groupBy("signature").agg(
+        F.count("*").alias("count_order"), F.min(F.size("products")).alias("item_count")
+    )
+
+
 def top_baskets(baskets: DataFrame, top: int) -> DataFrame:
-    """The ``top`` signatures by their number of orders, in that order: ``signature``, ``count_order``, ``products``."""
-    counts = baskets.groupBy("signature").agg(F.count("*").alias("count_order"), F.min("products").alias("products"))
-    return counts.orderBy(*most_ordered_first()).limit(top)
+    """The ``top`` signatures by their number of orders, materialized: ``signature``, ``count_order``, ``products``.
+
+    The winners' signatures are split back into labels. Only if a description itself looks like the end of a label,
+    which gives too many, are the baskets read again for them.
+    """
+    winners = basket_counts(baskets).orderBy(*most_ordered_first()).limit(top)
+    winners = winners.withColumn("products", F.split("signature", f"(?<={ITEM_LABEL_END}),"))
+    winners, misread = materialize_and_measure(winners, F.count_if(F.size("products") != F.col("item_count")))
+    if misread:
+        ordered = join_lookup(baskets, winners.drop("products"), ["signature"]).groupBy("signature", "count_order")
+        winners = materialize(ordered.agg(F.min("products").alias("products")))
+    return winners.drop("item_count")
 
 
 def basket_records(ranking: DataFrame) -> DataFrame:

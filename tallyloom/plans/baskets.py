@@ -11,7 +11,7 @@ from tallyloom.plans.workbooks import read_order_sheets
 from tallyloom.sinks.files import write_json_records
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.workbooks import read_workbooks
-from tallyloom.workspace import materialize, output_folder
+from tallyloom.workspace import output_folder
 
 
 def _order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def _order_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rank_and_export(all_baskets: DataFrame, top: int, folder: str) -> DataFrame:
-    ranking = materialize(baskets.top_baskets(all_baskets, top))
+    ranking = baskets.top_baskets(all_baskets, top)
     write_json_records(baskets.basket_records(ranking), folder, "basket_combinations")
     return ranking
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyloom import cli, workspace
 from tallyloom.functions.dates import Period
 from tallyloom.operators import calendars, prices
+from tallyloom.operators.baskets import basket_counts, baskets_of, order_items
 from tallyloom.plans import baskets, cancellations
 from tallyloom.sinks.database import copy_to_database
 from tallyloom.sources.database import open_database
@@ -54,6 +55,11 @@ def test_standing_entries_and_sun_times_need_one_keyed_shuffle(spark, sample_dir
     assert plan_of(calendars.sun_times(read_table(spark, sample_dir, "calendar_pages"))).count("hashpartitioning") == 1
 
 
+def test_baskets_are_counted_without_sorting_them(spark, sample_dir, plan_of):
+    items = order_items(*(read_table(spark, sample_dir, name) for name in ("order_data", "product_master")))
+    assert "Sort" not in plan_of(basket_counts(baskets_of(items)))
+
+
 def test_monthly_rankings_are_cut_before_their_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(baskets.top_baskets_by_month(spark, sample_dir))
 
