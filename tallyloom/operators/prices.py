@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import Period
 from tallyloom.functions.numbers import ratio, round_price, sum_or_zero
-from tallyloom.operators.joins import join_lookup
+from tallyloom.operators.joins import Lookup, join_lookup
 from tallyloom.operators.running import lowest, running
 from tallyloom.operators.statistics import STATISTICS, cumulate, histogram, mode_first, summarize, weighted_mode
 from tallyloom.sources.feeds import ALL_FEEDS
@@ -51,14 +51,18 @@ def prevailing_price(lines: DataFrame, keys: Sequence[str], name: str = "mode_pr
 def price_report(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Rounded price statistics per channel and SKU, once for each of the SKU's rows in ``products``.
 
-    Feeds never pool, even where a web shop bears the name of another feed's channel.
+    Feeds never pool, even where a web shop bears the name of another feed's channel. Where ``products`` can be
+    broadcast, the lines of other SKUs are dropped at the scan. Otherwise it is cheaper to aggregate them than to
+    shuffle them for a join.
     """
-    statistics = price_statistics(lines, ["feed", *CHANNEL_SKU])
-    return statistics.join(products, F.col("mat_no") == F.col("sku_id")).select(
+    products = Lookup.of(products.selectExpr("sku_id AS mat_no", "division_name AS division", "shortname AS mat_desc"))
+    if products.small:
+        lines = join_lookup(lines, products, ["mat_no"], "left_semi")
+    return join_lookup(price_statistics(lines, ["feed", *CHANNEL_SKU]), products, ["mat_no"]).select(
         "channel",
-        F.col("division_name").alias("division"),
+        "division",
         "mat_no",
-        F.col("shortname").alias("mat_desc"),
+        "mat_desc",
         *(round_price(f"{kind}_price").alias(f"{kind}_price") for kind in STATISTICS),
     )
 
@@ -196,3 +200,38 @@ def quantile_bands(lines: DataFrame, rank_error: float) -> DataFrame:
     bands = F.percentile_approx(F.col("unit_price").cast("double"), list(shares.values()), round(1 / rank_error))
     sketched = lines.groupBy(*CHANNEL_SKU).agg(F.count("*").alias("line_count"), bands.alias("bands"))
     return sketched.withColumns({name: F.col("bands")[place] for place, name in enumerate(shares)}).drop("bands")
+
+
+def price_volume_bridge(lines: DataFrame, year: int) -> DataFrame:
+    """Per feed, channel and month of ``year``, what carried its sales from those of a year before to its own.
+
+    ``lost_value`` and ``new_value`` are of SKUs sold in one of the two months only. The others' change is split into a
+    Paasche ``price_index`` and a Laspeyres ``volume_index``, so that the prior value less the lost, times both
+    indexes, plus the new, is the current value.
+    """
+    keys, value = ["feed", "channel", "sale_month"], F.col("unit_price") * F.col("qty")
+    sums = (
+        F.sum(F.when(F.year("sale_date") == own_year, measure)).alias(f"{side}_{name}")
+        for side, own_year in (("prior", year - 1), ("current", year))
+        for name, measure in (("value", value), ("qty", F.col("qty")))
+    )
+    per_sku = (
+        real_sales(lines)
+        .where(F.year("sale_date").between(year - 1, year))
+        .withColumn("sale_month", F.make_date(F.lit(year), F.month("sale_date"), F.lit(1)))
+        .groupBy(*keys, "mat_no")
+        .agg(*sums)
+    )
+    prior, current = F.col("prior_value"), F.col("current_value")
+    values = {
+        "prior_value": prior,
+        "current_value": current,
+        "lost_value": F.when(current.isNull(), prior),
+        "new_value": F.when(prior.isNull(), current),
+    }
+    restated = F.sum(F.col("current_qty") * ratio(prior, "prior_qty"))
+    return per_sku.groupBy(*keys).agg(
+        *(sum_or_zero(amount).cast("double").alias(name) for name, amount in values.items()),
+        ratio(F.sum(F.when(prior.isNotNull(), current)), restated).alias("price_index"),
+        ratio(restated, F.sum(F.when(current.isNotNull(), prior))).alias("volume_index"),
+    )

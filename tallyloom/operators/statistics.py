@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import ratio, sum_or_zero
 from tallyloom.operators.running import Measure, lowest, running, total
-from tallyloom.workspace import materialize
+from tallyloom.workspace import materialize_and_measure
 
 STATISTICS = ("min", "max", "avg", "median", "mode")
 
@@ -27,9 +27,9 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, weight: Column |
 def cumulate(counts: DataFrame, keys: Sequence[str], **overall: Measure) -> DataFrame:
     """Add the key's ``lines_up_to`` each value, that value included, its ``lines_in_all`` and any other measures."""
     lines = total("line_count")
-    ranked = running(
-        materialize(counts), keys, ["value"], before={"lines_up_to": lines}, overall={"lines_in_all": lines, **overall}
-    )
+    counts, row_count = materialize_and_measure(counts, F.count("*"))
+    overall = {"lines_in_all": lines, **overall}
+    ranked = running(counts, keys, ["value"], before={"lines_up_to": lines}, overall=overall, row_count=row_count)
     return ranked.withColumn("lines_up_to", F.col("lines_up_to") + F.col("line_count"))
 
 

@@ -40,6 +40,12 @@ def discount_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.discounts(read_sales(spark, data_dir))
 
 
+def price_volume_bridge(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Split each channel's change in monthly sales against a year before into price, volume, new and lost SKUs."""
+    both_years = Period(date(year - 1, 1, 1), date(year, 12, 31))
+    return prices.price_volume_bridge(read_sales(spark, data_dir, period=both_years), year)
+
+
 def price_outlier_lines(spark: SparkSession, data_dir: str, factor: int = 3, min_lines: int = 5) -> DataFrame:
     """Find the order lines whose price is so far from the median that it was probably mistyped."""
     return prices.outliers(complete(order_lines(read_table(spark, data_dir, "order_data"))), factor, min_lines)

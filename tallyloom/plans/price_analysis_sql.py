@@ -68,3 +68,19 @@ FROM (
     FROM ({_REAL_SALES}) GROUP BY mat_no, week
 ) GROUP BY ALL HAVING count(*) >= 8 AND count(DISTINCT x) > 1
 """
+
+PRICE_VOLUME_BRIDGE = f"""
+WITH sold AS (
+    SELECT feed, channel, mat_no, year(sale_date) AS sale_year, make_date(2024, month(sale_date), 1) AS sale_month,
+           sum(unit_price::DOUBLE * qty) AS worth, sum(qty) AS units
+    FROM ({SALES_LINES}) WHERE unit_price > 0 AND qty > 0 GROUP BY ALL
+)
+SELECT feed, channel, sale_month,
+       sum(coalesce(was.worth, 0)) AS prior_value, sum(coalesce(now.worth, 0)) AS current_value,
+       sum(if(now.worth IS NULL, was.worth, 0)) AS lost_value, sum(if(was.worth IS NULL, now.worth, 0)) AS new_value,
+       sum(now.worth) FILTER (was.worth IS NOT NULL) / sum(now.units * was.worth / was.units) AS price_index,
+       sum(now.units * was.worth / was.units) / sum(was.worth) FILTER (now.worth IS NOT NULL) AS volume_index
+FROM (FROM sold WHERE sale_year = 2023) was
+FULL JOIN (FROM sold WHERE sale_year = 2024) now USING (feed, channel, mat_no, sale_month)
+GROUP BY ALL
+"""
