@@ -2,7 +2,7 @@
 
 import random
 
-from tests.documents import calendar_page, cell_rows, map_page, report, sunrise_row, sunset_row
+from tests.documents import calendar_page, cell_rows, map_page, report, sunrise_row, sunset_row, workbook
 
 SKUS = [None, "", "A", "a", "A ", "B", "C", "D", "𝒜", "ｚ", "é", "x'y", "Z,1"]
 MONEY = [None, 0, -1, 1, 1, 2.5, 10, 0.0001, 0.005]
@@ -52,13 +52,30 @@ class OddTables(random.Random):
         ids = [-(2**63), 2**63 - 1, *self.sample(range(-999, 999), 300)]
         return [(entry_id, *map(self.choice, options), self.moment()) for entry_id in ids]
 
+    def report(self):
+        body = [[self.choice([*range(7), "8"]), "d", *self.choices([None, 0, 2.5, -1, "-"], k=6)] for _ in range(3)]
+        rows = report(*body, banner=self.choice(BANNERS))
+        for row in self.sample(rows, self.randrange(3)):
+            row[self.randrange(len(row))] = self.choice(STRAY_CELLS)
+        return rows
+
     def report_cells(self):
         for number in range(60):
-            body = [[self.choice([*range(7), "8"]), "d", *self.choices([None, 0, 2.5, -1, "-"], k=6)] for _ in range(3)]
-            rows = report(*body, banner=self.choice(BANNERS))
-            for row in self.sample(rows, self.randrange(3)):
-                row[self.randrange(len(row))] = self.choice(STRAY_CELLS)
-            yield from cell_rows(f"archive/{2023 + number % 2}_{number // 4}", str(number % 4), rows)
+            yield from cell_rows(f"archive/{2023 + number % 2}_{number // 4}", str(number % 4), self.report())
+
+    def workbooks(self):
+        def sheet(*header):
+            return [header, *(self.choices([None, "A", "A ", "-", 1, 1, -1, 2, 2.5], k=4) for _ in range(12))]
+
+        for number in range(10):
+            kinds = {
+                "orders": sheet("ORDER_NO", "ORDER_CDATE", "MATERIAL", "QUANTITY"),
+                "production": sheet("ID", "PRODORDER", "MATERIAL", "QUANTITY") + [[9, "A", "A", -1]],
+                "reports": self.report(),
+            }
+            for kind, rows in kinds.items():
+                content = workbook({"data": rows})[: self.choice([None, None, None, 0, 99])]
+                yield f"{kind}/{number}", self.moment("2024-01-01"), content
 
     def calendar_pages(self):
         for page_id in range(60):
@@ -95,4 +112,6 @@ class OddTables(random.Random):
             "calendar_pages": self.calendar_pages(),
             "sun_days": self.sun_days(),
             "place_pages": self.place_pages(),
+            "workbooks": self.workbooks(),
+            "pages": [(1, None, None), (2, "", ""), (3, "u", "<html lang=th><a href='x&amp;y'"), (4, "u", "<!--")],
         }

@@ -32,7 +32,8 @@ def outcomes(request, spark, sample_dir, tmp_path_factory):
         elif sql := sql_of(JOBS[name]):
             assert_matches_sql(result, folders[tables], sql)
         else:
-            assert all(math.isfinite(value) for row in result.collect() for value in row if isinstance(value, float))
+            rows = result.collect()
+            assert rows and all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
 
     selected = [item for item in request.session.items if getattr(item, "function", None) is test_job]
     pool = ThreadPoolExecutor(max_workers=6)
