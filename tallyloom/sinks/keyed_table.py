@@ -85,7 +85,7 @@ class KeyedTable:
         return self._one_per_key(join_lookup(stored, wanted, self._lookup_columns, "left_semi"))
 
     def load(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows by the table's keying, creating it if need be. A streaming batch counts once, however often it comes."""
+        """Add rows by the table's keying, creating it if need be. A repeated streaming batch is skipped."""
         if batch_id is not None and self.has_batch(batch_id):
             return
         layers = [*self._state["layers"], self._write(self._reduce(rows))]
@@ -108,8 +108,8 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the table no longer uses. They may be deleted once no job is running on it."""
-        used = {layer["folder"] for layer in self._state["layers"]}
-        return [f"{self.path}/data/{name}" for name in storage.children(self.spark, f"{self.path}/data") if name not in used]
+        root, used = f"{self.path}/data", {layer["folder"] for layer in self._state["layers"]}
+        return [f"{root}/{folder}" for folder in storage.children(self.spark, root) if folder not in used]
 
     @property
     def _lookup_columns(self) -> Sequence[str]:

@@ -35,11 +35,12 @@ class MonthlyPrices:
 
     def applied_loads(self) -> list[dict]:
         """The loads so far, oldest first: ``id``, the last ``loaded_at`` taken, ``rows``, and lines per ``months``."""
-        records = self._records()
-        return json.loads(storage.read_text(self.spark, f"{self.folder}/applied_loads/{records[-1]}")) if records else []
+        if not (records := self._records()):
+            return []
+        return json.loads(storage.read_text(self.spark, f"{self.folder}/applied_loads/{records[-1]}"))
 
     def catch_up(self, order_data: DataFrame, before: date | None = None) -> None:
-        """Apply, as one load, the rows of the whole ``order_data`` that were loaded since the last, and ``before`` a day.
+        """Apply, as one load, the rows of the whole ``order_data`` loaded since the last, and ``before`` a day.
 
         Rows can also turn up within an applied load, if it was still landing or is delivered again. So the rows of
         each are counted, which reads one column, and a load that has grown is taken afresh. One that has shrunk is an
@@ -64,7 +65,8 @@ class MonthlyPrices:
             rows = order_data.where(loaded_at > _moment(bounds[number - 1])) if number else order_data
             lines = with_month(complete(order_lines(rows.where(loaded_at <= _moment(load["loaded_at"])))))
             load_id = uuid.uuid4().hex
-            counts = write_table(price_histogram(lines, _KEYS), self.folder, f"histograms/load={load_id}", ["sale_month"])
+            counts = price_histogram(lines, _KEYS)
+            counts = write_table(counts, self.folder, f"histograms/load={load_id}", partition_by=["sale_month"])
             months = dict(counts.groupBy(F.col("sale_month").cast("string")).sum("line_count").collect())
             touched |= {month for month, count in months.items() if count != load["months"].get(month)}
             load.update(id=load_id, rows=found[number]["rows"], months=months)
@@ -78,7 +80,12 @@ class MonthlyPrices:
 
     def _rewrite(self, months: set[str], loads: list[dict], histogram_schema: StructType) -> None:
         root = f"{self.folder}/histograms"
-        paths = [f"{root}/load={load['id']}/sale_month={month}" for load in loads for month in months & {*load["months"]}]
+        paths = [
+            f"{root}/load={load['id']}/sale_month={month}"
+            for load in loads
+            for month in load["months"]
+            if month in months
+        ]
         stored = self.spark.read.schema(histogram_schema).option("basePath", root).parquet(*paths).drop("load")
         statistics = summarize(sum_per_key(stored, [*_KEYS, "value"]), _KEYS, "price")
         writer = statistics.hint("rebalance", "sale_month").write.option("partitionOverwriteMode", "dynamic")
