@@ -4,7 +4,7 @@ import argparse
 import inspect
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -67,11 +67,11 @@ def _option(parameter: inspect.Parameter) -> dict:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands."""
+def build_parser(offered: Mapping[str, Callable[..., DataFrame]] | None = None) -> argparse.ArgumentParser:
+    """The parser for the ``offered`` jobs, by default all."""
     parser = argparse.ArgumentParser(prog="tallyloom", description="Run one job over a folder of Parquet tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -83,11 +83,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
     """Run one job. One that writes nothing itself has its result stored as a table under its own name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered).parse_args(arguments))
     name, output_dir = options.pop("job"), options["output_dir"]
-    job = jobs()[name]
+    job = (offered or jobs())[name]
     writes_itself = "output_dir" in inspect.signature(job).parameters
     if not writes_itself:
         del options["output_dir"]
