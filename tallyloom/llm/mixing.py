@@ -39,24 +39,24 @@ def plan_mix(
     seed gives the same plan under any partitioning.
 
     A null or empty text has size 0, and a source without words gives no copies. A null source is a source. Rows with
-    the same id and source, null or not, are one document of their joint size. Other columns are ignored, and no rows
-    give no rows.
+    the same id, source and ``text_hash``, null or not, are one document of their joint size. Other columns are ignored,
+    and no rows give no rows.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, share, max_epochs) < 0:
         raise ValueError("Give at least one weight, and no negative weight, share or number of epochs.")
     words = F.coalesce(F.regexp_count("text", F.lit(f"{NOT_SPACE}+")), F.lit(0))
-    sizes = documents.groupBy("doc_id", _source_key(F.col("source")).alias("key")).agg(F.sum(words).alias("size"))
-    sizes = materialize(sizes)
+    identity = "doc_id", F.xxhash64("text").alias("text_hash"), _source_key(F.col("source")).alias("key")
+    sizes = materialize(documents.groupBy(*identity).agg(F.sum(words).alias("size")))
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     targets = _targets(sizes, weights, share, max_epochs).withColumn("expected", rate.cast(_EXACT))
-    rated = join_lookup(sizes, targets, ["key"]).withColumn("lot", F.xxhash64(F.lit(seed), "doc_id"))
+    rated = join_lookup(sizes, targets, ["key"]).withColumn("lot", F.xxhash64(F.lit(seed), "doc_id", "text_hash"))
     rated, count = materialize_and_measure(rated, F.count("*"))
     summed = running(
         rated,
         ["key"],
-        ["size", "lot", "doc_id"],
+        ["size", "lot", "doc_id", "text_hash"],
         before={"expected_before": total("expected")},
         row_count=count,
         min_slice_rows=_MIN_SLICE_ROWS,
@@ -64,14 +64,15 @@ def plan_mix(
     start = F.col("expected_before") + (F.pmod(F.xxhash64(F.lit(seed), "key"), 10**9) / 10**9).cast(_EXACT)
     copies = (F.floor(start + F.col("expected")) - F.floor(start)).cast("int")
     source = F.when(F.col("key") != _source_key(F.lit(None)), F.substr("key", F.lit(2)))
-    return summed.select("doc_id", source.alias("source"), "size", "source_size", "target", copies.alias("copies"))
+    planned = summed.withColumns({"source": source, "copies": copies})
+    return planned.select("doc_id", "source", "text_hash", "size", "source_size", "target", "copies")
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of ``documents``, with all its columns and no others, as often as :func:`plan_mix` takes it."""
     document, copies = spare_name(), spare_name()
-    identity = F.struct("doc_id", "source").alias(document)
-    taken = plan.where("copies > 0").select(identity, F.col("copies").alias(copies))
+    identity = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")).alias(document)
+    taken = plan.where("copies > 0").select(F.struct("doc_id", "source", "text_hash"), "copies").toDF(document, copies)
     joined = documents.select("*", identity).join(taken.hint("merge"), document)
     return joined.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(document, copies)
 

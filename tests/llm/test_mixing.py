@@ -64,11 +64,12 @@ def test_named_weights_and_a_budget_that_cannot_be_met(spark):
 def test_odd_rows_and_clashing_columns(odd):
     documents = with_clashing_columns(odd, "size", "copies", "key", "target")
     plan = plan_mix(documents, (5, 2, 1), share=2.5)
-    planned = {(row.doc_id, row.source): row for row in plan.collect()}
-    assert (planned[8, "b"].size, planned[None, None].size) == (240, 0)
+    texts = dict(odd.selectExpr("xxhash64(text)", "text").collect())
+    planned = {(row.doc_id, texts[row.text_hash], row.source): row for row in plan.collect()}
+    assert [planned[row].size for row in odd_rows()[7:]] == [160, 160, 80, 80, 80, 0]
     mixed = apply_mix(documents, plan)
     assert mixed.columns == documents.columns
-    expected = [row for row in odd_rows() for _ in range(planned[row[0], row[2]].copies)]
+    expected = [row for row in odd_rows() for _ in range(planned[row].copies)]
     assert len(expected) >= 2 * len(odd_rows())
     assert_same_rows(mixed.select(odd.columns), expected)
 
