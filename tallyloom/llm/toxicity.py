@@ -102,14 +102,16 @@ def _pool(longer: DataFrame, *keys: str) -> DataFrame:
     """Sum up expressions into their backoffs, each counting once however often it occurs, as Kneser-Ney has it.
 
     ``observed`` is their mean toxic share. Each names one example as its ``witness``, so neither near copies of an
-    example nor one example that dwells on a word add to the number of ``witnesses``.
+    example nor one example that dwells on a word add to the number of ``witnesses``. Only small numbers matter, so
+    linear counting in one long estimates them, and that combines before the shuffle however common an expression is.
     """
+    marked = F.bit_count(F.bit_or(F.expr("shiftleft(1L, witness)")))
     return longer.groupBy(*keys).agg(
         F.sum("occurrences").alias("occurrences"),
         F.count("*").alias("continuations"),
         F.avg("observed").alias("observed"),
         F.min("witness").alias("witness"),
-        F.count_distinct("witness").alias("witnesses"),
+        F.least(F.count("*"), -65 * F.log1p(-marked / 65)).alias("witnesses"),
     )
 
 
@@ -127,10 +129,8 @@ def _toxic_share(inherited: Column, min_evidence: float) -> Column:
 def _estimate(examples: DataFrame, min_evidence: float) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """Count the examples into tables of sorted keys, with a value for the ordinary and the toxic model each."""
     tokens = examples.select("text", "label", F.hash("text").alias("witness")).mapInArrow(_tokens, _TOKENS)
-    triples = (
-        tokens.repartition("previous", "word")
-        .groupBy("stem", "word", "previous", "context")
-        .agg(F.count("*").alias("occurrences"), F.avg("observed").alias("observed"), F.min("witness").alias("witness"))
+    triples = tokens.groupBy("stem", "word", "previous", "context").agg(
+        F.count("*").alias("occurrences"), F.avg("observed").alias("observed"), F.min("witness").alias("witness")
     )
     pairs, overall = materialize_and_measure(_pool(triples, "stem", "word", "previous"), F.avg("observed"))
     words = materialize(_pool(pairs, "stem", "word"))
