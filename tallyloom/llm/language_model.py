@@ -41,13 +41,13 @@ class Design:
     hidden: int = 16
     classes: int = 32
     window: int = 16
-    rounds: int = 4
+    phases: int = 4
     rate: float = 0.02
     seed: int = 0
 
     def __post_init__(self):
-        if not (2 <= self.classes <= 256 and min(self.hidden, self.window, self.rounds) > 0):
-            raise ValueError("Use 2 to 256 classes, and at least one hidden unit, step and round.")
+        if not (2 <= self.classes <= 256 and min(self.hidden, self.window, self.phases) > 0):
+            raise ValueError("Use 2 to 256 classes, and at least one hidden unit, step and phase.")
 
     @property
     def endings(self) -> int:
@@ -106,7 +106,7 @@ def fit_language_model(documents: DataFrame, design: Design = Design(), lexicon_
     """Count the words of every ``text``, then train the network with one pass over all of them.
 
     Words lie between ASCII spaces, have A-Z in lower case, and are told apart by a 64-bit hash. The pass is made in
-    rounds: each task trains a copy of the network on its part of a round's documents, and the copies are averaged.
+    phases: each task trains a copy of the network on its part of a phase's documents, and the copies are averaged.
     The weights thus depend on how the input is partitioned, but a retried task repeats its work exactly.
 
     Only words with at least one in ``lexicon_words`` of all tokens are broadcast, so there are at most that many.
@@ -121,9 +121,9 @@ def fit_language_model(documents: DataFrame, design: Design = Design(), lexicon_
 
     masses = lexicon.value["masses"]
     weights = gru.initial_weights(masses / masses.sum(), design.classes, design.hidden, design.seed)
-    for number in range(design.rounds):
-        share = texts.where(F.pmod(F.xxhash64("text"), design.rounds) == number)
-        weights = _train_round(share, design, lexicon, weights, design.rate * (1 - number / design.rounds))
+    for number in range(design.phases):
+        share = texts.where(F.pmod(F.xxhash64("text"), design.phases) == number)
+        weights = _train_phase(share, design, lexicon, weights, design.rate * (1 - number / design.phases))
     return LanguageModel(design, context.broadcast(weights), lexicon, counts, tokens, distinct)
 
 
@@ -183,7 +183,7 @@ class _Tokens:
         return cls(ids, offsets_of(words.counts + 1), distinct, counts, symbols.astype(np.uint16))
 
 
-def _train_round(
+def _train_phase(
     texts: DataFrame, design: Design, lexicon: Broadcast, weights: gru.Weights, rate: float
 ) -> gru.Weights:
     """Train one copy of the weights per task, and average the copies by their tokens."""

@@ -91,7 +91,7 @@ def test_the_network_learns_order_and_topic_that_counts_cannot(spark):
 def test_the_size_of_the_lexicon_changes_no_score(spark):
     chance = random.Random(19)
     texts = [prose(chance, chance.randint(0, 60)) for _ in range(60)]
-    training, design = frame(spark, texts[:40], partitions=1), Design(classes=3, rounds=1)
+    training, design = frame(spark, texts[:40], partitions=1), Design(classes=3, phases=1)
     small, large = (fit_language_model(training, design, size).score(frame(spark, texts)) for size in (100, 10**6))
     assert_same_rows(small.select(BASE), base_scores(texts[:40], enumerate(texts)))
     assert_same_rows(small, large)
@@ -99,13 +99,13 @@ def test_the_size_of_the_lexicon_changes_no_score(spark):
 
 def test_odd_rows_and_clashing_columns(odd):
     documents = with_clashing_columns(odd, "score", "row", "word", "count", "n_tokens")
-    scored = fit_language_model(documents.where("doc_id < 7"), Design(rounds=2)).score(documents).collect()
+    scored = fit_language_model(documents.where("doc_id < 7"), Design(phases=2)).score(documents).collect()
     assert_same_rows([row[:-1] for row in scored], base_scores([text for _, text, _ in odd_rows()[:6]], odd_rows()))
     assert all(-math.inf < row.score < 0 for row in scored)
 
 
 def test_empty_tables(spark, empty):
-    model = fit_language_model(empty, Design(rounds=1))
+    model = fit_language_model(empty, Design(phases=1))
     assert model.score(empty).collect() == []
     row = model.score(frame(spark, ["two words"])).first()
     assert row[:-1] == (0, 3, 0, 0, pytest.approx(0)) and -math.inf < row.score < 0
