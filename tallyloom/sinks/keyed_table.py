@@ -77,7 +77,7 @@ class KeyedTable:
         For a small batch, Parquet skips the row groups that hold none of its keys.
         """
         self.require_exists()
-        wanted = Lookup.of(rows.select(*self._lookup_columns).distinct())
+        wanted = Lookup.of(self._as_stored(rows, self._lookup_columns).distinct())
         hashes = [str(value) for (value,) in wanted.rows.select(self._hash).take(_MAX_KEYS_TO_SKIP_BY + 1)]
         stored = self._stack(self._state["layers"])
         if len(hashes) <= _MAX_KEYS_TO_SKIP_BY:
@@ -88,6 +88,7 @@ class KeyedTable:
         """Add rows by the table's keying, creating it if need be. A repeated streaming batch is skipped."""
         if batch_id is not None and self.has_batch(batch_id):
             return
+        rows = self._as_stored(rows, self._schema.names) if self.exists else rows
         layers = [*self._state["layers"], self._write(self._reduce(rows))]
         kept = len(layers) - 1
         while kept and layers[kept - 1]["rows"] <= _LAYER_RATIO * sum(layer["rows"] for layer in layers[kept:]):
@@ -111,6 +112,13 @@ class KeyedTable:
         root, used = f"{self.path}/data", {layer["folder"] for layer in self._state["layers"]}
         return [f"{root}/{folder}" for folder in storage.children(self.spark, root) if folder not in used]
 
+    @property
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._state["schema"])
+
+    def _as_stored(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        return rows.select(*names).to(StructType([self._schema[name] for name in names]))
+
     @property
     def _lookup_columns(self) -> Sequence[str]:
         return self._keying.looked_up_by or self._keying.keys
@@ -121,7 +129,7 @@ class KeyedTable:
         return F.pmod(F.hash(*self._lookup_columns), 1 << 20)
 
     def _stack(self, layers: list[dict]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(self._state["schema"]).add(_HASH, "integer"))
+        reader = self.spark.read.schema(self._schema.add(_HASH, "integer"))
         parts = (reader.parquet(f"{self.path}/data/{layer['folder']}") for layer in layers)
         return functools.reduce(DataFrame.union, (part.withColumn("_age", F.lit(-n)) for n, part in enumerate(parts)))
 
@@ -133,7 +141,7 @@ class KeyedTable:
         if not (self._keying.summed or self._keying.latest_by):
             newest = F.min("_age").over(Window.partitionBy(*self._keying.keys))
             stacked = stacked.withColumn("_age", F.col("_age") - newest).where("_age = 0")
-        return self._reduce(stacked.select(StructType.fromJson(self._state["schema"]).names))
+        return self._reduce(stacked.select(self._schema.names))
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         if self._keying.latest_by:
@@ -147,9 +155,12 @@ class KeyedTable:
         return {"folder": folder, "rows": written.get["rows"]}
 
     def _publish(self, layers: list[dict], schema: StructType, batch_id: int | None = None) -> None:
-        state = {"keying": asdict(self._keying), "schema": schema.toNullable().jsonValue()} | self._state
-        state |= {"version": state["version"] + 1, "layers": layers}
-        if batch_id is not None:
-            state["last_batch"] = batch_id
+        state = {
+            "version": self._state["version"] + 1,
+            "keying": asdict(self._keying),
+            "layers": layers,
+            "last_batch": self._state["last_batch"] if batch_id is None else batch_id,
+            "schema": schema.toNullable().jsonValue(),
+        }
         storage.publish_text(self.spark, f"{self.path}/versions/{state['version']:012d}.json", json.dumps(state))
         self._state = state

@@ -50,7 +50,7 @@ def test_many_small_loads_leave_few_layers(table, rows):
 
 def test_a_lookup_reaches_the_parquet_reader(table, rows, capsys):
     table.load(rows((2, 20)))
-    found = table.matching(rows((2, 0), (2, 1), (11, 0), (7, 0)))
+    found = table.matching(rows((2, 0), (2, 1), (11, 0), (7, 0)).selectExpr("int(id) AS id"))
     assert_same_rows(found, [(2, 20), (11, 11)])
     found.explain("formatted")
     assert "In(key_hash" in capsys.readouterr().out
