@@ -1,5 +1,7 @@
 """Arithmetic for money and quantities, which stay exact decimals until they are reported."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,19 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
 
 
+def count_leading(length: int, holds: Callable[[Column], Column]) -> Column:
+    """At how many of the indexes below ``length`` a condition ``holds``, given that those come first.
+
+    This binary search states the condition once, so a large constant in it is not repeated throughout the plan.
+    """
+    steps = F.lit([1 << power for power in reversed(range(length.bit_length()))]).cast("array<int>")
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when((passed + step <= length) & holds(passed + step - 1), passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def is_plain_decimal(text: Column) -> Column:
     """Whether text is digits with an optional sign and decimal point, and nothing else."""
     return text.rlike(rf"\A{PLAIN_DECIMAL}\z")

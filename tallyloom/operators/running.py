@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyloom.functions.numbers import as_column
+from tallyloom.functions.numbers import as_column, count_leading
 from tallyloom.workspace import task_count
 
 # Session setting for the least average number of rows in a slice.
@@ -157,13 +157,10 @@ class _Cuts:
     in_hot_key: Column
 
     def number_slices(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``: in a hot key the number of cuts up to the row, found by binary search; else null."""
-        passed = F.col("_slice")
-        rows = rows.withColumns({"_place": self.place, "_slice": F.when(self.in_hot_key, 0)})
-        for power in reversed(range(self.count.bit_length())):
-            beyond = F.get(self.places, passed + (2**power - 1)) <= F.col("_place")
-            rows = rows.withColumn("_slice", F.when(beyond, passed + 2**power).otherwise(passed))
-        return rows.drop("_place")
+        """Add ``_slice``: in a hot key the number of cuts up to the row; else null."""
+        passed = count_leading(self.count, lambda cut: F.get(self.places, cut) <= F.col("_place"))
+        placed = rows.withColumn("_place", self.place)
+        return placed.withColumn("_slice", F.when(self.in_hot_key, passed)).drop("_place")
 
 
 def _pick_cuts(
