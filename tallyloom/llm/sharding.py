@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.numbers import count_leading
 from tallyloom.llm.batches import offsets_of, spare_name
 from tallyloom.workspace import materialize, task_count
 
@@ -49,12 +50,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     partition, place = F.shiftright(position, _PLACE_BITS), F.col(position) % (1 << _PLACE_BITS)
     matrix = communication_matrix(counts_by(partition, permuted), shards, seed)
 
-    # A binary search for the first shard whose share of the partition ends after the row's place.
     ends, shard = _literal(matrix.cumsum(axis=1).ravel()), F.col("shard")
-    dealt = permuted.withColumn("shard", F.lit(0))
-    for step in (1 << power for power in reversed(range((shards - 1).bit_length()))):
-        cell = partition * shards + F.least(shard + step, F.lit(shards)) - 1
-        dealt = dealt.withColumn("shard", F.when(F.get(ends, cell.cast("int")) <= place, shard + step).otherwise(shard))
+    served = count_leading(shards, lambda earlier: F.get(ends, (partition * shards + earlier).cast("int")) <= place)
+    dealt = permuted.withColumn("shard", served)
 
     slices = math.ceil(_SLICES_PER_TASK * task_count(rows.sparkSession) / shards)
     dealt = dealt.withColumn(piece, (shard * slices + F.pmod(lot(1), slices)).cast("int"))
