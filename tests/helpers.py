@@ -3,6 +3,7 @@
 import contextlib
 import importlib.util
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -127,3 +128,17 @@ def session_setting(spark, name, value):
         yield
     finally:
         spark.conf.unset(name)
+
+
+@contextlib.contextmanager
+def run_ahead(request, test, check):
+    """Start ``check`` with the parameters of each selected case of a test, and give each case's future.
+
+    On small tables a job mostly waits for its plans to be made, so a few run at a time and each case awaits its own.
+    """
+    selected = [item for item in request.session.items if getattr(item, "function", None) is test]
+    pool = ThreadPoolExecutor(max_workers=6)
+    try:
+        yield {item: pool.submit(check, **item.callspec.params) for item in selected}
+    finally:
+        pool.shutdown(cancel_futures=True)

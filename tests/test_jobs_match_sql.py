@@ -1,15 +1,11 @@
-"""Every job against its SQL on the sample tables and on odd ones, and on empty tables.
-
-At this size a job mostly waits for its plans to be made, so a few run at a time and each test awaits its own.
-"""
+"""Every job against its SQL on the sample tables and on odd ones, and on empty tables."""
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyloom.cli import jobs
-from tests.helpers import assert_matches_sql, make_data, sql_of
+from tests.helpers import assert_matches_sql, make_data, run_ahead, sql_of
 from tests.odd_tables import OddTables
 
 JOBS = jobs()
@@ -35,10 +31,8 @@ def outcomes(request, spark, sample_dir, tmp_path_factory):
             rows = result.collect()
             assert rows and all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
 
-    selected = [item for item in request.session.items if getattr(item, "function", None) is test_job]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {item: pool.submit(check, **item.callspec.params) for item in selected}
-    pool.shutdown(cancel_futures=True)
+    with run_ahead(request, test_job, check) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize(("name", "tables"), CASES)

@@ -16,7 +16,16 @@ from tallyloom.sources.tables import SCHEMAS, read_table, table_path
 from tallyloom.streaming import documents, ledger, orders
 from tallyloom.streaming.runner import replay_table, start_batches, watch_table
 from tests.documents import calendar_page, map_page, report, sunrise_row, workbook
-from tests.helpers import assert_matches_sql, assert_same_rows, make_data, query, sql_of, stored_rows, write_rows
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    make_data,
+    query,
+    run_ahead,
+    sql_of,
+    stored_rows,
+    write_rows,
+)
 
 
 @pytest.fixture(scope="module")
@@ -167,6 +176,26 @@ def with_table_as_folder(folder, data_dir, table):
     return folder / f"{table}.parquet"
 
 
+@pytest.fixture(scope="module")
+def reruns(request, spark, shuffled_dir, tmp_path_factory):
+    def check(job, table, files_at_first):
+        folder = tmp_path_factory.mktemp(f"{job.__name__}_{files_at_first}")
+        files = with_table_as_folder(folder / "in", shuffled_dir, table)
+        # The lines of the alerts' base year must all be there at the first run.
+        rows = sorted(stored_rows(shuffled_dir, table), key=lambda row: str(row.get("order_cdate")).startswith("2024"))
+        split = len(rows) * 4 // 5
+        for number in range(files_at_first):
+            write_rows(files / f"{number}.parquet", table, rows[number:split:files_at_first])
+        job(spark, str(files.parent), str(folder), batches=1)
+        write_rows(files / "added.parquet", table, rows[split:])
+        one_pass = query(shuffled_dir, sql_of(job)) if sql_of(job) else job(spark, shuffled_dir, batches=1)
+        for _ in range(2):
+            assert_same_rows(job(spark, str(files.parent), str(folder), batches=1), one_pass)
+
+    with run_ahead(request, test_a_rerun_takes_in_a_file_that_was_added, check) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize(
     ("job", "table", "files_at_first"),
     [
@@ -182,18 +211,8 @@ def with_table_as_folder(folder, data_dir, table):
     ],
     ids=lambda value: getattr(value, "__name__", None),
 )
-def test_a_rerun_takes_in_a_file_that_was_added(spark, shuffled_dir, tmp_path, job, table, files_at_first):
-    files = with_table_as_folder(tmp_path / "in", shuffled_dir, table)
-    # The lines of the alerts' base year must all be there at the first run.
-    rows = sorted(stored_rows(shuffled_dir, table), key=lambda row: str(row.get("order_cdate")).startswith("2024"))
-    split = len(rows) * 4 // 5
-    for number in range(files_at_first):
-        write_rows(files / f"{number}.parquet", table, rows[number:split:files_at_first])
-    job(spark, str(files.parent), str(tmp_path), batches=1)
-    write_rows(files / "added.parquet", table, rows[split:])
-    one_pass = query(shuffled_dir, sql_of(job)) if sql_of(job) else job(spark, shuffled_dir, batches=1)
-    for _ in range(2):
-        assert_same_rows(job(spark, str(files.parent), str(tmp_path), batches=1), one_pass)
+def test_a_rerun_takes_in_a_file_that_was_added(request, reruns, job, table, files_at_first):
+    reruns[request.node].result()
 
 
 def test_a_landed_file_that_changes_is_an_error(spark, tmp_path):
