@@ -89,19 +89,14 @@ class KeyedTable:
         if batch_id is not None and self.has_batch(batch_id):
             return
         rows = self._as_stored(rows, self._schema.names) if self.exists else rows
-        layers = [*self._state["layers"], self._write(self._reduce(rows))]
-        kept = len(layers) - 1
-        while kept and layers[kept - 1]["rows"] <= _LAYER_RATIO * sum(layer["rows"] for layer in layers[kept:]):
-            kept -= 1
-        if len(layers) - kept > 1:
-            layers[kept:] = [self._write(self._combine(layers[kept:]))]
-        self._publish([layer for layer in layers if layer["rows"]] or layers[:1], rows.schema, batch_id)
+        self._publish(self._with_layer(self._write(self._reduce(rows))), rows.schema, batch_id)
 
     def upsert(self, updates: DataFrame) -> None:
         """Load rows that may hold no key twice into a table that must exist."""
         self.require_exists()
-        keyed.require_unique(updates, self._keying.keys)
-        self.load(updates)
+        layer = self._write(self._as_stored(updates, self._schema.names))
+        keyed.require_unique(self._stack([layer]), self._keying.keys)
+        self._publish(self._with_layer(layer), self._schema)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the table's only layer. To compact a table, overwrite it with its own rows."""
@@ -154,6 +149,16 @@ class KeyedTable:
         arranged.observe(written, F.count("*").alias("rows")).write.parquet(f"{self.path}/data/{folder}")
         return {"folder": folder, "rows": written.get["rows"]}
 
+    def _with_layer(self, new: dict) -> list[dict]:
+        """The layers after adding one, with the newest merged as far as their sizes call for it."""
+        layers = [layer for layer in (*self._state["layers"], new) if layer["rows"]] or [new]
+        kept = len(layers) - 1
+        while kept and layers[kept - 1]["rows"] <= _LAYER_RATIO * sum(layer["rows"] for layer in layers[kept:]):
+            kept -= 1
+        if len(layers) - kept > 1:
+            layers[kept:] = [self._write(self._combine(layers[kept:]))]
+        return layers
+
     def _publish(self, layers: list[dict], schema: StructType, batch_id: int | None = None) -> None:
         state = {
             "version": self._state["version"] + 1,
