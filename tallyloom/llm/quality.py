@@ -5,7 +5,7 @@ The resemblance is the importance weight of Xie et al., "Data Selection for Lang
 threshold, so that no verdict depends on chance or on the length of a text.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,6 +24,7 @@ SYMBOLS = b"#*$%&|<>"
 _UNCOUNTED = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 # Stands for the hash of any token that repeats the one before it, so that stammering shows whatever the word.
 _REPEAT = 1
+_STRIPES = 256
 _FIELDS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, log_ratio double"
 )
@@ -82,16 +83,32 @@ def _ngram_buckets(tokens: Words, buckets: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def _bucket_counts(documents: DataFrame, buckets: int) -> np.ndarray:
+    """Each task counts into one vector and sends it in stripes, each of which another task adds up as they come."""
+
+    def as_stripes(counts: np.ndarray) -> pa.RecordBatch:
+        filled = [stripe for stripe in range(_STRIPES) if counts[stripe::_STRIPES].any()]
+        values = [counts[stripe::_STRIPES].tobytes() for stripe in filled]
+        return pa.record_batch({"stripe": pa.array(filled, pa.int32()), "counts": pa.array(values, pa.binary())})
+
+    def added_up(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        counts = np.zeros(buckets, np.int64)
+        for batch in batches:
+            for stripe, values in zip(*batch.to_pydict().values()):
+                counts[stripe::_STRIPES] += np.frombuffer(values, np.int64)
+        return counts
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
         for batch in text_slices(batches):
             for found in _ngram_buckets(Words.of(batch["text"], WITH_PUNCTUATION, lower=False), buckets):
                 counts += np.bincount(found, minlength=buckets)
-        yield pa.record_batch({"bucket": np.flatnonzero(counts), "ngrams": counts[counts > 0]})
+        yield as_stripes(counts)
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield as_stripes(added_up(batches))
 
-    per_task = documents.select("text").mapInArrow(count, "bucket bigint, ngrams bigint")
-    bucket, ngrams = per_task.groupBy("bucket").sum("ngrams").toArrow().columns
-    return np.bincount(bucket.to_numpy(), ngrams.to_numpy(), buckets)
+    per_task = documents.select("text").mapInArrow(count, "stripe int, counts binary")
+    return added_up(per_task.repartition("stripe").mapInArrow(combine, per_task.schema).toArrow().to_batches())
 
 
 def _repeated_words(words: Words) -> np.ndarray:
