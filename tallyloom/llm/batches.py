@@ -1,5 +1,7 @@
 """Running array code over a column of texts, a bounded slice of them at a time."""
 
+import ctypes
+import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
@@ -54,11 +56,19 @@ def slices(offsets: np.ndarray, limit: int) -> list[slice]:
     return [slice(first, last) for first, last in pairwise([*firsts.tolist(), len(offsets) - 1])]
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses its Python workers, which would keep their peak for good."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with about ``slice_bytes`` of ``text``. No text is cut."""
     for batch in batches:
         for part in slices(joined_bytes(batch["text"])[1], slice_bytes):
             yield batch[part]
+        _release_memory()
 
 
 def text_function(
@@ -78,7 +88,9 @@ def text_function(
 
     def over_texts(*columns: pa.Array) -> pa.Array:
         parts = slices(joined_bytes(columns[0])[1], slice_bytes)
-        return pa.concat_arrays([as_struct(compute(*(column[part] for column in columns))) for part in parts])
+        results = [as_struct(compute(*(column[part] for column in columns))) for part in parts]
+        _release_memory()
+        return pa.concat_arrays(results)
 
     # Spark would otherwise compute the struct twice when a filter reads it too.
     return F.arrow_udf(over_texts, result_type).asNondeterministic()

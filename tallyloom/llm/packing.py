@@ -109,8 +109,8 @@ def _pack(
     tokenizer = None
     for number, batch in enumerate(text_slices(batches, matrix_bytes)):
         tokenizer = tokenizer or Tokenizer(ranks.value)
-        matrix = _matrix((TaskContext.get().partitionId() << 32) + number, batch, tokenizer, length)
-        yield from matrix.to_batches(max_chunksize=_TOKENS_SENT_AT_ONCE // length)
+        matrix_id = (TaskContext.get().partitionId() << 32) + number
+        yield from _matrix(matrix_id, batch, tokenizer, length).to_batches(_TOKENS_SENT_AT_ONCE // length)
 
 
 def _matrix(number: int, documents: pa.RecordBatch, tokenizer: Tokenizer, length: int) -> pa.Table:

@@ -56,7 +56,8 @@ def near_duplicate_groups(
     marked = materialize(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), marks))
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     distinct = materialize(marked.groupBy("fingerprint").agg(F.min(rank).alias("first")))
-    links = fingerprint_links(distinct.select("fingerprint"), max_distance)
+    # Unsaved, the links would be verified and merged in one stage, with two Python workers for every task.
+    links = materialize(fingerprint_links(distinct.select("fingerprint"), max_distance))
     labelled = materialize(label_components(distinct, "fingerprint", links, "group"))
     firsts = labelled.groupBy("group").agg(F.min("first").alias("first"))
     groups = join_lookup(labelled.drop("first"), firsts, ["group"]).drop("group")

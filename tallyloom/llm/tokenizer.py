@@ -9,7 +9,7 @@ import pyarrow as pa
 import regex
 import tiktoken
 
-from tallyloom.llm.batches import cut_bytes, joined_bytes, offsets_of
+from tallyloom.llm.batches import cut_bytes, joined_bytes, offsets_of, slices
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How vocabularies of this family cut a text into runs, before they merge the bytes within each run.
@@ -17,6 +17,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Merging takes time with the square of a run's length, so a longer run of characters is encoded in parts.
 MAX_RUN = 4096
 
+_ENCODED_AT_ONCE_BYTES = 4 << 20
 _BOUNDED_PATTERN = SPLIT_PATTERN.replace("+", f"{{1,{MAX_RUN}}}")
 # The first bytes of characters that cannot be white space.
 _STARTS_VISIBLE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
@@ -41,11 +42,20 @@ class Tokenizer:
         self._token_bytes[list(ranks.values())] = list(map(len, ranks))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of some valid UTF-8 texts, each followed by the ``end_id``, and the offset of each text's ids.
+        """The ids of one or more valid UTF-8 texts, each followed by the ``end_id``, and the offset of each text's ids.
 
         No token reaches back across a space that is followed by a visible character. The texts are cut into words
-        there, and each distinct word is encoded only once, which gives the same ids several times faster.
+        there, and each distinct word of a few MB is encoded only once, which gives the same ids faster.
         """
+        parts = [self._encode_slice(texts[part]) for part in slices(joined_bytes(texts)[1], _ENCODED_AT_ONCE_BYTES)]
+        ids, lengths = map(np.concatenate, zip(*parts))
+        return ids, offsets_of(lengths)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that some ids stand for, without its end."""
+        return self._encoding.decode(ids[ids != self.end_id].tolist())
+
+    def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = joined_bytes(texts)
         is_cut = _word_starts(data)
         is_cut[bounds] = True
@@ -53,11 +63,7 @@ class Tokenizer:
         words = cut_bytes(data, cuts).dictionary_encode()
         encoded = self._encode_words(words.dictionary).take(words.indices)
         offsets = encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
-        return np.insert(encoded.values.to_numpy(), offsets[1:], self.end_id), offsets + np.arange(len(offsets))
-
-    def decode(self, ids: np.ndarray) -> str:
-        """The text that some ids stand for, without its end."""
-        return self._encoding.decode(ids[ids != self.end_id].tolist())
+        return np.insert(encoded.values.to_numpy(), offsets[1:], self.end_id), np.diff(offsets) + 1
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Encode the words as one text, but for a fresh start at each that could merge with the one before."""
