@@ -13,7 +13,9 @@ LEAST_EXAMPLE_BYTES = 256
 _LEVELS_PER_HALVING = 8
 
 
-def labelled_examples(documents: DataFrame, labels: DataFrame, max_bytes_per_label: int) -> DataFrame:
+def labelled_examples(
+    documents: DataFrame, labels: DataFrame, max_bytes_per_label: int, count_copies: bool = False
+) -> DataFrame:
     """Distinct examples (``text``, ``label``, ``weight``) with at most ``max_bytes_per_label`` of text per label.
 
     ``documents`` has ``doc_id`` and ``text``, and ``labels`` has ``doc_id`` and one of a few integers as ``label``.
@@ -21,18 +23,21 @@ def labelled_examples(documents: DataFrame, labels: DataFrame, max_bytes_per_lab
     examples one stands for. The choice is made on hashes and sizes, so only the chosen texts are ever shuffled.
 
     Rows with a null id, text or label give no example, nor does a text that alone exceeds the bound. Copies of a
-    text give one example for each label that they have.
+    text give one example for each label that they have. With ``count_copies`` the weights stand for rows rather than
+    distinct texts, and a text's chance grows with its copies, so that no large group is missed. That is the threshold
+    sampling of Duffield, Lund and Thorup, "Learn More, Sample Less" (2005).
     """
     keyed = documents.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     size = F.greatest(F.octet_length("text"), F.lit(LEAST_EXAMPLE_BYTES)).alias("size")
     chance = (F.shiftrightunsigned("text_hash", 11) + 1) / 2**53
+    copies = (F.count("*") if count_copies else F.lit(1)).alias("copies")
     candidates = materialize(
         keyed.select("doc_id", "text_hash", size)
-        .join(labels.select("doc_id", "label").dropna(), "doc_id")
+        .join(labels.select("doc_id", "label").dropna().distinct(), "doc_id")
         .where(F.col("size") <= max_bytes_per_label)
         .groupBy("text_hash", "label")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("size").alias("size"))
-        .withColumn("level", F.floor(-_LEVELS_PER_HALVING * F.log2(chance)))
+        .agg(F.min("doc_id").alias("doc_id"), F.max("size").alias("size"), copies)
+        .withColumn("level", F.floor(-_LEVELS_PER_HALVING * F.log2(chance / F.col("copies"))))
     )
 
     least_level = F.lit(0)
@@ -45,7 +50,7 @@ def labelled_examples(documents: DataFrame, labels: DataFrame, max_bytes_per_lab
                 least_level = F.when(F.col("label") == label, row.level + 1).otherwise(least_level)
                 break
 
-    weight = F.pow(2.0, least_level / _LEVELS_PER_HALVING).alias("weight")
+    weight = F.greatest("copies", F.pow(2.0, least_level / _LEVELS_PER_HALVING)).alias("weight")
     chosen = candidates.where(F.col("level") >= least_level).select("doc_id", "text_hash", "label", weight)
     examples = keyed.join(F.broadcast(chosen), ["doc_id", "text_hash"]).select("text", "label", "weight")
     cores = documents.sparkSession.sparkContext.defaultParallelism

@@ -97,7 +97,8 @@ def quality_report(spark: SparkSession, data_dir: str, max_trusted_bytes: int =
     documents = read_corpus_table(spark, data_dir).select("doc_id", "text")
     good = read_corpus_table(spark, data_dir, "labels").where("quality = 1").selectExpr("doc_id", "quality as label")
     corpus = use_all_cores(documents)
-    judged = fit_quality(corpus, labelled_examples(documents, good, max_trusted_bytes)).judge(corpus)
+    trusted = labelled_examples(documents, good, max_trusted_bytes, count_copies=True)
+    judged = fit_quality(corpus, trusted, trusted_weight="weight").judge(corpus)
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *measures, "base_failed", "kept", "log_ratio")
 

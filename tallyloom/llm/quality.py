@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import run_sums, text_function, text_slices, with_fields
@@ -25,6 +25,8 @@ _UNCOUNTED = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 # Stands for the hash of any token that repeats the one before it, so that stammering shows whatever the word.
 _REPEAT = 1
 _STRIPES = 256
+# Weights are rounded to so many steps per unit. They then add up exactly, in whatever order the tasks finish.
+_WEIGHT_STEPS = 16
 _FIELDS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, log_ratio double"
 )
@@ -61,15 +63,29 @@ class QualityModel:
         return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= min_log_ratio)})
 
 
-def fit_quality(corpus: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, smoothing: float = 4.0) -> QualityModel:
+def fit_quality(
+    corpus: DataFrame,
+    trusted: DataFrame,
+    buckets: int = 1 << 16,
+    smoothing: float = 4.0,
+    trusted_weight: str | None = None,
+) -> QualityModel:
     """Count the unigrams and bigrams of every ``text`` of the raw ``corpus`` and of the ``trusted`` target.
 
     Tokens are words, in their own case, and runs of punctuation. Each task sends one count per bucket, and the model
     has ``buckets`` numbers whatever the corpus. The counts of the larger side are scaled to the smaller, and both
     get ``smoothing`` more, so a bucket that is rarely seen is neutral. Null texts count nothing and repeated rows
     count again. If either side has no tokens, all ratios are 0 and the plain rules decide alone.
+
+    If the target is a sample or holds each text once, ``trusted_weight`` names the column that tells how many rows
+    one stands for, null being none. Without it, a good text would look rare in the target just for having many copies
+    in the corpus. Only the proportions of the weights matter.
     """
-    counts = np.stack([_bucket_counts(side, buckets) for side in (trusted, corpus)])
+    weight = F.lit(1.0)
+    if trusted_weight:
+        trusted = trusted.where(F.col(trusted_weight) > 0)
+        weight = F.col(trusted_weight) / (trusted.agg(F.min(trusted_weight)).first()[0] or 1)
+    counts = np.stack([_bucket_counts(trusted, weight, buckets), _bucket_counts(corpus, F.lit(1.0), buckets)])
     totals = counts.sum(axis=1, keepdims=True)
     target, raw = counts * (totals.min() / np.maximum(totals, 1)) + smoothing
     return QualityModel(corpus.sparkSession.sparkContext.broadcast(np.log(target / raw)))
@@ -82,8 +98,11 @@ def _ngram_buckets(tokens: Words, buckets: int) -> tuple[np.ndarray, np.ndarray]
     return token % buckets, (pair_hashes(tokens.shifted(token), token) >> 32) % buckets
 
 
-def _bucket_counts(documents: DataFrame, buckets: int) -> np.ndarray:
-    """Each task counts into one vector and sends it in stripes, each of which another task adds up as they come."""
+def _bucket_counts(documents: DataFrame, weight: Column, buckets: int) -> np.ndarray:
+    """The n-grams per bucket, those of each ``text`` counting by its ``weight``.
+
+    Each task counts into one vector and sends it in stripes, each of which another task adds up as they come.
+    """
 
     def as_stripes(counts: np.ndarray) -> pa.RecordBatch:
         filled = [stripe for stripe in range(_STRIPES) if counts[stripe::_STRIPES].any()]
@@ -91,23 +110,26 @@ def _bucket_counts(documents: DataFrame, buckets: int) -> np.ndarray:
         return pa.record_batch({"stripe": pa.array(filled, pa.int32()), "counts": pa.array(values, pa.binary())})
 
     def added_up(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(buckets, np.int64)
+        counts = np.zeros(buckets)
         for batch in batches:
             for stripe, values in zip(*batch.to_pydict().values()):
-                counts[stripe::_STRIPES] += np.frombuffer(values, np.int64)
+                counts[stripe::_STRIPES] += np.frombuffer(values)
         return counts
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(buckets, np.int64)
+        counts = np.zeros(buckets)
         for batch in text_slices(batches):
-            for found in _ngram_buckets(Words.of(batch["text"], WITH_PUNCTUATION, lower=False), buckets):
-                counts += np.bincount(found, minlength=buckets)
+            tokens = Words.of(batch["text"], WITH_PUNCTUATION, lower=False)
+            weights = tokens.spread(np.round(batch["weight"].to_numpy() * _WEIGHT_STEPS) / _WEIGHT_STEPS)
+            for found in _ngram_buckets(tokens, buckets):
+                counts += np.bincount(found, weights, buckets)
         yield as_stripes(counts)
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield as_stripes(added_up(batches))
 
-    per_task = documents.select("text").mapInArrow(count, "stripe int, counts binary")
+    weighted = documents.select("text", weight.cast("double").alias("weight"))
+    per_task = weighted.mapInArrow(count, "stripe int, counts binary")
     return added_up(per_task.repartition("stripe").mapInArrow(combine, per_task.schema).toArrow().to_batches())
 
 

@@ -2,6 +2,9 @@ import math
 import random
 from collections import Counter
 
+import pytest
+
+from tallyloom.llm.examples import labelled_examples
 from tallyloom.llm.quality import fit_quality
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import frame, odd_rows, prose, spaced_words, with_clashing_columns
@@ -49,6 +52,24 @@ def test_junk_that_passes_the_plain_rules_is_rejected_and_new_prose_is_kept(spar
     assert_same_rows(judged.select("doc_id", "base_failed", "kept"), [(n, False, n >= len(junk)) for n in range(460)])
 
 
+def test_a_weight_counts_like_repeated_rows(spark):
+    corpus = frame(spark, ["good", "fine", "bad", "bad", "bad", "bad"])
+    rows = [("good", 0.003), ("fine", 0.001), ("bad", 0.0), ("bad", None)]
+    weighted = fit_quality(corpus, spark.createDataFrame(rows, "text string, share double"), trusted_weight="share")
+    repeated = fit_quality(corpus, frame(spark, ["good", "good", "good", "fine"]))
+    assert weighted.log_ratios.value.tolist() == repeated.log_ratios.value.tolist()
+
+
+def test_a_good_text_is_kept_although_its_copies_are_a_third_of_the_corpus(spark):
+    chance = random.Random(14)
+    corpus = frame(spark, [prose(chance, 100)] * 300 + [prose(chance, 100) for _ in range(600)])
+    labels = spark.range(0, 900, 2).selectExpr("id AS doc_id", "1 AS label")
+    trusted = labelled_examples(corpus, labels.union(labels), 100_000, count_copies=True)
+    weights = sorted(row.weight for row in trusted.collect())
+    assert len(weights) < 300 and weights[-1] == 150 and sum(weights) == pytest.approx(450, rel=0.15)
+    assert fit_quality(corpus, trusted, trusted_weight="weight").judge(corpus).where("not kept").count() == 0
+
+
 def test_odd_rows_and_clashing_columns(odd):
     documents = with_clashing_columns(odd, "n_words", "kept", "log_ratio", "bucket")
     judged = fit_quality(documents, documents).judge(documents).select("doc_id", "bucket", *MEASURES, "log_ratio")
