@@ -5,12 +5,13 @@ by at most one bit. With a wildcard on that bit the two segments are equal, so a
 
 Copies cost nothing extra, as only distinct fingerprints are searched. The variants are those of distinct segments, so
 that no more than two share a signature, however large a group of near copies is. The fingerprints behind two
-segments are verified in blocks, of which only a spanning forest leaves the task.
+segments are verified in blocks, of which only a spanning forest leaves the task. Where thousands of fingerprints share
+a segment, they are cut into longer segments instead, so that the comparisons per fingerprint stay bounded.
 """
 
 from collections.abc import Iterator
-from functools import partial
-from itertools import pairwise, repeat
+from functools import partial, reduce
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from tallyloom.llm.batches import offsets_of, ranges, run_sums, slices, spare_na
 from tallyloom.operators.graph import contract, label_components
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.running import running, total
-from tallyloom.workspace import before_fan_out, materialize
+from tallyloom.workspace import before_fan_out, materialize, materialize_and_measure
 
 BITS = 64
 SHINGLE_WORDS = 3
@@ -30,6 +31,11 @@ MAX_DISTANCE = 3
 HASH_SEED = 42
 
 _COMPARISONS_AT_ONCE = 1 << 19
+# A segment is crowded if its fingerprints fill more blocks than this.
+_BLOCKS_IN_CROWD = 8
+_SEGMENT = ["mask", "bits"]
+# What each bit adds to a signed long.
+_BIT_VALUES = [1 << bit for bit in range(BITS - 1)] + [-1 << (BITS - 1)]
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -87,44 +93,81 @@ def drop_near_duplicates(
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = 512) -> DataFrame:
     """Edges that connect exactly those distinct ``fingerprint`` values which steps of ``max_distance`` bits connect."""
+    candidates = candidate_blocks(fingerprints, max_distance, block_size)
+    return candidates.mapInArrow(partial(_verify, max_distance), "node long, component long")
+
+
+def candidate_blocks(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = 512) -> DataFrame:
+    """Pairs of blocks, ``members`` and ``others``, such that any two fingerprints within ``max_distance`` meet in one.
+
+    A segment is the ``bits`` of a fingerprint under a ``mask``. Two crowded segments are never paired. Their members
+    are indexed again under ``max_distance`` wider masks, which share out the remaining bits: close fingerprints that
+    differ by at most one bit under a mask also do so under one of the wider ones.
+    """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"The distance must be from 0 to {BITS - 1} bits.")
-    count = max_distance // 2 + 1
-    spans = list(pairwise(BITS * cut // count for cut in range(count + 1)))
-    segment = ["low", "high", "bits"]
-
-    def cut_out(low: int, high: int) -> Column:
-        mask = F.shiftleft(F.shiftrightunsigned(F.lit(-1).cast("long"), BITS - high + low), low)
-        return F.struct(F.lit(low), F.lit(high), F.col("fingerprint").bitwiseAND(mask))
-
-    members = fingerprints.select("fingerprint", F.inline(F.array(*(cut_out(*span) for span in spans))).alias(*segment))
-    placed = running(members, segment, ["fingerprint"], before={"place": total(F.lit(1))})
-    blocks = placed.groupBy(*segment, F.expr(f"place div {block_size}").alias("block"))
-    blocks = materialize(blocks.agg(F.collect_list("fingerprint").alias("members")))
-    segments = blocks.groupBy(*segment).agg(F.max("block").alias("last"), F.sum(F.size("members")).alias("size"))
-    segments = materialize(before_fan_out(segments, *segment))
-
-    equal = segments.where("size > 1").selectExpr("low", "bits", "last", "bits as other_bits", "last as other_last")
-    candidates = equal.unionByName(_one_bit_apart(segments))
-    candidates = candidates.withColumn("block", F.explode(F.sequence(F.lit(0), "last")))
+    # With fewer bits left, the wider masks would multiply a segment's members by more than they divide them.
+    worth_widening = F.bit_count(F.bitwise_not("mask")) >= max_distance * max_distance.bit_length()
+    crowded = (F.col("last") >= _BLOCKS_IN_CROWD) & worth_widening
+    crowded_masks = F.collect_set(F.when(F.col("crowded"), F.col("mask")))
+
+    pending = fingerprints.select("fingerprint", F.lit(0).alias("mask"))
+    masks, parts, paired = [0], max_distance // 2 + 1, []
+    while masks:
+        wider = F.create_map(*chain.from_iterable((F.lit(mask), F.lit(_wider_masks(mask, parts))) for mask in masks))
+        masked = pending.withColumn("mask", F.explode(wider.cast("map<bigint, array<bigint>>")[F.col("mask")]))
+        blocks = materialize(_in_blocks(masked, block_size))
+        segments = blocks.groupBy(*_SEGMENT).agg(F.max("block").alias("last"), F.sum(F.size("members")).alias("size"))
+        segments = before_fan_out(segments.withColumn("crowded", crowded), *_SEGMENT)
+        segments, masks = materialize_and_measure(segments, crowded_masks)
+        paired.append(_paired_blocks(blocks, segments))
+        if masks:
+            crowds = join_lookup(blocks, segments.where("crowded").select(_SEGMENT), _SEGMENT)
+            pending, parts = crowds.select(F.explode("members").alias("fingerprint"), "mask"), max_distance
+    return reduce(DataFrame.union, paired)
+
+
+def _wider_masks(mask: int, parts: int) -> list[int]:
+    """The mask, a signed long, joined with each of so many equal ``parts`` of the bits that it lacks."""
+    lacking = [value for value in _BIT_VALUES if not mask & value]
+    cuts = (len(lacking) * part // parts for part in range(parts + 1))
+    return [mask + sum(lacking[start:end]) for start, end in pairwise(cuts)]
+
+
+def _in_blocks(masked: DataFrame, block_size: int) -> DataFrame:
+    """Gather the fingerprints of each segment into numbered blocks of ``members``."""
+    members = masked.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    placed = running(members, _SEGMENT, ["fingerprint"], before={"place": total(F.lit(1))})
+    blocks = placed.groupBy(*_SEGMENT, F.expr(f"place div {block_size}").alias("block"))
+    return blocks.agg(F.collect_list("fingerprint").alias("members"))
+
+
+def _paired_blocks(blocks: DataFrame, segments: DataFrame) -> DataFrame:
+    """Pair the blocks of segments that are equal or one bit apart, unless both segments are crowded."""
+    equal = segments.where("size > 1 and not crowded")
+    equal = equal.selectExpr(*_SEGMENT, "last", "bits as other_bits", "last as other_last")
     least_other = F.when(F.col("bits") == F.col("other_bits"), F.col("block")).otherwise(0)
-    blocks = blocks.drop("high")
-    compared = (
-        candidates.join(blocks, ["low", "bits", "block"])
+    return (
+        equal.unionByName(_one_bit_apart(segments))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), "last")))
+        .join(blocks, [*_SEGMENT, "block"])
         .withColumn("other_block", F.explode(F.sequence(least_other, "other_last")))
-        .join(blocks.toDF("low", "other_bits", "other_block", "others"), ["low", "other_bits", "other_block"])
+        .join(blocks.toDF("mask", "other_bits", "other_block", "others"), ["mask", "other_bits", "other_block"])
+        .select("members", "others")
     )
-    return compared.select("members", "others").mapInArrow(partial(_verify, max_distance), "node long, component long")
 
 
 def _one_bit_apart(segments: DataFrame) -> DataFrame:
     """Join the segments that have a 0 under a wildcard to those that have a 1 there and are otherwise equal."""
-    variants = segments.withColumn("wildcard", F.explode(F.sequence("low", F.col("high") - 1)))
+    variants = segments.withColumn("wildcard", F.explode(F.sequence(F.lit(0), F.lit(BITS - 1))))
+    variants = variants.where(F.getbit("mask", "wildcard") == 1)
     hidden = F.getbit("bits", "wildcard") == 1
-    zeros = variants.where(~hidden).select("wildcard", "bits", "low", "last")
-    ones = variants.where(hidden).selectExpr("wildcard", "bits ^ shiftleft(1L, wildcard) as bits", "last as other_last")
-    pairs = zeros.join(ones.hint("merge"), ["bits", "wildcard"])
-    return pairs.selectExpr("low", "bits", "last", "bits | shiftleft(1L, wildcard) as other_bits", "other_last")
+    zeros = variants.where(~hidden).select("wildcard", *_SEGMENT, "last", "crowded")
+    ones = variants.where(hidden).selectExpr(
+        "wildcard", "mask", "bits ^ shiftleft(1L, wildcard) as bits", "last as other_last", "crowded as other_crowded"
+    )
+    pairs = zeros.join(ones.hint("merge"), ["bits", "wildcard", "mask"]).where("not (crowded and other_crowded)")
+    return pairs.selectExpr(*_SEGMENT, "last", "bits | shiftleft(1L, wildcard) as other_bits", "other_last")
 
 
 def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,11 +1,19 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tallyloom.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_links, near_duplicate_groups
+from tallyloom.llm.simhash import (
+    candidate_blocks,
+    drop_near_duplicates,
+    fingerprint,
+    fingerprint_links,
+    near_duplicate_groups,
+)
 from tests.helpers import assert_same_rows, least_connected
 from tests.llm.corpus import frame, lower_ascii, odd_rows, prose, spaced_words, with_clashing_columns
 
@@ -49,6 +57,26 @@ def test_a_dense_group_gives_one_spanning_tree_per_segment_rather_than_its_pairs
     assert len(links) == 2 * 511 and set(least_connected(links).values()) == {0}
 
 
+def test_crowded_segments_lose_no_close_pair_and_compare_few_others(spark):
+    chance = np.random.default_rng(15)
+    # Two crowded upper halves that are one bit apart, and a rare one next to them.
+    uppers = np.repeat([-1 << 32, -2 << 32, -3 << 32], [6000, 6000, 100])
+    lowers = chance.choice(chance.integers(0, 1 << 32, 3000), len(uppers))
+    flipped = np.bitwise_or.reduce(1 << chance.integers(0, 48, (2, len(uppers)))) % (1 << 32)
+    marks = np.unique(uppers | lowers ^ flipped)
+
+    def close_pairs(members, others):
+        rows, columns = np.nonzero(np.bitwise_count((members[:, None] ^ others).view(np.uint64)) <= 3)
+        return {frozenset(pair) for pair in zip(members[rows], others[columns]) if pair[0] != pair[1]}
+
+    expected = set().union(*(close_pairs(part, marks) for part in np.array_split(marks, 50)))
+    blocks = candidate_blocks(spark.createDataFrame(pa.table({"fingerprint": marks}))).collect()
+    assert len(expected) > 1000
+    assert set().union(*(close_pairs(*map(np.array, pair)) for pair in blocks)) == expected
+    rare_with_crowd = 100 * 6000
+    assert sum(len(members) * len(others) for members, others in blocks) < len(marks) ** 2 / 100 + rare_with_crowd
+
+
 def test_copies_and_near_copies_form_groups(spark):
     chance, texts = random.Random(11), []
     for _ in range(20):
