@@ -49,6 +49,7 @@ NOTICES = (
     Notice("mit", "under the mit license", 2),
     Notice("mit", "permission is hereby granted free of charge", 4),
     Notice("mpl", "mozilla public license", 2),
+    Notice("mpl", "under the mpl license", 1),
 )
 
 _FIELDS = (

@@ -72,3 +72,9 @@ def test_no_documents_or_no_notices(spark, empty):
 def test_a_phrase_must_leave_room_for_its_seeds(empty):
     with pytest.raises(ValueError, match="longer"):
         find_notices(empty, [Notice("short", "ab", 2)])
+
+
+def test_a_licence_whose_name_is_close_to_another_keeps_its_own_label(spark):
+    texts = ["Under the MPL license.", "Under the MPL licence.", "Under the MIT licence."]
+    found = find_notices(frame(spark, texts)).selectExpr("doc_id", "explode(notices.label)")
+    assert sorted(map(tuple, found.collect())) == [(0, "mpl"), (1, "mpl"), (2, "mit")]
