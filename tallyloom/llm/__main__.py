@@ -8,12 +8,15 @@ JOBS = (
     jobs.toxicity_scores,
     jobs.chat_examples,
     jobs.source_mix,
+    jobs.mixed_documents,
     jobs.near_duplicates,
     jobs.quality_report,
     jobs.contamination_report,
+    jobs.decontaminated_texts,
     jobs.language_model_scores,
     jobs.packed_sequences,
     jobs.shard_manifest,
+    jobs.shuffled_shards,
 )
 
 if __name__ == "__main__":

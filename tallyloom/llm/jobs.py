@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.chat import format_conversations
-from tallyloom.llm.decontamination import find_contamination
+from tallyloom.llm.decontamination import find_contamination, without_spans
 from tallyloom.llm.examples import labelled_examples
 from tallyloom.llm.language_model import fit_language_model
 from tallyloom.llm.licenses import find_notices
-from tallyloom.llm.mixing import plan_mix
+from tallyloom.llm.mixing import apply_mix, plan_mix
 from tallyloom.llm.packing import SEQUENCE_LENGTH, pack_documents
 from tallyloom.llm.quality import fit_quality
-from tallyloom.llm.sharding import shuffle_into_shards
+from tallyloom.llm.sharding import shuffle_into_shards, write_shards
 from tallyloom.llm.simhash import near_duplicate_groups
 from tallyloom.llm.tokenizer import read_ranks
 from tallyloom.llm.toxicity import ToxicityModel, fit_toxicity
@@ -86,6 +86,12 @@ def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies as taken", "source", "copies")
 
 
+def mixed_documents(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Return the mix itself: each document as often as ``source_mix`` takes it."""
+    documents = read_corpus_table(spark, data_dir)
+    return apply_mix(documents, plan_mix(documents, SOURCE_WEIGHTS, seed=seed))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash in hexadecimal, and the least id among its direct and indirect near copies."""
     groups = near_duplicate_groups(use_all_cores(read_corpus_table(spark, data_dir).select("doc_id", "text")))
@@ -116,6 +122,13 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def decontaminated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the passages of the benchmark out of every text, and list the ``spans`` of the original that went."""
+    documents = use_all_cores(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+    found = find_contamination(documents, read_corpus_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", without_spans(F.col("text"), F.col("spans")).alias("text"), "spans")
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a language model on four fifths of the documents, and give the log10 probability of every document."""
     documents = read_corpus_table(spark, data_dir).select("doc_id", "text")
@@ -155,3 +168,13 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 8, seed: in
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def shuffled_shards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = 8, seed: int = 0
+) -> DataFrame:
+    """Write the shuffled documents into the new table ``shuffled_shards``, a folder per shard, and return it."""
+    sharded = shuffle_into_shards(read_corpus_table(spark, data_dir), shards, seed)
+    folder = f"{output_folder(spark, output_dir)}/shuffled_shards"
+    write_shards(sharded, folder)
+    return spark.read.schema(sharded.schema).parquet(folder)
