@@ -3,6 +3,9 @@
 The method is that of Gustedt, "Efficient Sampling of Random Permutations" (2008). How many rows a uniform shuffle
 sends from each partition to each shard follows a hypergeometric law, so that matrix is drawn first. Each partition
 permutes its rows and deals them out by it, and after a single exchange each shard permutes what it received.
+
+Where partitions times shards would make too large a matrix, the rows are shuffled into fewer, longer runs, and the
+shards are cut from those. Any cut of a uniform order is uniform, so no task has to take on more for that.
 """
 
 import json
@@ -34,8 +37,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     No value is looked at, so nulls, long texts, ties, repeated rows and hot keys are rows like any other. No rows give
     no rows. All columns pass through, except that the two results replace their namesakes.
     """
-    if not 0 < shards <= MAX_MATRIX_CELLS:
-        raise ValueError(f"The number of shards must be from 1 to {MAX_MATRIX_CELLS}.")
+    if shards < 1:
+        raise ValueError("There must be at least one shard.")
     position, piece = spare_name(), spare_name()
 
     def lot(draw: int) -> Column:
@@ -45,21 +48,21 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
         counts = dict(source.groupBy(key).count().collect())
         return np.array([counts.get(number, 0) for number in range(max(counts, default=0) + 1)])
 
-    numbered = rows.coalesce(MAX_MATRIX_CELLS // shards).withColumn(position, F.monotonically_increasing_id())
+    numbered = rows.coalesce(MAX_MATRIX_CELLS).withColumn(position, F.monotonically_increasing_id())
     permuted = materialize(numbered.sortWithinPartitions(lot(0)).withColumn(position, F.monotonically_increasing_id()))
     partition, place = F.shiftright(position, _PLACE_BITS), F.col(position) % (1 << _PLACE_BITS)
-    matrix = communication_matrix(counts_by(partition, permuted), shards, seed)
+    sizes = counts_by(partition, permuted)
+    runs = min(shards, MAX_MATRIX_CELLS // len(sizes))
 
-    ends, shard = _literal(matrix.cumsum(axis=1).ravel()), F.col("shard")
-    served = count_leading(shards, lambda earlier: F.get(ends, (partition * shards + earlier).cast("int")) <= place)
-    dealt = permuted.withColumn("shard", served)
+    ends = _literal(communication_matrix(sizes, runs, seed).cumsum(axis=1).ravel())
+    run = count_leading(runs, lambda earlier: F.get(ends, (partition * runs + earlier).cast("int")) <= place)
+    slices = math.ceil(_SLICES_PER_TASK * task_count(rows.sparkSession) / runs)
+    dealt = permuted.withColumn(piece, (run * slices + F.pmod(lot(1), slices)).cast("int"))
 
-    slices = math.ceil(_SLICES_PER_TASK * task_count(rows.sparkSession) / shards)
-    dealt = dealt.withColumn(piece, (shard * slices + F.pmod(lot(1), slices)).cast("int"))
     first_row = F.get(_literal(offsets_of(counts_by(F.col(piece), dealt))), F.col(piece))
-    first_slot = first_row - F.get(_literal(offsets_of(matrix.sum(axis=0))), shard)
     within = F.row_number().over(Window.partitionBy(piece).orderBy(lot(2), position)) - 1
-    return dealt.withColumn("slot", first_slot + within).drop(position, piece)
+    ordered = dealt.withColumn(position, first_row + within)
+    return ordered.withColumns(_shard_and_slot(position, int(sizes.sum()), shards)).drop(position, piece)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -95,6 +98,13 @@ def _hypergeometric(urn: np.ndarray, wanted: int, random: np.random.Generator) -
     return drawn
 
 
+def _shard_and_slot(position: str, row_count: int, shards: int) -> dict[str, Column]:
+    """Cut the positions from 0 up to ``row_count`` into consecutive shards, the first few of which get one row more."""
+    each, extra = divmod(row_count, shards)
+    shard = F.expr(f"greatest({position} div {each + 1}, ({position} - {extra}) div {max(each, 1)})")
+    return {"shard": shard.cast("int"), "slot": F.col(position) - shard * each - F.least(shard, F.lit(extra))}
+
+
 def _literal(values: np.ndarray) -> Column:
     """An array of longs as one constant of the plan, rather than one expression per element."""
     return F.from_json(F.lit(json.dumps(values.tolist())), "array<bigint>")

@@ -7,6 +7,7 @@ import pytest
 
 from tallyloom.llm import sharding
 from tallyloom.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
+from tallyloom.workspace import materialize
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import odd_rows, with_clashing_columns
 
@@ -50,6 +51,18 @@ def test_partitions_are_merged_to_keep_the_matrix_small(spark, monkeypatch):
     assert_same_rows(shuffle_into_shards(spark.range(0, 50, 1, 20), 8).drop("id"), all_places(50, 8))
 
 
+@pytest.mark.parametrize("shards", [7, 64, 5000])
+def test_many_shards_cost_no_parallelism(spark, monkeypatch, shards):
+    monkeypatch.setattr(sharding, "MAX_MATRIX_CELLS", 64)
+    rows, saved = spark.range(0, 4003, 1, 20), []
+    monkeypatch.setattr(sharding, "materialize", lambda frame: saved.append(materialize(frame)) or saved[-1])
+    placed = np.array(shuffle_into_shards(rows, shards).orderBy("id").collect())
+    assert [frame.rdd.getNumPartitions() for frame in saved] == [20]
+    assert sorted(map(tuple, placed[:, 1:].tolist())) == sorted(all_places(4003, shards))
+    assert abs(np.corrcoef(placed[:, 0], placed[:, 1])[0, 1]) < 0.06
+    assert abs(np.corrcoef(placed[1:, 1], placed[:-1, 1])[0, 1]) < 0.06
+
+
 def test_shards_are_written_in_order_of_slot(spark, tmp_path):
     write_shards(shuffle_into_shards(spark.range(100), 3), str(tmp_path / "shards"))
     slots = [pq.read_table(path)["slot"].to_pylist() for path in (tmp_path / "shards" / "shard=0").glob("*.parquet")]
