@@ -29,13 +29,16 @@ class Notice(NamedTuple):
 
 
 # The customary wording of common licences. A short phrase allows few edits, or ordinary words would match it.
+# Abbreviations that lie one letter apart are all listed, so that none is taken for a misspelling of another.
 NOTICES = (
     Notice("agpl", "gnu affero general public license", 3),
+    Notice("agpl", "under the agpl license", 1),
     Notice("all-rights-reserved", "all rights reserved", 2),
     Notice("apache-1", "apache license version 1", 0),
     Notice("apache-2", "apache license version 2", 2),
     Notice("bsd", "redistribution and use in source and binary forms", 4),
     Notice("bsd", "under the bsd license", 1),
+    Notice("bsl", "under the bsl license", 1),
     Notice("cc-by", "cc by 4 0", 0),
     Notice("cc-by-nc", "cc by nc", 0),
     Notice("cc-by-nc", "under cc by nc", 1),
@@ -44,8 +47,13 @@ NOTICES = (
     Notice("cc-by-sa", "cc by sa", 0),
     Notice("cc-by-sa", "creative commons attribution sharealike", 3),
     Notice("cc0", "cc0 1 0 universal", 1),
+    Notice("epl", "eclipse public license", 2),
+    Notice("epl", "under the epl license", 1),
     Notice("gpl", "gnu general public license", 2),
+    Notice("gpl", "under the gpl license", 1),
+    Notice("isc", "under the isc license", 1),
     Notice("lgpl", "gnu lesser general public license", 3),
+    Notice("lgpl", "under the lgpl license", 1),
     Notice("mit", "under the mit license", 2),
     Notice("mit", "permission is hereby granted free of charge", 4),
     Notice("mpl", "mozilla public license", 2),

@@ -78,3 +78,10 @@ def test_a_licence_whose_name_is_close_to_another_keeps_its_own_label(spark):
     texts = ["Under the MPL license.", "Under the MPL licence.", "Under the MIT licence."]
     found = find_notices(frame(spark, texts)).selectExpr("doc_id", "explode(notices.label)")
     assert sorted(map(tuple, found.collect())) == [(0, "mpl"), (1, "mpl"), (2, "mit")]
+
+
+def test_no_well_known_abbreviation_is_read_as_a_misspelling_of_another(spark):
+    names = ["agpl", "bsd", "bsl", "epl", "gpl", "isc", "lgpl", "mit", "mpl"]
+    texts = [f"Released under the {name.upper()} {word}." for name in names for word in ("license", "licence")]
+    found = find_notices(frame(spark, texts)).selectExpr("doc_id", "explode(notices.label)")
+    assert_same_rows(found, [(number, names[number // 2]) for number in range(len(texts))])
