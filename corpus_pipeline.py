@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom import storage
 from tallyloom.llm.decontamination import find_contamination
 from tallyloom.llm.jobs import SOURCE_WEIGHTS, read_corpus_table, toxicity_model
 from tallyloom.llm.mixing import apply_mix, plan_mix
@@ -52,16 +53,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def _stages_done(spark: SparkSession, folder: str) -> int:
+    """The number, from 1, of the last stage whose table in ``folder`` Spark has marked as complete; else 0."""
+    finished = (storage.exists(spark, f"{folder}/{name}/_SUCCESS") for name, _ in STAGES)
+    return max((number for number, is_finished in enumerate(finished, 1) if is_finished), default=0)
+
+
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume_dir: str | None = None) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``, and return the packed sequences.
 
     Each stage's result is written to a new Parquet table under ``output_dir``, by default a fresh folder in the
     cluster's shared one, and the next stage reads that table. A lost executor thus costs part of one stage at most.
+    If a whole run was stopped, give its folder as ``resume_dir``: the new run goes on after the last stage that was
+    finished there, and changes nothing in that folder. The tables in ``sf_dir`` must still be the same.
+
     Nulls, empty texts, repeated rows and empty tables fare as each operator describes. Every stage but the last
     returns exactly the columns that it was given, whatever their names.
     """
-    folder, docs = output_folder(spark, output_dir), read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
+    folder, done = output_folder(spark, output_dir), _stages_done(spark, resume_dir) if resume_dir else 0
+    docs = spark.read.parquet(f"{resume_dir}/{STAGES[done - 1][0]}") if done else read_corpus_table(spark, sf_dir)
+    for name, stage in STAGES[done:]:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")

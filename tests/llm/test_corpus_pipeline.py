@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from tests.helpers import assert_same_rows
 from tests.llm.corpus import frame, odd_rows, prose, with_clashing_columns
 
 CLEAN, TOXIC, COPIES, QUOTING = range(100, 300), range(300, 360), range(400, 410), 500
@@ -49,6 +50,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tables, tmp_path):
     assert Counter(row.doc_ids for row in starts.collect()) == mixed
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tables, tmp_path):
+    stopped, resumed = tmp_path / "stopped", tmp_path / "resumed"
+    frame(spark, [(7, "kept twice"), (7, "kept twice"), (8, "kept")]).write.parquet(str(stopped / "source_mixing"))
+    (stopped / "token_packing").mkdir()
+    # Made up: the remains of a write that was cut off.
+    (stopped / "token_packing" / "part-0.parquet").write_bytes(b"PAR1")
+    before = sorted(stopped.rglob("*"))
+    packed = corpus_pipeline.run(spark, store(tmp_path, **tables), str(resumed), resume_dir=str(stopped))
+    assert_same_rows(packed.selectExpr("explode(doc_ids)"), [(7,), (7,), (8,)])
+    assert [path.name for path in resumed.iterdir()] == ["token_packing"] and sorted(stopped.rglob("*")) == before
+
+
 def test_empty_tables_give_no_sequences(spark, tables, tmp_path):
     emptied = {name: rows.limit(0) for name, rows in tables.items()}
     assert corpus_pipeline.run(spark, store(tmp_path, **emptied)).collect() == []
