@@ -84,7 +84,7 @@ def drop_near_duplicates(
     kept = near_duplicate_groups(documents, shingle_words, max_distance).where("is_kept")
     kept = kept.select(F.struct("doc_id", "text_hash").alias(identity))
     keyed = documents.withColumn(identity, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    others = F.to_json(F.struct(*(f"`{name}`" for name in documents.columns if name != "text")))
+    others = F.to_json(F.struct("*").dropFields("text"))
     numbered = keyed.withColumn(repeat_number, F.row_number().over(Window.partitionBy(identity).orderBy(others)))
     # Spark applies this filter before the shuffle too, so a row that is repeated very often is no hot key.
     once = numbered.where(F.col(repeat_number) == 1)

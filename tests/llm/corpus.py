@@ -54,5 +54,5 @@ def frame(spark, rows, partitions=3):
 
 
 def with_clashing_columns(rows, *names):
-    """Add text columns with the given names, and one whose name needs quoting."""
-    return rows.selectExpr("*", *(f"'extra' AS `{name}`" for name in (*names, "a.b c")))
+    """Add text columns with the given names, and two whose names need quoting."""
+    return rows.selectExpr("*", *(f"'extra' AS `{name}`" for name in (*names, "a.b c", "d``e")))
