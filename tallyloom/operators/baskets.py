@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numbers import ratio, sum_or_zero
 from tallyloom.functions.text import ITEM_LABEL_END, item_label
 from tallyloom.operators.catalogue import canonical_skus
-from tallyloom.operators.joins import join_lookup
+from tallyloom.operators.joins import Lookup, join_lookup
 from tallyloom.operators.keyed import top_per_key
 from tallyloom.operators.reshape import spread_items
 from tallyloom.operators.statistics import histogram, summarize
@@ -29,14 +29,18 @@ def most_ordered_first() -> list[Column]:
 
 
 def order_items(lines: DataFrame, products: DataFrame, code: str = "mat_no") -> DataFrame:
-    """The ``quantity`` per order, canonical SKU and description. A SKU that the master cannot describe drops out."""
-    return (
-        lines.where(F.col("order_no").isNotNull())
-        .select("order_no", F.col(code).alias("code"), "quantity")
-        .transform(join_lookup, canonical_skus(products), ["code"])
-        .groupBy(*ITEM_KEY)
-        .agg(sum_or_zero(F.col("quantity") * F.col("copies")).alias("quantity"))
-    )
+    """The ``quantity`` per order, canonical SKU and description. A SKU that the master cannot describe drops out.
+
+    Where the master can be broadcast, an order's codes are brought together before they get their descriptions.
+    Those then pass through no shuffle on their way into a basket.
+    """
+    catalogue = Lookup.of(canonical_skus(products))
+    ordered = lines.where(F.col("order_no").isNotNull()).select("order_no", F.col(code).alias("code"), "quantity")
+    if catalogue.small:
+        per_code = join_lookup(ordered, catalogue, ["code"], "left_semi").groupBy("order_no", "code")
+        ordered = per_code.agg(F.sum("quantity").alias("quantity")).repartition("order_no")
+    per_item = join_lookup(ordered, catalogue, ["code"]).groupBy(*ITEM_KEY)
+    return per_item.agg(sum_or_zero(F.col("quantity") * F.col("copies")).alias("quantity"))
 
 
 def baskets_of(items: DataFrame) -> DataFrame:

@@ -60,6 +60,12 @@ def test_baskets_are_counted_without_sorting_them(spark, sample_dir, plan_of):
     assert "Sort" not in plan_of(basket_counts(baskets_of(items)))
 
 
+def test_lines_get_their_descriptions_after_their_last_shuffle(spark, sample_dir, plan_of):
+    items = order_items(*(read_table(spark, sample_dir, name) for name in ("order_data", "product_master")))
+    last_step_first = re.findall(r"\b(Exchange|BroadcastHashJoin Inner)\b.*\([0-9]+\)\n", plan_of(baskets_of(items)))
+    assert last_step_first == ["BroadcastHashJoin Inner", "Exchange", "Exchange"]
+
+
 def test_monthly_rankings_are_cut_before_their_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(baskets.top_baskets_by_month(spark, sample_dir))
 
