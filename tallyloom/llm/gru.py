@@ -15,10 +15,12 @@ END = 0
 
 Weights = dict[str, np.ndarray]
 
-_SCORED_AT_ONCE = 8192
+_SCORED_AT_ONCE = 16384
 _MAX_LANES = 256
 # A short stream gets fewer lanes, so that it still yields this many updates.
 _MIN_UPDATES = 128
+# Single precision holds the exponentials of logits up to this size, and their sum.
+_SAFE_LOGIT = 80
 
 
 def initial_weights(chances: np.ndarray, classes: int, hidden: int, seed: int) -> Weights:
@@ -42,21 +44,28 @@ def initial_weights(chances: np.ndarray, classes: int, hidden: int, seed: int) -
 
 
 class Window:
-    """The forward pass over some steps: ``log_chances`` of the targets, and the ``state`` to carry on."""
+    """The forward pass over some steps: ``log_chances`` of the targets, and the ``state`` to carry on.
+
+    What a symbol feeds into the gates does not depend on the state, so it is computed once per distinct symbol.
+    """
 
     def __init__(self, weights: Weights, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray):
-        self._weights, self._inputs = weights, inputs
-        self._embedded = weights["embedding"].take(inputs, axis=0)
-        self._steps = []
-        bias = np.repeat(weights["bias"], len(state), axis=1)
+        occurs = np.bincount(inputs.ravel()) > 0
+        self._symbols, self._inputs = np.flatnonzero(occurs), (np.cumsum(occurs) - 1).take(inputs)
+        self._weights, self._embedded, self._steps = weights, weights["embedding"].take(self._symbols, axis=0), []
+        feeds = self._embedded @ weights["input"] + weights["bias"]
         features = np.ones((*inputs.shape, state.shape[1] + 1), state.dtype)
         state = state.copy()
-        for step, embedded in enumerate(self._embedded):
-            state[inputs[step] == END] = 0
-            fed, recalled = embedded @ weights["input"] + bias, state @ weights["recurrent"]
-            update, reset = gates = 0.5 + 0.5 * np.tanh(0.5 * (fed[:2] + recalled[:2]))
-            candidate = np.tanh(fed[2] + reset * recalled[2])
-            self._steps.append((state, gates, candidate, recalled[2]))
+        for step, is_end in enumerate(inputs == END):
+            (cleared,) = is_end.nonzero()
+            state[cleared] = 0
+            fed, recalled = feeds.take(self._inputs[step], axis=1), state @ weights["recurrent"]
+            gates, (update, reset, candidate) = fed[:2], fed
+            gates += recalled[:2]
+            _squash(gates)
+            candidate += reset * recalled[2]
+            np.tanh(candidate, out=candidate)
+            self._steps.append((state, fed, recalled[2], cleared))
             features[step, :, :-1] = state = candidate + update * (state - candidate)
         self.state = state
 
@@ -72,19 +81,19 @@ class Window:
 
     def gradients(self) -> Weights:
         """The gradient of the window's negative log-likelihood, propagated back to its first step and no further."""
-        weights, (steps, lanes, hidden) = self._weights, self._embedded.shape
-        grads = {name: np.zeros_like(weights[name]) for name in ("input", "recurrent")}
+        weights, steps, (lanes, hidden) = self._weights, len(self._steps), self.state.shape
+        grads = {name: np.zeros_like(weights[name]) for name in ("embedding", "recurrent")}
         grads["classes"], by_output = self._classes.gradients()
         grads["members"], by_member = self._members.gradients()
         unsorted = np.empty_like(self._order)
         unsorted[self._order] = np.arange(len(unsorted))
         by_output = (by_output + by_member.take(unsorted, axis=0)).reshape(steps, lanes, hidden)
 
-        back_in, back_around = (weights[name].mT.copy() for name in ("input", "recurrent"))
-        by_state, by_bias, by_embedded = 0, 0, np.empty_like(self._embedded)
-        by_gate = np.empty((3, lanes, hidden), by_embedded.dtype)
+        by_state, back_around = 0, weights["recurrent"].mT.copy()
+        by_gate = np.empty((3, lanes, hidden), self.state.dtype)
+        by_fed = np.empty((3, steps, lanes, hidden), self.state.dtype)
         for step in reversed(range(steps)):
-            state, (update, reset), candidate, recalled = self._steps[step]
+            state, (update, reset, candidate), recalled, cleared = self._steps[step]
             by_state = by_state + by_output[step]
             by_kept = by_state * update
             by_new = by_state - by_kept
@@ -92,21 +101,30 @@ class Window:
             np.multiply(by_new, 1 - candidate * candidate, out=by_gate[2])
             by_recalled = by_gate[2] * reset
             np.multiply(by_recalled * recalled, 1 - reset, out=by_gate[1])
-            by_bias += by_gate
-            grads["input"] += self._embedded[step].T @ by_gate
-            np.sum(by_gate @ back_in, axis=0, out=by_embedded[step])
+            by_fed[:, step] = by_gate
             by_gate[2] = by_recalled
             grads["recurrent"] += state.T @ by_gate
             by_state = by_kept + np.sum(by_gate @ back_around, axis=0)
-            by_state[self._inputs[step] == END] = 0
-
-        grads["bias"] = by_bias.sum(axis=1, keepdims=True)
-        grads["embedding"] = np.zeros_like(weights["embedding"])
-        cells = np.arange(grads["embedding"].size).reshape(-1, hidden).take(self._inputs, axis=0)
-        np.add.at(grads["embedding"].ravel(), cells.ravel(), by_embedded.ravel())
+            by_state[cleared] = 0
+
+        by_feed = np.zeros((3, *self._embedded.shape), by_fed.dtype)
+        cells = np.arange(self._embedded.size).reshape(-1, hidden).take(self._inputs, axis=0).ravel()
+        for per_symbol, per_input in zip(by_feed, by_fed):
+            np.add.at(per_symbol.ravel(), cells, per_input.ravel())
+        grads["bias"] = np.ones((1, len(self._symbols)), by_feed.dtype) @ by_feed
+        grads["input"] = self._embedded.T @ by_feed
+        grads["embedding"][self._symbols] = np.sum(by_feed @ weights["input"].mT.copy(), axis=0)
         return grads
 
 
+def _squash(values: np.ndarray) -> None:
+    """Apply the logistic function in place, in a form that cannot overflow."""
+    values *= 0.5
+    np.tanh(values, out=values)
+    values *= 0.5
+    values += 0.5
+
+
 class _Softmax:
     """One softmax layer for each run of ``features`` between two ``bounds``."""
 
@@ -117,7 +135,9 @@ class _Softmax:
         logits = np.empty((layers.shape[1], len(targets)), features.dtype)
         for layer, run in zip(layers, self._runs):
             np.matmul(layer, features[run].T, out=logits[:, run])
-        logits -= logits.max(axis=0)
+        # No feature is beyond 1, so the weights bound the logits.
+        if np.einsum("ijk->ij", np.abs(layers)).max() > _SAFE_LOGIT:
+            logits -= logits.max(axis=0)
         chosen = logits.take(self._targets)
         self._odds = np.exp(logits, out=logits)
         self._totals = self._odds.sum(axis=0)

@@ -178,7 +178,8 @@ class _Tokens:
         words = Words.of(texts, BETWEEN_SPACES)
         distinct = np.append(hashes(words.vocabulary), _END_WORD)
         counts, symbols = look_up(lexicon["words"], lexicon["entries"], distinct).T
-        symbols = np.where(counts > 0, symbols, np.append(_ending_symbols(words.vocabulary, design), gru.END))
+        rare = np.flatnonzero(counts[:-1] == 0)
+        symbols[rare] = _ending_symbols(words.vocabulary.take(rare), design)
         ids = np.insert(words.ids, words.offsets[1:], len(words.vocabulary))
         return cls(ids, offsets_of(words.counts + 1), distinct, counts, symbols.astype(np.uint16))
 
@@ -214,7 +215,7 @@ def _score_texts(design: Design, lexicon: Broadcast, weights: Broadcast, texts:
     chance over its symbol's count, summed in ``log_context``.
     """
     log_masses, streams, results = np.log(lexicon.value["masses"]), [], []
-    for batch in text_slices([pa.record_batch({"text": texts})]):
+    for batch in text_slices([pa.record_batch({"text": texts})], _COUNTED_AT_ONCE_BYTES):
         tokens = _Tokens.of(batch["text"], design, lexicon.value)
         is_rare = (tokens.counts == 0)[tokens.ids]
         rare_counts = run_sums(is_rare, tokens.offsets)

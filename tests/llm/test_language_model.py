@@ -45,6 +45,14 @@ def base_scores(training, rows):
         yield doc_id, len(seen), sum(map(bool, seen)), counts.total(), score
 
 
+def test_logits_too_large_for_single_precision_do_not_overflow(weights):
+    weights |= {name: weights[name] * 100 for name in ("classes", "members")}
+    single = {name: array.astype(np.float32) for name, array in weights.items()}
+    symbols = [*range(1, CLASSES**2), gru.END]
+    (found,) = gru.log_likelihoods(single, np.array(symbols), offsets_of([len(symbols)]))
+    assert found == pytest.approx(step_by_step(weights, symbols), rel=1e-4)
+
+
 def test_windows_and_lanes_give_each_document_its_whole_likelihood(weights):
     chance = random.Random(16)
     lengths = [0, 9000, 1, *(chance.randint(0, 40) for _ in range(600))]
