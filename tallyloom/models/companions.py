@@ -8,34 +8,28 @@ from pyspark.sql import functions as F
 from tallyloom.operators import itemsets
 from tallyloom.operators.joins import Lookup, join_lookup
 from tallyloom.operators.keyed import top_per_key
+from tallyloom.workspace import materialize
 
 # Two SKUs that met in one order only are no evidence of anything.
 _MIN_ORDERS_TOGETHER = 2
 
 
-def companions(order_data: DataFrame, train_before: date, count: int, context: int = 16) -> DataFrame:
+def companions(order_data: DataFrame, train_before: date, count: int, large_set: int = 500) -> DataFrame:
     """``count`` ranked companions for each SKU in the orders that began before ``train_before``.
 
-    As in a skip-gram model, each order is read as a sequence, best sellers first, and every SKU in it meets those
-    within ``context`` places. In an ordinary order that is all of them. In a wholesale one it is the SKUs of like
-    popularity, so every line counts and the work stays linear in the lines. A SKU's companions are those that it met
-    most often. Where they are too few, the best sellers fill the list.
+    They are the SKUs that share the most orders with it, counted exactly. Ties go to the better seller, then to the
+    lower code. Where those are too few, the best sellers fill the list. Orders of over ``large_set`` SKUs are counted
+    by classes of SKUs, which saves work and gives the same result.
     """
     orders = itemsets.order_sets(order_data).where(F.col("ordered_at").cast("date") < train_before)
     sets, _ = itemsets.distinct_sets(orders)
     popularity = Lookup.of(itemsets.orders_per_sku(sets))
-    best_first = F.desc("sku_orders"), "sku"
-    best_sellers = [row.sku for row in popularity.rows.orderBy(*best_first).take(count + 1)]
-
-    nearby = Window.partitionBy("set_id").orderBy(*best_first).rowsBetween(-context, context)
-    together = (
-        join_lookup(sets.select("set_id", "orders", F.explode("skus").alias("sku")), popularity, ["sku"])
-        .withColumn("met", F.collect_list(F.struct("sku", "sku_orders")).over(nearby))
-        .select("sku", "orders", F.inline("met").alias("companion", "companion_orders"))
-        .where(F.col("sku") != F.col("companion"))
-        .groupBy("sku", "companion", "companion_orders")
-        .agg(F.sum("orders").alias("pair_orders"))
-        .where(F.col("pair_orders") >= _MIN_ORDERS_TOGETHER)
+    best_sellers = [row.sku for row in popularity.rows.orderBy(F.desc("sku_orders"), "sku").take(count + 1)]
+
+    together = join_lookup(
+        _contenders(sets, popularity, count, large_set),
+        popularity.reshaped(lambda rows: rows.toDF("companion", "companion_orders")),
+        ["companion"],
     )
     learned = (
         top_per_key(together, ["sku"], [F.desc("pair_orders"), F.desc("companion_orders"), "companion"], count)
@@ -49,3 +43,76 @@ def companions(order_data: DataFrame, train_before: date, count: int, context: i
         .select(F.col("sku").alias("mat_no"), F.posexplode(offered).alias("position", "companion"))
         .select("mat_no", (F.col("position") + 1).alias("companion_rank"), "companion")
     )
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.stack(F.lit(2), "sku_a", "sku_b", "sku_b", "sku_a").alias("sku", "companion"), "pair_orders")
+
+
+def _contenders(sets: DataFrame, popularity: Lookup, count: int, large_set: int) -> DataFrame:
+    """Pairs of ``sku`` and ``companion`` with their exact ``pair_orders``, among them each SKU's best ``count``.
+
+    A pair that some small order holds is counted over all orders. Any other pair has large orders only, so it can be
+    among a SKU's best only if it is so by large orders alone: small ones can only add to its rivals.
+    """
+    is_large = F.size("skus") > large_set
+    members = sets.where(is_large).select("set_id", "orders", F.explode("skus").alias("sku"))
+    if members.isEmpty():
+        return _both_ways(itemsets.pair_counts(sets, _MIN_ORDERS_TOGETHER, large_set))
+    classes = _classes(members, popularity)
+    shared = _shared_by_classes(members, classes, large_set)
+    class_of_a = classes.reshaped(lambda rows: rows.selectExpr("sku AS sku_a", "head"))
+    class_of_b = classes.reshaped(lambda rows: rows.selectExpr("sku AS sku_b", "head AS companion_head"))
+    in_small_orders = (
+        materialize(itemsets.pair_counts(sets.where(~is_large), 1, large_set))
+        .transform(join_lookup, class_of_a, ["sku_a"], "left")
+        .transform(join_lookup, class_of_b, ["sku_b"], "left")
+        .transform(join_lookup, shared, ["head", "companion_head"], "left")
+        .withColumn("pair_orders", F.col("pair_orders") + F.coalesce("large_orders", F.lit(0)))
+    )
+    return (
+        _both_ways(in_small_orders)
+        .unionByName(_best_in_large_orders(classes, shared, count))
+        .where(F.col("pair_orders") >= _MIN_ORDERS_TOGETHER)
+        .groupBy("sku", "companion")
+        .agg(F.max("pair_orders").alias("pair_orders"))
+    )
+
+
+def _classes(members: DataFrame, popularity: Lookup) -> Lookup:
+    """SKUs in the very same sets are a class. Each gets its ``place`` in it by sales, and the first as its ``head``."""
+    held = members.groupBy("sku").agg(
+        F.sort_array(F.collect_list("set_id")).alias("set_ids"), F.sum("orders").alias("large_orders")
+    )
+    alike = Window.partitionBy("set_ids").orderBy(F.desc("sku_orders"), "sku")
+    ranks = {"head": F.first("sku").over(alike), "place": F.row_number().over(alike)}
+    return Lookup.of(join_lookup(held, popularity, ["sku"]).withColumns(ranks).drop("set_ids"))
+
+
+def _shared_by_classes(members: DataFrame, classes: Lookup, large_set: int) -> Lookup:
+    """How many ``large_orders`` hold both the class of ``head`` and that of ``companion_head``, which may be one."""
+    heads = classes.reshaped(lambda rows: rows.where(F.col("place") == 1).select("sku", "large_orders"))
+    head_sets = (
+        join_lookup(members, heads, ["sku"], "left_semi")
+        .groupBy("set_id", "orders")
+        .agg(F.sort_array(F.collect_list("sku")).alias("skus"))
+    )
+    between = _both_ways(itemsets.pair_counts(materialize(head_sets), 1, large_set))
+    within = heads.rows.selectExpr("sku", "sku AS companion", "large_orders AS pair_orders")
+    return Lookup.of(between.unionByName(within).toDF("head", "companion_head", "large_orders"))
+
+
+def _best_in_large_orders(classes: Lookup, shared: Lookup, count: int) -> DataFrame:
+    """Each SKU's best companions by large orders alone. A class keeps one extra, as no SKU accompanies itself."""
+    leaders = classes.reshaped(
+        lambda rows: rows.where(F.col("place") <= count + 1).selectExpr(
+            "head AS companion_head", "sku AS companion", "sku_orders"
+        )
+    )
+    best_first = [F.desc("large_orders"), F.desc("sku_orders"), "companion"]
+    best = top_per_key(join_lookup(shared.rows, leaders, ["companion_head"]), ["head"], best_first, count + 1)
+    return (
+        join_lookup(classes.rows.select("sku", "head"), best, ["head"])
+        .where(F.col("sku") != F.col("companion"))
+        .selectExpr("sku", "companion", "large_orders AS pair_orders")
+    )

@@ -1,12 +1,18 @@
 """Held-out accuracy on the sample tables, and that no model sees what it must not."""
 
+import itertools
 import math
 import random
+from collections import Counter
 from datetime import date, timedelta
 
+import pytest
+
+from tallyloom.models.companions import companions
 from tallyloom.plans import baskets, cancellations, places, price_analysis, sales
 from tallyloom.plans.cancellations_sql import MATCH_CANCELLATIONS
 from tallyloom.plans.price_analysis_sql import DATED_LINES
+from tallyloom.sources.tables import read_table
 from tests.documents import map_page
 from tests.helpers import assert_same_rows, make_data, query, rows_of, stored_rows
 
@@ -106,7 +112,50 @@ def test_every_line_of_two_overlapping_wholesale_orders_teaches_companions(spark
     ]
     offers = rows_of(baskets.basket_recommendations(spark, make_data(tmp_path, order_data=rows)))
     assert len(offers) == 5 * 13_000
-    assert all(0 < abs(int(sku) - int(companion)) <= 16 for sku, _, companion in offers if 1_000 <= int(sku) < 12_000)
+    # The SKUs that both orders hold all tie, so the lowest codes win, however far away they are.
+    lowest = [f"{sku:05d}" for sku in range(1_000, 1_006)]
+    assert all(companion == [other for other in lowest if other != sku][rank - 1] for sku, rank, companion in offers)
+
+
+def training_lines(orders):
+    return [
+        {"order_no": str(number), "mat_no": sku, "order_cdate": "2024-01-01", "quantity": 1}
+        for number, skus in enumerate(orders)
+        for sku in skus
+    ]
+
+
+def offers_by_brute_force(orders):
+    sales = Counter(sku for skus in orders for sku in skus)
+    together = Counter(pair for skus in orders for pair in itertools.permutations(skus, 2))
+    best_sellers = sorted(sales, key=lambda sku: (-sales[sku], sku))
+    offers = []
+    for sku in sales:
+        # One order together counts no more than none. Ties keep the order of the best sellers.
+        evidence = Counter({other: max(together[sku, other], 1) for other in best_sellers if other != sku})
+        offers += [(sku, rank, other) for rank, (other, _) in enumerate(evidence.most_common(5), 1)]
+    return offers
+
+
+def mixed_orders(catalogue, large_sizes):
+    chance = random.Random(8)
+    skus = [f"M{sku}" for sku in range(catalogue)]
+    orders = [chance.sample(skus, size) for size in large_sizes]
+    orders += [chance.sample([*skus[:50], "X", "Y"], chance.randint(1, 4)) for _ in range(150)]
+    return orders + orders[:1] + orders[-10:]
+
+
+@pytest.mark.parametrize("catalogue, large_sizes", [(80, [18, 40, 60, 70]), (700, [501, 500, 560, 650, 30])])
+def test_companions_in_long_orders_equal_brute_force(spark, tmp_path, catalogue, large_sizes):
+    orders = mixed_orders(catalogue, large_sizes)
+    data = make_data(tmp_path, order_data=training_lines(orders))
+    assert_same_rows(baskets.basket_recommendations(spark, data), offers_by_brute_force(orders))
+
+
+def test_companions_stay_exact_with_many_classes_and_no_broadcast(spark, tmp_path, nothing_broadcast):
+    orders = mixed_orders(80, [18, 40, 60, 70])
+    lines = read_table(spark, make_data(tmp_path, order_data=training_lines(orders)), "order_data")
+    assert_same_rows(companions(lines, date(2024, 10, 1), 5, large_set=3), offers_by_brute_force(orders))
 
 
 def test_divisions_are_mostly_recovered(spark, sample_dir):
