@@ -6,7 +6,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 
 from tallyloom.llm.batches import cut_bytes, joined_bytes, offsets_of, slices
@@ -14,11 +13,11 @@ from tallyloom.llm.batches import cut_bytes, joined_bytes, offsets_of, slices
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How vocabularies of this family cut a text into runs, before they merge the bytes within each run.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Merging takes time with the square of a run's length, so a longer run of characters is encoded in parts.
-MAX_RUN = 4096
 
 _ENCODED_AT_ONCE_BYTES = 4 << 20
-_BOUNDED_PATTERN = SPLIT_PATTERN.replace("+", f"{{1,{MAX_RUN}}}")
+# Finds the very same runs. The matcher keeps one way back per block of white space instead of one per character,
+# of which a million would overflow its stack.
+_STACK_SAFE_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{4096})*\s+(?!\S)")
 # The first bytes of characters that cannot be white space.
 _STARTS_VISIBLE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 
@@ -35,7 +34,9 @@ class Tokenizer:
     """Encodes texts without loss. The id after the vocabulary's last is the ``end_id``, which no text can produce."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding(
+            "ranks", pat_str=_STACK_SAFE_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
         self.end_id = max(ranks.values()) + 1
         self.id_type = np.dtype("<u2" if self.end_id < 1 << 16 else "<u4")
         self._token_bytes = np.zeros(self.end_id, np.int32)
@@ -68,13 +69,12 @@ class Tokenizer:
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Encode the words as one text, but for a fresh start at each that could merge with the one before."""
         data, bounds = joined_bytes(words)
-        is_long = np.diff(bounds) > MAX_RUN
-        is_fresh = ~_word_starts(data)[bounds] | np.append(is_long, True) | np.append(True, is_long)
+        is_fresh = ~_word_starts(data)[bounds]
+        is_fresh[[0, -1]] = True
         parts = [np.empty(0, self.id_type)]
         for first, last in pairwise(np.flatnonzero(is_fresh)):
             text = data[bounds[first] : bounds[last]].to_pybytes().decode()
-            runs = regex.findall(_BOUNDED_PATTERN, text) if is_long[first] else [text]
-            parts += (self._encoding.encode_to_numpy(run, disallowed_special=()).astype(self.id_type) for run in runs)
+            parts.append(self._encoding.encode_to_numpy(text, disallowed_special=()).astype(self.id_type))
         ids = np.concatenate(parts)
         return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), bounds), ids)
 
