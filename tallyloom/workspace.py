@@ -44,6 +44,16 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
     return saved, observation.get["measure"]
 
 
+def materialize_compressed(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet table in the shared folder, where a checkpoint would be too bulky.
+
+    Unlike a checkpoint, the table lets later steps skip columns and partitions, and Spark never removes it.
+    """
+    folder = output_folder(rows.sparkSession)
+    rows.write.parquet(folder, partitionBy=list(partition_by), compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def task_count(spark: SparkSession) -> int:
     """Into how many tasks the session divides a large step."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
