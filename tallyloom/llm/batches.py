@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 SLICE_BYTES = 1 << 20
 
@@ -96,6 +96,13 @@ def text_function(
     return F.arrow_udf(over_texts, result_type).asNondeterministic()
 
 
+def integer_ids(documents: DataFrame) -> Column:
+    """The ``doc_id`` as a long. Ids of another kind are refused before any work is done."""
+    if not isinstance(documents.select("doc_id").schema[0].dataType, IntegralType):
+        raise ValueError("This operator needs an integer doc_id; number the documents first.")
+    return F.col("doc_id").cast("long").alias("doc_id")
+
+
 def spare_name() -> str:
     """A name for a working column that no input column has."""
     return f"working_{uuid.uuid4().hex}"
