@@ -58,7 +58,7 @@ class Tokenizer:
 
     def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = joined_bytes(texts)
-        is_cut = _word_starts(data)
+        is_cut = word_starts(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
@@ -69,7 +69,7 @@ class Tokenizer:
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Encode the words as one text, but for a fresh start at each that could merge with the one before."""
         data, bounds = joined_bytes(words)
-        is_fresh = ~_word_starts(data)[bounds]
+        is_fresh = ~word_starts(data)[bounds]
         is_fresh[[0, -1]] = True
         parts = [np.empty(0, self.id_type)]
         for first, last in pairwise(np.flatnonzero(is_fresh)):
@@ -79,7 +79,7 @@ class Tokenizer:
         return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), bounds), ids)
 
 
-def _word_starts(data: pa.Buffer) -> np.ndarray:
+def word_starts(data: pa.Buffer) -> np.ndarray:
     """For each offset up to the end, whether a space and a visible character start there."""
     codes = np.frombuffer(data, np.uint8)
     spaces = np.flatnonzero(codes[:-1] == 0x20)
