@@ -17,6 +17,12 @@ JOBS = (
     jobs.packed_sequences,
     jobs.shard_manifest,
     jobs.shuffled_shards,
+    jobs.repeat_report,
+    jobs.unrepeated_texts,
+    jobs.token_alignments,
+    jobs.vocabulary_map,
+    jobs.alignment_report,
+    jobs.divergence_report,
 )
 
 if __name__ == "__main__":

@@ -3,20 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.llm.alignment import align_tokens, count_linked_pairs, summarize_alignments
 from tallyloom.llm.chat import format_conversations
 from tallyloom.llm.decontamination import find_contamination, without_spans
+from tallyloom.llm.divergence import source_divergence
 from tallyloom.llm.examples import labelled_examples
 from tallyloom.llm.language_model import fit_language_model
 from tallyloom.llm.licenses import find_notices
 from tallyloom.llm.mixing import apply_mix, plan_mix
 from tallyloom.llm.packing import SEQUENCE_LENGTH, pack_documents
 from tallyloom.llm.quality import fit_quality
+from tallyloom.llm.repeats import MIN_BYTES, remove_repeats
 from tallyloom.llm.sharding import shuffle_into_shards, write_shards
 from tallyloom.llm.simhash import near_duplicate_groups
 from tallyloom.llm.tokenizer import read_ranks
+from tallyloom.llm.tokenizer_pair import Vocabularies
 from tallyloom.llm.toxicity import ToxicityModel, fit_toxicity
 from tallyloom.sources.tables import table_path
-from tallyloom.workspace import output_folder, use_all_cores
+from tallyloom.workspace import materialize_compressed, output_folder, use_all_cores
 
 # The notices whose exact places the licence report counts.
 BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
@@ -178,3 +182,51 @@ def shuffled_shards(
     folder = f"{output_folder(spark, output_dir)}/shuffled_shards"
     write_shards(sharded, folder)
     return spark.read.schema(sharded.schema).parquet(folder)
+
+
+def repeat_report(spark: SparkSession, data_dir: str, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """Count each document's bytes that repeat a passage of an earlier one, and give a checksum of the rest."""
+    return remove_repeats(read_corpus_table(spark, data_dir), min_bytes).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """Cut the passages of earlier documents out of every text, and list the byte ``spans`` of the original that went.
+
+    What is left of a character that a span cuts through becomes U+FFFD.
+    """
+    cut = remove_repeats(read_corpus_table(spark, data_dir), min_bytes)
+    return cut.select("doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("text"), "spans")
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, byte_level: str | None = None, sentence_piece: str | None = None
+) -> DataFrame:
+    """Encode every document with a byte-level and a SentencePiece vocabulary, and align the tokens of the two."""
+    documents = use_all_cores(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+    return align_tokens(documents, Vocabularies.read(byte_level, sentence_piece))
+
+
+def vocabulary_map(
+    spark: SparkSession, data_dir: str, byte_level: str | None = None, sentence_piece: str | None = None
+) -> DataFrame:
+    """Count in how many documents each id of one vocabulary overlaps each id of the other, and mark its best match."""
+    return count_linked_pairs(token_alignments(spark, data_dir, byte_level, sentence_piece))
+
+
+def alignment_report(
+    spark: SparkSession, data_dir: str, byte_level: str | None = None, sentence_piece: str | None = None
+) -> DataFrame:
+    """Show how closely each document's two tokenizations agree, and how well the vocabulary map covers its links."""
+    alignments = materialize_compressed(token_alignments(spark, data_dir, byte_level, sentence_piece))
+    return summarize_alignments(alignments, count_linked_pairs(alignments))
+
+
+def divergence_report(spark: SparkSession, data_dir: str, min_documents: int = 10, top_terms: int = 10) -> DataFrame:
+    """Rank the other sources of each source's language by how much their words differ, and name its telling terms."""
+    return source_divergence(read_corpus_table(spark, data_dir), min_documents, top_terms)

@@ -31,3 +31,38 @@ SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(items,
 FROM split LEFT JOIN summed USING (doc_id)
 WHERE item_id IS NULL
 """
+
+DIVERGENCE_REPORT = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS document, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS (
+    SELECT document, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), kept AS (
+    SELECT lang, term,
+           1 + 1000000000::HUGEINT * (count(*) + 2) // sum(count(*) + 2) OVER (PARTITION BY lang) AS usual
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT document) >= 10
+), sources AS (
+    SELECT DISTINCT lang, source FROM texts
+), shares AS (
+    SELECT lang, source, term, used, usual,
+           1 + 1000000000::HUGEINT * (coalesce(used, 0) + 2)
+               // sum(coalesce(used, 0) + 2) OVER (PARTITION BY lang, source) AS p
+    FROM sources JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS used FROM uses GROUP BY ALL) USING (lang, source, term)
+), differences AS (
+    SELECT lang, a.source, b.source AS item, (a.p - b.p) * (a.p - b.p) // (a.p + b.p) AS value
+    FROM shares a JOIN shares b USING (lang, term)
+    UNION ALL
+    SELECT lang, a.source, b.source, 0 FROM sources a JOIN sources b USING (lang)
+), parts AS (
+    SELECT lang, source, 'pair' AS part, item, sum(value) AS value FROM differences WHERE source != item GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - usual) * (p - usual) // (p + usual) FROM shares WHERE used > 0 AND p > usual
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 10
+"""
