@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.running import running, total
+from tallyloom.operators.running import closest, running, total
 
 _NO_BLOCKS = "cast(array() as array<struct<role: string, texts: array<string>>>)"
 _NO_SPANS = "named_struct('offset', 0, 'spans', cast(array() as array<struct<start: int, length: int>>))"
+_TIE_CHARS = 64
+_CHUNK_CHARS = 1024
 
 
 @dataclass(frozen=True)
@@ -60,25 +62,35 @@ class Template:
         return F.flatten(F.transform(F.array_remove(F.split(formatted, rf"\Q{self.closing}\E\n"), ""), turns_of))
 
     def read_masked(self, formatted: Column, spans: Column) -> Column:
-        """The original texts that lie under a loss mask."""
-        return F.transform(spans, lambda span: self.unescape(F.substring(formatted, span["start"] + 1, span["length"])))
+        """The original texts that lie under a loss mask.
+
+        Finding a code point means walking up to it, so a span is looked for in its own chunks of the text.
+        """
+
+        def text_of(chunks: Column, span: Column) -> Column:
+            first, count = ((span[name] / _CHUNK_CHARS).cast("int") for name in ("start", "length"))
+            around = F.array_join(F.slice(chunks, first + 1, count + 2), "")
+            return self.unescape(F.substring(around, span["start"] % _CHUNK_CHARS + 1, span["length"]))
+
+        once = F.array(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0))
+        return F.transform(once, lambda chunks: F.transform(spans, lambda span: text_of(chunks, span)))[0]
 
 
 def format_conversations(
     turns: DataFrame,
     template: Template = Template(),
     trained_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int = 1024,
+    turns_per_part: int = 128,
 ) -> DataFrame:
-    """Format turns (``conv_id``, ``turn``, ``role``, ``text``) as ``conv_id``, ``part``, ``formatted``, ``loss_spans``.
+    """Format turns (``conv_id``, ``turn``, ``role``, ``text``) as one ``formatted`` text per ``conv_id``.
 
     Adjacent turns of one role share a block. ``loss_spans`` has the ``start``, from 0, and the ``length``, in code
-    points, of each text of a trained role. A conversation is one row, part 0, unless it has more than
-    ``turns_per_part`` turns: then it goes on in further parts, so that no task ever gathers more.
+    points, of each text of a trained role. A long conversation is sorted, merged and escaped by many tasks, in parts of
+    ``turns_per_part`` turns, and only the finished parts are put together. Their size does not change the result.
 
-    Turns go by number, null last. Within a part, equal numbers go by role and then text, and repeated rows all stay.
-    A null role or text is empty, and no text is too long. Rows with a null ``conv_id`` form one conversation.
-    Other columns are ignored, and no rows give no rows.
+    Turns go by number, null last. Equal numbers go by role, then by the first 64 characters of the text, then by its
+    hash, and repeated rows all stay. A null role or text is empty. A conversation must fit in a Spark string, 2 GB.
+    Rows with a null ``conv_id`` form one conversation. Other columns are ignored, and no rows give no rows.
     """
     turns = turns.select(
         "conv_id",
@@ -86,24 +98,45 @@ def format_conversations(
         "turn",
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
-    order = ["unnumbered", "turn", "role"]
+    ties = {"text_start": F.substring("text", 1, _TIE_CHARS), "text_hash": F.xxhash64("text")}
     placed = running(
-        turns.withColumn("text_hash", F.xxhash64("text")),
+        turns.withColumns(ties),
         ["conv_id"],
-        [*order, "text_hash"],
-        before={"place": total(F.lit(1))},
-        min_slice_rows=max(turns_per_part // 2, 1),
+        ["unnumbered", "turn", "role", *ties],
+        before={"place": total(F.lit(1)), "role_before": closest("role")},
+        min_slice_rows=4 * turns_per_part,
     )
     parts = placed.groupBy("conv_id", F.expr(f"place div {turns_per_part}").alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct(*order, "text"))).alias("turns")
+        F.sort_array(F.collect_list(F.struct("place", "role_before", "role", "text"))).alias("turns")
     )
-    blocks = F.aggregate("turns", F.expr(_NO_BLOCKS), _add_turn)
-    pieces = F.flatten(F.transform(blocks, lambda block: _pieces(block, template, trained_roles)))
-    return parts.select("conv_id", "part", pieces.alias("pieces")).select(
+
+    def pieces_of(block: Column, number: Column) -> Column:
+        role_before = F.col("turns")[0]["role_before"]
+        opening = F.concat(F.lit(template.opening), template.escape(block["role"]))
+        change = F.concat(F.lit(template.closing + "\n"), opening)
+        lead = F.when((number > 0) | (role_before != block["role"]), change).when(role_before.isNull(), opening)
+        return _pieces(lead.otherwise(""), block, template, trained_roles)
+
+    pieces = F.flatten(F.transform(F.aggregate("turns", F.expr(_NO_BLOCKS), _add_turn), pieces_of))
+    finished = parts.select("conv_id", "part", pieces.alias("pieces")).select(
         "conv_id",
         "part",
-        F.array_join("pieces.text", "").alias("formatted"),
-        F.aggregate("pieces", F.expr(_NO_SPANS), _add_piece, lambda mask: mask["spans"]).alias("loss_spans"),
+        F.array_join("pieces.text", "").alias("text"),
+        F.aggregate("pieces", F.expr(_NO_SPANS), _add_piece).alias("mask"),
+    )
+    return _join_parts(finished, template)
+
+
+def _join_parts(parts: DataFrame, template: Template) -> DataFrame:
+    """Put each conversation's parts together, move their spans along, and close the last block."""
+    start = F.sum("mask.offset").over(Window.partitionBy("conv_id").orderBy("part")) - F.col("mask.offset")
+    spans = F.transform("mask.spans", lambda span: span.withField("start", span["start"] + F.col("start")))
+    gathered = F.sort_array(F.collect_list(F.struct("part", "text", spans.alias("spans")))).alias("parts")
+    whole = parts.withColumn("start", start.cast("int")).groupBy("conv_id").agg(gathered)
+    return whole.select(
+        "conv_id",
+        F.concat(F.array_join("parts.text", ""), F.lit(template.closing + "\n")).alias("formatted"),
+        F.flatten("parts.spans").alias("loss_spans"),
     )
 
 
@@ -116,8 +149,8 @@ def _add_turn(blocks: Column, turn: Column) -> Column:
     return F.when(last["role"] == turn["role"], merged).otherwise(F.concat(blocks, F.array(opened)))
 
 
-def _pieces(block: Column, template: Template, trained_roles: Sequence[str]) -> Column:
-    """The stretches of a block's formatted ``text``, each either ``trained`` on or not."""
+def _pieces(lead: Column, block: Column, template: Template, trained_roles: Sequence[str]) -> Column:
+    """The stretches of a block's formatted ``text`` from its ``lead`` on, each either ``trained`` on or not."""
 
     def piece(text: Column | str, trained: Column | bool = False) -> Column:
         return F.struct(F.lit(text).alias("text"), F.lit(trained).alias("trained"))
@@ -125,9 +158,7 @@ def _pieces(block: Column, template: Template, trained_roles: Sequence[str]) ->
     def message(text: Column) -> Column:
         return F.array(piece(template.message), piece(template.escape(text), block["role"].isin(*trained_roles)))
 
-    opening = piece(F.concat(F.lit(template.opening), template.escape(block["role"])))
-    closing = piece(template.closing + "\n")
-    return F.concat(F.array(opening), F.flatten(F.transform(block["texts"], message)), F.array(closing))
+    return F.concat(F.array(piece(lead)), F.flatten(F.transform(block["texts"], message)))
 
 
 def _add_piece(mask: Column, piece: Column) -> Column:
@@ -140,27 +171,17 @@ def audit_conversations(formatted: DataFrame, template: Template = Template()) -
     """Read formatted conversations back into checksums, to compare them with their source or with another export.
 
     Per ``conv_id``: ``n_turns``; ``turns_sha256`` over role, line break, text and line break of each turn;
-    ``loss_chars`` and ``loss_sha256`` of the texts under the loss mask; and ``formatted_chars``. SHA-256 cannot be
-    taken in pieces, so this audit, unlike the formatting, joins the parts of a conversation in one task.
+    ``loss_chars`` and ``loss_sha256`` of the texts under the loss mask; and ``formatted_chars``.
     """
     text = F.col("formatted")
-    parts = formatted.withColumn("turns", template.read_turns(text)).withColumns(
-        {
-            "transcript": F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))),
-            "masked": template.read_masked(text, F.col("loss_spans")),
-        }
-    )
-    whole = parts.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum(F.length(text)).alias("formatted_chars"),
-        F.sort_array(F.collect_list(F.struct("part", "transcript", "masked"))).alias("parts"),
-    )
-    transcript, masked = (F.array_join(F.flatten(f"parts.{name}"), "") for name in ("transcript", "masked"))
-    return whole.select(
+    masked = F.array_join(template.read_masked(text, F.col("loss_spans")), "")
+    read = formatted.withColumns({"turns": template.read_turns(text), "masked": masked})
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    return read.select(
         "conv_id",
-        "n_turns",
-        F.sha2(transcript, 256).alias("turns_sha256"),
-        F.length(masked).cast("long").alias("loss_chars"),
-        F.sha2(masked, 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("masked").cast("long").alias("loss_chars"),
+        F.sha2("masked", 256).alias("loss_sha256"),
+        F.length(text).cast("long").alias("formatted_chars"),
     )

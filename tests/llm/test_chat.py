@@ -2,6 +2,7 @@
 
 import random
 from hashlib import sha256
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,13 +52,18 @@ def test_any_conversation_reads_back_exactly(spark, template):
     assert_same_rows(audit, [checksums(*talk) for talk in talks.items()])
 
 
-def test_a_hot_conversation_is_formatted_in_bounded_parts(spark):
-    turns = [("assistant" if number % 3 else "user", f"turn {number}") for number in range(1000)]
-    rows = spark.createDataFrame([(1, 7 * number, *said) for number, said in enumerate(turns)], SCHEMA)
-    formatted = format_conversations(rows, turns_per_part=64)
-    sizes = formatted.select("part", F.size(Template().read_turns(F.col("formatted"))))
-    assert_same_rows(sizes, [*((part, 64) for part in range(15)), (15, 40)])
-    assert_same_rows(audit_conversations(formatted).drop("formatted_chars"), [checksums(1, turns)])
+@pytest.mark.parametrize("turns_per_part", [1, 7, 128, 5000])
+def test_a_long_conversation_is_the_same_at_any_size_of_its_parts(spark, turns_per_part):
+    roles = ["user", *["assistant"] * 1029, *random.Random(3).choices(["user", "assistant"], k=1970)]
+    turns = [(role, f"😀 {number:04}" * (number % 300 + 1)) for number, role in enumerate(roles)]
+    # The turns of a block all have the same number, so it is their texts that put them in order.
+    blocks = [list(block) for _, block in groupby(turns, key=lambda turn: turn[0])]
+    rows = [(1, number, *turn) for number, block in enumerate(blocks) for turn in block]
+    formatted = format_conversations(spark.createDataFrame(rows[::-1], SCHEMA), turns_per_part=turns_per_part)
+    ((_, text, spans),) = formatted.collect()
+    assert text == "".join(f"<turn>{b[0][0]}{''.join(f'<text>{said}' for _, said in b)}</turn>\n" for b in blocks)
+    assert [text[start : start + length] for start, length in spans] == [said for role, said in turns if role != "user"]
+    assert_same_rows(audit_conversations(formatted), [(*checksums(1, turns), len(text))])
 
 
 def test_odd_rows_and_clashing_columns(spark):
