@@ -4,23 +4,27 @@ The method is that of Gustedt, "Efficient Sampling of Random Permutations" (2008
 sends from each partition to each shard follows a hypergeometric law, so that matrix is drawn first. Each partition
 permutes its rows and deals them out by it, and after a single exchange each shard permutes what it received.
 
-Where partitions times shards would make too large a matrix, the rows are shuffled into fewer, longer runs, and the
-shards are cut from those. Any cut of a uniform order is uniform, so no task has to take on more for that.
+The matrix has a column for each shard at any size. It is drawn a block of partitions at a time into a table, which
+is broadcast if it measures small enough and otherwise joined to the rows.
 """
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import batched
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import count_leading
 from tallyloom.llm.batches import offsets_of, spare_name
+from tallyloom.operators.joins import Lookup
 from tallyloom.workspace import materialize, task_count
 
-MAX_MATRIX_CELLS = 1 << 20
+CELLS_DRAWN_AT_ONCE = 1 << 22
 
 _SLICES_PER_TASK = 16
 # Spark's increasing row ids have the partition above this many bits, and the place within it in them.
@@ -39,7 +43,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    position, piece = spare_name(), spare_name()
+    position, partition, ends, piece = (spare_name() for _ in range(4))
 
     def lot(draw: int) -> Column:
         return F.xxhash64(F.lit(seed), F.lit(draw), position)
@@ -48,21 +52,22 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
         counts = dict(source.groupBy(key).count().collect())
         return np.array([counts.get(number, 0) for number in range(max(counts, default=0) + 1)])
 
-    numbered = rows.coalesce(MAX_MATRIX_CELLS).withColumn(position, F.monotonically_increasing_id())
+    numbered = rows.withColumn(position, F.monotonically_increasing_id())
     permuted = materialize(numbered.sortWithinPartitions(lot(0)).withColumn(position, F.monotonically_increasing_id()))
-    partition, place = F.shiftright(position, _PLACE_BITS), F.col(position) % (1 << _PLACE_BITS)
-    sizes = counts_by(partition, permuted)
-    runs = min(shards, MAX_MATRIX_CELLS // len(sizes))
-
-    ends = _literal(communication_matrix(sizes, runs, seed).cumsum(axis=1).ravel())
-    run = count_leading(runs, lambda earlier: F.get(ends, (partition * runs + earlier).cast("int")) <= place)
-    slices = math.ceil(_SLICES_PER_TASK * task_count(rows.sparkSession) / runs)
-    dealt = permuted.withColumn(piece, (run * slices + F.pmod(lot(1), slices)).cast("int"))
-
-    first_row = F.get(_literal(offsets_of(counts_by(F.col(piece), dealt))), F.col(piece))
-    within = F.row_number().over(Window.partitionBy(piece).orderBy(lot(2), position)) - 1
-    ordered = dealt.withColumn(position, first_row + within)
-    return ordered.withColumns(_shard_and_slot(position, int(sizes.sum()), shards)).drop(position, piece)
+    permuted = permuted.withColumn(partition, F.shiftright(position, _PLACE_BITS))
+    matrix = _matrix_table(rows.sparkSession, counts_by(F.col(partition), permuted), shards, seed)
+    matrix = Lookup.of(matrix.toDF(partition, ends))
+    joined = permuted.join(F.broadcast(matrix.rows) if matrix.small else matrix.rows.hint("merge"), partition)
+    place = F.col(position) % (1 << _PLACE_BITS)
+    dealt = joined.withColumn("shard", count_leading(shards, lambda shard: F.get(ends, shard) <= place))
+
+    slices = math.ceil(_SLICES_PER_TASK * task_count(rows.sparkSession) / shards)
+    dealt = dealt.drop(partition, ends).withColumn(piece, F.col("shard") * slices + F.pmod(lot(1), slices).cast("int"))
+    slot = F.row_number().over(Window.partitionBy(piece).orderBy(lot(2), position)).cast("long") - 1
+    if slices > 1:
+        before = offsets_of(counts_by(F.col(piece), dealt))
+        slot += F.get(_literal(before - before[np.arange(len(before)) // slices * slices]), F.col(piece))
+    return dealt.withColumn("slot", slot).drop(position, piece)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -70,16 +75,25 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def communication_matrix(partition_sizes: Sequence[int], shards: int, seed: int) -> np.ndarray:
-    """Draw how many rows each partition (row) sends to each of equally large shards (column) in a uniform shuffle."""
+def communication_matrix(partition_sizes: Sequence[int], shards: int, seed: int) -> Iterator[np.ndarray]:
+    """Draw, for one partition after another, how many rows it sends to each of equal shards in a uniform shuffle."""
     random = np.random.default_rng(seed)
     each, extra = divmod(int(sum(partition_sizes)), shards)
     room = each + (np.arange(shards) < extra)
-    matrix = np.zeros((len(partition_sizes), shards), np.int64)
-    for partition, size in enumerate(partition_sizes):
-        matrix[partition] = _hypergeometric(room, size, random)
-        room -= matrix[partition]
-    return matrix
+    for size in partition_sizes:
+        sent = _hypergeometric(room, size, random)
+        room -= sent
+        yield sent
+
+
+def _matrix_table(spark: SparkSession, partition_sizes: Sequence[int], shards: int, seed: int) -> DataFrame:
+    """Each partition's number, with how many of its rows go to the shards up to and including each."""
+    blocks, drawn = [], enumerate(communication_matrix(partition_sizes, shards, seed))
+    for block in batched(drawn, max(CELLS_DRAWN_AT_ONCE // shards, 1)):
+        partitions, counts = zip(*block)
+        table = spark.createDataFrame(pa.table({"partition": partitions, "ends": list(np.cumsum(counts, axis=1))}))
+        blocks.append(table if len(block) == len(partition_sizes) else materialize(table))
+    return reduce(DataFrame.union, blocks)
 
 
 def _hypergeometric(urn: np.ndarray, wanted: int, random: np.random.Generator) -> np.ndarray:
@@ -98,13 +112,6 @@ def _hypergeometric(urn: np.ndarray, wanted: int, random: np.random.Generator) -
     return drawn
 
 
-def _shard_and_slot(position: str, row_count: int, shards: int) -> dict[str, Column]:
-    """Cut the positions from 0 up to ``row_count`` into consecutive shards, the first few of which get one row more."""
-    each, extra = divmod(row_count, shards)
-    shard = F.expr(f"greatest({position} div {each + 1}, ({position} - {extra}) div {max(each, 1)})")
-    return {"shard": shard.cast("int"), "slot": F.col(position) - shard * each - F.least(shard, F.lit(extra))}
-
-
 def _literal(values: np.ndarray) -> Column:
     """An array of longs as one constant of the plan, rather than one expression per element."""
     return F.from_json(F.lit(json.dumps(values.tolist())), "array<bigint>")

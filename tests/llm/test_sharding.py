@@ -8,7 +8,7 @@ import pytest
 from tallyloom.llm import sharding
 from tallyloom.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
 from tallyloom.workspace import materialize
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, session_setting
 from tests.llm.corpus import odd_rows, with_clashing_columns
 
 
@@ -17,7 +17,7 @@ def all_places(count, shards):
 
 
 def test_the_matrix_follows_the_hypergeometric_law():
-    draws = Counter(tuple(communication_matrix([2, 4, 3], 3, seed)[1]) for seed in range(4000))
+    draws = Counter(tuple(list(communication_matrix([2, 4, 3], 3, seed))[1]) for seed in range(4000))
     assert len(draws) == 12
     for cells, count in draws.items():
         expected = 4000 * math.prod(math.comb(3, cell) for cell in cells) / math.comb(9, 4)
@@ -26,7 +26,7 @@ def test_the_matrix_follows_the_hypergeometric_law():
 
 def test_the_matrix_is_exact_for_a_trillion_rows():
     sizes = [0, 10**12, 5, 3 * 10**11]
-    matrix = communication_matrix(sizes, 7, seed=1)
+    matrix = np.array(list(communication_matrix(sizes, 7, seed=1)))
     assert matrix.min() >= 0 and matrix.sum(axis=1).tolist() == sizes and np.ptp(matrix.sum(axis=0)) <= 1
 
 
@@ -46,14 +46,19 @@ def test_only_the_seed_changes_the_shuffle(spark):
     assert first == again != other
 
 
-def test_partitions_are_merged_to_keep_the_matrix_small(spark, monkeypatch):
-    monkeypatch.setattr(sharding, "MAX_MATRIX_CELLS", 16)
-    assert_same_rows(shuffle_into_shards(spark.range(0, 50, 1, 20), 8).drop("id"), all_places(50, 8))
+@pytest.mark.parametrize(("cells", "broadcast_bytes"), [(1 << 22, "10m"), (24, "-1")], ids=["whole", "in blocks"])
+def test_rows_are_dealt_as_the_matrix_says(spark, monkeypatch, cells, broadcast_bytes):
+    rows = spark.range(0, 2000, 1, 10)
+    usual = sorted(shuffle_into_shards(rows, 8, seed=3).collect())
+    monkeypatch.setattr(sharding, "CELLS_DRAWN_AT_ONCE", cells)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_bytes):
+        placed = sorted(shuffle_into_shards(rows, 8, seed=3).collect())
+    sent = Counter((row.id // 200, row.shard) for row in placed)
+    assert placed == usual and sent == dict(np.ndenumerate(list(communication_matrix([200] * 10, 8, seed=3))))
 
 
 @pytest.mark.parametrize("shards", [7, 64, 5000])
 def test_many_shards_cost_no_parallelism(spark, monkeypatch, shards):
-    monkeypatch.setattr(sharding, "MAX_MATRIX_CELLS", 64)
     rows, saved = spark.range(0, 4003, 1, 20), []
     monkeypatch.setattr(sharding, "materialize", lambda frame: saved.append(materialize(frame)) or saved[-1])
     placed = np.array(shuffle_into_shards(rows, shards).orderBy("id").collect())
