@@ -21,44 +21,50 @@ from tallyloom.llm.words import ALPHANUMERIC, character_spans
 
 
 class Notice(NamedTuple):
-    """A ``phrase`` that names the licence ``label``, and the number of edits by which a text may differ from it."""
+    """A ``phrase`` that names the licence ``label``, and the number of edits by which a text may differ from it.
+
+    One edit turns an abbreviation or a version into that of another licence. So a match must hold the words given as
+    ``name`` whole, changed at most into characters that look like theirs.
+    """
 
     label: str
     phrase: str
     max_edits: int
+    name: str = ""
 
 
 # The customary wording of common licences. A short phrase allows few edits, or ordinary words would match it.
-# Abbreviations that lie one letter apart are all listed, so that none is taken for a misspelling of another.
 NOTICES = (
     Notice("agpl", "gnu affero general public license", 3),
-    Notice("agpl", "under the agpl license", 1),
+    Notice("agpl", "under the agpl license", 1, name="agpl"),
     Notice("all-rights-reserved", "all rights reserved", 2),
     Notice("apache-1", "apache license version 1", 0),
-    Notice("apache-2", "apache license version 2", 2),
+    Notice("apache-2", "apache license version 2", 2, name="2"),
     Notice("bsd", "redistribution and use in source and binary forms", 4),
-    Notice("bsd", "under the bsd license", 1),
-    Notice("bsl", "under the bsl license", 1),
+    Notice("bsd", "under the bsd license", 1, name="bsd"),
+    Notice("bsl", "under the bsl license", 1, name="bsl"),
     Notice("cc-by", "cc by 4 0", 0),
     Notice("cc-by-nc", "cc by nc", 0),
-    Notice("cc-by-nc", "under cc by nc", 1),
-    Notice("cc-by-nc", "creative commons attribution noncommercial", 3),
+    Notice("cc-by-nc", "under cc by nc", 1, name="nc"),
+    Notice("cc-by-nc", "creative commons attribution noncommercial", 2),
     Notice("cc-by-nd", "cc by nd", 0),
     Notice("cc-by-sa", "cc by sa", 0),
     Notice("cc-by-sa", "creative commons attribution sharealike", 3),
-    Notice("cc0", "cc0 1 0 universal", 1),
+    Notice("cc0", "cc0 1 0 universal", 1, name="cc0"),
     Notice("epl", "eclipse public license", 2),
-    Notice("epl", "under the epl license", 1),
-    Notice("gpl", "gnu general public license", 2),
-    Notice("gpl", "under the gpl license", 1),
-    Notice("isc", "under the isc license", 1),
+    Notice("epl", "under the epl license", 1, name="epl"),
+    Notice("gpl", "gnu general public license", 2, name="gnu"),
+    Notice("gpl", "under the gpl license", 1, name="gpl"),
+    Notice("isc", "under the isc license", 1, name="isc"),
     Notice("lgpl", "gnu lesser general public license", 3),
-    Notice("lgpl", "under the lgpl license", 1),
-    Notice("mit", "under the mit license", 2),
+    Notice("lgpl", "under the lgpl license", 1, name="lgpl"),
+    Notice("mit", "under the mit license", 2, name="mit"),
     Notice("mit", "permission is hereby granted free of charge", 4),
     Notice("mpl", "mozilla public license", 2),
-    Notice("mpl", "under the mpl license", 1),
+    Notice("mpl", "under the mpl license", 1, name="mpl"),
 )
+# What character recognition takes for one another.
+LOOK_ALIKES = {"1": "i", "l": "i", "0": "o", "2": "z", "5": "s", "6": "g", "8": "b", "rn": "m"}
 
 _FIELDS = (
     "n_words bigint, notices array<struct<label string, phrase string, edits int, similarity double, "
@@ -71,10 +77,10 @@ def find_notices(documents: DataFrame, notices: Sequence[Notice] = NOTICES, text
     """Add to every row ``n_words`` and the ``notices`` in its whole text, in order of position. Nothing is shuffled.
 
     Texts and phrases are compared as their alphanumeric words, with A-Z in lower case and one space between. A match
-    is a run of whole words within ``max_edits`` insertions, deletions or changes of a byte. It has a ``label``,
-    ``phrase``, ``edits``, a ``similarity`` of at most 1, and its span in words and in code points of the original
-    text, counted from 0 and without the end. Every exact match is reported. An inexact one gives way to an
-    overlapping match with fewer edits, and on a tie to the one that starts, then ends, then is listed first.
+    is a run of whole words within ``max_edits`` insertions, deletions or changes of a byte that holds the notice's
+    ``name``. It has a ``label``, ``phrase``, ``edits``, a ``similarity`` of at most 1, and its span in words and in
+    code points of the original text, counted from 0 and without the end. Every exact match is reported. An inexact one
+    gives way to an overlapping match with fewer edits, and on a tie to the one that starts, ends, or is listed first.
 
     A null or empty text has no words and no notices. Rows are scanned independently, repeated ones too, and no rows
     give no rows. Other columns pass through, null or not, except that the two results replace their namesakes.
@@ -82,6 +88,8 @@ def find_notices(documents: DataFrame, notices: Sequence[Notice] = NOTICES, text
     for notice in notices:
         if not 0 <= notice.max_edits < len(_plain(notice.phrase.encode())):
             raise ValueError(f"A phrase must be longer than the edits that it allows: {notice}")
+        if not _holds_name(_plain(notice.phrase.encode()), notice):
+            raise ValueError(f"A name must be whole words of its phrase: {notice}")
     return with_fields(documents, text_function(partial(_scan, tuple(notices)), _FIELDS)(text))
 
 
@@ -90,6 +98,13 @@ def _plain(text: bytes) -> str:
     return b" ".join(text.translate(_PLAIN_SPELLING).split()).decode("latin-1")
 
 
+def _holds_name(plain: str, notice: Notice) -> bool:
+    words, name = f" {plain} ", f" {_plain(notice.name.encode())} "
+    for mistaken, meant in LOOK_ALIKES.items():
+        words, name = words.replace(mistaken, meant), name.replace(mistaken, meant)
+    return not notice.name or name in words
+
+
 class _Match(NamedTuple):
     edits: int
     start: int
@@ -101,6 +116,7 @@ class _Matcher:
     """Finds notices in plain texts that begin and end with a space."""
 
     def __init__(self, notices: Sequence[Notice]):
+        self.notices = notices
         self.phrases = [_plain(notice.phrase.encode()) for notice in notices]
         self.limits = [notice.max_edits for notice in notices]
         uses = defaultdict(list)
@@ -125,6 +141,8 @@ class _Matcher:
 
     def _verified(self, plain: str) -> Iterator[_Match]:
         for start, end, number in set(self._candidates(plain)):
+            if not _holds_name(plain[start:end], self.notices[number]):
+                continue
             phrase = regex.escape(self.phrases[number])
             for edits in range(self.limits[number] + 1):
                 if regex.fullmatch(f"(?:{phrase}){{e<={edits}}}", plain[start:end]):
@@ -148,7 +166,7 @@ def _scan(notices: Sequence[Notice], texts: pa.Array) -> dict[str, list]:
         spaces = np.flatnonzero(np.frombuffer(plain.encode("latin-1"), np.uint8) == 0x20)
         spans = character_spans(text)
         for edits, start, end, number in matches:
-            label, phrase, _ = notices[number]
+            label, phrase, *_ = notices[number]
             first, last = np.searchsorted(spaces, [start - 1, end])
             similarity = 1 - edits / len(matcher.phrases[number])
             yield label, phrase, edits, similarity, first, last, spans[first, 0], spans[last - 1, 1]

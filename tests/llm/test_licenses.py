@@ -85,3 +85,17 @@ def test_no_well_known_abbreviation_is_read_as_a_misspelling_of_another(spark):
     texts = [f"Released under the {name.upper()} {word}." for name in names for word in ("license", "licence")]
     found = find_notices(frame(spark, texts)).selectExpr("doc_id", "explode(notices.label)")
     assert_same_rows(found, [(number, names[number // 2]) for number in range(len(texts))])
+
+
+def test_no_edit_turns_another_name_or_version_into_a_known_one(spark):
+    others = [f"Use only under the {name} license." for name in ("site", "main", "SIL", "EUPL", "CPL", "OSL", "MITRE")]
+    # These are garbled on purpose.
+    misread = ["under the rnit license", "under the 8SD license", "Apahe license version 2"]
+    texts = [*others, "Apache License Version 3", *misread]
+    found = find_notices(frame(spark, texts)).selectExpr("doc_id", "explode(notices.label)")
+    assert_same_rows(found, [(8, "mit"), (9, "bsd"), (10, "apache-2")])
+
+
+def test_a_name_must_be_part_of_its_phrase(empty):
+    with pytest.raises(ValueError, match="whole words"):
+        find_notices(empty, [Notice("gpl", "under the lgpl", 1, name="gpl")])
