@@ -4,7 +4,7 @@ Each task cuts its documents into shards, builds an FM-index of each shard's wor
 the benchmark. The corpus is not shuffled, and words are compared exactly, not by hash.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -14,11 +14,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.batches import offsets_of, ranges, spare_name, text_function, with_fields
+from tallyloom.llm.batches import offsets_of, ranges, text_function, with_fields
 from tallyloom.llm.fm_index import FMIndex
 from tallyloom.llm.words import ALPHANUMERIC, Words, character_spans
 from tallyloom.operators.running import running, total
-from tallyloom.workspace import materialize, materialize_and_measure
+from tallyloom.workspace import materialize_and_measure
 
 WINDOW_WORDS = 13
 
@@ -26,6 +26,7 @@ _SPANS = "array<struct<start_word: bigint, end_word: bigint, start_char: bigint,
 _FIELDS = f"n_words bigint, n_hit bigint, spans {_SPANS}, item_ids array<string>"
 # In an index, this symbol ends a document, so that no phrase runs on into the next. Words have the higher ones.
 _BOUNDARY = 1
+_SHARD_BYTES = 2 << 20, 16 << 20
 
 
 def find_contamination(
@@ -33,7 +34,7 @@ def find_contamination(
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
     min_hit_percent: int = 5,
-    shard_bytes: int = 2 << 20,
+    shard_bytes: int | None = None,
     block_bytes: int = 16 << 20,
     text: str = "text",
 ) -> DataFrame:
@@ -44,8 +45,9 @@ def find_contamination(
     merged runs of those, in words and in code points, from 0 and without the end; ``item_ids`` are the items
     concerned, as sorted distinct strings. A text with hits is ``contaminated`` from ``min_hit_percent`` on.
 
-    The benchmark is broadcast in blocks of about ``block_bytes``. One that needs several takes a pass over the corpus
-    for each. Neither that nor ``shard_bytes`` changes the result; a longer text is a shard by itself.
+    The benchmark is broadcast in blocks of about ``block_bytes``, which executors keep on disk. A task indexes a shard
+    once and runs the blocks past it one at a time. A shard has ``shard_bytes`` of text, by default as much as the
+    benchmark but from 2 to 16 MB, or one longer text. Neither size changes the result.
 
     A null or wordless text, on either side, has no hits. Items with one id are one item, and a null id reads as ''.
     Repeated rows stay, and no rows give no rows. Other columns pass through, null or not, except that the results
@@ -53,37 +55,37 @@ def find_contamination(
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word.")
-    name = spare_name()
-    found = F.col(name)
-    nothing = F.struct(F.array().cast(_SPANS).alias("spans"), F.array().cast("array<string>").alias("item_ids"))
-    rows = documents.withColumn(name, nothing)
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        block = documents.sparkSession.sparkContext.broadcast(_windows(items, window_words))
-        search = text_function(partial(_search_shard, block), _FIELDS, shard_bytes)
-        # Saving the rows between two passes keeps a task from holding more than one block.
-        rows = (materialize(rows) if number else rows).withColumn(name, search(text, found["spans"], found["item_ids"]))
+    items, size = _distinct_items(benchmark)
+    broadcast = documents.sparkSession.sparkContext.broadcast
+    blocks = [broadcast(_windows(block, window_words)) for block in _blocks(items, size, block_bytes)]
+    search = text_function(partial(_search_shard, blocks), _FIELDS, shard_bytes or int(np.clip(size, *_SHARD_BYTES)))
     hits = F.col("n_hit")
     contaminated = (hits > 0) & (100 * hits >= min_hit_percent * F.col("n_words"))
-    return with_fields(rows, found).drop(name).withColumn("contaminated", contaminated)
+    return with_fields(documents, search(text)).withColumn("contaminated", contaminated)
 
 
-def without_spans(text: Column, spans: Column) -> Column:
-    """A text with the ``spans`` that :func:`find_contamination` gave it cut out. A null text stays null."""
+def without_spans(text: Column, spans: Column, gap: str = "") -> Column:
+    """A text with a ``gap`` in place of each of the ``spans`` from :func:`find_contamination`. Null stays null."""
     starts = F.array_prepend(spans["end_char"], F.lit(0).cast("long"))
     ends = F.array_append(spans["start_char"], F.length(text).cast("long"))
     pieces = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
-    return F.when(text.isNotNull(), F.array_join(pieces, ""))
+    return F.when(text.isNotNull(), F.array_join(pieces, gap))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The benchmark in at least one block, each of which exceeds ``block_bytes`` by less than one item."""
+def _distinct_items(benchmark: DataFrame) -> tuple[DataFrame, int]:
+    """The items that have a text, each with its ``size`` in bytes, and the sum of those."""
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
     items = benchmark.where("text is not null").select(item_id, "text").distinct()
+    sized = items.withColumn("size", F.octet_length("text") + F.octet_length("item_id") + 1)
+    sized, size = materialize_and_measure(sized, F.sum("size"))
+    return sized, size or 0
+
+
+def _blocks(items: DataFrame, size: int, block_bytes: int) -> Iterator[pa.Table]:
+    """The items in at least one block, each of which exceeds ``block_bytes`` by less than one item."""
     items = items.withColumns({"all": F.lit(0), "text_hash": F.xxhash64("text")})
-    size = F.octet_length("text") + F.octet_length("item_id") + 1
-    items, all_bytes = materialize_and_measure(items, F.sum(size))
-    placed = running(items, ["all"], ["text_hash", "item_id"], before={"start": total(size)})
-    for start in range(0, all_bytes or 1, block_bytes):
+    placed = running(items, ["all"], ["text_hash", "item_id"], before={"start": total("size")})
+    for start in range(0, size or 1, block_bytes):
         yield placed.where(F.col("start").between(start, start + block_bytes - 1)).select("item_id", "text").toArrow()
 
 
@@ -102,13 +104,35 @@ def _windows(items: pa.Table, window_words: int) -> dict:
     }
 
 
-def _search_shard(block: Broadcast, texts: pa.Array, earlier_spans: pa.Array, earlier_items: pa.Array) -> dict:
-    """Search one shard for one block's windows, and merge the finds with those of earlier blocks."""
-    windows, words = block.value, Words.of(texts, ALPHANUMERIC)
+def _search_shard(blocks: Sequence[Broadcast], texts: pa.Array) -> dict:
+    """Index one shard, and search it for the windows of every block."""
+    words = Words.of(texts, ALPHANUMERIC)
     index = FMIndex(np.insert(words.ids + _BOUNDARY + 1, words.offsets[1:], _BOUNDARY))
     text_starts = offsets_of(words.counts + 1)
+    # For each word, the end of the longest window that starts there.
+    ends, item_ids = np.zeros(text_starts[-1], np.int64), [set() for _ in range(len(texts))]
+    for block in blocks:
+        starts, lengths, items = _occurrences(block.value, index, words.vocabulary, text_starts)
+        np.maximum.at(ends, starts, starts + lengths)
+        for text, item_id in zip(*items.to_pydict().values()):
+            item_ids[text].add(item_id)
+        if len(blocks) > 1:
+            # A worker keeps whatever it has read from a broadcast, and would soon hold the whole benchmark.
+            vars(block).pop("_value", None)
+    spans = _merged_spans(texts, text_starts, np.flatnonzero(ends), ends[ends > 0])
+    return {
+        "n_words": words.counts,
+        "n_hit": [sum(end - start for start, end, _, _ in own) for own in spans],
+        "spans": spans,
+        "item_ids": list(map(sorted, item_ids)),
+    }
 
-    symbols = pc.add(pc.index_in(windows["vocabulary"], words.vocabulary), _BOUNDARY + 1).fill_null(0).to_numpy()
+
+def _occurrences(
+    windows: dict, index: FMIndex, vocabulary: pa.Array, text_starts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+    """The start and length of each occurrence of a window in a shard, and which ``text`` has which ``item_id``."""
+    symbols = pc.add(pc.index_in(windows["vocabulary"], vocabulary), _BOUNDARY + 1).fill_null(0).to_numpy()
     first_rows, counts = index.search(symbols[windows["ids"]], windows["starts"], windows["lengths"])
     occurring = np.flatnonzero(counts)
     # Equal windows have the same rows, and are located once as one phrase.
@@ -119,34 +143,13 @@ def _search_shard(block: Broadcast, texts: pa.Array, earlier_spans: pa.Array, ea
     in_texts = _distinct(text=np.searchsorted(text_starts, starts, "right") - 1, phrase=phrases)
     in_items = _distinct(item_id=windows["item_ids"].take(windows["items"][occurring]), phrase=window_phrases)
     items = in_texts.join(in_items, "phrase", join_type="inner", use_threads=False)
-
-    earlier, shift = earlier_spans.flatten(), text_starts[_parents(earlier_spans)]
-    ends = np.append(starts + lengths[phrases], earlier.field("end_word").to_numpy() + shift)
-    starts = np.append(starts, earlier.field("start_word").to_numpy() + shift)
-    spans = _merged_spans(texts, text_starts, starts, ends)
-    return {
-        "n_words": words.counts,
-        "n_hit": [sum(end - start for start, end, _, _ in own) for own in spans],
-        "spans": spans,
-        "item_ids": _merged_items(earlier_items, items),
-    }
+    return starts, lengths[phrases], _distinct(text=items["text"], item_id=items["item_id"])
 
 
 def _distinct(**columns) -> pa.Table:
     return pa.table(columns).group_by(list(columns), use_threads=False).aggregate([])
 
 
-def _parents(lists: pa.Array) -> np.ndarray:
-    return np.repeat(np.arange(len(lists)), lists.value_lengths())
-
-
-def _merged_items(earlier: pa.Array, found: pa.Table) -> list[list[str]]:
-    items = [set(own) for own in earlier.to_pylist()]
-    for text, item_id in zip(*_distinct(text=found["text"], item_id=found["item_id"]).to_pydict().values()):
-        items[text].add(item_id)
-    return [sorted(own) for own in items]
-
-
 def _merged_spans(texts: pa.Array, text_starts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[list[tuple]]:
     """Per text, the runs of words that some stretches of the shard cover, in words and in code points."""
     starts, ends = np.sort(starts), np.sort(ends)

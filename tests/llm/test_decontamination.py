@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.batches import offsets_of
 from tallyloom.llm.decontamination import find_contamination, without_spans
 from tallyloom.llm.fm_index import FMIndex, suffix_array
+from tallyloom.llm.jobs import read_corpus_table
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import alphanumeric_words, frame, odd_rows, with_clashing_columns
 
@@ -61,6 +62,13 @@ def test_hits_equal_brute_force(spark, sizes):
     assert_same_rows(found.select(RESULTS), [(number, *brute_force(t, items, 4)) for number, t in enumerate(texts)])
 
 
+def test_a_benchmark_of_many_blocks_takes_one_pass_over_the_stored_texts(spark, sample_dir, capsys):
+    items = benchmark(spark, [(number, f"item {number}") for number in range(8)])
+    find_contamination(read_corpus_table(spark, sample_dir), items, block_bytes=20).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
 def test_spans_are_merged_and_can_be_cut_out(spark):
     items = benchmark(spark, [(10, "one two three"), (9, "Three, four"), (2, "five")])
     texts = ["😀 ONE two-three four five. Zéro five", "one two", "three", None]
