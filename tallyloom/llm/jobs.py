@@ -135,9 +135,9 @@ def decontaminated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a language model on four fifths of the documents, and give the log10 probability of every document."""
-    documents = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    documents = use_all_cores(read_corpus_table(spark, data_dir).select("doc_id", "text"))
     is_held_out = held_out(LANGUAGE_MODEL_FOLDS)
-    scored = fit_language_model(documents.where(~is_held_out)).score(use_all_cores(documents))
+    scored = fit_language_model(documents.where(~is_held_out)).score(documents)
     return scored.select("doc_id", is_held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm import gru
-from tallyloom.llm.batches import offsets_of, run_sums, text_function, text_slices, with_fields
+from tallyloom.llm.batches import cut_bytes, joined_bytes, offsets_of, run_sums, text_function, text_slices, with_fields
 from tallyloom.llm.words import BETWEEN_SPACES, Words, hashes, look_up
 from tallyloom.operators.joins import Lookup, join_lookup
-from tallyloom.workspace import materialize, materialize_and_measure
+from tallyloom.workspace import materialize, materialize_and_measure, materialize_compressed
 
 # Added to every count, and the count of an unknown word.
 PSEUDO_COUNT = 0.5
@@ -36,7 +36,11 @@ _FIELDS = "n_tokens bigint, n_known bigint, log_counts double, log_context doubl
 
 @dataclass(frozen=True)
 class Design:
-    """The size of the network and the course of its training. It has ``classes`` squared symbols."""
+    """The size of the network and the course of its training. It has ``classes`` squared symbols.
+
+    In each of the ``phases``, a copy of the network learns from about ``replica_tokens``, and there are as many copies
+    as that takes.
+    """
 
     hidden: int = 16
     classes: int = 32
@@ -44,10 +48,11 @@ class Design:
     phases: int = 4
     rate: float = 0.02
     seed: int = 0
+    replica_tokens: int = 1 << 20
 
     def __post_init__(self):
-        if not (2 <= self.classes <= 256 and min(self.hidden, self.window, self.phases) > 0):
-            raise ValueError("Use 2 to 256 classes, and at least one hidden unit, step and phase.")
+        if not (2 <= self.classes <= 256 and min(self.hidden, self.window, self.phases, self.replica_tokens) > 0):
+            raise ValueError("Use 2 to 256 classes, and at least one hidden unit, step, phase and token per copy.")
 
     @property
     def endings(self) -> int:
@@ -77,7 +82,8 @@ class LanguageModel:
         Texts are not shuffled: only the hashes of words too rare for the lexicon are joined to the counts.
 
         A null or empty text is just its end. Every row gives one row, also a repeated one or one with a null id. Other
-        columns are ignored, and no rows give no rows.
+        columns are ignored, and no rows give no rows. A very long text is scored whole, but at about ten times the cost
+        per token, as its steps cannot run side by side.
         """
         compute = partial(_score_texts, self.design, self.lexicon, self.weights)
         scores = text_function(compute, _FIELDS, _SCORED_AT_ONCE_BYTES)
@@ -107,7 +113,8 @@ def fit_language_model(documents: DataFrame, design: Design = Design(), lexicon_
 
     Words lie between ASCII spaces, have A-Z in lower case, and are told apart by a 64-bit hash. The pass is made in
     phases: each task trains a copy of the network on its part of a phase's documents, and the copies are averaged.
-    The weights thus depend on how the input is partitioned, but a retried task repeats its work exactly.
+    Documents are dealt and ordered by a hash of ``doc_id`` and text, so the layout of the input does not matter. The
+    texts are read twice, to count them and to store them as symbols; only those are shuffled.
 
     Only words with at least one in ``lexicon_words`` of all tokens are broadcast, so there are at most that many.
     A null or empty text counts as its end, and repeated rows count again. No rows give a model that knows no word.
@@ -121,9 +128,13 @@ def fit_language_model(documents: DataFrame, design: Design = Design(), lexicon_
 
     masses = lexicon.value["masses"]
     weights = gru.initial_weights(masses / masses.sum(), design.classes, design.hidden, design.seed)
+    symbols = text_function(partial(_symbol_streams, design, lexicon), "symbols binary", _COUNTED_AT_ONCE_BYTES)
+    streams = documents.select(F.xxhash64("doc_id", "text").alias("lot"), symbols("text")["symbols"].alias("symbols"))
+    streams = materialize_compressed(streams.withColumn("phase", F.pmod("lot", design.phases)), "phase")
+    replicas = math.ceil(tokens / design.phases / design.replica_tokens) or 1
     for number in range(design.phases):
-        share = texts.where(F.pmod(F.xxhash64("text"), design.phases) == number)
-        weights = _train_phase(share, design, lexicon, weights, design.rate * (1 - number / design.phases))
+        share = streams.where(F.col("phase") == number).repartition(replicas, "lot").sortWithinPartitions("lot")
+        weights = _train_phase(share.select("symbols"), design, weights, design.rate * (1 - number / design.phases))
     return LanguageModel(design, context.broadcast(weights), lexicon, counts, tokens, distinct)
 
 
@@ -184,23 +195,25 @@ class _Tokens:
         return cls(ids, offsets_of(words.counts + 1), distinct, counts, symbols.astype(np.uint16))
 
 
-def _train_phase(
-    texts: DataFrame, design: Design, lexicon: Broadcast, weights: gru.Weights, rate: float
-) -> gru.Weights:
-    """Train one copy of the weights per task, and average the copies by their tokens."""
+def _symbol_streams(design: Design, lexicon: Broadcast, texts: pa.Array) -> dict:
+    tokens = _Tokens.of(texts, design, lexicon.value)
+    stream = tokens.symbols[tokens.ids]
+    return {"symbols": cut_bytes(stream.data, tokens.offsets * stream.itemsize)}
+
+
+def _train_phase(streams: DataFrame, design: Design, weights: gru.Weights, rate: float) -> gru.Weights:
+    """Train one copy of the weights per partition, and average the copies by their tokens."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, seen = gru.Trainer(weights, design.window, rate), 0
-        for batch in text_slices(batches, _COUNTED_AT_ONCE_BYTES):
-            tokens = _Tokens.of(batch["text"], design, lexicon.value)
-            trainer.learn(tokens.symbols[tokens.ids])
-            seen += len(tokens.ids)
-        if seen:
+        stream = np.frombuffer(b"".join(joined_bytes(batch["symbols"])[0] for batch in batches), np.uint16)
+        if seen := len(stream):
+            trainer = gru.Trainer(weights, design.window, rate)
+            trainer.learn(stream)
             values = np.concatenate([array.ravel() for array in trainer.weights.values()], dtype=np.float64)
             places = np.arange(len(values))
             yield pa.record_batch({"place": places, "value": values, "seen": np.full_like(places, seen)})
 
-    copies = texts.mapInArrow(train, "place bigint, value double, seen bigint")
+    copies = streams.mapInArrow(train, "place bigint, value double, seen bigint")
     means = copies.groupBy("place").agg(F.expr("sum(value * seen) / sum(seen) as mean")).toArrow().sort_by("place")
     if not len(means):
         return weights

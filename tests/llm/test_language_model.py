@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallyloom.llm import gru
+from tallyloom.llm import gru, jobs
 from tallyloom.llm.batches import offsets_of
 from tallyloom.llm.language_model import Design, fit_language_model
 from tests.helpers import assert_same_rows
@@ -96,6 +96,16 @@ def test_the_network_learns_order_and_topic_that_counts_cannot(spark):
         assert 0 > ordered.score > 0.6 * ordered.base_score > jumbled.score
 
 
+def test_the_layout_of_the_input_changes_no_score(spark, sample_dir):
+    documents, is_held_out = jobs.read_corpus_table(spark, sample_dir), jobs.held_out(5)
+    gains = []
+    for partitions in (1, 4, 64):
+        model = fit_language_model(documents.where(~is_held_out).repartition(partitions), Design(replica_tokens=40_000))
+        scores = model.score(documents.where(is_held_out))
+        gains.append(scores.selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0])
+    assert min(gains) > 0.2 and max(gains) - min(gains) < 1e-4
+
+
 def test_the_size_of_the_lexicon_changes_no_score(spark):
     chance = random.Random(19)
     texts = [prose(chance, chance.randint(0, 60)) for _ in range(60)]
