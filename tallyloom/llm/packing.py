@@ -5,7 +5,7 @@ is ever cut. Each task packs its own documents, a bounded matrix at a time, so n
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.batches import cut_bytes, joined_bytes, offsets_of, ranges, text_slices
+from tallyloom.llm.batches import cut_bytes, integer_ids, joined_bytes, offsets_of, ranges, text_slices
 from tallyloom.llm.tokenizer import Tokenizer
 
 SEQUENCE_LENGTH = 2048
@@ -25,6 +25,7 @@ SCHEMA = (
 POSITION_TYPE = np.dtype("<u2")
 
 _TOKENS_SENT_AT_ONCE = 1 << 20
+_COPIES_KEPT_APART = 8
 
 
 def pack_documents(
@@ -39,12 +40,14 @@ def pack_documents(
     number within the matrix, and ``doc_offsets`` the place of the segment's first token in its document.
 
     A longer document is cut into full sequences and a rest, and loses no token. A null or empty text is just its end,
-    and invalid UTF-8 becomes U+FFFD. Segments of equal length go in order of input. Repeated rows are all packed, and
-    a null id stays null. Other columns are ignored, and no rows give no rows.
+    and invalid UTF-8 becomes U+FFFD. Segments of equal length go in order of input. Ids must be integers, and a null
+    stays null. Repeated rows are all packed, and up to eight with one id never share a sequence, as a mix would
+    otherwise put a document right behind its own copy. Other columns are ignored, and no rows give no rows. An unbroken
+    run of letters is encoded whole, which takes about sixty times its size in memory.
     """
     if not 0 < length <= 1 << 16:
         raise ValueError("A sequence must have from 1 to 65,536 tokens.")
-    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    texts = documents.select(integer_ids(documents), F.make_valid_utf8("text").alias("text"))
     vocabulary = documents.sparkSession.sparkContext.broadcast(ranks)
     return texts.mapInArrow(partial(_pack, vocabulary, length, matrix_bytes), SCHEMA)
 
@@ -91,12 +94,21 @@ class _CapacityTree:
             self._most[node] = max(self._most[2 * node], self._most[2 * node + 1])
 
 
-def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """The sequence of each segment: longest first, each goes where it leaves the least room, or opens a new one."""
+def best_fit_decreasing(lengths: np.ndarray, capacity: int, doc_ids: Sequence[int | None] = ()) -> np.ndarray:
+    """The sequence of each segment: longest first, each goes where it leaves the least room, or opens a new one.
+
+    Given their ``doc_ids``, a segment passes over the sequences that took the last few with its id.
+    """
     sequences, tree, opened = np.empty(len(lengths), np.int64), _CapacityTree(capacity), 0
-    order = np.argsort(-lengths, kind="stable")
+    order, holders = np.argsort(-lengths, kind="stable"), defaultdict(list)
     for segment, needed in zip(order.tolist(), lengths[order].tolist()):
-        sequence, room = tree.pop_tightest(needed) or (opened, capacity)
+        with_copy, passed = holders[doc_ids[segment]] if doc_ids and doc_ids[segment] is not None else [], []
+        while (fit := tree.pop_tightest(needed)) and fit[0] in with_copy[1 - _COPIES_KEPT_APART :]:
+            passed.append(fit)
+        for unused in reversed(passed):
+            tree.add(*unused)
+        sequence, room = fit or (opened, capacity)
+        with_copy.append(sequence)
         sequences[segment], opened = sequence, max(opened, sequence + 1)
         if room > needed:
             tree.add(sequence, room - needed)
@@ -119,7 +131,7 @@ def _matrix(number: int, documents: pa.RecordBatch, tokenizer: Tokenizer, length
     owners = np.repeat(np.arange(len(documents), dtype=np.int32), pieces)
     skipped = ranges(np.zeros_like(pieces), pieces) * length
     lengths = np.minimum(np.diff(offsets)[owners] - skipped, length)
-    rows = best_fit_decreasing(lengths, length)
+    rows = best_fit_decreasing(lengths, length, documents["doc_id"].take(owners).to_pylist())
 
     order = np.lexsort([-lengths, rows])
     owners, skipped, lengths, rows = (values[order] for values in (owners, skipped, lengths, rows))
