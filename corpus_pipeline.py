@@ -1,48 +1,15 @@
 """From raw documents to packed training sequences, in five stages that each start from a stored table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tallyloom import storage
-from tallyloom.llm.decontamination import find_contamination
-from tallyloom.llm.jobs import SOURCE_WEIGHTS, read_corpus_table, toxicity_model
-from tallyloom.llm.mixing import apply_mix, plan_mix
-from tallyloom.llm.packing import pack_documents
-from tallyloom.llm.simhash import drop_near_duplicates
-from tallyloom.llm.tokenizer import read_ranks
-from tallyloom.workspace import output_folder, use_all_cores
-
-
-def _beside_text(docs: DataFrame) -> DataFrame:
-    """Each whole row as ``document`` beside its ``text``, so that no column is replaced by a result of its name."""
-    return use_all_cores(docs).select("text", F.struct("*").alias("document"))
-
-
-def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the toxicity model, fitted on the labelled documents in ``sf_dir``, rejects."""
-    return toxicity_model(spark, sf_dir).score(_beside_text(docs)).where("predicted = 0").select("document.*")
-
-
-def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies."""
-    return drop_near_duplicates(docs)
-
-
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have a twentieth or more of their words in benchmark passages. The rest stay whole."""
-    found = find_contamination(_beside_text(docs), read_corpus_table(spark, sf_dir, "benchmark"))
-    return found.where("not contaminated").select("document.*")
-
-
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its target share of the words."""
-    return apply_mix(docs, plan_mix(docs, SOURCE_WEIGHTS))
-
-
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeats included, and pack the ids into sequences of one length."""
-    return pack_documents(use_all_cores(docs), read_ranks())
 
+from tallyloom.llm.pipeline import (
+    drop_contaminated,
+    drop_toxic,
+    keep_one_of_each_group,
+    mix_sources,
+    pack_sequences,
+    run_stages,
+)
 
 STAGES = [
     ("toxicity", drop_toxic),
@@ -53,27 +20,9 @@ STAGES = [
 ]
 
 
-def _stages_done(spark: SparkSession, folder: str) -> int:
-    """The number, from 1, of the last stage whose table in ``folder`` Spark has marked as complete; else 0."""
-    finished = (storage.exists(spark, f"{folder}/{name}/_SUCCESS") for name, _ in STAGES)
-    return max((number for number, is_finished in enumerate(finished, 1) if is_finished), default=0)
-
-
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume_dir: str | None = None) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``, and return the packed sequences.
 
-    Each stage's result is written to a new Parquet table under ``output_dir``, by default a fresh folder in the
-    cluster's shared one, and the next stage reads that table. A lost executor thus costs part of one stage at most.
-    If a whole run was stopped, give its folder as ``resume_dir``: the new run goes on after the last stage that was
-    finished there, and changes nothing in that folder. The tables in ``sf_dir`` must still be the same.
-
-    Nulls, empty texts, repeated rows and empty tables fare as each operator describes. Every stage but the last
-    returns exactly the columns that it was given, whatever their names.
+    Each stage's table is written under ``output_dir``. To go on after a stopped run, give its folder as ``resume_dir``.
     """
-    folder, done = output_folder(spark, output_dir), _stages_done(spark, resume_dir) if resume_dir else 0
-    docs = spark.read.parquet(f"{resume_dir}/{STAGES[done - 1][0]}") if done else read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES[done:]:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
-    return docs
+    return run_stages(spark, STAGES, sf_dir, output_dir, resume_dir)
