@@ -4,7 +4,9 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.helpers import assert_same_rows
+from tallyloom.llm.decontamination import find_contamination
+from tallyloom.llm.jobs import read_corpus_table
+from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import frame, odd_rows, prose, with_clashing_columns
 
 CLEAN, TOXIC, COPIES, QUOTING = range(100, 300), range(300, 360), range(400, 410), 500
@@ -48,6 +50,34 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tables, tmp_path):
     assert set(mixed) <= set(clean) and mixed != clean
     starts = packed.selectExpr("inline(arrays_zip(doc_ids, doc_offsets))").where("doc_offsets = 0")
     assert Counter(row.doc_ids for row in starts.collect()) == mixed
+    assert max(mixed.values()) > 1
+    assert all(len(set(ids)) == len(ids) for (ids,) in packed.selectExpr("array_compact(doc_ids)").collect())
+    assert find_contamination(stages[2], tables["benchmark"]).where("n_hit > 0").isEmpty()
+
+
+def test_no_benchmark_passage_outlasts_its_stage_and_clean_documents_are_untouched(spark, sample_dir):
+    documents, benchmark = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "benchmark"))
+    kept = corpus_pipeline.drop_contaminated(spark, documents, sample_dir)
+    assert find_contamination(kept, benchmark).where("n_hit > 0 OR n_chars != length(text)").isEmpty()
+    before = find_contamination(documents, benchmark).where("NOT contaminated")
+    assert_same_rows(kept.select("doc_id"), before.select("doc_id"))
+    assert_same_rows(kept.intersect(documents), before.where("n_hit = 0").select(documents.columns))
+
+
+def test_cutting_a_passage_makes_no_new_one(spark, tmp_path):
+    benchmark = spark.createDataFrame([(1, "left right"), (2, "quiz")], "item_id long, text string")
+    documents = frame(spark, ["left quiz right" + " word" * 30])
+    kept = corpus_pipeline.drop_contaminated(spark, documents, store(tmp_path, benchmark=benchmark))
+    assert kept.first().text == "left … right" + " word" * 30
+
+
+@pytest.mark.parametrize(("stage", "rows"), [(0, 13), (1, 8), (2, 13)])
+def test_a_filtering_stage_takes_odd_rows_on_its_own(spark, tables, odd, tmp_path, stage, rows):
+    documents = with_clashing_columns(odd, "document", "spans", "n_chars", "predicted")
+    kept = corpus_pipeline.STAGES[stage][1](spark, documents, store(tmp_path, **tables))
+    assert kept.dtypes == documents.dtypes
+    remaining = Counter(rows_of(kept))
+    assert remaining.total() == rows and remaining <= Counter(rows_of(documents))
 
 
 def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tables, tmp_path):

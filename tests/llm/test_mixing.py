@@ -46,6 +46,20 @@ def test_sources_come_within_one_document_of_their_reshared_targets(spark, rows,
         assert abs(sum(row.copies * row.size for row in planned) - targets[source]) < max(row.size for row in planned)
 
 
+def test_copies_are_the_integers_that_a_plain_prefix_sum_crosses(spark, rows, any_windows):
+    plan = plan_mix(frame(spark, rows), (5, 2, 1), seed=5).selectExpr(
+        "*",
+        "xxhash64(5, doc_id, text_hash) AS lot",
+        "pmod(xxhash64(5, coalesce('+' || source, '-')), 1000000000) / 1000000000 AS offset",
+    )
+    sums = {}
+    for row in sorted(plan.collect(), key=lambda row: (row.size, row.lot)):
+        before = sums.get(row.source, row.offset)
+        sums[row.source] = before + row.target / row.source_size
+        assert row.copies == math.floor(sums[row.source]) - math.floor(before)
+    assert len(sums) == 8
+
+
 def test_only_the_seed_changes_the_plan(spark, rows, nothing_broadcast):
     plans = [
         dict(plan_mix(frame(spark, rows[::step], parts), (5, 2, 1), seed=seed).select("doc_id", "copies").collect())

@@ -1,8 +1,10 @@
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from tallyloom.llm.examples import labelled_examples
 from tallyloom.llm.quality import fit_quality
@@ -41,6 +43,29 @@ def test_the_ratio_is_that_of_two_smoothed_multinomials_per_ngram(spark):
     assert_same_rows(ratios, [(0, good), (1, bad), (2, 0.0), (3, (2 * good + bad) / 4)])
 
 
+def plain_buckets(text, buckets):
+    """The buckets of a text's tokens and of their pairs. A token that repeats the one before it hashes as 1."""
+    tokens, golden = re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+|[^0-9A-Za-z\x80-\U0010ffff\s]+", text), 0x9E3779B97F4A7C15
+    codes = [1 if token == last else xxh3_64_intdigest(token.encode()) for last, token in zip(["", *tokens], tokens)]
+    pairs = [(before * golden + code) * golden >> 32 for before, code in zip([0, *codes], codes)]
+    return [code % buckets for code in codes + pairs]
+
+
+def test_the_ratio_equals_a_plain_count_of_hashed_ngrams(spark):
+    chance = random.Random(23)
+    texts = [prose(chance, chance.randint(1, 90), ("ka", "Lo", "né", "!", ", ")[: 3 + n % 3]) for n in range(120)]
+    sides = texts[::3], texts
+    target, raw = (Counter(bucket for text in side for bucket in plain_buckets(text, 512)) for side in sides)
+    scale = target.total() / raw.total()
+
+    def ratio(text):
+        found = plain_buckets(text, 512)
+        return sum(math.log((target[bucket] + 4) / (raw[bucket] * scale + 4)) for bucket in found) / len(found)
+
+    judged = fit_quality(frame(spark, texts), frame(spark, sides[0]), buckets=512).judge(frame(spark, texts))
+    assert_same_rows(judged.select("doc_id", "log_ratio"), list(enumerate(map(ratio, texts))))
+
+
 def test_junk_that_passes_the_plain_rules_is_rejected_and_new_prose_is_kept(spark):
     chance = random.Random(13)
     # Made-up junk: shouting, menus and stammering.

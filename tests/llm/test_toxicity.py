@@ -1,4 +1,8 @@
+import math
 import random
+from collections import defaultdict
+from statistics import fmean
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +12,7 @@ from tallyloom.llm.examples import labelled_examples
 from tallyloom.llm.toxicity import POSSIBLE_STEMS, WORDS_PER_STEM, fit_toxicity, word_chances
 from tallyloom.llm.words import ALPHANUMERIC, Words
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import frame, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import alphanumeric_words, frame, odd_rows, prose, with_clashing_columns
 
 # Made-up insults. The last is a phrase whose words are harmless apart, and every text has those.
 INSULTS = ("blargh", "zorkface", "eat socks")
@@ -89,3 +93,75 @@ def test_examples_keep_their_bound_whatever_the_partitioning(spark):
     assert [row.weight for row in first if row.label] == [1] * 20
     common = [row.weight for row in first if not row.label]
     assert 80 <= len(common) <= 100 and sum(common) == pytest.approx(980, rel=0.3)
+
+
+def pooled(expressions, backoff_of):
+    groups = defaultdict(list)
+    for key, expression in expressions.items():
+        groups[backoff_of(key)].append(expression)
+    return {
+        key: SimpleNamespace(
+            count=sum(own.count for own in group),
+            continuations=len(group),
+            observed=fmean(own.observed for own in group),
+            witness=min(own.witness for own in group),
+            witnesses=min(len(group), -65 * math.log(1 - len({own.witness % 64 for own in group}) / 65)),
+        )
+        for key, group in groups.items()
+    }
+
+
+def dictionary_kneser_ney(examples, label):
+    """A function from two words to the chance of the second in one class, from each example's text, label and hash."""
+    tokens = {}
+    for text, toxic, witness in examples:
+        words = [None, None, *alphanumeric_words(text)]
+        for place in range(2, len(words)):
+            token = *words[place - 2 : place + 1], text, place
+            tokens[token] = SimpleNamespace(count=1, observed=toxic, witness=witness)
+    pairs = pooled(pooled(tokens, lambda key: key[:3]), lambda key: key[1:])
+    words = pooled(pairs, lambda pair: pair[1])
+    stems = pooled(words, lambda word: word.encode()[:5])
+
+    def inherit(own, share):
+        sides = (own.observed, share), (1 - own.observed, 1 - share)
+        evidence = own.witnesses * sum(seen * math.log(seen / usual) for seen, usual in sides if seen)
+        own.toxic = share + (own.observed - share) * own.witnesses / (own.witnesses + 1) / (1 + math.exp(8 - evidence))
+        own.share = own.toxic if label else 1 - own.toxic
+
+    overall, following = fmean(pair.observed for pair in pairs.values()), defaultdict(dict)
+    for stem in stems.values():
+        inherit(stem, overall)
+    for word, own in words.items():
+        inherit(own, stems[word.encode()[:5]].toxic)
+    for (previous, word), own in pairs.items():
+        inherit(own, words[word].toxic)
+        following[previous][word] = own.share * own.count, own.share * (own.count - 0.75) * (own.count > 1)
+
+    def interpolated(counts, key, backoff):
+        total = sum(full for full, _ in counts.values()) or 1
+        return counts.get(key, (0, 0))[1] / total + (1 - sum(kept for _, kept in counts.values()) / total) * backoff
+
+    stem_counts, word_counts = (
+        {key: (own.share * own.continuations, own.share * (own.continuations - 0.75)) for key, own in order.items()}
+        for order in (stems, words)
+    )
+
+    def chance(previous, word):
+        alone = interpolated(word_counts, word, interpolated(stem_counts, word.encode()[:5], 2**-20) / 64)
+        return interpolated(following[previous], word, alone)
+
+    return chance
+
+
+def test_likelihoods_equal_those_of_a_dictionary_model(spark):
+    chance = random.Random(22)
+    texts = [sample_text(chance, INSULTS * (number % 3 == 0)) for number in range(90)]
+    documents = frame(spark, texts).selectExpr("*", "int(doc_id % 3 = 0) AS toxic")
+    examples = documents.selectExpr("text", "toxic", "hash(text)").collect()
+    probes = [texts[0], sample_text(chance), "eat socks", "Blarghs, unheard-of words"]
+    scored = fit_toxicity(documents.drop("toxic"), documents).score(frame(spark, probes)).orderBy("doc_id").collect()
+    for label, column in enumerate(["ordinary_log_likelihood", "toxic_log_likelihood"]):
+        model, split = dictionary_kneser_ney(examples, label), map(alphanumeric_words, probes)
+        expected = [fmean(map(math.log, map(model, [None, *words], words))) for words in split]
+        assert [row[column] for row in scored] == pytest.approx(expected, abs=1e-4)
