@@ -5,6 +5,9 @@ import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+_AMPLE_SPLITS_PER_CORE = 8
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -65,11 +68,14 @@ def before_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Repartition a scan that has fewer splits than there are cores; leave a larger one alone.
+    """Repartition a scan that has fewer splits with rows than there are cores; leave a larger one alone.
 
-    Pages and workbooks compress so well that a single split can hold minutes of decoding.
+    Pages and workbooks compress so well that a single split can hold minutes of decoding. And a file is split by size,
+    though all rows of a row group go to one split, so the splits of a few files are checked for rows.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
+    if scan.isStreaming:
         return scan
-    return scan.repartition(cores)
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if cores <= splits < _AMPLE_SPLITS_PER_CORE * cores and 0 < len(scan.inputFiles()) < cores:
+        splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan if splits >= cores else scan.repartition(cores)

@@ -3,6 +3,8 @@
 import re
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tallyloom.sinks.database import copy_to_database
 from tallyloom.sources.database import open_database
 from tallyloom.sources.feeds import complete, order_lines, read_sales
 from tallyloom.sources.tables import read_table
-from tests.helpers import assert_same_rows, make_data
+from tests.helpers import assert_same_rows, make_data, session_setting
 
 
 @pytest.fixture
@@ -78,6 +80,15 @@ def test_a_catalogue_over_the_threshold_is_not_broadcast(spark, sample_dir, plan
     assert "Broadcast" not in plan_of(baskets.order_baskets(spark, sample_dir))
 
 
+def test_a_file_whose_rows_all_lie_in_one_of_its_splits_is_spread_over_the_cores(spark, tmp_path):
+    cores, path = spark.sparkContext.defaultParallelism, tmp_path / "one row group.parquet"
+    pq.write_table(pa.table({"id": range(100_000)}), path)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", str(path.stat().st_size // (2 * cores))):
+        scan = spark.read.parquet(str(path))
+        assert scan.rdd.getNumPartitions() > cores
+        assert workspace.use_all_cores(scan).select(F.spark_partition_id()).distinct().count() == cores
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert workspace.output_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 
