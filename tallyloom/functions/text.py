@@ -70,3 +70,11 @@ def postcode(address: Column) -> Column:
 def words(text: Column) -> Column:
     """The lower-cased runs of letters and digits in a text. Thai vowel marks stay in their word."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def compared_by_spark(text: Column) -> Column:
+    """The same text behind an expression that no source can evaluate, so that filters on it are not pushed down.
+
+    A database may ignore case, accents or trailing spaces when it compares text, or refuse to compare long text.
+    """
+    return F.concat(text, F.lit(""))

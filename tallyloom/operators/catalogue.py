@@ -1,11 +1,12 @@
 """The product master: divisions, replacements, and the flaws that make joins to it drop or multiply rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import sum_or_zero
+from tallyloom.functions.text import compared_by_spark
 from tallyloom.operators.graph import follow_successors
 
 
@@ -15,8 +16,14 @@ def in_listed_divisions(products: DataFrame, divisions: DataFrame) -> DataFrame:
 
 
 def in_chosen_divisions(products: DataFrame, chosen: Sequence[str]) -> DataFrame:
-    """The master rows whose division is one of those named."""
-    return products.where(F.col("division_name").isin(list(chosen)))
+    """The master rows whose division is exactly one of those named, wherever the master is stored."""
+    return products.where(compared_by_spark(F.col("division_name")).isin(list(chosen)))
+
+
+def products_to_report(read: Callable[[str], DataFrame], chosen: Sequence[str]) -> DataFrame:
+    """The master rows of the ``chosen`` divisions, or else of all listed ones. Tables are ``read`` by name."""
+    products = read("product_master")
+    return in_chosen_divisions(products, chosen) if chosen else in_listed_divisions(products, read("divisions"))
 
 
 def lines_per_sku(order_data: DataFrame) -> DataFrame:

@@ -20,6 +20,21 @@ FROM (
 ) GROUP BY ROLLUP (division, channel, sale_month) HAVING count(*) > 0
 """
 
+DIVISION_RANGE_REVIEW = f"""
+SELECT division, mat_no, worth::DOUBLE AS sales_value, (row_number() OVER best_first)::INT AS sales_rank,
+       CASE WHEN worth <= 0 THEN NULL
+            WHEN 5 * (sum(gain) OVER best_first - gain) < 4 * sum(gain) OVER whole THEN 'A'
+            WHEN 20 * (sum(gain) OVER best_first - gain) < 19 * sum(gain) OVER whole THEN 'B'
+            ELSE 'C' END AS abc_class
+FROM (
+    SELECT division, mat_no, coalesce(sum(unit_price::DECIMAL(24, 4) * qty), 0) AS worth, greatest(worth, 0) AS gain
+    FROM (SELECT DISTINCT division_name AS division, sku_id AS mat_no FROM product_master WHERE sku_id IS NOT NULL)
+    LEFT JOIN ({SALES_LINES}) USING (mat_no)
+    WHERE division IN ('Bedding', 'Pillows', 'Decor, Gifts', 'ของใช้ในบ้าน') GROUP BY division, mat_no
+)
+WINDOW whole AS (PARTITION BY division), best_first AS (PARTITION BY division ORDER BY worth DESC, mat_no)
+"""
+
 
 def _flaws(table: str, sku: str, price: str, day: str, quantity: str) -> str:
     return f"""

@@ -6,12 +6,14 @@ own and is its own channel.
 """
 
 import functools
+import json
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom import storage
 from tallyloom.functions.dates import Period
 from tallyloom.screening import Screened, first_reason
 from tallyloom.sources.database import Database
@@ -115,14 +117,36 @@ def read_sales(
     return sales_lines(functools.partial(read_table, spark, data_dir), feeds, period)
 
 
-def database_reader(databases: Mapping[str, Database], connections: int) -> Callable[[str], DataFrame]:
-    """Read each table from the database of its source: sales over parallel connections, dimensions over one."""
-    split_by = {source.table: source.date for source in TRADE_FEEDS.values()} | {ORDER_TABLE.table: "line_id"}
+def source_databases(spark: SparkSession, jdbc_url: str | None, settings: str | Mapping | None) -> dict[str, Database]:
+    """The database of each source: by its ``settings``, a mapping or a JSON file, and otherwise at ``jdbc_url``."""
+    sources = dict.fromkeys(SOURCE_TABLES, {"url": jdbc_url}) if jdbc_url else {}
+    sources |= json.loads(storage.read_text(spark, settings)) if isinstance(settings, str) else settings or {}
+    return {source: Database.from_settings(spark, own) for source, own in sources.items()}
+
+
+def database_reader(
+    databases: Mapping[str, Database],
+    connections: int = 8,
+    feeds: Sequence[str] = ALL_FEEDS,
+    period: Period | None = None,
+) -> Callable[[str], DataFrame]:
+    """Read each table from the database of its source: dimensions in full, and sales over parallel connections.
+
+    The connections share the lines of the ``feeds`` in the ``period`` evenly, by date and within a date by price.
+    """
+    sales_tables = {sales.table: sales for sales in SALES_TABLES}
     source_of = {table: source for source, tables in SOURCE_TABLES.items() for table in tables}
+    flags = [flag for feed, flag in ORDER_FEEDS.items() if feed in feeds]
 
     def read(table: str) -> DataFrame:
         if source_of[table] not in databases:
             raise ValueError(f"Table {table} needs a database for the source '{source_of[table]}'.")
-        return databases[source_of[table]].read(table, split_by.get(table), connections)
+        database, sales = databases[source_of[table]], sales_tables.get(table)
+        if not sales:
+            return database.read_dimension(table)
+        focus = {sales.date: (period.start, period.end)} if period else {}
+        if sales == ORDER_TABLE and flags:
+            focus["online"] = min(flags), max(flags)
+        return database.read(table, [sales.date, sales.price], connections, focus)
 
     return read
