@@ -15,7 +15,7 @@ from tallyloom.functions.dates import report_date
 from tallyloom.functions.numbers import sum_or_zero
 from tallyloom.functions.text import clean_branch, header_unit
 from tallyloom.operators.joins import Lookup, join_lookup
-from tallyloom.operators.reshape import pivot_measures
+from tallyloom.operators.reshape import gather_measures, pivot_measures, spread_items
 from tallyloom.screening import Screened, first_reason
 from tallyloom.sources.workbooks import NUMERIC_CELLS
 from tallyloom.workspace import materialize
@@ -28,7 +28,6 @@ HEADER_MARKER = "Article"
 MEASURE_MARKER = "Sales"
 TOTAL_MARKER = "Total"
 MEASURES = {"Qty": "qty", "THB": "amount"}
-MAX_UNIT_COLUMNS = 1_000
 
 _TIDY_KEY = [*SHEET, "shop_barcode", "branch_id", "sale_date"]
 
@@ -178,11 +177,8 @@ def figures_of_all_units(cells: DataFrame) -> Screened:
 
 
 def units_in(figures: DataFrame) -> list[str]:
-    """The units that some figures have, by code point. So many that they could not be columns are an error."""
-    units = sorted(row.unit for row in figures.select("unit").distinct().take(MAX_UNIT_COLUMNS + 1))
-    if len(units) > MAX_UNIT_COLUMNS:
-        raise ValueError(f"The reports hold more than {MAX_UNIT_COLUMNS} units; name those to keep.")
-    return units
+    """The units that some figures have, by code point. They are to be the columns of a table."""
+    return sorted(row.unit for row in figures.select("unit").distinct().collect())
 
 
 def unit_columns(figures: DataFrame, units: Sequence[str]) -> DataFrame:
@@ -198,9 +194,8 @@ def unit_columns(figures: DataFrame, units: Sequence[str]) -> DataFrame:
             while names[unit].lower() in taken:
                 names[unit] += "_"
             taken.add(names[unit].lower())
-    numbered = {unit: f"unit_{number}" for number, unit in enumerate(units)}
-    pivoted = pivot_measures(figures, _TIDY_KEY, "unit", "figure", numbered).drop("repeated")
-    return pivoted.toDF(*_TIDY_KEY, *map(names.get, numbered))
+    gathered = gather_measures(figures, _TIDY_KEY, "unit", "figure", units)
+    return spread_items(gathered, "figure", "unit", len(units)).toDF(*_TIDY_KEY, *map(names.get, units))
 
 
 def _accepted_figures(cells: DataFrame, headers: Lookup) -> DataFrame:

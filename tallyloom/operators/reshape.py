@@ -1,5 +1,6 @@
 """From long to wide."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,17 @@ def pivot_measures(long: DataFrame, keys: Sequence[str], unit: str, value: str,
     )
 
 
+def gather_measures(long: DataFrame, keys: Sequence[str], unit: str, value: str, units: Sequence[str]) -> DataFrame:
+    """One row per key, whose ``value`` is an array with an element for each of ``units``, null where it is missing.
+
+    A key's values travel as one map, so neither the plan nor the shuffle grows with units that the key lacks. A key
+    must not have a unit twice.
+    """
+    listed = F.from_json(F.lit(json.dumps(list(units))), "array<string>")
+    by_unit = long.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(unit, value))).alias(value))
+    return by_unit.withColumn(value, F.transform(listed, lambda wanted: F.try_element_at(value, wanted)))
+
+
 def spread_items(rows: DataFrame, items: str, prefix: str, width: int | None = None) -> DataFrame:
     """Replace an array by the columns ``<prefix>_1`` onward, padded with null to the longest array or ``width``."""
     if width is None:
