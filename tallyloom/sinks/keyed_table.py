@@ -3,28 +3,32 @@
 Plain Parquet has no ``MERGE``, and overwriting a table while reading it loses data when the job stops. So each load
 is written to a folder of its own, a *layer*, and a small version file then lists the current layers. Reading combines
 the layers by key. The newest are merged once they rival the one before in size, which keeps their number logarithmic.
+A large layer is put in order of its keys, so that a lookup opens only the files whose range holds one of them.
 There must be one writer at a time.
 """
 
+import copy
 import functools
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom import storage
 from tallyloom.operators import keyed
 from tallyloom.operators.joins import Lookup, join_lookup
+from tallyloom.sinks.sorted_files import files_overlapping, write_sorted
 
-_HASH = "key_hash"
+# Session setting for the number of rows up to which a layer is not worth sorting, and is always read whole.
+MAX_UNSORTED_ROWS = "spark.tallyloom.maxUnsortedRows"
+_DEFAULT_MAX_UNSORTED_ROWS = 200_000
 # A layer is left alone while it has more than this many times the rows of all newer ones.
 _LAYER_RATIO = 2
-# With more keys than this, a lookup could skip too few row groups to be worth naming them all.
-_MAX_KEYS_TO_SKIP_BY = 2_000
 
 
 @dataclass(frozen=True)
@@ -74,29 +78,41 @@ class KeyedTable:
     def matching(self, rows: DataFrame) -> DataFrame:
         """The table's rows that agree with any of ``rows`` in the columns that it is looked up by.
 
-        For a small batch, Parquet skips the row groups that hold none of its keys.
+        Of a large layer, only the files whose range holds such a key are read. So rising keys, such as the numbers of
+        new orders, cost next to nothing, and each late one costs a file.
         """
         self.require_exists()
-        wanted = Lookup.of(self._as_stored(rows, self._lookup_columns).distinct())
-        hashes = [str(value) for (value,) in wanted.rows.select(self._hash).take(_MAX_KEYS_TO_SKIP_BY + 1)]
-        stored = self._stack(self._state["layers"])
-        if len(hashes) <= _MAX_KEYS_TO_SKIP_BY:
-            stored = stored.where(f"{_HASH} IN ({', '.join(hashes) or 'NULL'})")
-        return self._one_per_key(join_lookup(stored, wanted, self._lookup_columns, "left_semi"))
+        columns = self._lookup_columns
+        wanted = Lookup.of(self._as_stored(rows, columns).distinct())
+        stored = self._overlapping(wanted.rows.select(F.struct(*columns), F.struct(*columns)))
+        return self._one_per_key(join_lookup(stored, wanted, columns, "left_semi"))
+
+    def onward_from(self, starts: DataFrame, end: Any) -> DataFrame:
+        """Like :meth:`matching`, but for any value of the last column from that in ``starts`` through ``end``.
+
+        No two of the ``starts`` may agree in all the other columns.
+        """
+        self.require_exists()
+        *leading, last = columns = self._lookup_columns
+        wanted = Lookup.of(self._as_stored(starts, columns))
+        high = F.struct(*leading, F.lit(end).cast(self._schema[last].dataType).alias(last))
+        stored = self._overlapping(wanted.rows.select(F.struct(*columns), high))
+        joined = join_lookup(stored, wanted.reshaped(lambda rows: rows.withColumnRenamed(last, "_start")), leading)
+        return self._one_per_key(joined.where(F.col(last).between(F.col("_start"), end)))
 
     def load(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows by the table's keying, creating it if need be. A repeated streaming batch is skipped."""
         if batch_id is not None and self.has_batch(batch_id):
             return
         rows = self._as_stored(rows, self._schema.names) if self.exists else rows
-        self._publish(self._with_layer(self._write(self._reduce(rows))), rows.schema, batch_id)
+        self._publish([*self._state["layers"], self._write(self._reduce(rows))], rows.schema, batch_id)
 
     def upsert(self, updates: DataFrame) -> None:
         """Load rows that may hold no key twice into a table that must exist."""
         self.require_exists()
         layer = self._write(self._as_stored(updates, self._schema.names))
         keyed.require_unique(self._stack([layer]), self._keying.keys)
-        self._publish(self._with_layer(layer), self._schema)
+        self._publish([*self._state["layers"], layer], self._schema)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the table's only layer. To compact a table, overwrite it with its own rows."""
@@ -118,19 +134,22 @@ class KeyedTable:
     def _lookup_columns(self) -> Sequence[str]:
         return self._keying.looked_up_by or self._keying.keys
 
-    @property
-    def _hash(self) -> Column:
-        """Short enough for a row group to keep a dictionary of its values, which is what a lookup skips by."""
-        return F.pmod(F.hash(*self._lookup_columns), 1 << 20)
+    def _folder(self, layer: dict) -> str:
+        return f"{self.path}/data/{layer['folder']}"
 
-    def _stack(self, layers: list[dict]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema.add(_HASH, "integer"))
-        parts = (reader.parquet(f"{self.path}/data/{layer['folder']}") for layer in layers)
+    def _stack(self, layers: list[dict], only: Mapping[str, list[str]] | None = None) -> DataFrame:
+        """The rows of layers with their ``_age``. Of the folders in ``only``, just the files listed there are read."""
+        reader, folders = self.spark.read.schema(self._schema), map(self._folder, layers)
+        parts = (reader.parquet(*(only or {}).get(folder, [folder])) for folder in folders)
         return functools.reduce(DataFrame.union, (part.withColumn("_age", F.lit(-n)) for n, part in enumerate(parts)))
 
+    def _overlapping(self, ranges: DataFrame) -> DataFrame:
+        in_order = [self._folder(layer) for layer in self._state["layers"] if layer.get("sorted")]
+        return self._stack(self._state["layers"], files_overlapping(in_order, ranges.toDF("low", "high")))
+
     def _combine(self, layers: list[dict]) -> DataFrame:
         stacked = self._stack(layers)
-        return self._one_per_key(stacked) if len(layers) > 1 else stacked.drop(_HASH, "_age")
+        return self._one_per_key(stacked) if len(layers) > 1 else stacked.drop("_age")
 
     def _one_per_key(self, stacked: DataFrame) -> DataFrame:
         if not (self._keying.summed or self._keying.latest_by):
@@ -144,28 +163,34 @@ class KeyedTable:
         return keyed.sum_per_key(rows, self._keying.keys) if self._keying.summed else rows
 
     def _write(self, rows: DataFrame) -> dict:
-        folder, written = uuid.uuid4().hex, Observation()
-        arranged = rows.withColumn(_HASH, self._hash).hint("rebalance", _HASH).sortWithinPartitions(_HASH)
-        arranged.observe(written, F.count("*").alias("rows")).write.parquet(f"{self.path}/data/{folder}")
-        return {"folder": folder, "rows": written.get["rows"]}
-
-    def _with_layer(self, new: dict) -> list[dict]:
-        """The layers after adding one, with the newest merged as far as their sizes call for it."""
-        layers = [layer for layer in (*self._state["layers"], new) if layer["rows"]] or [new]
+        layer, written = {"folder": uuid.uuid4().hex}, Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(self._folder(layer))
+        return layer | written.get
+
+    def _settled(self, layers: list[dict]) -> list[dict]:
+        """The layers with the newest merged as far as their sizes call for it, and sorted if they make a large one."""
+        layers = [layer for layer in layers if layer["rows"]] or layers[-1:]
         kept = len(layers) - 1
         while kept and layers[kept - 1]["rows"] <= _LAYER_RATIO * sum(layer["rows"] for layer in layers[kept:]):
             kept -= 1
-        if len(layers) - kept > 1:
-            layers[kept:] = [self._write(self._combine(layers[kept:]))]
-        return layers
+        newest, row_count = layers[kept:], sum(layer["rows"] for layer in layers[kept:])
+        is_large = row_count > int(self.spark.conf.get(MAX_UNSORTED_ROWS, str(_DEFAULT_MAX_UNSORTED_ROWS)))
+        if is_large and not newest[-1].get("sorted"):
+            layer, order = {"folder": uuid.uuid4().hex, "sorted": True}, (self._lookup_columns, self._keying.keys)
+            newest = [layer | {"rows": write_sorted(self._combine(newest), self._folder(layer), *order, row_count)}]
+        elif len(newest) > 1:
+            newest = [self._write(self._combine(newest))]
+        return layers[:kept] + newest
 
     def _publish(self, layers: list[dict], schema: StructType, batch_id: int | None = None) -> None:
-        state = {
+        # Until the version file is there, only a copy of this object knows of the new state.
+        successor = copy.copy(self)
+        state = successor._state = {
             "version": self._state["version"] + 1,
             "keying": asdict(self._keying),
-            "layers": layers,
             "last_batch": self._state["last_batch"] if batch_id is None else batch_id,
             "schema": schema.toNullable().jsonValue(),
         }
+        state["layers"] = successor._settled(layers)
         storage.publish_text(self.spark, f"{self.path}/versions/{state['version']:012d}.json", json.dumps(state))
         self._state = state

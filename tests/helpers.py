@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyloom.sinks.keyed_table import KeyedTable
 from tallyloom.sources.tables import SCHEMAS, table_path
 
 
@@ -142,3 +144,23 @@ def run_ahead(request, test, check):
         yield {item: pool.submit(check, **item.callspec.params) for item in selected}
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+@contextlib.contextmanager
+def rows_scanned(monkeypatch, *methods):
+    """Record for each call of a keyed table's lookup ``methods`` the rows that it opens and those that it returns."""
+    calls = []
+
+    def recording(method):
+        def record(*arguments):
+            found = method(*arguments)
+            opened = (pq.read_metadata(unquote(urlparse(uri).path)).num_rows for uri in found.inputFiles())
+            calls.append((sum(opened), found.count()))
+            return found
+
+        return record
+
+    with monkeypatch.context() as patch:
+        for name in methods:
+            patch.setattr(KeyedTable, name, recording(getattr(KeyedTable, name)))
+        yield calls

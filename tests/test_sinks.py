@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -5,9 +7,9 @@ from pyspark.errors import PySparkException
 from tallyloom.sinks import database as database_sink
 from tallyloom.sinks.database import copy_to_database, execute, upsert_into_database
 from tallyloom.sinks.files import write_table
-from tallyloom.sinks.keyed_table import KeyedTable, Keying
+from tallyloom.sinks.keyed_table import MAX_UNSORTED_ROWS, KeyedTable, Keying
 from tallyloom.sources.database import open_database
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, rows_scanned, session_setting
 
 
 @pytest.fixture
@@ -48,12 +50,46 @@ def test_many_small_loads_leave_few_layers(table, rows):
     assert_same_rows(table.read().where("id < 100"), [(number, -number) for number in range(12)])
 
 
-def test_a_lookup_reaches_the_parquet_reader(table, rows, capsys):
+def test_a_lookup_finds_the_latest_rows_by_keys_of_another_width(table, rows):
     table.load(rows((2, 20)))
     found = table.matching(rows((2, 0), (2, 1), (11, 0), (7, 0)).selectExpr("int(id) AS id"))
     assert_same_rows(found, [(2, 20), (11, 11)])
-    found.explain("formatted")
-    assert "In(key_hash" in capsys.readouterr().out
+
+
+def test_ten_thousand_new_orders_and_some_late_ones_read_little_of_a_large_table(spark, tmp_path, monkeypatch):
+    def orders(*bounds):
+        return spark.range(*bounds).selectExpr("format_string('SO%08d', id) AS order_no", "1L AS lines")
+
+    table = KeyedTable(spark, str(tmp_path), Keying(["order_no"], summed=True))
+    table.load(orders(0, 1_000_000).repartition(8))
+    with rows_scanned(monkeypatch, "matching") as scanned:
+        table.matching(orders(1_000_000, 1_010_000))
+        table.matching(orders(999_000, 1_020_000).union(orders(7, 900_000, 300_000)))
+    assert scanned[0] == (0, 0) and scanned[1][1] == 1_003 and scanned[1][0] <= 80_000
+
+
+def test_sorted_layers_give_the_lookups_of_a_plain_dictionary(spark, tmp_path, any_windows):
+    chance, expected = random.Random(6), {}
+    names = [None, "", "a", "a ", "B", "ไทย", "😀", *map(str, range(20))] + ["hot"] * 13
+
+    def frame(values):
+        return spark.createDataFrame(list(values), "name string, number long, amount long")
+
+    table = KeyedTable(spark, str(tmp_path / "a table"), Keying(["name", "number"]))
+    with session_setting(spark, MAX_UNSORTED_ROWS, "50"):
+        for load, count in enumerate([3_000, 2_500, 600, 0, 30]):
+            keys = {(chance.choice(names), chance.randrange(-300, 300)) for _ in range(count)}
+            table.load(frame((*key, load) for key in keys))
+            expected |= dict.fromkeys(keys, load)
+    stored = [(*key, load) for key, load in expected.items()]
+    assert_same_rows(table.read(), stored)
+
+    points = {("hot", -300), ("hot", 299), ("😀", 299), ("absent", 0), *chance.sample(sorted(keys, key=str), 3)}
+    found = table.matching(frame((*key, 0) for key in points))
+    assert_same_rows(found, [row for row in stored if row[:2] in points and row[0] is not None])
+    starts = {"hot": -250, "": 0, "7": 400}
+    found = table.onward_from(frame((*start, 0) for start in starts.items()), 280)
+    assert_same_rows(found, [row for row in stored if starts.get(row[0], 999) <= row[1] <= 280])
 
 
 def test_an_upsert_refuses_a_repeated_key(table, rows):
