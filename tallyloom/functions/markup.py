@@ -78,12 +78,17 @@ def has_attribute(tag: Column, name: str, value: str, prefix: bool = False) -> C
     return tag.rlike(rf"{_up_to_attribute(name)}\s*+=\s*+(?:{'|'.join(forms)})")
 
 
+def written_attribute(tag: Column, name: str) -> Column:
+    """A start tag's attribute with its entities as they are written: ``''`` if the tag lacks it."""
+    value = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
+    return F.regexp_extract(tag, rf"{_up_to_attribute(name)}\s*+=\s*+{value}", 1)
+
+
 def attribute(tag: Column, name: str) -> Column:
     """A start tag's decoded attribute: ``''`` if the tag lacks it, null if there is no tag.
 
     Only a value with an ampersand goes to Python, which has the table of entity names.
     """
-    value = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-    written = F.regexp_extract(tag, rf"{_up_to_attribute(name)}\s*+=\s*+{value}", 1)
+    written = written_attribute(tag, name)
     with_entities = F.when(written.contains("&"), written)
     return F.coalesce(F.arrow_udf(_unescape_batch, "string")(with_entities), written)

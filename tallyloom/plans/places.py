@@ -14,7 +14,7 @@ from tallyloom.operators import places, spatial
 from tallyloom.operators.keyed import split_at
 from tallyloom.sinks.files import write_table
 from tallyloom.sinks.keyed_table import KeyedTable, Keying
-from tallyloom.sources.folders import read_page_folder
+from tallyloom.sinks.page_table import read_pages
 from tallyloom.sources.tables import read_table
 from tallyloom.workspace import materialize, output_folder
 
@@ -28,15 +28,21 @@ def _places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_details(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, page_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    page_dir: str | None = None,
+    page_table: str | None = None,
 ) -> DataFrame:
     """Extract position, address, postcode, phone and website from every map page into the table ``place_details``.
 
     A page that shows no place fills its ``error`` and never fails the job. With ``page_dir``, the pages come from
-    a folder that has a subfolder per key word.
+    a folder that has a subfolder per key word, and files that cannot be decoded go to ``quarantine/page_files``. With
+    ``page_table``, they come from the table that ``load_saved_pages`` wrote.
     """
-    records = places.lookups(read_page_folder(spark, page_dir, "key_word")) if page_dir else _lookups(spark, data_dir)
-    return write_table(records.drop("fetched_at"), output_folder(spark, output_dir), "place_details")
+    folder = output_folder(spark, output_dir)
+    records = places.lookups(read_pages(spark, data_dir, "place", folder, page_dir, page_table))
+    return write_table(records.drop("fetched_at"), folder, "place_details")
 
 
 def place_directory_upsert(

@@ -1,10 +1,13 @@
-"""Raw extracts from saved web pages."""
+"""Loading saved web pages, and raw extracts from them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.calendars import BODY_CLASS, HEADER_CLASS
 from tallyloom.operators.web_pages import Selector, select_attributes, table_cells
+from tallyloom.sinks.page_table import load_pages
+from tallyloom.sources.folders import PAGE_FILES, read_folder
 from tallyloom.sources.tables import read_table
+from tallyloom.workspace import output_folder
 
 PAGE_SELECTORS = {
     "first_link": Selector("a", "href"),
@@ -14,6 +17,15 @@ PAGE_SELECTORS = {
 }
 
 
+def load_saved_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Decode the page files in ``data_dir``, whatever their encodings, into the table ``saved_pages``.
+
+    Calendars lie in ``calendar/<station>/`` and maps in ``place/<key word>/``; their jobs take the table as
+    ``page_table``. A file that cannot be decoded is listed in ``quarantine/page_files`` while the others go on.
+    """
+    return load_pages(read_folder(spark, data_dir, PAGE_FILES), output_folder(spark, output_dir))
+
+
 def html_table_cells(
     spark: SparkSession, data_dir: str, header_class: str = HEADER_CLASS, body_class: str = BODY_CLASS
 ) -> DataFrame:

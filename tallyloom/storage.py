@@ -1,5 +1,6 @@
 """Listings and small marker files on any file system that Spark can reach."""
 
+import contextlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_tail(spark: SparkSession, path: str, size: int) -> bytes:
+    """The last ``size`` bytes of a file, or all of a shorter one."""
+    system, location = _locate(spark, path)
+    with contextlib.closing(system.open(location)) as stream:
+        stream.seek(max(system.getFileStatus(location).getLen() - size, 0))
+        return bytes(stream.readAllBytes())
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all. An existing file is an error."""
     system, location = _locate(spark, path)

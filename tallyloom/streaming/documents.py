@@ -8,8 +8,8 @@ from tallyloom.functions.numbers import ratio
 from tallyloom.operators import branch_sales, calendars, places, sheets
 from tallyloom.operators.joins import join_lookup
 from tallyloom.sinks.keyed_table import KeyedTable, Keying
-from tallyloom.sources.folders import empty_files_watched
-from tallyloom.streaming.runner import append_batch, earlier_batches, start_batches
+from tallyloom.sources.folders import all_arrivals
+from tallyloom.streaming.runner import append_batch, checkpoint_folder, start_batches
 from tallyloom.workspace import materialize
 
 
@@ -18,14 +18,11 @@ def start_report_ingest(files: DataFrame, output_dir: str, every: str | None = N
 
     A faulty file, even an empty one in a watched folder, is listed once in ``quarantine/reports``.
     """
-    quarantine = "quarantine/reports"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if (empty := empty_files_watched(batch)) is not None:
-            reported = earlier_batches(batch.select("file_name"), output_dir, quarantine, batch_id)
-            batch = batch.unionByName(materialize(empty.join(reported, "file_name", "left_anti")))
+        batch = all_arrivals(batch, checkpoint_folder(output_dir), batch_id)
         rows, rejected = sheets.report_rows(batch.drop("received_at"))
-        append_batch(rejected, output_dir, quarantine, batch_id)
+        append_batch(rejected, output_dir, "quarantine/reports", batch_id)
         keying = Keying(branch_sales.SALES_KEY, latest_by=branch_sales.DELIVERY_ORDER)
         table = KeyedTable(batch.sparkSession, f"{output_dir}/branch_sales", keying)
         table.load(join_lookup(rows, batch.drop("file_bytes"), ["file_name"]), batch_id)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyloom import storage
+from tallyloom.functions.numbers import sum_or_zero
 from tallyloom.operators.joins import join_lookup
 from tallyloom.sinks.files import write_table
 from tallyloom.sources.tables import SCHEMAS, read_table, table_path
@@ -21,6 +22,7 @@ from tallyloom.workspace import materialize
 
 # What tells one version of a stored file from another.
 _FILE = ("file_path", "file_size", "file_modification_time")
+_IN_PLACE = "in place"
 _STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,9 +40,9 @@ def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: i
 def replay_table(spark: SparkSession, data_dir: str, table: str, output_dir: str, batches: int) -> DataFrame:
     """A stored table as a stream, with what is new since the last run in about so many batches, for a backfill.
 
-    A batch consists of whole files, and a table may be a single one. So each run lands the rows of the table's new
-    files in a folder of smaller files, which the stream watches. A landed file that has changed or gone is an error,
-    as its rows might otherwise be lost or come again under another name.
+    A batch consists of whole files. A table that has enough of them at the first run is streamed where it lies, then
+    and later. Otherwise each run lands the rows of its new files as smaller files, which the stream watches.
+    Either way, a streamed file that has changed or gone is an error, as its rows might be lost or come again.
     """
     landing = f"{output_dir}/landing/{table}"
     deliveries = storage.children(spark, f"{landing}/deliveries")
@@ -53,15 +55,21 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, output_dir: str
             raise ValueError(f"{changed[0]} of {table} has changed or gone since it was streamed into {output_dir}.")
         new = new.join(landed, identity, "left_anti")
 
-    row_count = new.agg(F.sum("count")).first()[0] or 0
+    new_files, row_count = new.agg(F.count("*"), sum_or_zero("count")).first()
+    in_place = new_files >= max(batches, 2)
+    if deliveries:
+        in_place = storage.read_text(spark, f"{landing}/deliveries/{deliveries[0]}") == _IN_PLACE
     if row_count or not deliveries:
         # No stream sees a delivery before it is recorded, so one that was cut short is simply made again.
         deliveries.append(f"{len(deliveries):012d}")
-        rows = join_lookup(stored, new.select(identity), identity, "left_semi") if deliveries[:-1] else stored
-        writer = rows.drop(*identity).write.option("maxRecordsPerFile", math.ceil(row_count / batches))
-        writer.parquet(f"{landing}/rows/{deliveries[-1]}", mode="overwrite")
+        if not in_place:
+            rows = join_lookup(stored, new.select(identity), identity, "left_semi") if deliveries[:-1] else stored
+            writer = rows.drop(*identity).write.option("maxRecordsPerFile", math.ceil(row_count / batches))
+            writer.parquet(f"{landing}/rows/{deliveries[-1]}", mode="overwrite")
         write_table(new, landing, f"files/{deliveries[-1]}")
-        storage.publish_text(spark, f"{landing}/deliveries/{deliveries[-1]}", table_path(data_dir, table))
+        storage.publish_text(spark, f"{landing}/deliveries/{deliveries[-1]}", _IN_PLACE if in_place else "copied")
+    if in_place:
+        return watch_table(spark, table_path(data_dir, table), table, max(new_files // batches, 1))
     file_count = storage.count_files(spark, f"{landing}/rows/{deliveries[-1]}/*.parquet")
     return watch_table(spark, f"{landing}/rows/*", table, max(file_count // batches, 1))
 
@@ -79,10 +87,15 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def checkpoint_folder(output_dir: str) -> str:
+    """Where the job that writes to ``output_dir`` records its progress."""
+    return f"{output_dir}/checkpoint"
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _state_on_disk(spark):
-        return triggered.start(checkpointLocation=f"{output_dir}/checkpoint")
+        return triggered.start(checkpointLocation=checkpoint_folder(output_dir))
 
 
 def start_batches(
@@ -101,12 +114,3 @@ def start_appending(stream: DataFrame, output_dir: str, name: str, every: str |
 def append_batch(rows: DataFrame, output_dir: str, name: str, batch_id: int) -> None:
     """Store a batch's rows as their own partition of a table, so that a repeated batch adds nothing."""
     write_table(rows.hint("rebalance"), output_dir, f"{name}/batch={batch_id}")
-
-
-def earlier_batches(like: DataFrame, output_dir: str, name: str, batch_id: int) -> DataFrame:
-    """The columns of ``like`` from what :func:`append_batch` stored in a table before a batch."""
-    spark, folder = like.sparkSession, f"{output_dir}/{name}"
-    if not storage.exists(spark, folder):
-        return like.limit(0)
-    stored = spark.read.schema(like.selectExpr("*", "0L AS batch").schema).parquet(folder)
-    return stored.where(F.col("batch") < batch_id).drop("batch")

@@ -2,6 +2,7 @@
 
 import io
 import zipfile
+from pathlib import Path
 from typing import NamedTuple
 from xml.sax.saxutils import escape
 
@@ -103,3 +104,11 @@ def map_page(page_id, key_word, address="1 Sample Rd 10330", phone=None, at="13.
     if phone is not None:
         html += f'<button data-item-id="phone:tel:0" aria-label="โทรศัพท์: {phone}"></button>'
     return page_id, key_word, f"https://maps.example/place/x/@{at},17z", html, "https://link.example/1", fetched_at
+
+
+def save_files(folder, contents):
+    """Write bytes under their names within a folder, and return that folder's path."""
+    for name, content in contents.items():
+        Path(folder, name).parent.mkdir(parents=True, exist_ok=True)
+        Path(folder, name).write_bytes(content)
+    return str(folder)

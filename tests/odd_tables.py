@@ -12,6 +12,9 @@ POSITIONS = ["90,0", "-90,180", "0,-180", "0,180", "0,0", "-0.0,-0.0", "0.0001,0
 STRAY_CELLS = ["Period: - Jan-7-2024", "Article", "Sales (Qty.)", "Sales (THB)", "Total", "Branch_Code: 1", 1, 1.5]
 BANNERS = ["Period: x - Jan-7-2024", "Period - Feb-04-2024", "Period-Dec-31-9999"]
 
+# The last file is deliberately not UTF-8.
+ODD_PAGE_FILES = {"empty.html": b"", "place/a b/1.htm": "\ufeffไทย".encode("utf-16le"), "calendar/x.html": b"\xff"}
+
 
 class OddTables(random.Random):
     def day(self):

@@ -5,8 +5,9 @@ import math
 import pytest
 
 from tallyloom.cli import jobs
+from tests.documents import save_files
 from tests.helpers import assert_matches_sql, make_data, run_ahead, sql_of
-from tests.odd_tables import OddTables
+from tests.odd_tables import ODD_PAGE_FILES, OddTables
 
 JOBS = jobs()
 CASES = [(name, "sample") for name, job in JOBS.items() if sql_of(job)]
@@ -21,6 +22,8 @@ def outcomes(request, spark, sample_dir, tmp_path_factory):
         "empty": make_data(tmp_path_factory.mktemp("empty")),
     }
 
+    save_files(folders["odd"], ODD_PAGE_FILES)
+
     def check(name, tables):
         result = JOBS[name](spark, folders[tables])
         if tables == "empty":

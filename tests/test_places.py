@@ -3,7 +3,7 @@ import random
 import pytest
 
 from tallyloom.plans import places
-from tests.documents import map_page
+from tests.documents import map_page, save_files
 from tests.helpers import assert_matches_sql, assert_same_rows, make_data, sql_of
 
 
@@ -36,11 +36,14 @@ def test_records_and_their_error_slot(spark, tmp_path):
 
 def test_a_page_saved_by_a_browser_brings_its_url(spark, tmp_path):
     _, _, url, html, *_ = map_page(1, "")
-    (tmp_path / "Sample Mall").mkdir()
-    (tmp_path / "Sample Mall" / "map.htm").write_bytes(f"<!-- saved from url=(0044){url} -->{html}".encode() + b"\xff")
-    (tmp_path / "Sample Mall" / "empty.html").touch()
-    record = places.place_details(spark, "", page_dir=str(tmp_path)).select("key_word", "latitude", "postcode")
-    assert_same_rows(record, [("Sample Mall", 13.5, "10330"), ("Sample Mall", None, None)])
+    page = f"<!-- saved from url=(0044){url} -->{html}".encode()
+    # The last file is deliberately corrupted.
+    save_files(tmp_path / "in" / "Sample Mall", {"map.htm": page, "empty.html": b"", "broken.html": page + b"\xff"})
+    record = places.place_details(spark, "", str(tmp_path), page_dir=str(tmp_path / "in"))
+    expected = [("Sample Mall", 13.5, "10330"), ("Sample Mall", None, None)]
+    assert_same_rows(record.select("key_word", "latitude", "postcode"), expected)
+    set_aside = spark.read.parquet(str(tmp_path / "quarantine" / "page_files"))
+    assert_same_rows(set_aside, [("Sample Mall/broken.html", "utf-8", "not valid utf-8")])
 
 
 @pytest.fixture(scope="module")
