@@ -4,31 +4,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.operators.production import cancellation_mapping
+from tallyloom.operators import queues
+from tallyloom.operators.queues import QUEUE
 from tallyloom.sinks.keyed_table import KeyedTable, Keying
 from tallyloom.streaming.runner import start_batches
-from tallyloom.workspace import materialize, materialize_and_measure
+from tallyloom.workspace import materialize
 
-_QUEUE = ["prodorder", "queue_size"]
+_RANK = [*QUEUE, "rank"]
+
+
+def match_batch(entries: DataFrame, batch_id: int, output_dir: str) -> None:
+    """Take a batch of production entries into the saved queues, and bring ``cancellation_mapping`` up to date.
+
+    Each queue of the batch is wound back to its lowest new id and goes on from its state there. So a batch that is in
+    order reads one row of ``entries`` per queue, and one row of ``ranks`` per cancellation. A late entry also reads and
+    revises what follows it in its own queue.
+    """
+    spark = entries.sparkSession
+    saved = KeyedTable(spark, f"{output_dir}/entries", Keying([*QUEUE, "id", "sign"], looked_up_by=[*QUEUE, "id"]))
+    # The queues are saved last, so a batch that is repeated still finds them as they were before it.
+    if saved.has_batch(batch_id):
+        return
+    arrived = materialize(queues.queue_entries(entries))
+    starts = arrived.groupBy(*QUEUE).agg(F.min("id").alias("id"))
+    undone = materialize(saved.onward_from(starts, queues.CLOSING_ID)) if saved.exists else None
+    rows = materialize(queues.advance(arrived, undone))
+
+    ranks = KeyedTable(spark, f"{output_dir}/ranks", Keying(_RANK))
+    ranks.load(queues.ranked_entries(rows), batch_id)
+    matched, orphans = (queues.claims(rows).where(condition) for condition in ("rank IS NOT NULL", "rank IS NULL"))
+    pairs = matched.join(ranks.matching(matched).hint("merge"), _RANK).unionByName(orphans, allowMissingColumns=True)
+    mapping = KeyedTable(spark, f"{output_dir}/cancellation_mapping", Keying(["minus_produce_id"]))
+    mapping.load(pairs.select("plus_produce_id", "minus_produce_id"), batch_id)
+    saved.load(rows, batch_id)
 
 
 def start_matching(entries: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep the keyed table ``cancellation_mapping`` current as entries arrive in any order.
 
-    An entry with a low id can shift every later pair of its order and size. So the queues that a batch touches
-    are matched again from the stored ``entries``, which keeps a hot order out of any one task's state. Pairs from
-    before the batch's first id cannot have changed, and are not written again.
+    The state lies in tables and not in Spark's state store, which would give all of a standing order to one task.
     """
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch, first_id = materialize_and_measure(batch, F.min("id"))
-        history = KeyedTable(spark, f"{output_dir}/entries", Keying([*_QUEUE, "id"], looked_up_by=_QUEUE))
-        history.load(batch, batch_id)
-        pairs = cancellation_mapping(materialize(history.matching(batch).select("id", "prodorder", "quantity")))
-        mapping = KeyedTable(spark, f"{output_dir}/cancellation_mapping", Keying(["minus_produce_id"]))
-        mapping.load(pairs.where(F.col("minus_produce_id") >= (first_id or 0)), batch_id)
-
-    matchable = entries.where("prodorder IS NOT NULL AND quantity != 0")
-    sized = matchable.select("id", "prodorder", "quantity", F.abs("quantity").alias("queue_size"))
-    return start_batches(sized, apply, output_dir, every)
+    needed = entries.select("id", "prodorder", "quantity")
+    return start_batches(needed, lambda batch, batch_id: match_batch(batch, batch_id, output_dir), output_dir, every)

@@ -3,25 +3,31 @@
 import functools
 import random
 import shutil
+from collections import defaultdict
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyloom import storage
+from tallyloom.operators.production import cancellation_mapping
 from tallyloom.plans import backfills
-from tallyloom.sinks.keyed_table import KeyedTable
-from tallyloom.sources.folders import WORKBOOK_FILES, watch_folder
+from tallyloom.sinks.keyed_table import MAX_UNSORTED_ROWS, KeyedTable
+from tallyloom.sources.folders import WORKBOOK_FILES, all_arrivals, watch_folder
 from tallyloom.sources.tables import SCHEMAS, read_table, table_path
 from tallyloom.streaming import documents, ledger, orders
-from tallyloom.streaming.runner import replay_table, start_batches, watch_table
-from tests.documents import calendar_page, map_page, report, sunrise_row, workbook
+from tallyloom.streaming.runner import checkpoint_folder, replay_table, start_batches, watch_table
+from tests.documents import calendar_page, map_page, report, save_files, sunrise_row, workbook
 from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
+    fail_once,
     make_data,
     query,
+    rows_scanned,
     run_ahead,
+    session_setting,
     sql_of,
     stored_rows,
     write_rows,
@@ -168,6 +174,84 @@ def test_watching_a_folder_of_workbook_files_reports_each_empty_one_once(spark,
     assert_same_rows(rejected.select("file_name", "batch"), [("a 100%+.xlsx", 0), ("b.xlsx", 2)])
 
 
+def test_a_batch_finds_its_empty_files_without_reading_about_older_ones(spark, tmp_path, monkeypatch):
+    drop, arrivals, bytes_read, read_tail = tmp_path / "drop", {}, [], storage.read_tail
+
+    def note(batch, batch_id):
+        files = all_arrivals(batch, checkpoint_folder(str(tmp_path)), batch_id).where("received_at IS NOT NULL")
+        arrivals[batch_id] = dict(files.select("file_name", "file_bytes").collect())
+
+    def measured_read(*arguments):
+        bytes_read.append(len(tail := read_tail(*arguments)))
+        return tail
+
+    monkeypatch.setattr(storage, "read_tail", measured_read)
+    monkeypatch.delattr(storage, "listed_files")
+    deliveries = [{f"old/{number}.xlsx": b"x" * (number % 100 == 0) for number in range(400)}]
+    deliveries += [{f"ใหม่ {number}%.xlsx": b"", f"{number}.xlsx": b"x"} for number in range(3)]
+    # Every second batch is logged behind all earlier ones.
+    with session_setting(spark, "spark.sql.streaming.fileSource.log.compactInterval", "2"):
+        for delivery in deliveries:
+            files = watch_folder(spark, save_files(drop, delivery), WORKBOOK_FILES)
+            start_batches(files, note, str(tmp_path), None).awaitTermination()
+    assert arrivals == dict(enumerate(deliveries)) and max(bytes_read[-3:]) < max(bytes_read) / 10
+
+
+def test_an_orderly_batch_of_a_standing_order_reads_one_state_and_the_entries_it_takes(spark, tmp_path, monkeypatch):
+    def entries(*bounds):
+        return spark.range(*bounds).selectExpr("10 * id AS id", "'PO' AS prodorder", "if(id % 5 = 4, -1L, 1L) quantity")
+
+    with session_setting(spark, MAX_UNSORTED_ROWS, "1000"):
+        ledger.match_batch(entries(0, 100_000), 0, str(tmp_path))
+        with rows_scanned(monkeypatch, "onward_from", "matching") as scanned:
+            ledger.match_batch(entries(100_000, 100_500), 1, str(tmp_path))
+            late = spark.sql("SELECT 1004895L AS id, 'PO' AS prodorder, -1L AS quantity")
+            ledger.match_batch(late, 2, str(tmp_path))
+    assert [returned for _, returned in scanned] == [1, 100, 11, 3] and all(opened < 6_000 for opened, _ in scanned)
+    mapping = KeyedTable(spark, str(tmp_path / "cancellation_mapping")).read()
+    assert_same_rows(mapping, cancellation_mapping(entries(0, 100_500).union(late)))
+
+
+def test_the_mapping_is_that_of_a_plain_queue_after_every_batch(spark, tmp_path, any_windows):
+    chance, seen = random.Random(9), set()
+    ids = [-(2**63), *range(150), 2**63 - 1]
+    rows = [(number, chance.choice("aab"), chance.choice([1, 1, -1, -1, 2, -2])) for number in ids]
+    batches = [rows[20:60], rows[60:90:2], rows[:20] + rows[30:35] + rows[61:90:2] * 2, [], rows[100:], rows[90:100]]
+    for batch_id, batch in enumerate(batches):
+        entries = spark.createDataFrame(batch, "id long, prodorder string, quantity long")
+        ledger.match_batch(entries, batch_id, str(tmp_path))
+        seen.update(batch)
+        waiting, pairs = defaultdict(list), []
+        for number, order, quantity in sorted(seen):
+            queue = waiting[order, abs(quantity)]
+            if quantity > 0:
+                queue.append(number)
+            else:
+                pairs.append((queue.pop(0) if queue else None, number))
+        assert_same_rows(KeyedTable(spark, str(tmp_path / "cancellation_mapping")).read(), pairs)
+
+
+@pytest.mark.parametrize("table", ["ranks", "cancellation_mapping", "entries"])
+def test_a_matching_batch_that_stops_between_its_tables_can_be_repeated(spark, tmp_path, monkeypatch, table):
+    def entries(*rows):
+        return spark.createDataFrame(rows, "id long, quantity long").selectExpr("*", "'a' AS prodorder")
+
+    ledger.match_batch(entries((5, 1), (6, -1), (7, -1)), 0, str(tmp_path))
+    fail_once(monkeypatch, storage, "publish_text", when=lambda spark, path, text: f"/{table}/" in path)
+    with pytest.raises(InterruptedError):
+        ledger.match_batch(entries((1, 1), (8, 1), (9, -1)), 1, str(tmp_path))
+    ledger.match_batch(entries((1, 1), (8, 1), (9, -1)), 1, str(tmp_path))
+    assert_same_rows(KeyedTable(spark, str(tmp_path / "cancellation_mapping")).read(), [(1, 6), (5, 7), (8, 9)])
+
+
+def test_a_table_of_many_files_is_streamed_without_a_copy(spark, tmp_path):
+    for number in range(4):
+        write_rows(tmp_path / "in" / "divisions.parquet" / f"{number}.parquet", "divisions", [(str(number),)])
+    stream, sizes = replay_table(spark, str(tmp_path / "in"), "divisions", str(tmp_path), batches=2), []
+    start_batches(stream, lambda batch, _: sizes.append(batch.count()), str(tmp_path), None).awaitTermination()
+    assert sizes == [2, 2] and not (tmp_path / "landing" / "divisions" / "rows").exists()
+
+
 def with_table_as_folder(folder, data_dir, table):
     """A data folder with the tables of another, but for one, whose files go into the folder that is returned."""
     (folder / f"{table}.parquet").mkdir(parents=True)
