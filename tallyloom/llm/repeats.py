@@ -5,7 +5,7 @@ shorter strings inside it. Equal windows have equal anchors, and neighbouring wi
 falls into overlapping *pieces* of one anchor each, and only pieces with the same anchor need to meet.
 
 1. Documents are dealt into blocks, the only shuffle of whole texts. Each block reports its anchors.
-2. The anchors are counted. A piece whose anchor occurs once cannot hold a repeat, and stays where it is.
+2. The anchors are counted. A piece whose anchor no other document has cannot hold a repeat, and stays behind.
 3. All other pieces go to the shard of their anchor, whose suffix array shows the equal windows and their first owner.
 4. The later windows go back to their blocks as spans, and are cut out there.
 
@@ -30,10 +30,10 @@ from tallyloom.workspace import task_count
 
 MIN_BYTES = 50
 
-_ANCHORS = "to int, block array<int>, tag array<int>, count array<int>"
+_ANCHORS = "to int, block array<int>, tag array<int>, count array<int>, in_several array<boolean>"
 _REPEATED = "to int, anchor array<bigint>, count array<bigint>"
 _SPANS = "to int, start array<bigint>, length array<int>"
-_PIECES = f"{_SPANS}, block array<int>, owner array<bigint>, shard array<tinyint>, piece array<binary>"
+_PIECES = f"{_SPANS}, block array<int>, owner array<bigint>, shard array<tinyint>, piece binary"
 _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 
 _HASHED_AT_ONCE_BYTES = 1 << 16
@@ -117,13 +117,22 @@ class _Search:
     def anchors(self, texts: pa.Table) -> pa.Table:
         """A block's anchors with their counts, each for the task that adds it up."""
         block = _Block(texts)
-        anchors, counts = np.unique(self._divide(block)[2], return_counts=True)
-        columns = {"block": np.full(len(anchors), block.number), "tag": anchors, "count": counts}
-        rows = pa.table({name: column.astype(np.int32) for name, column in columns.items()})
-        return _parcels(rows, anchors >> _TAG_BITS)
+        starts, _, anchors = self._divide(block)
+        uses = pa.table({"anchor": anchors, "holder": block.documents_at(starts)}).group_by("anchor", use_threads=False)
+        anchors, counts, first, last = uses.aggregate([("holder", how) for how in ("count", "min", "max")]).columns
+        rows = {
+            "block": np.full(len(anchors), block.number),
+            "tag": anchors.to_numpy().astype(np.int32),
+            "count": counts.cast(pa.int32()),
+            "in_several": pc.less(first, last),
+        }
+        return _parcels(pa.table(rows), anchors.to_numpy() >> _TAG_BITS)
 
     def pieces(self, texts: pa.Table, repeated: pa.Table) -> pa.Table:
-        """A block's pieces with ``repeated`` anchors. Those already known to be copies go along as bare spans."""
+        """A block's pieces with ``repeated`` anchors. Known copies go along as bare spans, without an owner.
+
+        Pieces overlap and make up most of what travels, so the bytes in each parcel are compressed.
+        """
         block, repeated = _Block(texts), _unpacked(repeated).sort_by("anchor")
         starts, lengths, anchors = self._divide(block)
         counts = look_up(repeated["anchor"].to_numpy(), repeated["count"].to_numpy(), anchors)
@@ -143,14 +152,19 @@ class _Search:
         sent = pa.concat_tables(parts, promote_options="default")
         addresses = sent["address"].to_numpy()
         shards = pa.array(addresses % _SHARDS_PER_TASK, pa.int8())
-        return _parcels(sent.drop_columns("address").add_column(4, "shard", shards), addresses >> _TAG_BITS)
+        parcels = _parcels(sent.drop_columns("address").append_column("shard", shards), addresses >> _TAG_BITS)
+        packed = [pa.compress(joined_bytes(own.values)[0], "zstd", asbytes=True) for own in parcels["piece"]]
+        return parcels.drop_columns("piece").append_column("piece", pa.array(packed, pa.binary()))
 
     def later_copies(self, batches: Iterator[pa.RecordBatch], spare_bytes: int) -> Iterator[pa.RecordBatch]:
         """The spans of a task's pieces that an earlier document has too, each for its block."""
         held, limit = [], spare_bytes
-        for arrived in map(_unpacked, batches):
-            yield from _spans_for_blocks(arrived.filter(arrived["piece"].is_null()))
-            held.append(arrived.drop_null())
+        for parcels in batches:
+            arrived = _unpacked(parcels.drop_columns("piece"))
+            yield from _spans_for_blocks(arrived.filter(arrived["owner"].is_null()))
+            arrived, packed = arrived.drop_null(), joined_bytes(parcels["piece"])[0]
+            data = pa.input_stream(packed, compression="zstd").read_buffer()
+            held.append(arrived.append_column("piece", cut_bytes(data, offsets_of(arrived["length"].to_numpy()))))
             if sum(table.nbytes for table in held) > limit:
                 pieces = pa.concat_tables(held)
                 is_copy = _is_copy(pieces)
@@ -210,12 +224,12 @@ class _Search:
 
 
 def _repeated_anchors(parcels: pa.Table) -> pa.Table:
-    """The anchors that occur more than once, with their corpus-wide counts, for each block that has them."""
+    """The anchors of more than one document, with their corpus-wide counts, for each block that has them."""
     reported = _unpacked(parcels)
     tags = reported["tag"].combine_chunks()
     numbers = tags.dictionary_encode().indices.to_numpy()
     totals = np.bincount(numbers, reported["count"].to_numpy()).astype(np.int64)[numbers]
-    repeated = np.flatnonzero(totals > 1)
+    repeated = np.flatnonzero((totals > reported["count"].to_numpy()) | reported["in_several"].to_numpy())
     anchors = np.int64(parcels["to"][0].as_py()) << _TAG_BITS | tags.to_numpy()[repeated].view(np.uint32)
     return _parcels(pa.table({"anchor": anchors, "count": totals[repeated]}), reported["block"].to_numpy()[repeated])
 

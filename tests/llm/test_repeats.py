@@ -108,7 +108,7 @@ def test_a_line_in_ever_new_surroundings_is_spread_over_the_tasks():
         search = repeats._Search(50, 64, crowd)
         anchors = search.anchors(block)
         counted = pa.concat_tables(repeats._repeated_anchors(anchors[row : row + 1]) for row in range(len(anchors)))
-        loads = [len(parcel.values.drop_null()) for parcel in search.pieces(block, counted)["piece"]]
+        loads = [len(parcel.values.drop_null()) for parcel in search.pieces(block, counted)["owner"]]
         return max(loads) / sum(loads)
 
     assert largest_share(crowd=10**6) > 0.15 and largest_share(crowd=100) < 0.03
