@@ -54,3 +54,14 @@ def claims(rows: DataFrame) -> DataFrame:
     """The cancellations among a queue's rows, as ``minus_produce_id`` with the ``rank`` that it takes, or null."""
     rank = "if(taken < booked, taken, NULL) AS rank"
     return rows.where("sign < 0").selectExpr(*QUEUE, rank, "id AS minus_produce_id")
+
+
+def open_production(rows: DataFrame) -> DataFrame:
+    """Per production order, the entries and units that still stand and those cancelled, from its closing rows."""
+    counts = {"open": F.col("booked") - F.col("taken"), "cancelled": F.col("taken")}
+    totals = (
+        F.sum(count * weight).alias(f"{state}_{unit}")
+        for state, count in counts.items()
+        for unit, weight in (("entries", 1), ("quantity", F.col("size")))
+    )
+    return rows.where("sign = 0").groupBy("prodorder").agg(*totals)

@@ -14,6 +14,7 @@ from tallyloom.functions.dates import Period
 from tallyloom.functions.numbers import as_double
 from tallyloom.operators.branch_sales import SALES_COLUMNS
 from tallyloom.operators.prices import CHANNEL_SKU, prevailing_price
+from tallyloom.operators.queues import open_production
 from tallyloom.operators.sheets import REPORTS
 from tallyloom.sinks.keyed_table import KeyedTable, Keying
 from tallyloom.sources.feeds import ORDER_FEEDS, read_sales
@@ -44,6 +45,17 @@ def stream_daily_channel_sales(
     return daily.withColumns({name: as_double(name) for name in ("qty", "amount")})
 
 
+def stream_order_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Keep each order's lines, returns, units and amount current, counting redelivered lines once."""
+    folder = output_folder(spark, output_dir)
+    stream = replay_table(spark, data_dir, "order_data", folder, batches)
+    orders.start_order_totals(stream, folder).awaitTermination()
+    totals = KeyedTable(spark, f"{folder}/order_totals").read()
+    return totals.withColumns({name: as_double(name) for name in ("quantity", "amount")})
+
+
 def stream_price_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -88,6 +100,18 @@ def stream_match_cancellations(
     return KeyedTable(spark, f"{folder}/cancellation_mapping").read()
 
 
+def stream_open_production(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Show, as production entries arrive, how much of each production order still stands and how much was cancelled.
+
+    This reads the state that ``stream_match_cancellations`` keeps, so the two can share an output folder.
+    """
+    folder = output_folder(spark, output_dir)
+    stream_match_cancellations(spark, data_dir, folder, batches)
+    return open_production(KeyedTable(spark, f"{folder}/entries").read())
+
+
 def stream_crosstab_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:

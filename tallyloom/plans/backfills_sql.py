@@ -16,6 +16,12 @@ FROM (
 ) WHERE channel IS NOT NULL AND order_cdate IS NOT NULL GROUP BY 1, 2
 """
 
+STREAM_ORDER_TOTALS = """
+SELECT order_no, count(*) AS line_count, count(*) FILTER (quantity < 0) AS returned_lines,
+       coalesce(sum(quantity), 0)::DOUBLE AS quantity, coalesce(sum(amount), 0)::DOUBLE AS amount
+FROM (SELECT DISTINCT * FROM order_data) WHERE order_no IS NOT NULL GROUP BY order_no
+"""
+
 STREAM_PRICE_ALERTS = f"""
 SELECT DISTINCT line_id, channel, mat_no, unit_price AS price, mode_price AS reference_price FROM ({ORDER_LINES})
 JOIN ({mode_of(f"FROM ({ORDER_LINES}) WHERE year(sale_date) = 2023", "channel, mat_no")}) USING (channel, mat_no)
@@ -26,6 +32,16 @@ STREAM_BASKET_COUNTS = f"SELECT signature, count_order FROM ({baskets_sql.BASKET
 
 STREAM_MATCH_CANCELLATIONS = cancellations_sql.MATCH_CANCELLATIONS
 
+STREAM_OPEN_PRODUCTION = f"""
+SELECT prodorder, count(standing) AS open_entries, coalesce(sum(standing), 0)::BIGINT AS open_quantity,
+       count(cancelled) AS cancelled_entries, coalesce(sum(cancelled), 0)::BIGINT AS cancelled_quantity
+FROM (
+    SELECT prodorder, if(quantity > 0 AND minus_produce_id IS NULL, quantity, NULL) AS standing,
+           if(minus_produce_id IS NOT NULL, quantity, NULL) AS cancelled
+    FROM production_ledger LEFT JOIN ({STREAM_MATCH_CANCELLATIONS}) ON plus_produce_id = id WHERE quantity != 0
+) WHERE prodorder IS NOT NULL GROUP BY prodorder
+"""
+
 STREAM_SUN_TIMES_UPSERT = sun_sql.DAYS_WITH_WINNING_PAGE
 
 STREAM_PLACE_LOOKUPS = places_sql.DAILY_LOOKUPS

@@ -8,6 +8,7 @@ from tallyloom.functions.numbers import ratio
 from tallyloom.operators import branch_sales, calendars, places, sheets
 from tallyloom.operators.joins import join_lookup
 from tallyloom.sinks.keyed_table import KeyedTable, Keying
+from tallyloom.sinks.page_table import page_rows
 from tallyloom.sources.folders import all_arrivals
 from tallyloom.streaming.runner import append_batch, checkpoint_folder, start_batches
 from tallyloom.workspace import materialize
@@ -30,6 +31,20 @@ def start_report_ingest(files: DataFrame, output_dir: str, every: str | None = N
     return start_batches(files, apply, output_dir, every)
 
 
+def start_page_ingest(files: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+    """Append each page file that a crawl saves, in any encoding, to ``saved_pages``, which jobs take as ``page_table``.
+
+    A file that cannot be decoded is listed once in ``quarantine/page_files``.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        pages, undecodable = page_rows(all_arrivals(batch, checkpoint_folder(output_dir), batch_id))
+        append_batch(undecodable, output_dir, "quarantine/page_files", batch_id)
+        append_batch(pages, output_dir, "saved_pages", batch_id)
+
+    return start_batches(files, apply, output_dir, every)
+
+
 def start_sun_times_upsert(
     pages: DataFrame, starting_days: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyloom.operators import queues
 from tallyloom.operators.queues import QUEUE
 from tallyloom.sinks.keyed_table import KeyedTable, Keying
-from tallyloom.streaming.runner import start_batches
-from tallyloom.workspace import materialize
+from tallyloom.streaming.runner import append_batch, start_batches
+from tallyloom.workspace import materialize, materialize_and_measure
 
 _RANK = [*QUEUE, "rank"]
 
@@ -18,7 +18,8 @@ def match_batch(entries: DataFrame, batch_id: int, output_dir: str) -> None:
 
     Each queue of the batch is wound back to its lowest new id and goes on from its state there. So a batch that is in
     order reads one row of ``entries`` per queue, and one row of ``ranks`` per cancellation. A late entry also reads and
-    revises what follows it in its own queue.
+    revises what follows it in its own queue. Pairs that change by that are appended to ``mapping_revisions``, for those
+    who have already booked them.
     """
     spark = entries.sparkSession
     saved = KeyedTable(spark, f"{output_dir}/entries", Keying([*QUEUE, "id", "sign"], looked_up_by=[*QUEUE, "id"]))
@@ -27,7 +28,10 @@ def match_batch(entries: DataFrame, batch_id: int, output_dir: str) -> None:
         return
     arrived = materialize(queues.queue_entries(entries))
     starts = arrived.groupBy(*QUEUE).agg(F.min("id").alias("id"))
-    undone = materialize(saved.onward_from(starts, queues.CLOSING_ID)) if saved.exists else None
+    undone, reopened = None, 0
+    if saved.exists:
+        later = saved.onward_from(starts, queues.CLOSING_ID)
+        undone, reopened = materialize_and_measure(later, F.count_if(F.col("sign") < 0))
     rows = materialize(queues.advance(arrived, undone))
 
     ranks = KeyedTable(spark, f"{output_dir}/ranks", Keying(_RANK))
@@ -35,7 +39,13 @@ def match_batch(entries: DataFrame, batch_id: int, output_dir: str) -> None:
     matched, orphans = (queues.claims(rows).where(condition) for condition in ("rank IS NOT NULL", "rank IS NULL"))
     pairs = matched.join(ranks.matching(matched).hint("merge"), _RANK).unionByName(orphans, allowMissingColumns=True)
     mapping = KeyedTable(spark, f"{output_dir}/cancellation_mapping", Keying(["minus_produce_id"]))
-    mapping.load(pairs.select("plus_produce_id", "minus_produce_id"), batch_id)
+    pairs = pairs.select("plus_produce_id", "minus_produce_id")
+    if reopened and not mapping.has_batch(batch_id):
+        pairs = materialize(pairs)
+        former = mapping.matching(queues.claims(undone)).withColumnRenamed("plus_produce_id", "former_plus_id")
+        revised = former.hint("merge").join(pairs, "minus_produce_id").where("NOT former_plus_id <=> plus_produce_id")
+        append_batch(revised, output_dir, "mapping_revisions", batch_id)
+    mapping.load(pairs, batch_id)
     saved.load(rows, batch_id)
 
 

@@ -67,6 +67,34 @@ def start_daily_sales(
     return start_batches(lines, apply, output_dir, every)
 
 
+def start_order_totals(orders: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+    """Keep the keyed table ``order_totals`` current, counting each ``line_id`` once however late it is repeated.
+
+    The ids that have been counted lie in the keyed table ``counted_lines``. They rise as lines arrive, so looking up a
+    batch opens only the files that its late or repeated lines fall in, and no executor has to hold all ids as state.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        counted = KeyedTable(spark, f"{output_dir}/counted_lines", Keying(["line_id"]))
+        # The ids are stored last, so a batch that is repeated still finds the same lines to be new.
+        if counted.has_batch(batch_id):
+            return
+        new = materialize(batch.distinct())
+        if counted.exists:
+            new = materialize(new.join(counted.matching(new).hint("merge"), "line_id", "left_anti"))
+        totals = new.groupBy("order_no").agg(
+            F.count("*").alias("line_count"),
+            F.count_if(F.col("quantity") < 0).alias("returned_lines"),
+            *(sum_or_zero(name).alias(name) for name in ("quantity", "amount")),
+        )
+        KeyedTable(spark, f"{output_dir}/order_totals", Keying(["order_no"], summed=True)).load(totals, batch_id)
+        counted.load(new.select("line_id"), batch_id)
+
+    lines = orders.where("order_no IS NOT NULL").select("line_id", "order_no", "quantity", "amount")
+    return start_batches(lines, apply, output_dir, every)
+
+
 def start_price_alerts(
     orders: DataFrame, usual_prices: DataFrame, output_dir: str, below: float, every: str | None = None
 ) -> StreamingQuery:

@@ -176,6 +176,11 @@ def test_a_misfiled_product_does_not_vouch_for_itself(spark, tmp_path):
     )
 
 
+def test_the_only_known_division_goes_to_every_product(spark, tmp_path):
+    data = make_data(tmp_path, product_master=[("A", "Bath", "towel"), ("B", None, "quilt")], divisions=[("Bath",)])
+    assert_same_rows(sales.division_from_name(spark, data), [("A", "Bath", "Bath"), ("B", None, "Bath")])
+
+
 def test_postcodes_are_mostly_recovered(spark, sample_dir):
     sql = "SELECT avg((known_postcode = predicted_postcode)::INT), count(*) - count(predicted_postcode) FROM predicted"
     accuracy, unpredicted = measure(sample_dir, sql, predicted=places.postcode_from_position(spark, sample_dir))

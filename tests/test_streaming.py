@@ -108,6 +108,7 @@ def stop_and_resume(spark, shuffled_dir, tmp_path, monkeypatch):
     [
         backfills.stream_price_structure,
         backfills.stream_basket_counts,
+        backfills.stream_order_totals,
         backfills.stream_match_cancellations,
         backfills.stream_sun_times_upsert,
     ],
@@ -242,6 +243,7 @@ def test_a_matching_batch_that_stops_between_its_tables_can_be_repeated(spark, t
         ledger.match_batch(entries((1, 1), (8, 1), (9, -1)), 1, str(tmp_path))
     ledger.match_batch(entries((1, 1), (8, 1), (9, -1)), 1, str(tmp_path))
     assert_same_rows(KeyedTable(spark, str(tmp_path / "cancellation_mapping")).read(), [(1, 6), (5, 7), (8, 9)])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "mapping_revisions")), [(6, 5, 1, 1), (7, None, 5, 1)])
 
 
 def test_a_table_of_many_files_is_streamed_without_a_copy(spark, tmp_path):
@@ -286,6 +288,7 @@ def reruns(request, spark, shuffled_dir, tmp_path_factory):
         (backfills.stream_price_structure, "order_data", 1),
         (backfills.stream_price_structure, "order_data", 3),
         (backfills.stream_daily_channel_sales, "order_data", 1),
+        (backfills.stream_order_totals, "order_data", 3),
         (backfills.stream_price_alerts, "order_data", 3),
         (backfills.stream_basket_counts, "order_data", 1),
         (backfills.stream_match_cancellations, "production_ledger", 3),
@@ -326,6 +329,18 @@ def test_a_small_batch_writes_a_small_part_of_the_stored_tables(spark, sample_di
     assert 0 < written[1] - written[0] < min(300, written[0] / 50)
 
 
+@pytest.mark.parametrize("job", [backfills.stream_order_totals, backfills.stream_basket_counts])
+def test_a_batch_of_thousands_of_new_orders_opens_little_of_the_stored_ones(spark, tmp_path, monkeypatch, job):
+    data = make_data(tmp_path / "tables", product_master=[{"sku_id": "A", "description": "a"}])
+    files = with_table_as_folder(tmp_path / "in", data, "order_data")
+    with session_setting(spark, MAX_UNSORTED_ROWS, "10000"), rows_scanned(monkeypatch, "matching") as scanned:
+        for name, numbers in (("old", range(60_000)), ("new", [30_000, *range(60_000, 63_000)])):
+            lines = [{"line_id": n, "order_no": f"SO{n:06}", "mat_no": "A", "quantity": 1} for n in numbers]
+            write_rows(files / f"{name}.parquet", "order_data", lines)
+            job(spark, str(files.parent), str(tmp_path / "out"), batches=1)
+    assert scanned[0][1] == 1 and sum(opened for opened, _ in scanned) < 4_000
+
+
 def test_the_ranking_stays_exact_while_its_leaders_rise_and_fall(spark, tmp_path):
     data = make_data(tmp_path / "in", product_master=[{"sku_id": sku, "description": "x"} for sku in "ABCD"])
     deliveries = [
