@@ -160,18 +160,14 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 8, seed: in
     """Shuffle the documents into shards of equal row counts, and list each one's place with a checksum of its text.
 
     ``size`` is its bytes plus a separator, a null text being empty. ``grown_shard`` is null: one more shard means a
-    new shuffle.
+    new shuffle. Only these entries are moved; ``shuffled_shards`` writes the documents to the same places.
     """
     text = F.coalesce("text", F.lit(""))
-    return shuffle_into_shards(read_corpus_table(spark, data_dir).select("doc_id", "text"), shards, seed).select(
-        "doc_id",
-        (F.octet_length(text).cast("long") + 1).alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.lit("rows").alias("law"),
-        "shard",
-        "slot",
-        F.lit(None).cast("int").alias("grown_shard"),
+    entries = read_corpus_table(spark, data_dir).select(
+        "doc_id", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
     )
+    sharded = shuffle_into_shards(entries, shards, seed)
+    return sharded.selectExpr(*entries.columns, "'rows' as law", "shard", "slot", "int(null) as grown_shard")
 
 
 def shuffled_shards(
