@@ -7,13 +7,14 @@ falls into overlapping *pieces* of one anchor each, and only pieces with the sam
 1. Documents are dealt into blocks, the only shuffle of whole texts. Each block reports its anchors.
 2. The anchors are counted. A piece whose anchor no other document has cannot hold a repeat, and stays behind.
 3. All other pieces go to the shard of their anchor, whose suffix array shows the equal windows and their first owner.
-4. The later windows go back to their blocks as spans, and are cut out there.
+4. The later windows go back to their blocks as runs of starts, and what they cover is cut out there.
 
-An anchor that is too frequent for one shard has its pieces dealt window by window. Copies of one piece or window are
-settled wherever they meet, so that only the earliest travels on. Between the steps, rows travel in *parcels*: one row
-of arrays for each destination.
+An anchor that is too frequent for one shard has its pieces dealt window by window. Of a block's copies of one piece or
+window, only the earliest travels: those of later documents go in any case, and the others are *echoes* that share its
+fate. Between the steps, rows travel in *parcels*: one row of arrays for each destination.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,18 +33,21 @@ MIN_BYTES = 50
 
 _ANCHORS = "to int, block array<int>, tag array<int>, count array<int>, in_several array<boolean>"
 _REPEATED = "to int, anchor array<bigint>, count array<bigint>"
-_SPANS = "to int, start array<bigint>, length array<int>"
-_PIECES = f"{_SPANS}, block array<int>, owner array<bigint>, shard array<tinyint>, piece binary"
+_RUNS = "to int, start array<bigint>, windows array<int>, echo_of array<bigint>"
+_PIECES = f"{_RUNS}, block array<int>, owner array<bigint>, shard array<tinyint>, piece binary"
 _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 
+_MIN_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES_PER_ROOT = 16
 _HASHED_AT_ONCE_BYTES = 1 << 16
+_MAX_PIECE_WINDOWS = 120
 _SHARD_BYTES = 1 << 19
 _SHARDS_PER_TASK = 127
 _TAG_BITS = 32
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int = 8 << 20, crowd: int = 1 << 14
+    documents: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int | None = None, crowd: int = 1 << 14
 ) -> DataFrame:
     """Cut from each ``text`` every string of ``min_bytes`` UTF-8 bytes that a text with a smaller ``doc_id`` has too.
 
@@ -51,16 +55,19 @@ def remove_repeats(
     without the end, and the bytes that are ``kept``. A span may begin or end within a character. Matches are judged
     on the input, may overlap, and never cross documents; a repeat within one document stays.
 
-    A task holds about ``block_bytes`` of text, or one text if that is longer. An anchor with more than ``crowd``
-    pieces is spread over all tasks. Neither setting changes the result.
+    A task works on about ``block_bytes`` of text, or on one text if that is longer. Every block writes to every task,
+    so by default their size grows with the root of the corpus: 8 MB up to 270 GB, and 160 MB for 100 TB. An anchor
+    with more than ``crowd`` pieces is spread over all tasks. Neither setting changes the result.
 
     A null text is empty. Rows with equal ids take nothing from each other, and a null id counts as the largest.
-    Other columns are ignored, and no rows give no rows.
+    Rows that are equal in both id and text all stay, and share a block. Other columns are ignored, and no rows give
+    no rows.
     """
     if min_bytes < 2 * Q_GRAM:
         raise ValueError(f"A repeat must be at least {2 * Q_GRAM} bytes long.")
     rows = documents.select(integer_ids(documents), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text") + Q_GRAM)).first()[0] or 0
+    block_bytes = block_bytes or max(_MIN_BLOCK_BYTES, _BLOCK_BYTES_PER_ROOT * math.isqrt(size))
     search = _Search(min_bytes, max(task_count(rows.sparkSession), -(-size // block_bytes)), crowd)
 
     def delivered(addressed: DataFrame) -> GroupedData:
@@ -73,10 +80,10 @@ def remove_repeats(
     pieces = blocks.cogroup(delivered(repeated)).applyInArrow(lambda texts, known: search.pieces(texts, known), _PIECES)
 
     def later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return search.later_copies(batches, block_bytes)
+        return search.later_copies(batches, 4 * block_bytes)
 
-    spans = delivered(pieces).applyInArrow(later_copies, _SPANS)
-    return blocks.cogroup(delivered(spans)).applyInArrow(_cut_out, _RESULT)
+    runs = delivered(pieces).applyInArrow(later_copies, _RUNS)
+    return blocks.cogroup(delivered(runs)).applyInArrow(lambda texts, later: search.cut_out(texts, later), _RESULT)
 
 
 class _Block:
@@ -91,17 +98,27 @@ class _Block:
     def documents_at(self, starts: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, starts, "right") - 1
 
-    def pieces(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Table:
-        """Some stretches of the bytes, each with its place and the id of its ``owner``."""
-        bounds = offsets_of(lengths)
+    def pieces(self, starts: np.ndarray, windows: np.ndarray, length: int) -> pa.Table:
+        """Runs of windows, of which the earliest with each content has that ``piece`` and the id of its ``owner``.
+
+        Another with the same owner is an ``echo_of`` the start of that one. The rest have neither, and are to go.
+        """
+        lengths, bounds = windows + length - 1, offsets_of(windows + length - 1)
         copied = b"".join(self.data[ranges(starts[part], lengths[part])].data for part in slices(bounds, _SHARD_BYTES))
+        contents = cut_bytes(copied, bounds).dictionary_encode()
+        numbers = contents.indices.to_numpy()
+        # Starts rise, and documents lie in order of id.
+        earliest = np.unique(numbers, return_index=True)[1][numbers]
+        owners = self.doc_ids.fill_null(np.iinfo(np.int64).max).to_numpy()[self.documents_at(starts)]
+        is_copy = earliest < np.arange(len(starts))
         return pa.table(
             {
                 "start": starts,
-                "length": lengths.astype(np.int32),
+                "windows": windows.astype(np.int32),
+                "echo_of": pa.array(starts[earliest], mask=~is_copy | (owners > owners[earliest])),
                 "block": np.full(len(starts), self.number),
-                "owner": self.doc_ids.fill_null(np.iinfo(np.int64).max).take(self.documents_at(starts)),
-                "piece": cut_bytes(copied, bounds).cast(pa.binary()),
+                "owner": pa.array(owners, mask=is_copy),
+                "piece": contents.dictionary.take(pa.array(numbers, mask=is_copy)),
             }
         )
 
@@ -129,69 +146,100 @@ class _Search:
         return _parcels(pa.table(rows), anchors.to_numpy() >> _TAG_BITS)
 
     def pieces(self, texts: pa.Table, repeated: pa.Table) -> pa.Table:
-        """A block's pieces with ``repeated`` anchors. Known copies go along as bare spans, without an owner.
+        """A block's pieces with ``repeated`` anchors, each for its shard. Its copies go along without their bytes.
 
         Pieces overlap and make up most of what travels, so the bytes in each parcel are compressed.
         """
         block, repeated = _Block(texts), _unpacked(repeated).sort_by("anchor")
-        starts, lengths, anchors = self._divide(block)
+        starts, windows, anchors = self._divide(block)
         counts = look_up(repeated["anchor"].to_numpy(), repeated["count"].to_numpy(), anchors)
-        shared = np.flatnonzero(counts)
-        pieces = block.pieces(starts[shared], lengths[shared]).append_column("address", pa.array(anchors[shared]))
-        is_copy, is_crowded = _is_copy(pieces), counts[shared] > self.crowd
-
-        crowded = shared[is_crowded & ~is_copy]
-        window_starts = ranges(starts[crowded], lengths[crowded] - self.length + 1)
-        windows = block.pieces(window_starts, np.full_like(window_starts, self.length))
-        windows = windows.append_column("address", pa.array(self._address(hashes(windows["piece"]))))
-        window_is_copy = _is_copy(windows)
-
-        copies = _merged_spans(pa.concat_tables([pieces.filter(is_copy), windows.filter(window_is_copy)]))
-        copies = copies.append_column("address", pc.shift_left(copies["block"].cast(pa.int64()), _TAG_BITS))
-        parts = [pieces.filter(~is_crowded & ~is_copy), windows.filter(~window_is_copy), copies]
-        sent = pa.concat_tables(parts, promote_options="default")
-        addresses = sent["address"].to_numpy()
+        # Only periodic text has one anchor for long. Cut short, its pieces are mostly copies of each other.
+        parts = -(-windows // _MAX_PIECE_WINDOWS) * (counts > 0)
+        skipped = ranges(np.zeros_like(parts), parts) * _MAX_PIECE_WINDOWS
+        starts, windows, anchors, counts = (np.repeat(values, parts) for values in (starts, windows, anchors, counts))
+        starts, windows = starts + skipped, np.minimum(windows - skipped, _MAX_PIECE_WINDOWS)
+        pieces = block.pieces(starts, windows, self.length).append_column("address", pa.array(anchors))
+
+        is_split = (counts > self.crowd) & pieces["owner"].is_valid().to_numpy()
+        starts = ranges(starts[is_split], windows[is_split])
+        singles = block.pieces(starts, np.ones_like(starts), self.length)
+        singles = singles.append_column("address", pa.array(self._address(hashes(singles["piece"].fill_null(b"")))))
+
+        sent = pa.concat_tables([pieces.filter(~is_split), singles])
+        goes = pc.and_(sent["owner"].is_null(), sent["echo_of"].is_null())
+        sent = pa.concat_tables([sent.filter(pc.invert(goes)), _joined(sent.filter(goes))], promote_options="default")
+        addresses = pc.if_else(sent["owner"].is_valid(), sent["address"], int(block.number) << _TAG_BITS).to_numpy()
         shards = pa.array(addresses % _SHARDS_PER_TASK, pa.int8())
         parcels = _parcels(sent.drop_columns("address").append_column("shard", shards), addresses >> _TAG_BITS)
         packed = [pa.compress(joined_bytes(own.values)[0], "zstd", asbytes=True) for own in parcels["piece"]]
         return parcels.drop_columns("piece").append_column("piece", pa.array(packed, pa.binary()))
 
     def later_copies(self, batches: Iterator[pa.RecordBatch], spare_bytes: int) -> Iterator[pa.RecordBatch]:
-        """The spans of a task's pieces that an earlier document has too, each for its block."""
+        """The windows of a task's pieces that an earlier document has too, each for its block.
+
+        Every block may send the same piece. So if they pile up, those with an earlier copy are answered at once.
+        """
         held, limit = [], spare_bytes
         for parcels in batches:
             arrived = _unpacked(parcels.drop_columns("piece"))
-            yield from _spans_for_blocks(arrived.filter(arrived["owner"].is_null()))
-            arrived, packed = arrived.drop_null(), joined_bytes(parcels["piece"])[0]
+            yield from _for_blocks(arrived.filter(arrived["owner"].is_null()))
+            arrived, packed = arrived.filter(arrived["owner"].is_valid()), joined_bytes(parcels["piece"])[0]
             data = pa.input_stream(packed, compression="zstd").read_buffer()
-            held.append(arrived.append_column("piece", cut_bytes(data, offsets_of(arrived["length"].to_numpy()))))
+            bounds = offsets_of(arrived["windows"].to_numpy() + self.length - 1)
+            held.append(arrived.append_column("piece", cut_bytes(data, bounds)))
             if sum(table.nbytes for table in held) > limit:
                 pieces = pa.concat_tables(held)
-                is_copy = _is_copy(pieces)
-                yield from _spans_for_blocks(pieces.filter(is_copy))
-                held = [pieces.filter(~is_copy)]
+                _, numbers, least = _distinct(pieces)
+                is_later = pieces["owner"].to_numpy() > least[numbers]
+                yield from _for_blocks(pieces.filter(is_later))
+                held = [pieces.filter(~is_later)]
                 limit = 2 * held[0].nbytes + spare_bytes
 
         pieces = pa.concat_tables(held).sort_by("shard")
         firsts = offsets_of(np.bincount(pieces["shard"].to_numpy(), minlength=_SHARDS_PER_TASK))
-        shards = slices(offsets_of(pieces["length"].to_numpy())[firsts], _SHARD_BYTES)
+        shards = slices(offsets_of(pieces["windows"].to_numpy() + self.length - 1)[firsts], _SHARD_BYTES)
         found = [self._later_windows(pieces[firsts[shard.start] : firsts[shard.stop]]) for shard in shards]
-        yield from _spans_for_blocks(pa.concat_tables(found))
+        yield from _for_blocks(pa.concat_tables(found))
+
+    def cut_out(self, texts: pa.Table, parcels: pa.Table) -> pa.Table:
+        """A block's documents without the bytes that its later windows cover."""
+        block, runs = _Block(texts), _unpacked(parcels)
+        is_later, echoes = np.zeros(len(block.data), bool), runs.drop_null()
+        is_later[_window_starts(runs.filter(runs["echo_of"].is_null()), "start")] = True
+        # A piece may echo one whose windows are echoes themselves.
+        for _ in range(2):
+            is_later[_window_starts(echoes, "start")] = is_later[_window_starts(echoes, "echo_of")]
+
+        starts, ends = np.flatnonzero(np.diff(is_later, prepend=False, append=False)).reshape(-1, 2).T
+        documents, starts, ends = _merge(block.documents_at(starts), starts, ends + self.length - 1)
+        firsts = np.searchsorted(starts, block.offsets)
+        edges = np.concatenate([[0], np.stack([starts, ends], axis=1).ravel(), [len(block.data)]])
+        kept = block.data[np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))]
+        spans = [edge - block.offsets[documents] for edge in (starts, ends)]
+        return pa.table(
+            {
+                "doc_id": block.doc_ids,
+                "n_bytes": np.diff(block.offsets),
+                "spans": pa.ListArray.from_arrays(firsts, pa.StructArray.from_arrays(spans, ["start", "end"])),
+                "kept": cut_bytes(kept.data, block.offsets - offsets_of(ends - starts)[firsts]).cast(pa.binary()),
+            }
+        )
 
     def _later_windows(self, pieces: pa.Table) -> pa.Table:
-        """The spans of one shard's windows whose run in the suffix array holds a smaller owner."""
-        data, offsets = joined_bytes(pieces["piece"].combine_chunks())
+        """The windows of one shard's pieces whose run in the suffix array holds a smaller owner."""
+        contents, numbers, owners = _distinct(pieces)
+        data, offsets = joined_bytes(contents)
         places, firsts = equal_windows(np.frombuffer(data, np.uint8), offsets, self.length)
-        holders = np.repeat(np.arange(len(pieces)), np.diff(offsets))[places]
-        owners = pieces["owner"].to_numpy()[holders]
-        is_later = owners > np.repeat(np.minimum.reduceat(owners, firsts), np.diff(firsts, append=len(owners)))
-        places, holders = places[is_later], holders[is_later]
-        starts = pieces["start"].to_numpy()[holders] + places - offsets[holders]
-        lengths = np.full(len(starts), self.length)
-        return _merged_spans(pa.table({"start": starts, "length": lengths, "block": pieces["block"].take(holders)}))
+        least = np.repeat(owners, np.diff(offsets))
+        least[places] = np.repeat(np.minimum.reduceat(least[places], firsts), np.diff(firsts, append=len(places)))
+
+        windows = pieces["windows"].to_numpy()
+        is_later = np.repeat(pieces["owner"].to_numpy(), windows) > least[ranges(offsets[numbers], windows)]
+        starts, blocks = _window_starts(pieces, "start")[is_later], np.repeat(pieces["block"].to_numpy(), windows)
+        return _joined(pa.table({"start": starts, "windows": np.ones_like(starts), "block": blocks[is_later]}))
 
     def _divide(self, block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start, length and anchor of each piece of a block. Every window of a text lies in just one of them."""
+        """The start, number of windows and anchor of each piece of a block. Every window lies in just one."""
         is_cut = np.zeros(len(block.data) + 1, bool)
         is_cut[block.offsets] = is_cut[np.maximum(block.offsets - self.length + 1, 0)] = True
         is_cut[::_HASHED_AT_ONCE_BYTES] = True
@@ -202,9 +250,9 @@ class _Search:
             cuts[1:] |= least[1:] != least[:-1]
             anchors.append(least[cuts])
         starts = np.flatnonzero(is_cut)
-        lengths = np.diff(starts, append=len(is_cut)) + self.length - 1
-        within = starts + lengths <= block.offsets[block.documents_at(starts) + 1]
-        return starts[within], lengths[within], self._address(np.concatenate(anchors)[within])
+        windows = np.diff(starts, append=len(is_cut))
+        within = starts + self.length <= block.offsets[block.documents_at(starts) + 1]
+        return starts[within], windows[within], self._address(np.concatenate(anchors)[within])
 
     def _least_hashes(self, data: np.ndarray) -> np.ndarray:
         """For each window, the least hash of the strings in it that have about half its length."""
@@ -234,36 +282,16 @@ def _repeated_anchors(parcels: pa.Table) -> pa.Table:
     return _parcels(pa.table({"anchor": anchors, "count": totals[repeated]}), reported["block"].to_numpy()[repeated])
 
 
-def _cut_out(texts: pa.Table, parcels: pa.Table) -> pa.Table:
-    """A block's documents without the spans that have come back to it."""
-    block, found = _Block(texts), _unpacked(parcels)
-    starts = found["start"].to_numpy()
-    _, starts, ends = _merge(block.number, starts, starts + found["length"].to_numpy())
-    # A run may go on into the next document, and is then a span in each.
-    edges = np.unique(np.concatenate([starts, ends, block.offsets]))
-    goes = np.searchsorted(starts, edges[:-1], "right") > np.searchsorted(ends, edges[:-1], "right")
-    starts, ends = edges[:-1][goes], edges[1:][goes]
-    documents, firsts = block.documents_at(starts), np.searchsorted(starts, block.offsets)
-    kept = block.data[np.repeat(~goes, np.diff(edges))]
-    kept_offsets = block.offsets - offsets_of(ends - starts)[firsts]
-    spans = pa.StructArray.from_arrays([edge - block.offsets[documents] for edge in (starts, ends)], ["start", "end"])
-    return pa.table(
-        {
-            "doc_id": block.doc_ids,
-            "n_bytes": np.diff(block.offsets),
-            "spans": pa.ListArray.from_arrays(firsts, spans),
-            "kept": cut_bytes(kept.data, kept_offsets).cast(pa.binary()),
-        }
-    )
+def _distinct(pieces: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct contents of some pieces, the number of each piece's content, and each content's least owner."""
+    contents = pieces["piece"].combine_chunks().dictionary_encode()
+    numbers, least = contents.indices.to_numpy(), np.full(len(contents.dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(least, numbers, pieces["owner"].to_numpy())
+    return contents.dictionary, numbers, least
 
 
-def _is_copy(pieces: pa.Table) -> np.ndarray:
-    """For each piece, whether an equal one has a smaller owner. It then goes whole, and adds nothing to a search."""
-    numbers = pieces["piece"].combine_chunks().dictionary_encode().indices.to_numpy()
-    owners = pieces["owner"].to_numpy()
-    least = np.full(len(pieces), np.iinfo(np.int64).max)
-    np.minimum.at(least, numbers, owners)
-    return owners > least[numbers]
+def _window_starts(runs: pa.Table, first: str) -> np.ndarray:
+    return ranges(runs[first].to_numpy(), runs["windows"].to_numpy())
 
 
 def _merge(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -275,14 +303,16 @@ def _merge(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
     return starts // stride, starts % stride, ends % stride
 
 
-def _merged_spans(spans: pa.Table) -> pa.Table:
-    starts = spans["start"].to_numpy()
-    blocks, starts, ends = _merge(spans["block"].to_numpy(), starts, starts + spans["length"].to_numpy())
-    return pa.table({"start": starts, "length": (ends - starts).astype(np.int32), "block": blocks.astype(np.int32)})
+def _joined(runs: pa.Table) -> pa.Table:
+    """Runs of later windows, with those that touch within a block made one."""
+    starts = runs["start"].to_numpy()
+    blocks, starts, ends = _merge(runs["block"].to_numpy(), starts, starts + runs["windows"].to_numpy())
+    windows, no_echo = (ends - starts).astype(np.int32), pa.nulls(len(starts), pa.int64())
+    return pa.table({"start": starts, "windows": windows, "echo_of": no_echo, "block": blocks.astype(np.int32)})
 
 
-def _spans_for_blocks(spans: pa.Table) -> list[pa.RecordBatch]:
-    return _parcels(spans.select(["start", "length"]), spans["block"].to_numpy()).to_batches()
+def _for_blocks(runs: pa.Table) -> list[pa.RecordBatch]:
+    return _parcels(runs.select(["start", "windows", "echo_of"]), runs["block"].to_numpy()).to_batches()
 
 
 def _parcels(rows: pa.Table, destinations: np.ndarray) -> pa.Table:

@@ -2,10 +2,14 @@
 
 import pytest
 
+from tallyloom.llm.alignment import align_tokens, count_linked_pairs
+from tallyloom.llm.divergence import source_divergence
 from tallyloom.llm.language_model import Design, fit_language_model
 from tallyloom.llm.mixing import apply_mix, plan_mix
+from tallyloom.llm.repeats import remove_repeats
 from tallyloom.llm.sharding import shuffle_into_shards
 from tallyloom.llm.simhash import drop_near_duplicates
+from tallyloom.llm.tokenizer_pair import Vocabularies
 from tests.helpers import assert_same_rows
 
 OPERATORS = {
@@ -13,6 +17,9 @@ OPERATORS = {
     "near duplicates": drop_near_duplicates,
     "language model": lambda rows: fit_language_model(rows, Design(classes=4, phases=1), lexicon_words=50).score(rows),
     "sharding": lambda rows: shuffle_into_shards(rows, 3),
+    "repeats": remove_repeats,
+    "alignment": lambda rows: count_linked_pairs(align_tokens(rows, Vocabularies.read())),
+    "divergence": lambda rows: source_divergence(rows.selectExpr("*", "'en' AS lang"), min_documents=2),
 }
 
 

@@ -6,6 +6,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -99,21 +100,34 @@ def test_unusable_settings_and_ids_are_refused(odd):
         remove_repeats(odd.selectExpr("'a-1' AS doc_id", "text"))
 
 
+def pieces_sent(texts, crowd):
+    """The parcels that one block with all of the texts sends to 64 tasks."""
+    block = pa.table({"doc_id": range(len(texts)), "text": [text.encode() for text in texts], "to": [0] * len(texts)})
+    search = repeats._Search(50, 64, crowd)
+    anchors = search.anchors(block)
+    counted = [repeats._repeated_anchors(anchors[row : row + 1]) for row in range(len(anchors))]
+    return search.pieces(block, pa.concat_tables(counted))
+
+
 def test_a_line_in_ever_new_surroundings_is_spread_over_the_tasks():
     chance = random.Random(3)
     texts = [f"{prose(chance, 9)} Please accept our cookies to go on reading {prose(chance, 9)}" for _ in range(2000)]
-    block = pa.table({"doc_id": range(len(texts)), "text": [text.encode() for text in texts], "to": [0] * len(texts)})
 
     def largest_share(crowd):
-        search = repeats._Search(50, 64, crowd)
-        anchors = search.anchors(block)
-        counted = pa.concat_tables(repeats._repeated_anchors(anchors[row : row + 1]) for row in range(len(anchors)))
-        loads = [len(parcel.values.drop_null()) for parcel in search.pieces(block, counted)["owner"]]
+        loads = [len(parcel.values.drop_null()) for parcel in pieces_sent(texts, crowd)["owner"]]
         return max(loads) / sum(loads)
 
     assert largest_share(crowd=10**6) > 0.15 and largest_share(crowd=100) < 0.03
 
 
+@pytest.mark.parametrize("crowd", [1, 10**6])
+def test_long_periodic_runs_send_few_bytes_and_are_still_cut_exactly(spark, crowd):
+    rows = [(number, "=-" * (3_000 + 7 * number) + str(number) + " " * 9_000) for number in range(40)]
+    assert removed(frame(spark, rows), crowd=crowd) == brute_force(rows)
+    sent = pieces_sent([text for _, text in rows], crowd)
+    assert len(pc.list_flatten(sent["owner"]).drop_null()) < 2_500 and sent.nbytes < 150_000
+
+
 def test_whole_texts_are_shuffled_once(spark, sample_dir):
     result = jobs.repeat_report(spark, sample_dir)
     result.collect()
