@@ -7,7 +7,6 @@ A large layer is put in order of its keys, so that a lookup opens only the files
 There must be one writer at a time.
 """
 
-import copy
 import functools
 import json
 import uuid
@@ -167,7 +166,7 @@ class KeyedTable:
         rows.observe(written, F.count("*").alias("rows")).write.parquet(self._folder(layer))
         return layer | written.get
 
-    def _settled(self, layers: list[dict]) -> list[dict]:
+    def _settled(self, layers: list[dict], schema: StructType) -> list[dict]:
         """The layers with the newest merged as far as their sizes call for it, and sorted if they make a large one."""
         layers = [layer for layer in layers if layer["rows"]] or layers[-1:]
         kept = len(layers) - 1
@@ -175,22 +174,22 @@ class KeyedTable:
             kept -= 1
         newest, row_count = layers[kept:], sum(layer["rows"] for layer in layers[kept:])
         is_large = row_count > int(self.spark.conf.get(MAX_UNSORTED_ROWS, str(_DEFAULT_MAX_UNSORTED_ROWS)))
-        if is_large and not newest[-1].get("sorted"):
-            layer, order = {"folder": uuid.uuid4().hex, "sorted": True}, (self._lookup_columns, self._keying.keys)
-            newest = [layer | {"rows": write_sorted(self._combine(newest), self._folder(layer), *order, row_count)}]
-        elif len(newest) > 1:
-            newest = [self._write(self._combine(newest))]
-        return layers[:kept] + newest
+        if len(newest) == 1 and (newest[0].get("sorted") or not is_large):
+            return layers
+        rows = self._combine(newest) if newest[1:] else self.spark.read.schema(schema).parquet(self._folder(newest[0]))
+        if not is_large:
+            return [*layers[:kept], self._write(rows)]
+        layer = {"folder": uuid.uuid4().hex, "sorted": True}
+        layer["rows"] = write_sorted(rows, self._folder(layer), self._lookup_columns, self._keying.keys, row_count)
+        return [*layers[:kept], layer]
 
     def _publish(self, layers: list[dict], schema: StructType, batch_id: int | None = None) -> None:
-        # Until the version file is there, only a copy of this object knows of the new state.
-        successor = copy.copy(self)
-        state = successor._state = {
+        state = {
             "version": self._state["version"] + 1,
             "keying": asdict(self._keying),
+            "layers": self._settled(layers, schema),
             "last_batch": self._state["last_batch"] if batch_id is None else batch_id,
             "schema": schema.toNullable().jsonValue(),
         }
-        state["layers"] = successor._settled(layers)
         storage.publish_text(self.spark, f"{self.path}/versions/{state['version']:012d}.json", json.dumps(state))
         self._state = state
