@@ -57,7 +57,9 @@ def align_tokens(documents: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     stay, other columns are ignored, and no rows give no rows.
     """
     texts = documents.select(integer_ids(documents), F.try_validate_utf8("text").alias("text"))
-    return texts.mapInArrow(partial(_align, documents.sparkSession.sparkContext.broadcast(vocabularies)), _SCHEMA)
+    # A broadcast holds plain values only, as executors need not have this package.
+    shared = documents.sparkSession.sparkContext.broadcast((vocabularies.ranks, vocabularies.model))
+    return texts.mapInArrow(partial(_align, shared), _SCHEMA)
 
 
 def count_linked_pairs(alignments: DataFrame) -> DataFrame:
@@ -182,7 +184,7 @@ def _ids(column: pa.Array, count: int) -> np.ndarray:
 def _align(vocabularies: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tokenizers = None
     for batch in text_slices(batches, _ENCODED_AT_ONCE_BYTES):
-        tokenizers = tokenizers or TokenizerPair(vocabularies.value)
+        tokenizers = tokenizers or TokenizerPair(*vocabularies.value)
         a, b, words = tokenizers.encode(batch["text"])
         steps = merge_in_lockstep(a, b, np.union1d(words, np.arange(0, words[-1], _LANE_WORDS)))
         a_offsets, b_offsets, is_link = a.word_offsets[words], b.word_offsets[words], steps != 0

@@ -78,11 +78,11 @@ class Tokens(NamedTuple):
 
 
 class TokenizerPair:
-    """Encodes a space and a text with both vocabularies, without special tokens."""
+    """Encodes a space and a text with both :class:`Vocabularies`, without special tokens."""
 
-    def __init__(self, vocabularies: Vocabularies):
-        self._a, self._b = Tokenizer(vocabularies.ranks), SentencePieceProcessor(model_proto=vocabularies.model)
-        by_id = {rank: token for token, rank in vocabularies.ranks.items()}
+    def __init__(self, ranks: dict[bytes, int], model: bytes):
+        self._a, self._b = Tokenizer(ranks), SentencePieceProcessor(model_proto=model)
+        by_id = {rank: token for token, rank in ranks.items()}
         a_bytes = [by_id.get(rank, b"") for rank in range(self._a.end_id)]
         self._bytes = pa.array(a_bytes), pa.array(_piece_bytes(self._b))
         self._id_type = pa.uint16() if max(map(len, self._bytes)) <= 1 << 16 else pa.uint32()
