@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions import geo
+from tallyloom.functions.numbers import sum_or_zero
 from tallyloom.operators.graph import label_components
 from tallyloom.operators.joins import Lookup, join_lookup
 from tallyloom.operators.keyed import top_per_key
@@ -62,8 +63,9 @@ def candidates(probes: DataFrame, targets: DataFrame, wanted: int, within_m: flo
     """Per ``spot`` of probes, a few targets (``neighbour``, ``there``) that include the ``wanted`` nearest of each.
 
     The search goes from coarse to fine. A spot visits the patches of targets within its reach, and their counts and
-    bounding boxes shrink that reach. Crowded patches that remain in it are divided and visited again. Single targets
-    are met only at the end, so a town is a few boxes to a probe far from it.
+    bounding boxes shrink that reach. Crowded patches that remain in it are divided and visited again. A spot without
+    any is set aside. Single targets are met only at the end, once the crowded patches hold no more than a few for each
+    of the first visits. So a town is a few boxes to a probe far from it.
     """
     farthest = geo.chord_of(within_m + 0.5) + _SLACK_M
     top = math.ceil(math.log2(2 * (farthest + 1)))
@@ -75,27 +77,35 @@ def candidates(probes: DataFrame, targets: DataFrame, wanted: int, within_m: flo
     crowded = (F.col("held") > _FEW_POINTS) & (F.col("patch.level") > _FINEST_LEVEL)
     extent = F.greatest(*(F.col(f"patch_box.high.{axis}") - F.col(f"patch_box.low.{axis}") for axis in geo.AXES))
     finer = F.greatest(F.ceil(F.log2(extent)) - _LEVELS_PER_STEP, F.lit(_FINEST_LEVEL)).cast("int")
-    visited, members = [], []
+    work = F.struct(F.count("*"), sum_or_zero(F.when(crowded, F.col("held"))))
+    visited, settled, members, affordable = [], [], [], 0
     while True:
         summary = F.count("*").alias("held"), geo.bounding_box(F.col("point")).alias("patch_box")
         patches = Lookup.of(placed.groupBy("parent", "patch").agg(*summary))
         visits = functools.reduce(DataFrame.unionByName, visited, join_lookup(to_divide, patches, ["parent"]))
-        visits, crowds = materialize_and_measure(_shrink_reach(visits, wanted), F.count_if(crowded))
-        placed = materialize(join_lookup(placed, patches, ["parent", "patch"]))
-        visited = [visits.where(~crowded)]
-        members.append(placed.where(~crowded).selectExpr("patch", "name AS neighbour", "point AS there"))
-        if not crowds:
+        visits = _shrink_reach(visits, wanted).withColumn("goes_on", F.some(crowded).over(Window.partitionBy("spot")))
+        visits, (visit_count, crowded_targets) = materialize_and_measure(visits, work)
+        placed = join_lookup(placed, patches, ["parent", "patch"])
+        affordable = affordable or _FEW_POINTS * visit_count
+        if crowded_targets <= affordable:
             break
+        placed = materialize(placed)
+        visited = [visits.where(F.col("goes_on") & ~crowded).drop("goes_on")]
+        settled.append(visits.where("NOT goes_on"))
+        members.append(placed.where(~crowded))
         to_divide = visits.where(crowded).selectExpr("spot", "box", "reach", "patch AS parent")
         parts = F.col("patch").alias("parent"), _own_patch(finer).alias("patch")
         placed = placed.where(crowded).select("name", "point", *parts)
 
+    placed = functools.reduce(DataFrame.unionByName, members, placed)
     # If a spot itself has enough targets, they are all 0 m away, and only the names up to the last of them can win.
     last_names = top_per_key(_with_spot(targets), ["spot"], ["name"], wanted).where(F.col("rank") == wanted)
     target_box = F.struct(F.col("there").alias("low"), F.col("there").alias("high"))
     return (
-        visits.join(last_names.selectExpr("spot", "name AS last_name"), "spot", "left")
-        .transform(join_lookup, functools.reduce(DataFrame.union, members), ["patch"])
+        functools.reduce(DataFrame.unionByName, settled, visits)
+        .select("spot", "box", "reach", "patch")
+        .join(last_names.selectExpr("spot", "name AS last_name"), "spot", "left")
+        .transform(join_lookup, placed.selectExpr("patch", "name AS neighbour", "point AS there"), ["patch"])
         .where(F.col("last_name").isNull() | (F.col("neighbour") <= F.col("last_name")))
         .where(geo.box_gap(F.col("box"), target_box) <= F.col("reach"))
         .select("spot", "neighbour", "there")
