@@ -80,13 +80,15 @@ def _contenders(sets: DataFrame, popularity: Lookup, count: int, large_set: int)
 
 
 def _classes(members: DataFrame, popularity: Lookup) -> Lookup:
-    """SKUs in the very same sets are a class. Each gets its ``place`` in it by sales, and the first as its ``head``."""
-    held = members.groupBy("sku").agg(
-        F.sort_array(F.collect_list("set_id")).alias("set_ids"), F.sum("orders").alias("large_orders")
-    )
-    alike = Window.partitionBy("set_ids").orderBy(F.desc("sku_orders"), "sku")
+    """SKUs in the very same sets are a class. Each gets its ``place`` in it by sales, and the first as its ``head``.
+
+    A SKU's sets are known by a 128-bit hash that combines before the shuffle, as one SKU may be in nearly all of them.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "set_id")) for half in range(2))
+    held = members.groupBy("sku").agg(F.array(*halves).alias("sets_hash"), F.sum("orders").alias("large_orders"))
+    alike = Window.partitionBy("sets_hash").orderBy(F.desc("sku_orders"), "sku")
     ranks = {"head": F.first("sku").over(alike), "place": F.row_number().over(alike)}
-    return Lookup.of(join_lookup(held, popularity, ["sku"]).withColumns(ranks).drop("set_ids"))
+    return Lookup.of(join_lookup(held, popularity, ["sku"]).withColumns(ranks).drop("sets_hash"))
 
 
 def _shared_by_classes(members: DataFrame, classes: Lookup, large_set: int) -> Lookup:
