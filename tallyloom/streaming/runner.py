@@ -18,7 +18,7 @@ from tallyloom.functions.numbers import sum_or_zero
 from tallyloom.operators.joins import join_lookup
 from tallyloom.sinks.files import write_table
 from tallyloom.sources.tables import SCHEMAS, read_table, table_path
-from tallyloom.workspace import materialize
+from tallyloom.workspace import materialize_and_measure
 
 # What tells one version of a stored file from another.
 _FILE = ("file_path", "file_size", "file_modification_time")
@@ -48,7 +48,7 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, output_dir: str
     deliveries = storage.children(spark, f"{landing}/deliveries")
     stored = read_table(spark, data_dir, table).selectExpr("*", *(f"_metadata.{part} AS _{part}" for part in _FILE))
     identity = [f"_{part}" for part in _FILE]
-    new = materialize(stored.groupBy(*identity).count())
+    new, all_files = materialize_and_measure(stored.groupBy(*identity).count(), F.count("*"))
     if deliveries:
         landed = spark.read.schema(new.schema).parquet(*(f"{landing}/files/{name}" for name in deliveries))
         if changed := landed.join(new, identity, "left_anti").first():
@@ -69,7 +69,8 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, output_dir: str
         write_table(new, landing, f"files/{deliveries[-1]}")
         storage.publish_text(spark, f"{landing}/deliveries/{deliveries[-1]}", _IN_PLACE if in_place else "copied")
     if in_place:
-        return watch_table(spark, table_path(data_dir, table), table, max(new_files // batches, 1))
+        # Without new files, what is left to do is the rest of a run that was stopped.
+        return watch_table(spark, table_path(data_dir, table), table, max((new_files or all_files) // batches, 1))
     file_count = storage.count_files(spark, f"{landing}/rows/{deliveries[-1]}/*.parquet")
     return watch_table(spark, f"{landing}/rows/*", table, max(file_count // batches, 1))
 
