@@ -11,6 +11,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join partition even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Cells, labels and times compress so well that Spark's own least size of a partition, 1 MB, leaves cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Spark describes a plan anew after each of its stages, even with the web page off.
+    "spark.sql.ui.explainMode": "simple",
     # Let Spark drop its checkpoint of a DataFrame that is no longer in use; a stream makes some in every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterative and streaming jobs reuse more generated classes than the default hundred.
