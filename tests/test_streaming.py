@@ -208,7 +208,8 @@ def test_an_orderly_batch_of_a_standing_order_reads_one_state_and_the_entries_it
             ledger.match_batch(entries(100_000, 100_500), 1, str(tmp_path))
             late = spark.sql("SELECT 1004895L AS id, 'PO' AS prodorder, -1L AS quantity")
             ledger.match_batch(late, 2, str(tmp_path))
-    assert [returned for _, returned in scanned] == [1, 100, 11, 3] and all(opened < 6_000 for opened, _ in scanned)
+    # The late entry has ten behind it, among them two cancellations whose former pairs are looked up as well.
+    assert [returned for _, returned in scanned] == [1, 100, 11, 3, 2] and all(opened < 6_000 for opened, _ in scanned)
     mapping = KeyedTable(spark, str(tmp_path / "cancellation_mapping")).read()
     assert_same_rows(mapping, cancellation_mapping(entries(0, 100_500).union(late)))
 
