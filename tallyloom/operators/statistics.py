@@ -45,10 +45,11 @@ def median_of_cumulated() -> Column:
     return (lower + upper).cast("double") / 2
 
 
-def summarize(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def summarize(counts: DataFrame, keys: Sequence[str], name: str, **further: Column) -> DataFrame:
     """Per key of a histogram: ``line_count``, and as doubles the ``STATISTICS``, each named ``<statistic>_<name>``.
 
-    Mean and median are over lines. The mode is the value with the largest weight, the lowest on a tie.
+    Mean and median are over lines. The mode is the value with the largest weight, the lowest on a tie. Any
+    ``further`` aggregates are taken over the cumulated histogram, which has each key's ``mode``.
     """
     statistics = {
         "min": F.min("value"),
@@ -61,6 +62,7 @@ def summarize(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return per_key.agg(
         F.sum("line_count").alias("line_count"),
         *(statistics[kind].cast("double").alias(f"{kind}_{name}") for kind in STATISTICS),
+        *(aggregate.alias(column) for column, aggregate in further.items()),
     )
 
 

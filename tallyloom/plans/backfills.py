@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.dates import Period
 from tallyloom.functions.numbers import as_double
 from tallyloom.operators.branch_sales import SALES_COLUMNS
+from tallyloom.operators.digests import MARGINS
 from tallyloom.operators.prices import CHANNEL_SKU, prevailing_price
 from tallyloom.operators.queues import open_production
 from tallyloom.operators.sheets import REPORTS
@@ -31,7 +32,7 @@ def stream_price_structure(
     folder = output_folder(spark, output_dir)
     stream = replay_table(spark, data_dir, "order_data", folder, batches)
     orders.start_price_structure(stream, folder).awaitTermination()
-    return KeyedTable(spark, f"{folder}/price_structure").read()
+    return KeyedTable(spark, f"{folder}/price_structure").read().drop(*MARGINS)
 
 
 def stream_daily_channel_sales(

@@ -113,9 +113,9 @@ class KeyedTable:
         keyed.require_unique(self._stack([layer]), self._keying.keys)
         self._publish([*self._state["layers"], layer], self._schema)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows``, one per key, the table's only layer. To compact a table, overwrite it with its own rows."""
-        self._publish([self._write(rows)], rows.schema)
+        self._publish([self._write(rows)], rows.schema, batch_id)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the table no longer uses. They may be deleted once no job is running on it."""

@@ -1,6 +1,7 @@
 """Jobs on a stream of ``order_data`` rows. No line is ever too late, so none of them sets a watermark."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,33 +9,47 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.numbers import sum_or_zero
 from tallyloom.operators import baskets, prices
-from tallyloom.operators.keyed import sum_per_key, upsert
-from tallyloom.operators.statistics import summarize
+from tallyloom.operators.digests import advance, digest
+from tallyloom.operators.joins import Lookup, join_lookup
+from tallyloom.operators.keyed import sum_per_key
 from tallyloom.sinks.keyed_table import KeyedTable, Keying
 from tallyloom.sources.feeds import complete, order_lines
 from tallyloom.streaming.runner import append_batch, start_appending, start_batches
+from tallyloom.streaming.watchlist import updated_watchlist
 from tallyloom.workspace import materialize, materialize_and_measure
 
 
 def start_price_structure(orders: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Keep the keyed table ``price_structure`` current: exact price statistics per channel and SKU.
+    """Keep the keyed table ``price_structure`` current: exact price statistics per channel and SKU."""
+    lines = complete(order_lines(orders)).select(*prices.CHANNEL_SKU, "unit_price", "qty")
+    return start_batches(lines, partial(add_prices, output_dir=output_dir), output_dir, every)
 
-    A median cannot be updated, but the histogram behind it can. Each batch is added to ``price_histograms``,
-    and the statistics are taken afresh for the channels and SKUs that it has lines of.
+
+def add_prices(lines: DataFrame, batch_id: int, output_dir: str) -> None:
+    """Take a batch of complete sales lines into ``price_structure``, whose rows are digests.
+
+    A batch reads one digest for each of its channels and SKUs. It is also added to ``price_histograms``, but those
+    are only read for the keys whose median or mode it has put in doubt.
     """
-    keys = prices.CHANNEL_SKU
+    spark, keys = lines.sparkSession, prices.CHANNEL_SKU
+    structure = KeyedTable(spark, f"{output_dir}/price_structure", Keying(keys))
+    # The digests are stored last, so a batch that is repeated still finds them as they were before it.
+    if structure.has_batch(batch_id):
+        return
+    added = materialize(prices.price_histogram(lines, keys))
     per_price = Keying([*keys, "value"], summed=True, looked_up_by=keys)
+    histograms = KeyedTable(spark, f"{output_dir}/price_histograms", per_price)
+    histograms.load(added, batch_id)
+    if not structure.exists:
+        structure.load(digest(added, keys, "price"), batch_id)
+        return
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changes = materialize(prices.price_histogram(batch, keys))
-        histograms = KeyedTable(spark, f"{output_dir}/price_histograms", per_price)
-        histograms.load(changes, batch_id)
-        statistics = summarize(histograms.matching(changes), keys, "price")
-        KeyedTable(spark, f"{output_dir}/price_structure", Keying(keys)).load(statistics, batch_id)
-
-    lines = complete(order_lines(orders)).select(*keys, "unit_price", "qty")
-    return start_batches(lines, apply, output_dir, every)
+    former, in_doubt = Lookup.of(structure.matching(added)), ~F.col("settled")
+    advanced, doubts = materialize_and_measure(advance(former, added, keys, "price"), F.count_if(in_doubt))
+    whole = join_lookup(added, former, keys, "left_anti")
+    if doubts:
+        whole = whole.unionByName(histograms.matching(advanced.where(in_doubt)))
+    structure.load(advanced.where(~in_doubt).drop("settled").unionByName(digest(whole, keys, "price")), batch_id)
 
 
 def start_daily_sales(
@@ -117,8 +132,7 @@ def start_basket_ranking(
     per_item = Keying(baskets.ITEM_KEY, summed=True, looked_up_by=["order_no"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        items = KeyedTable(spark, f"{output_dir}/order_items", per_item)
+        items = KeyedTable(batch.sparkSession, f"{output_dir}/order_items", per_item)
         # The items are stored last, so a batch that is repeated still finds its orders as they were before it.
         if items.has_batch(batch_id):
             return
@@ -127,30 +141,22 @@ def start_basket_ranking(
         withdrawn = baskets.baskets_of(earlier).selectExpr("signature", "-1L AS count_order")
         added = baskets.baskets_of(sum_per_key(earlier.unionByName(arrived), baskets.ITEM_KEY))
         changes = materialize(sum_per_key(withdrawn.union(added.selectExpr("signature", "1L")), ["signature"]))
-
-        counts = KeyedTable(spark, f"{output_dir}/basket_counts", Keying(["signature"], summed=True))
-        counts.load(changes, batch_id)
-        leaders = KeyedTable(spark, f"{output_dir}/basket_leaders", Keying(["signature"]))
-        leaders.overwrite(_leading_baskets(counts, leaders, changes, top))
-        ranking = leaders.read().orderBy(*baskets.most_ordered_first()).limit(top)
-        KeyedTable(spark, f"{output_dir}/basket_ranking", Keying(["signature"])).overwrite(ranking)
+        rank_baskets(changes, batch_id, output_dir, top)
         items.load(arrived, batch_id)
 
     return start_batches(orders.select("order_no", "mat_no", "quantity"), apply, output_dir, every)
 
 
-def _leading_baskets(counts: KeyedTable, leaders: KeyedTable, changed: DataFrame, top: int) -> DataFrame:
-    """The head of the ranking: at least ``top`` baskets if there are so many, and up to as many again in reserve.
+def rank_baskets(changes: DataFrame, batch_id: int, output_dir: str, top: int) -> None:
+    """Add a batch's changes of ``count_order`` per ``signature`` to ``basket_counts``, and renew ``basket_ranking``.
 
-    A basket that has not ``changed`` cannot have passed the last of the former ``leaders``. So all counts are read
-    only when too many of those have fallen behind it.
+    The ranking comes from ``basket_watchlist``, which spares most batches any reading of the counts.
     """
-    candidates = counts.read()
-    if leaders.exists and (last := leaders.read().orderBy("count_order", F.desc("signature")).first()):
-        count = F.col("count_order")
-        ahead = (count > last.count_order) | ((count == last.count_order) & (F.col("signature") <= last.signature))
-        known = upsert(leaders.read(), counts.matching(changed), ["signature"]).where(ahead)
-        known, known_count = materialize_and_measure(known, F.count("*"))
-        if known_count >= top:
-            candidates = known
-    return candidates.where("count_order > 0").orderBy(*baskets.most_ordered_first()).limit(2 * top)
+    spark, per_basket = changes.sparkSession, Keying(["signature"])
+    counts = KeyedTable(spark, f"{output_dir}/basket_counts", Keying(["signature"], summed=True))
+    counts.load(changes, batch_id)
+    watchlist = KeyedTable(spark, f"{output_dir}/basket_watchlist", per_basket)
+    if not watchlist.has_batch(batch_id):
+        watchlist.overwrite(updated_watchlist(watchlist, counts, changes, top), batch_id)
+    ranking = watchlist.read().select("signature", "count_order").orderBy(*baskets.most_ordered_first()).limit(top)
+    KeyedTable(spark, f"{output_dir}/basket_ranking", per_basket).overwrite(ranking)
