@@ -123,7 +123,7 @@ def frequent_sets(orders: DataFrame, min_orders: int, min_support: float) -> Dat
     whole = orders.groupBy(F.array().cast("array<string>").alias("prefix"), F.col("skus").alias("later"))
     remainders, order_count = materialize_and_measure(whole.agg(F.count("*").alias("orders")), sum_or_zero("orders"))
     threshold = max(min_orders, math.ceil(Fraction(str(min_support)) * order_count))
-    extended = F.array_append("prefix", F.col("sku"))
+    extended, can_grow = F.array_append("prefix", F.col("sku")), F.size("found") > 1
     levels = []
     while True:
         counts = (
@@ -134,11 +134,11 @@ def frequent_sets(orders: DataFrame, min_orders: int, min_support: float) -> Dat
             .groupBy("prefix")
             .agg(F.sort_array(F.collect_list(F.struct("sku", "count_order"))).alias("found"))
         )
-        level = Lookup.of(counts)
+        level, growing_count = Lookup.measured(counts, F.count_if(can_grow))
         levels.append(level.rows)
-        growing = level.reshaped(lambda rows: rows.where(F.size("found") > 1).select("prefix", "found.sku"))
-        if growing.rows.isEmpty():
+        if not growing_count:
             break
+        growing = level.reshaped(lambda rows: rows.where(can_grow).select("prefix", "found.sku"))
         pruned = materialize(
             join_lookup(remainders.where(F.size("later") > 1), growing, ["prefix"])
             .groupBy("prefix", F.array_intersect("sku", "later").alias("later"))

@@ -9,6 +9,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,11 +40,17 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
         """Compute rows once, adding up their bytes on the way."""
+        return cls.measured(rows, F.count("*"))[0]
+
+    @classmethod
+    def measured(cls, rows: DataFrame, measure: Column) -> tuple["Lookup", Any]:
+        """Like :meth:`of`, also returning one aggregate taken in the same pass."""
         texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
         nested = [F.to_json(name) for name, kind in rows.dtypes if "<" in kind]
         lengths = (F.coalesce(F.octet_length(value), F.lit(0)) for value in texts + nested)
-        rows, size = materialize_and_measure(rows, F.sum(sum(lengths, F.lit(_BYTES_PER_FIELD * len(rows.columns)))))
-        return cls(rows, small=(size or 0) <= _broadcast_threshold(rows.sparkSession))
+        row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * len(rows.columns)))
+        rows, (size, value) = materialize_and_measure(rows, F.struct(F.sum(row_bytes), measure))
+        return cls(rows, small=(size or 0) <= _broadcast_threshold(rows.sparkSession)), value
 
     def reshaped(self, change: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """The lookup after a change that leaves it no larger, or hardly so."""
