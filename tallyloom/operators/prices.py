@@ -48,15 +48,15 @@ def prevailing_price(lines: DataFrame, keys: Sequence[str], name: str = "mode_pr
     return weighted_mode(price_histogram(lines, keys), keys, name)
 
 
-def price_report(lines: DataFrame, products: DataFrame) -> DataFrame:
+def price_report(lines: DataFrame, products: DataFrame, selective: bool = True) -> DataFrame:
     """Rounded price statistics per channel and SKU, once for each of the SKU's rows in ``products``.
 
-    Feeds never pool, even where a web shop bears the name of another feed's channel. Where ``products`` can be
-    broadcast, the lines of other SKUs are dropped at the scan. Otherwise it is cheaper to aggregate them than to
-    shuffle them for a join.
+    Feeds never pool, even where a web shop bears the name of another feed's channel. Where ``products`` are a
+    ``selective`` part of the catalogue and can be broadcast, the lines of other SKUs are dropped at the scan.
+    Otherwise it is cheaper to aggregate those lines too than to look up every line.
     """
     products = Lookup.of(products.selectExpr("sku_id AS mat_no", "division_name AS division", "shortname AS mat_desc"))
-    if products.small:
+    if selective and products.small:
         lines = join_lookup(lines, products, ["mat_no"], "left_semi")
     return join_lookup(price_statistics(lines, ["feed", *CHANNEL_SKU]), products, ["mat_no"]).select(
         "channel",
