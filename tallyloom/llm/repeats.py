@@ -35,7 +35,7 @@ _ANCHORS = "to int, block array<int>, tag array<int>, count array<int>, in_sever
 _REPEATED = "to int, anchor array<bigint>, count array<bigint>"
 _RUNS = "to int, start array<bigint>, windows array<int>, echo_of array<bigint>"
 _PIECES = f"{_RUNS}, block array<int>, owner array<bigint>, shard array<tinyint>, piece binary"
-_RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
+_RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary, copies int"
 
 _MIN_BLOCK_BYTES = 8 << 20
 _BLOCK_BYTES_PER_ROOT = 16
@@ -60,21 +60,25 @@ def remove_repeats(
     with more than ``crowd`` pieces is spread over all tasks. Neither setting changes the result.
 
     A null text is empty. Rows with equal ids take nothing from each other, and a null id counts as the largest.
-    Rows that are equal in both id and text all stay, and share a block. Other columns are ignored, and no rows give
-    no rows.
+    Rows that are equal in both id and text all stay. If those of one id would overfill a block, equal rows are first
+    collapsed, at the price of a second shuffle of the texts. Other columns are ignored, and no rows give no rows.
     """
     if min_bytes < 2 * Q_GRAM:
         raise ValueError(f"A repeat must be at least {2 * Q_GRAM} bytes long.")
     rows = documents.select(integer_ids(documents), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text") + Q_GRAM)).first()[0] or 0
+    per_id = rows.groupBy("doc_id").agg(F.sum(F.octet_length("text") + Q_GRAM), F.count("*")).toDF("id", "size", "rows")
+    size, under_one_id = per_id.agg(F.sum("size"), F.max(F.when(F.col("rows") > 1, F.col("size")))).fillna(0).first()
     block_bytes = block_bytes or max(_MIN_BLOCK_BYTES, _BLOCK_BYTES_PER_ROOT * math.isqrt(size))
     search = _Search(min_bytes, max(task_count(rows.sparkSession), -(-size // block_bytes)), crowd)
+    is_collapsed = under_one_id > block_bytes
+    rows = _in_lots(rows) if is_collapsed else rows.withColumns({"lot": F.lit(0), "copies": F.lit(1)})
+    block = F.pmod(F.xxhash64("doc_id", "text", "lot"), search.parts).cast("int")
 
     def delivered(addressed: DataFrame) -> GroupedData:
         return addressed.repartitionById(search.parts, "to").groupBy("to")
 
     # All three uses read the same shuffle. A block depends on its rows' content alone, so a retry finds it the same.
-    blocks = delivered(rows.withColumn("to", F.pmod(F.xxhash64("doc_id", "text"), search.parts).cast("int")))
+    blocks = delivered(rows.withColumn("to", block).drop("lot"))
     anchors = blocks.applyInArrow(lambda texts: search.anchors(texts), _ANCHORS)
     repeated = delivered(anchors).applyInArrow(_repeated_anchors, _REPEATED)
     pieces = blocks.cogroup(delivered(repeated)).applyInArrow(lambda texts, known: search.pieces(texts, known), _PIECES)
@@ -83,7 +87,20 @@ def remove_repeats(
         return search.later_copies(batches, 4 * block_bytes)
 
     runs = delivered(pieces).applyInArrow(later_copies, _RUNS)
-    return blocks.cogroup(delivered(runs)).applyInArrow(lambda texts, later: search.cut_out(texts, later), _RESULT)
+    cut = blocks.cogroup(delivered(runs)).applyInArrow(lambda texts, later: search.cut_out(texts, later), _RESULT)
+    if is_collapsed:
+        cut = cut.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+    return cut.drop("copies")
+
+
+def _in_lots(rows: DataFrame) -> DataFrame:
+    """Equal rows as one row per ``lot``, with the number of ``copies`` that it stands for.
+
+    There are as many lots as each has copies, so no single task has to write all copies out again.
+    """
+    count, lot, step = F.col("count"), F.col("lot"), F.ceil(F.sqrt("count"))
+    lots = rows.groupBy(rows.columns).count().withColumn("lot", F.explode(F.sequence(F.lit(0), count - 1, step)))
+    return lots.withColumn("copies", F.least(step, count - lot).cast("int")).drop("count")
 
 
 class _Block:
@@ -91,7 +108,7 @@ class _Block:
 
     def __init__(self, texts: pa.Table):
         texts = texts.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.number, self.doc_ids = np.int32(texts["to"][0].as_py()), texts["doc_id"]
+        self.number, self.doc_ids, self.copies = np.int32(texts["to"][0].as_py()), texts["doc_id"], texts["copies"]
         data, self.offsets = joined_bytes(texts["text"].combine_chunks())
         self.data = np.frombuffer(data, np.uint8)
 
@@ -222,6 +239,7 @@ class _Search:
                 "n_bytes": np.diff(block.offsets),
                 "spans": pa.ListArray.from_arrays(firsts, pa.StructArray.from_arrays(spans, ["start", "end"])),
                 "kept": cut_bytes(kept.data, block.offsets - offsets_of(ends - starts)[firsts]).cast(pa.binary()),
+                "copies": block.copies,
             }
         )
 

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyloom.llm import jobs, repeats, suffix_array
 from tallyloom.llm.repeats import remove_repeats
@@ -89,6 +90,15 @@ def test_odd_rows(spark):
     assert removed(documents) == brute_force(rows)
 
 
+@pytest.mark.parametrize("doc_id", [-1_000, 1_000, None])
+def test_thousands_of_equal_rows_are_spread_and_all_come_back(spark, doc_id):
+    others = patchwork(4)
+    rows = others + [(doc_id, max((text for _, text in others), key=len) + " and an ending of its own")] * 5_000
+    cut = remove_repeats(frame(spark, rows), block_bytes=1 << 20).withColumn("task", F.spark_partition_id()).toArrow()
+    assert sorted(rows_of(cut.drop_columns("task")), key=repr) == brute_force(rows)
+    assert np.bincount(cut["task"]).max() < len(rows) / 4
+
+
 def test_no_rows_give_no_rows(empty):
     assert remove_repeats(empty).collect() == []
 
@@ -103,7 +113,7 @@ def test_unusable_settings_and_ids_are_refused(odd):
 def pieces_sent(texts, crowd):
     """The parcels that one block with all of the texts sends to 64 tasks."""
     block = pa.table({"doc_id": range(len(texts)), "text": [text.encode() for text in texts], "to": [0] * len(texts)})
-    search = repeats._Search(50, 64, crowd)
+    block, search = block.append_column("copies", pa.repeat(1, len(texts))), repeats._Search(50, 64, crowd)
     anchors = search.anchors(block)
     counted = [repeats._repeated_anchors(anchors[row : row + 1]) for row in range(len(anchors))]
     return search.pieces(block, pa.concat_tables(counted))
