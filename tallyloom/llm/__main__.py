@@ -20,6 +20,7 @@ JOBS = (
     jobs.repeat_report,
     jobs.unrepeated_texts,
     jobs.token_alignments,
+    jobs.token_links,
     jobs.vocabulary_map,
     jobs.alignment_report,
     jobs.divergence_report,

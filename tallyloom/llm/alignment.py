@@ -35,6 +35,7 @@ from tallyloom.workspace import materialize, materialize_and_measure
 A_ENDS, B_ENDS, CUT = 1, 2, 3
 
 _SCHEMA = "doc_id bigint, steps binary, a_ids binary, b_ids binary"
+_LINKS = "doc_id bigint, group bigint, a_place bigint, b_place bigint, a_id int, b_id int"
 _SUMMARY = (
     "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string, "
     "rare array<struct<pair: bigint, links: bigint>>"
@@ -50,7 +51,7 @@ def align_tokens(documents: DataFrame, vocabularies: Vocabularies) -> DataFrame:
 
     Every row gives its integer ``doc_id``, its ``steps``, and its ``a_ids`` and ``b_ids``, which are little-endian and
     of 2 bytes, or of 4 for a larger vocabulary. A step is one byte: ``A_ENDS``, ``B_ENDS`` or, for both, ``CUT``.
-    :class:`Alignments` turns these columns into arrays of links.
+    :func:`linked_tokens` turns these columns into a table of links, and :class:`Alignments` into arrays of them.
 
     A text has no tokens if it is null, empty or not UTF-8, or if either vocabulary alters it. The strings of special
     tokens are plain text. A very long text takes about twenty times its size in memory. Repeated rows and null ids
@@ -62,6 +63,14 @@ def align_tokens(documents: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     return texts.mapInArrow(partial(_align, shared), _SCHEMA)
 
 
+def linked_tokens(alignments: DataFrame) -> DataFrame:
+    """One row per link: its ``doc_id``, its ``group``, and the place and id of its token on each side.
+
+    Groups and places count from 0 within a document, and one without tokens gives no row. Nothing is shuffled.
+    """
+    return alignments.select("doc_id", "steps", "a_ids", "b_ids").mapInArrow(_list_links, _LINKS)
+
+
 def count_linked_pairs(alignments: DataFrame) -> DataFrame:
     """For each ``a_id`` and ``b_id``, in how many ``documents`` they are linked, and whether that ``is_best`` for A.
 
@@ -148,6 +157,16 @@ class Alignments:
             "n_links": np.diff(self.offsets),
         }
 
+    def links(self) -> dict[str, np.ndarray]:
+        """Each link's group, and the place and id of both its tokens. Numbers begin anew in each document."""
+        firsts = np.repeat(self.offsets[:-1], np.diff(self.offsets))
+        groups = np.searchsorted(self.cuts, np.arange(len(firsts)))
+        numbers = {"group": groups, "a_place": self.a_places, "b_place": self.b_places}
+        return {name: running - running[firsts] for name, running in numbers.items()} | {
+            "a_id": self.a_ids.take(self.a_places).astype(np.int32),
+            "b_id": self.b_ids.take(self.b_places).astype(np.int32),
+        }
+
     def linked_pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each document's distinct id pairs, as numbers; how many links each has; and where a document's begin."""
         bases = np.arange(len(self.offsets)) << 2 * ID_BITS
@@ -197,6 +216,15 @@ def _align(vocabularies: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield pa.record_batch([batch["doc_id"], *binary], ["doc_id", *columns])
 
 
+def _list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        for part in slices(joined_bytes(batch["steps"])[1], _LINKS_AT_ONCE):
+            doc_ids, *columns = batch[part].columns
+            alignments = Alignments(*columns)
+            holders = np.repeat(np.arange(len(doc_ids)), np.diff(alignments.offsets))
+            yield pa.record_batch({"doc_id": doc_ids.take(holders)} | alignments.links())
+
+
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         parts = (Alignments(*batch[part].columns) for part in slices(joined_bytes(batch["steps"])[1], _LINKS_AT_ONCE))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm.alignment import align_tokens, count_linked_pairs, summarize_alignments
+from tallyloom.llm.alignment import align_tokens, count_linked_pairs, linked_tokens, summarize_alignments
 from tallyloom.llm.chat import format_conversations
 from tallyloom.llm.decontamination import find_contamination, without_spans
 from tallyloom.llm.divergence import source_divergence
@@ -208,6 +208,13 @@ def token_alignments(
     return align_tokens(documents, Vocabularies.read(byte_level, sentence_piece))
 
 
+def token_links(
+    spark: SparkSession, data_dir: str, byte_level: str | None = None, sentence_piece: str | None = None
+) -> DataFrame:
+    """List every two tokens of a document that overlap, with their places, to carry per-token labels or logits over."""
+    return linked_tokens(token_alignments(spark, data_dir, byte_level, sentence_piece))
+
+
 def vocabulary_map(
     spark: SparkSession, data_dir: str, byte_level: str | None = None, sentence_piece: str | None = None
 ) -> DataFrame:
