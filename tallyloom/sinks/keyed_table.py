@@ -60,6 +60,11 @@ class KeyedTable:
         """Whether any load has been published."""
         return self._state["version"] > 0
 
+    @property
+    def can_skip_files(self) -> bool:
+        """Whether the table has a sorted layer. Until it is that large, every lookup reads it whole."""
+        return any(layer.get("sorted") for layer in self._state["layers"])
+
     def require_exists(self) -> None:
         """Fail unless the table exists."""
         if not self.exists:

@@ -28,8 +28,8 @@ def start_price_structure(orders: DataFrame, output_dir: str, every: str | None
 def add_prices(lines: DataFrame, batch_id: int, output_dir: str) -> None:
     """Take a batch of complete sales lines into ``price_structure``, whose rows are digests.
 
-    A batch reads one digest for each of its channels and SKUs. It is also added to ``price_histograms``, but those
-    are only read for the keys whose median or mode it has put in doubt.
+    The batch is added to ``price_histograms``. While that table is small, the digests of the batch's channels and SKUs
+    are taken from it afresh. Later it is read only for the keys whose median or mode the batch has put in doubt.
     """
     spark, keys = lines.sparkSession, prices.CHANNEL_SKU
     structure = KeyedTable(spark, f"{output_dir}/price_structure", Keying(keys))
@@ -40,16 +40,21 @@ def add_prices(lines: DataFrame, batch_id: int, output_dir: str) -> None:
     per_price = Keying([*keys, "value"], summed=True, looked_up_by=keys)
     histograms = KeyedTable(spark, f"{output_dir}/price_histograms", per_price)
     histograms.load(added, batch_id)
-    if not structure.exists:
-        structure.load(digest(added, keys, "price"), batch_id)
-        return
+    if structure.exists and histograms.can_skip_files:
+        digests = _advanced_digests(structure, histograms, added)
+    else:
+        digests = digest(histograms.matching(added) if structure.exists else added, keys, "price")
+    structure.load(digests, batch_id)
+
 
-    former, in_doubt = Lookup.of(structure.matching(added)), ~F.col("settled")
+def _advanced_digests(structure: KeyedTable, histograms: KeyedTable, added: DataFrame) -> DataFrame:
+    """The new digests of the keys in ``added``, which is all that a key without a former digest has ever sold."""
+    keys, former, in_doubt = prices.CHANNEL_SKU, Lookup.of(structure.matching(added)), ~F.col("settled")
     advanced, doubts = materialize_and_measure(advance(former, added, keys, "price"), F.count_if(in_doubt))
     whole = join_lookup(added, former, keys, "left_anti")
     if doubts:
         whole = whole.unionByName(histograms.matching(advanced.where(in_doubt)))
-    structure.load(advanced.where(~in_doubt).drop("settled").unionByName(digest(whole, keys, "price")), batch_id)
+    return advanced.where(~in_doubt).drop("settled").unionByName(digest(whole, keys, "price"))
 
 
 def start_daily_sales(
