@@ -17,6 +17,7 @@ from tallyloom import storage
 from tallyloom.functions.dates import Period
 from tallyloom.screening import Screened, first_reason
 from tallyloom.sources.database import Database
+from tallyloom.sources.mirror import Mirror
 from tallyloom.sources.tables import read_table
 
 
@@ -129,11 +130,15 @@ def database_reader(
     connections: int = 8,
     feeds: Sequence[str] = ALL_FEEDS,
     period: Period | None = None,
+    mirror_dir: str | None = None,
 ) -> Callable[[str], DataFrame]:
     """Read each table from the database of its source: dimensions in full, and sales over parallel connections.
 
     The connections share the lines of the ``feeds`` in the ``period`` evenly, by date and within a date by price.
+    With a ``mirror_dir``, sales come from a copy in that folder, and only the days that have changed are fetched.
     """
+    if mirror_dir and not period:
+        raise ValueError("A mirror is read by period.")
     sales_tables = {sales.table: sales for sales in SALES_TABLES}
     source_of = {table: source for source, tables in SOURCE_TABLES.items() for table in tables}
     flags = [flag for feed, flag in ORDER_FEEDS.items() if feed in feeds]
@@ -144,6 +149,9 @@ def database_reader(
         database, sales = databases[source_of[table]], sales_tables.get(table)
         if not sales:
             return database.read_dimension(table)
+        if mirror_dir:
+            mirror = Mirror(database, table, sales.date, f"{mirror_dir.rstrip('/')}/{table}")
+            return mirror.read(period, [sales.price], connections)
         focus = {sales.date: (period.start, period.end)} if period else {}
         if sales == ORDER_TABLE and flags:
             focus["online"] = min(flags), max(flags)

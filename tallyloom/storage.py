@@ -1,6 +1,7 @@
 """Listings and small marker files on any file system that Spark can reach."""
 
 import contextlib
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,3 +83,16 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"{path} was written by another run.")
+
+
+def latest_record(spark: SparkSession, folder: str) -> tuple[int, dict]:
+    """The number and content of the last record in a folder; 0 and no entries if there is none."""
+    names = children(spark, folder)
+    if not names:
+        return 0, {}
+    return int(names[-1].removesuffix(".json")), json.loads(read_text(spark, f"{folder}/{names[-1]}"))
+
+
+def publish_record(spark: SparkSession, folder: str, number: int, record: dict) -> None:
+    """Add a numbered record to a folder. It is an error if another run has taken that number."""
+    publish_text(spark, f"{folder}/{number:012d}.json", json.dumps(record))
