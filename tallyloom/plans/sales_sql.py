@@ -35,6 +35,27 @@ FROM (
 WINDOW whole AS (PARTITION BY division), best_first AS (PARTITION BY division ORDER BY worth DESC, mat_no)
 """
 
+DIVISION_FILTER_AUDIT = f"""
+WITH members AS (
+    SELECT division_name AS division, sku_id AS mat_no FROM product_master WHERE sku_id IS NOT NULL
+    UNION SELECT division_name, NULL FROM divisions WHERE division_name IS NOT NULL
+), named AS MATERIALIZED (
+    SELECT *, EXISTS (FROM divisions WHERE division_name = division) AS listed,
+           (SELECT min(division_name) FROM divisions
+            WHERE lower(trim(division_name, ' ')) = lower(trim(division, ' '))) AS look_alike
+    FROM members
+), sold AS (
+    SELECT mat_no, count(*) AS sold_lines, sum(unit_price::DECIMAL(24, 4) * qty) AS worth
+    FROM ({SALES_LINES}) GROUP BY mat_no
+)
+SELECT division, listed, if(listed, NULL, look_alike) AS likely_division, count(mat_no) AS skus,
+       count(sold_lines) AS sold_skus, coalesce(sum(sold_lines), 0)::BIGINT AS line_count,
+       coalesce(sum(worth), 0)::DOUBLE AS sales_value,
+       if(likely_division IS NULL, NULL, coalesce(sum(worth) FILTER (NOT reached), 0))::DOUBLE AS missed_value
+FROM (SELECT *, EXISTS (FROM product_master WHERE sku_id = mat_no AND division_name = look_alike) AS reached FROM named)
+LEFT JOIN sold USING (mat_no) GROUP BY division, listed, look_alike
+"""
+
 
 def _flaws(table: str, sku: str, price: str, day: str, quantity: str) -> str:
     return f"""
