@@ -6,7 +6,7 @@ out differently. The input is a cell grid (see :func:`tallyloom.sources.workbook
 layout becomes a small table that is joined to its cells, so no step gathers a sheet in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -181,20 +181,25 @@ def units_in(figures: DataFrame) -> list[str]:
     return sorted(row.unit for row in figures.select("unit").distinct().collect())
 
 
-def unit_columns(figures: DataFrame, units: Sequence[str]) -> DataFrame:
-    """One row per sheet, article and branch among :func:`figures_of_all_units`, and a column for each of ``units``.
+def unit_names(units: Sequence[str], given: Mapping[str, str]) -> dict[str, str]:
+    """The column names that some units were ``given`` before, followed by new ones for the other ``units``.
 
     A column is named as in ``MEASURES``, or else like its unit. Column names must differ in more than case, so one
     that is taken already gains underscores.
     """
-    names, taken = dict(MEASURES), {"", *_TIDY_KEY, *MEASURES.values()}
+    names, taken = dict(given), {"", *_TIDY_KEY, *MEASURES.values(), *map(str.lower, given.values())}
     for unit in units:
         if unit not in names:
-            names[unit] = unit
-            while names[unit].lower() in taken:
+            names[unit] = MEASURES.get(unit, unit)
+            while unit not in MEASURES and names[unit].lower() in taken:
                 names[unit] += "_"
             taken.add(names[unit].lower())
-    gathered = gather_measures(figures, _TIDY_KEY, "unit", "figure", units)
+    return names
+
+
+def unit_columns(figures: DataFrame, units: Sequence[str]) -> DataFrame:
+    """One row per sheet, article and branch among :func:`figures_of_all_units`, and a column for each of ``units``."""
+    gathered, names = gather_measures(figures, _TIDY_KEY, "unit", "figure", units), unit_names(units, {})
     return spread_items(gathered, "figure", "unit", len(units)).toDF(*_TIDY_KEY, *map(names.get, units))
 
 

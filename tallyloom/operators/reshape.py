@@ -3,7 +3,7 @@
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,9 +25,21 @@ def gather_measures(long: DataFrame, keys: Sequence[str], unit: str, value: str,
     A key's values travel as one map, so neither the plan nor the shuffle grows with units that the key lacks. A key
     must not have a unit twice.
     """
-    listed = F.from_json(F.lit(json.dumps(list(units))), "array<string>")
     by_unit = long.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(unit, value))).alias(value))
-    return by_unit.withColumn(value, F.transform(listed, lambda wanted: F.try_element_at(value, wanted)))
+    return by_unit.withColumn(value, in_order_of(units, F.col(value)))
+
+
+def in_order_of(units: Sequence[str], by_unit: Column) -> Column:
+    """The value that a map has for each of ``units``, or null, as an array."""
+    listed = F.from_json(F.lit(json.dumps(list(units))), "array<string>")
+    return F.transform(listed, lambda wanted: F.try_element_at(by_unit, wanted))
+
+
+def fold_measures(wide: DataFrame, units: Sequence[str]) -> DataFrame:
+    """Replace the last columns, one for each of ``units``, by the arrays ``units`` and ``figures``."""
+    keys, columns = wide.columns[: len(wide.columns) - len(units)], [f"unit_{number}" for number in range(len(units))]
+    arrays = {"units": F.lit(list(units)).cast("array<string>"), "figures": F.array(*columns).cast("array<double>")}
+    return wide.toDF(*keys, *columns).withColumns(arrays).drop(*columns)
 
 
 def spread_items(rows: DataFrame, items: str, prefix: str, width: int | None = None) -> DataFrame:

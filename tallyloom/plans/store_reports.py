@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import branch_sales, crosstab, sheets
 from tallyloom.operators.keyed import split_at
+from tallyloom.operators.reshape import fold_measures
 from tallyloom.sinks.files import quarantine, write_table
 from tallyloom.sinks.keyed_table import KeyedTable, Keying
+from tallyloom.sinks.unit_table import UnitTable
 from tallyloom.sources.feeds import read_sales
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.workbooks import read_deliveries, read_workbooks
@@ -52,9 +54,7 @@ def crosstab_unit_columns(
     figures = quarantine(sheets.report_figures(files), folder, "reports")
     units = sorted(set(units)) or crosstab.units_in(figures)
     wide = crosstab.unit_columns(figures.where(F.col("unit").isin(units)), units).drop("sheet_name")
-    keys, columns = ["file_name", *branch_sales.SALES_KEY], [f"unit_{number}" for number in range(len(units))]
-    arrays = {"units": F.lit(units).cast("array<string>"), "figures": F.array(*columns).cast("array<double>")}
-    return write_table(wide, folder, "report_units").toDF(*keys, *columns).withColumns(arrays).drop(*columns)
+    return fold_measures(write_table(wide, folder, "report_units"), units)
 
 
 def branch_margin_report(
@@ -103,6 +103,22 @@ def branch_sales_upsert(
     return table.read().select(branch_sales.SALES_COLUMNS)
 
 
+def branch_units_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cuts: Sequence[str] = ("archive/2024",)
+) -> DataFrame:
+    """Merge the archived reports' figures of every unit, so that corrections overwrite and new units add columns.
+
+    The archive is applied to ``branch_units`` in loads, divided by file name at the ``cuts``. Later file and sheet
+    names win. The plain table ``branch_unit_columns`` then has a column per unit, and the result has them as arrays.
+    """
+    folder = output_folder(spark, output_dir)
+    figures = quarantine(crosstab.figures_of_all_units(_cells(spark, data_dir)), folder, "report_sheets")
+    table = UnitTable(spark, f"{folder}/branch_units", crosstab.SHEET)
+    for load in split_at(figures, F.col("file_name"), cuts):
+        table.load(load)
+    return table.export(folder, "branch_unit_columns")
+
+
 def branch_sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each corrected report changed against the version before it."""
     return branch_sales.restatements(crosstab.tidy_rows(_cells(spark, data_dir)).rows)

@@ -69,6 +69,23 @@ SELECT shop_barcode, branch_id, sale_date, qty, amount, file_name FROM ({CROSSTA
 QUALIFY row_number() OVER (PARTITION BY shop_barcode, branch_id, sale_date ORDER BY file_name DESC, sheet_name DESC) = 1
 """
 
+BRANCH_UNITS_UPSERT = f"""
+WITH all_units AS MATERIALIZED ({CROSSTAB_FIGURES_LONG}), ambiguous AS (
+    SELECT file_name, sheet_name FROM all_units
+    GROUP BY file_name, sheet_name, shop_barcode, branch_id, unit HAVING count(*) > 1
+), accepted AS (
+    SELECT *, rank() OVER newest_first AS age FROM all_units ANTI JOIN ambiguous USING (file_name, sheet_name)
+    WINDOW newest_first AS (PARTITION BY shop_barcode, branch_id, sale_date ORDER BY file_name DESC, sheet_name DESC)
+), latest AS (
+    SELECT file_name, shop_barcode, branch_id, sale_date,
+           list(unit ORDER BY unit) AS own_units, list(figure ORDER BY unit) AS own_figures
+    FROM accepted WHERE age = 1 GROUP BY ALL
+)
+SELECT file_name, shop_barcode, branch_id, sale_date, units,
+       [own_figures[list_position(own_units, wanted)] FOR wanted IN units] AS figures
+FROM (SELECT *, (SELECT list(DISTINCT unit ORDER BY unit) FROM accepted) AS units FROM latest)
+"""
+
 BRANCH_SALES_RESTATEMENTS = f"""
 WITH versioned AS MATERIALIZED (
     SELECT *, dense_rank() OVER (PARTITION BY branch_id, sale_date ORDER BY file_name, sheet_name) AS version

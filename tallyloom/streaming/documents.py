@@ -9,6 +9,7 @@ from tallyloom.operators import branch_sales, calendars, places, sheets
 from tallyloom.operators.joins import join_lookup
 from tallyloom.sinks.keyed_table import KeyedTable, Keying
 from tallyloom.sinks.page_table import page_rows
+from tallyloom.sinks.unit_table import UnitTable
 from tallyloom.sources.folders import all_arrivals
 from tallyloom.streaming.runner import append_batch, checkpoint_folder, start_batches
 from tallyloom.workspace import materialize
@@ -31,6 +32,19 @@ def start_report_ingest(files: DataFrame, output_dir: str, every: str | None = N
     return start_batches(files, apply, output_dir, every)
 
 
+def start_unit_ingest(files: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+    """Like :func:`start_report_ingest`, but into ``branch_units``, which gains a column for each new unit."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = all_arrivals(batch, checkpoint_folder(output_dir), batch_id)
+        figures, rejected = sheets.report_figures(batch.drop("received_at"))
+        append_batch(rejected, output_dir, "quarantine/reports", batch_id)
+        table = UnitTable(batch.sparkSession, f"{output_dir}/branch_units", branch_sales.DELIVERY_ORDER)
+        table.load(join_lookup(figures, batch.drop("file_bytes"), ["file_name"]), batch_id)
+
+    return start_batches(files, apply, output_dir, every)
+
+
 def start_page_ingest(files: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Append each page file that a crawl saves, in any encoding, to ``saved_pages``, which jobs take as ``page_table``.
 
