@@ -6,9 +6,12 @@ the rank ``booked``, and a cancellation takes the rank ``taken`` if there is one
 queue with its present state.
 
 To take in new entries, only the rows from their lowest id on are needed. For entries in order that is the closing row
-alone, however long the queue and however many of its entries are still open.
+alone, however long the queue and however many of its entries are still open. An entry can be withdrawn in the same
+way; its row then stays behind without counts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +28,8 @@ def queue_entries(ledger: DataFrame) -> DataFrame:
     return matchable.selectExpr("prodorder", "abs(quantity) AS size", "id", "int(sign(quantity)) AS sign")
 
 
-def advance(arrived: DataFrame, undone: DataFrame | None) -> DataFrame:
-    """The rows of the queues of some ``arrived`` entries, from each queue's lowest new id on.
+def advance(arrived: DataFrame, undone: DataFrame | None, leaving: DataFrame | None = None) -> DataFrame:
+    """The rows of the queues in which entries have ``arrived`` or are ``leaving``, from the lowest such id on.
 
     ``undone`` has the saved rows from those ids on, which the result replaces. An entry that comes again counts once.
     """
@@ -37,6 +40,8 @@ def advance(arrived: DataFrame, undone: DataFrame | None) -> DataFrame:
     opening = rows.groupBy(*QUEUE).agg(booked.alias("supplied"), (booked - taken).alias("change"))
     closing = arrived.withColumns({"id": F.lit(CLOSING_ID), "sign": F.lit(0)})
     entries = rows.select(arrived.columns).union(closing).distinct()
+    if leaving is not None:
+        entries = entries.join(leaving.hint("merge"), arrived.columns, "left_anti")
     entries = entries.selectExpr("*", "greatest(sign, 0) AS supplied", "sign AS change", "sign = 0 AS closes")
 
     moves, count = materialize_and_measure(entries.unionByName(opening, allowMissingColumns=True), F.count("*"))
@@ -45,6 +50,17 @@ def advance(arrived: DataFrame, undone: DataFrame | None) -> DataFrame:
     return counted.selectExpr(*arrived.columns, "booked", "booked - waiting AS taken")
 
 
+def restatements(rows: DataFrame, known: DataFrame, latest_by: Sequence[str]) -> DataFrame:
+    """The ``rows`` that change a ``known`` ledger, each with the ``former`` row of its id, or null if the id is new.
+
+    Both have one row per id. One that is earlier in ``latest_by``, or keeps order and quantity, changes nothing.
+    """
+    row, former = F.struct(*latest_by, "prodorder", "quantity"), F.col("former")
+    differs = (F.col("prodorder") != former["prodorder"]) | (F.col("quantity") != former["quantity"])
+    joined = rows.join(known.select("id", row.alias("former")).hint("merge"), "id", "left")
+    return joined.where(former.isNull() | ((row > former) & differs))
+
+
 def ranked_entries(rows: DataFrame) -> DataFrame:
     """The positive entries among a queue's rows, as ``plus_produce_id`` with its ``rank``."""
     return rows.where("sign > 0").selectExpr(*QUEUE, "booked AS rank", "id AS plus_produce_id")

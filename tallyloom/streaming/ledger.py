@@ -1,25 +1,30 @@
-"""Cancellation matching on a stream of production entries."""
+"""Cancellation matching on a stream of production entries, or of the workbooks that hold them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.operators import queues
+from tallyloom.operators import queues, sheets
 from tallyloom.operators.queues import QUEUE
 from tallyloom.sinks.keyed_table import KeyedTable, Keying
-from tallyloom.streaming.runner import append_batch, start_batches
+from tallyloom.sources.folders import all_arrivals
+from tallyloom.streaming.runner import append_batch, checkpoint_folder, start_batches
 from tallyloom.workspace import materialize, materialize_and_measure
 
 _RANK = [*QUEUE, "rank"]
+_ORIGIN = ["file_name", "row_idx"]
 
 
-def match_batch(entries: DataFrame, batch_id: int, output_dir: str) -> None:
+def match_batch(entries: DataFrame, batch_id: int, output_dir: str, withdrawn: DataFrame | None = None) -> None:
     """Take a batch of production entries into the saved queues, and bring ``cancellation_mapping`` up to date.
 
     Each queue of the batch is wound back to its lowest new id and goes on from its state there. So a batch that is in
     order reads one row of ``entries`` per queue, and one row of ``ranks`` per cancellation. A late entry also reads and
     revises what follows it in its own queue. Pairs that change by that are appended to ``mapping_revisions``, for those
     who have already booked them.
+
+    Entries that are ``withdrawn`` leave their queues, which wind back as for a late entry. A stream passes them with
+    every batch or with none, since the mapping then has a column of that name to mark what is no cancellation any more.
     """
     spark = entries.sparkSession
     saved = KeyedTable(spark, f"{output_dir}/entries", Keying([*QUEUE, "id", "sign"], looked_up_by=[*QUEUE, "id"]))
@@ -27,12 +32,13 @@ def match_batch(entries: DataFrame, batch_id: int, output_dir: str) -> None:
     if saved.has_batch(batch_id):
         return
     arrived = materialize(queues.queue_entries(entries))
-    starts = arrived.groupBy(*QUEUE).agg(F.min("id").alias("id"))
+    leaving = None if withdrawn is None else materialize(queues.queue_entries(withdrawn).exceptAll(arrived))
+    starts = (arrived if leaving is None else arrived.union(leaving)).groupBy(*QUEUE).agg(F.min("id").alias("id"))
     undone, reopened = None, 0
     if saved.exists:
-        later = saved.onward_from(starts, queues.CLOSING_ID)
+        later = saved.onward_from(starts, queues.CLOSING_ID).dropna(subset="booked")
         undone, reopened = materialize_and_measure(later, F.count_if(F.col("sign") < 0))
-    rows = materialize(queues.advance(arrived, undone))
+    rows = materialize(queues.advance(arrived, undone, leaving))
 
     ranks = KeyedTable(spark, f"{output_dir}/ranks", Keying(_RANK))
     ranks.load(queues.ranked_entries(rows), batch_id)
@@ -40,15 +46,25 @@ def match_batch(entries: DataFrame, batch_id: int, output_dir: str) -> None:
     pairs = matched.join(ranks.matching(matched).hint("merge"), _RANK).unionByName(orphans, allowMissingColumns=True)
     mapping = KeyedTable(spark, f"{output_dir}/cancellation_mapping", Keying(["minus_produce_id"]))
     pairs = pairs.select("plus_produce_id", "minus_produce_id")
+    if leaving is not None:
+        pairs, rows = _with_withdrawn(pairs, arrived, leaving), rows.unionByName(leaving, allowMissingColumns=True)
     if reopened and not mapping.has_batch(batch_id):
         pairs = materialize(pairs)
-        former = mapping.matching(queues.claims(undone)).withColumnRenamed("plus_produce_id", "former_plus_id")
+        former = mapping.matching(queues.claims(undone))
+        former = former.selectExpr("minus_produce_id", "plus_produce_id AS former_plus_id")
         revised = former.hint("merge").join(pairs, "minus_produce_id").where("NOT former_plus_id <=> plus_produce_id")
         append_batch(revised, output_dir, "mapping_revisions", batch_id)
     mapping.load(pairs, batch_id)
     saved.load(rows, batch_id)
 
 
+def _with_withdrawn(pairs: DataFrame, arrived: DataFrame, leaving: DataFrame) -> DataFrame:
+    """Add the cancellations that leave their queue without joining another, as ``withdrawn`` and without a partner."""
+    ended = leaving.where("sign < 0").select("id").exceptAll(arrived.where("sign < 0").select("id"))
+    ended = ended.selectExpr("id AS minus_produce_id", "true AS withdrawn")
+    return pairs.withColumn("withdrawn", F.lit(False)).unionByName(ended, allowMissingColumns=True)
+
+
 def start_matching(entries: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep the keyed table ``cancellation_mapping`` current as entries arrive in any order.
 
@@ -56,3 +72,38 @@ def start_matching(entries: DataFrame, output_dir: str, every: str | None = None
     """
     needed = entries.select("id", "prodorder", "quantity")
     return start_batches(needed, lambda batch, batch_id: match_batch(batch, batch_id, output_dir), output_dir, every)
+
+
+def pool_and_match(rows: DataFrame, batch_id: int, output_dir: str) -> None:
+    """Take a batch of workbook rows, one per id, into the keyed table ``pooled_ledger``, and match what they change.
+
+    Of the rows with one id, the greatest file's last counts, whenever it arrives. A row that only repeats a known entry
+    touches no queue. One that alters its order or quantity withdraws it, and is logged in ``restated_entries``.
+    """
+    pooled = KeyedTable(rows.sparkSession, f"{output_dir}/pooled_ledger", Keying(["id"], latest_by=_ORIGIN))
+    # The ledger is saved last, so a batch that is repeated finds the same changes.
+    if pooled.has_batch(batch_id):
+        return
+    rows = rows.select("id", *_ORIGIN, "prodorder", "quantity")
+    changes = materialize(queues.restatements(rows, pooled.matching(rows) if pooled.exists else rows.limit(0), _ORIGIN))
+    restated = changes.where(F.isnotnull("former"))
+    append_batch(restated, output_dir, "restated_entries", batch_id)
+    match_batch(changes, batch_id, output_dir, restated.select("id", "former.*"))
+    pooled.load(rows, batch_id)
+
+
+def start_workbook_matching(
+    files: DataFrame, output_dir: str, sheet: str = sheets.PRODUCTION_SHEET_NAME, every: str | None = None
+) -> StreamingQuery:
+    """Keep ``cancellation_mapping`` current as overlapping production workbooks arrive in any order.
+
+    Bad files and rows are listed once in ``quarantine/production_sheets``.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = all_arrivals(batch, checkpoint_folder(output_dir), batch_id)
+        rows, rejected = sheets.production_rows(batch.drop("received_at"), sheet, pooled=True)
+        append_batch(rejected, output_dir, "quarantine/production_sheets", batch_id)
+        pool_and_match(rows, batch_id, output_dir)
+
+    return start_batches(files, apply, output_dir, every)
