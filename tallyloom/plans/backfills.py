@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import Period
 from tallyloom.functions.numbers import as_double
-from tallyloom.operators.branch_sales import SALES_COLUMNS
+from tallyloom.operators.branch_sales import DELIVERY_ORDER, SALES_COLUMNS
 from tallyloom.operators.digests import MARGINS
 from tallyloom.operators.prices import CHANNEL_SKU, prevailing_price
 from tallyloom.operators.queues import open_production
-from tallyloom.operators.sheets import REPORTS
+from tallyloom.operators.sheets import PRODUCTION, REPORTS
 from tallyloom.sinks.keyed_table import KeyedTable, Keying
+from tallyloom.sinks.unit_table import UnitTable
 from tallyloom.sources.feeds import ORDER_FEEDS, read_sales
 from tallyloom.sources.tables import read_table
 from tallyloom.streaming import documents, ledger, orders
@@ -113,6 +114,16 @@ def stream_open_production(
     return open_production(KeyedTable(spark, f"{folder}/entries").read())
 
 
+def stream_workbook_cancellations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Match cancellations as production workbooks arrive, which overlap and may restate each other's entries."""
+    folder = output_folder(spark, output_dir)
+    stream = replay_table(spark, data_dir, "workbooks", folder, batches)
+    ledger.start_workbook_matching(stream.where(F.col("file_name").startswith(PRODUCTION)), folder).awaitTermination()
+    return KeyedTable(spark, f"{folder}/cancellation_mapping").read().where("NOT withdrawn").drop("withdrawn")
+
+
 def stream_crosstab_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
@@ -123,6 +134,19 @@ def stream_crosstab_ingest(
     return KeyedTable(spark, f"{folder}/branch_sales").read().select(SALES_COLUMNS)
 
 
+def stream_unit_columns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Merge each report workbook that arrives with all its units, adding a column for any that is new.
+
+    Once the stream has caught up, ``branch_unit_columns`` is written with those columns. The result has them as arrays.
+    """
+    folder = output_folder(spark, output_dir)
+    stream = replay_table(spark, data_dir, "workbooks", folder, batches)
+    documents.start_unit_ingest(stream.where(F.col("file_name").startswith(REPORTS)), folder).awaitTermination()
+    return UnitTable(spark, f"{folder}/branch_units", DELIVERY_ORDER).export(folder, "branch_unit_columns")
+
+
 def stream_sun_times_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
