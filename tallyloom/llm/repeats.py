@@ -44,16 +44,22 @@ _MAX_PIECE_WINDOWS = 120
 _SHARD_BYTES = 1 << 19
 _SHARDS_PER_TASK = 127
 _TAG_BITS = 32
+_MAX_CONTINUATION_BYTES = 3
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int | None = None, crowd: int = 1 << 14
+    documents: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    block_bytes: int | None = None,
+    crowd: int = 1 << 14,
+    whole_characters: bool = False,
 ) -> DataFrame:
     """Cut from each ``text`` every string of ``min_bytes`` UTF-8 bytes that a text with a smaller ``doc_id`` has too.
 
     Every row gives its integer ``doc_id``, its ``n_bytes``, the maximal ``spans`` that went, in bytes from 0 and
-    without the end, and the bytes that are ``kept``. A span may begin or end within a character. Matches are judged
-    on the input, may overlap, and never cross documents; a repeat within one document stays.
+    without the end, and the bytes that are ``kept``. Matches are judged on the input, may overlap, and never cross
+    documents; a repeat within one document stays. A span may begin or end within a character. With
+    ``whole_characters``, such a character stays whole, so that what is kept of a valid text is valid too.
 
     A task works on about ``block_bytes`` of text, or on one text if that is longer. Every block writes to every task,
     so by default their size grows with the root of the corpus: 8 MB up to 270 GB, and 160 MB for 100 TB. An anchor
@@ -87,7 +93,8 @@ def remove_repeats(
         return search.later_copies(batches, 4 * block_bytes)
 
     runs = delivered(pieces).applyInArrow(later_copies, _RUNS)
-    cut = blocks.cogroup(delivered(runs)).applyInArrow(lambda texts, later: search.cut_out(texts, later), _RESULT)
+    with_runs = blocks.cogroup(delivered(runs))
+    cut = with_runs.applyInArrow(lambda texts, later: search.cut_out(texts, later, whole_characters), _RESULT)
     if is_collapsed:
         cut = cut.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
     return cut.drop("copies")
@@ -115,6 +122,13 @@ class _Block:
     def documents_at(self, starts: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, starts, "right") - 1
 
+    def between_characters(self, places: np.ndarray, documents: np.ndarray, step: int) -> np.ndarray:
+        """Move each place that lies within a character to that one's end, or by a ``step`` of -1 to its start."""
+        for _ in range(_MAX_CONTINUATION_BYTES):
+            continues = self.data.take(places, mode="clip") & 0xC0 == 0x80
+            places = places + step * (continues & (places < self.offsets[documents + 1]))
+        return places
+
     def pieces(self, starts: np.ndarray, windows: np.ndarray, length: int) -> pa.Table:
         """Runs of windows, of which the earliest with each content has that ``piece`` and the id of its ``owner``.
 
@@ -218,7 +232,7 @@ class _Search:
         found = [self._later_windows(pieces[firsts[shard.start] : firsts[shard.stop]]) for shard in shards]
         yield from _for_blocks(pa.concat_tables(found))
 
-    def cut_out(self, texts: pa.Table, parcels: pa.Table) -> pa.Table:
+    def cut_out(self, texts: pa.Table, parcels: pa.Table, whole_characters: bool) -> pa.Table:
         """A block's documents without the bytes that its later windows cover."""
         block, runs = _Block(texts), _unpacked(parcels)
         is_later, echoes = np.zeros(len(block.data), bool), runs.drop_null()
@@ -229,6 +243,8 @@ class _Search:
 
         starts, ends = np.flatnonzero(np.diff(is_later, prepend=False, append=False)).reshape(-1, 2).T
         documents, starts, ends = _merge(block.documents_at(starts), starts, ends + self.length - 1)
+        if whole_characters:
+            starts, ends = block.between_characters(starts, documents, 1), block.between_characters(ends, documents, -1)
         firsts = np.searchsorted(starts, block.offsets)
         edges = np.concatenate([[0], np.stack([starts, ends], axis=1).ravel(), [len(block.data)]])
         kept = block.data[np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))]
