@@ -42,21 +42,27 @@ def distinct_texts(documents: DataFrame) -> DataFrame:
     return texts.join(copies.hint("merge"), key).drop("digest")
 
 
-def term_counts(documents: DataFrame, min_documents: int = 10) -> DataFrame:
+def term_counts(documents: DataFrame, min_documents: int = 10, count_copies: bool = True) -> DataFrame:
     """The ``count`` of each ``term`` in each ``lang`` and ``source`` that uses it, and its ``lang_count`` in all.
 
     Terms are runs of letters, with A-Z in lower case. Only those in ``min_documents`` of their language are kept.
+    Without ``count_copies``, a text counts once in each source that has it.
     """
+    texts = distinct_texts(documents)
+    if not count_copies:
+        texts = texts.withColumn("copies", F.transform("copies", lambda own: own.withField("count", F.expr("1L"))))
     schema = "lang string, source string, term binary, count bigint, documents bigint"
     # The tasks have added up their own texts, so one exchange serves both the sum per source and that per language.
-    partial_counts = distinct_texts(documents).mapInArrow(_count_terms, schema).repartition(*_TERM)
+    partial_counts = texts.mapInArrow(_count_terms, schema).repartition(*_TERM)
     counts = partial_counts.groupBy(*_TERM, "source").agg(*(F.sum(name).alias(name) for name in ("count", "documents")))
     in_lang = {f"lang_{name}": F.sum(name).over(Window.partitionBy(*_TERM)) for name in ("count", "documents")}
     kept = counts.withColumns(in_lang).where(F.col("lang_documents") >= min_documents)
     return kept.select(*_GROUP, F.col("term").cast("string"), "count", "lang_count")
 
 
-def source_divergence(documents: DataFrame, min_documents: int = 10, top_terms: int = 10) -> DataFrame:
+def source_divergence(
+    documents: DataFrame, min_documents: int = 10, top_terms: int = 10, count_copies: bool = True
+) -> DataFrame:
     """Compare each ``source`` of a ``lang`` with each other one, and list the terms that it overuses most.
 
     Among the V terms that a language keeps, one with a count of c out of N has the share
@@ -68,8 +74,11 @@ def source_divergence(documents: DataFrame, min_documents: int = 10, top_terms:
     A null text, language or source is ''. A source without terms is still compared, and a language without any gives
     values of 0. Texts are read whole, however long, and repeated rows count again. Other columns are ignored, and no
     rows give no rows.
+
+    One much-copied text can set a source apart by itself. Without ``count_copies``, the audit reads as if every source
+    had been rid of its exact copies, which shows how much of a difference would outlast that.
     """
-    counts = materialize_compressed(term_counts(documents, min_documents))
+    counts = materialize_compressed(term_counts(documents, min_documents, count_copies))
     groups = Lookup.of(_groups(documents, counts))
     shares = join_lookup(counts, groups, _GROUP).withColumn("share", _share("count", "tokens"))
     largest_first = [F.desc("value"), "item"]

@@ -73,6 +73,13 @@ def test_copies_are_split_into_terms_once_per_language(spark):
     ]
 
 
+def test_without_copies_each_source_counts_a_text_once(spark):
+    distinct = {(text or "", lang or "", source or "") for text, lang, source in corpus()}
+    audit = source_divergence(spark.createDataFrame(corpus(), SCHEMA), count_copies=False).collect()
+    assert_same_rows(audit, list(brute_force(distinct)))
+    assert "hot" in {row[3] for row in brute_force(corpus())} - {row.item for row in audit}
+
+
 def test_counts_in_the_trillions_stay_exact(spark, monkeypatch):
     rows, weight = corpus()[:50], 10**12 + 1
     heavy = F.transform("copies", lambda own: own.withField("count", own["count"] * weight))
