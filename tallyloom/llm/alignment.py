@@ -35,7 +35,7 @@ from tallyloom.workspace import materialize, materialize_and_measure
 A_ENDS, B_ENDS, CUT = 1, 2, 3
 
 _SCHEMA = "doc_id bigint, steps binary, a_ids binary, b_ids binary"
-_LINKS = "doc_id bigint, group bigint, a_place bigint, b_place bigint, a_id int, b_id int"
+_LINKS = "doc_id bigint, group bigint, a_place bigint, b_place bigint, a_id int, b_id int, start bigint, end bigint"
 _SUMMARY = (
     "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string, "
     "rare array<struct<pair: bigint, links: bigint>>"
@@ -63,12 +63,15 @@ def align_tokens(documents: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     return texts.mapInArrow(partial(_align, shared), _SCHEMA)
 
 
-def linked_tokens(alignments: DataFrame) -> DataFrame:
+def linked_tokens(alignments: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     """One row per link: its ``doc_id``, its ``group``, and the place and id of its token on each side.
 
-    Groups and places count from 0 within a document, and one without tokens gives no row. Nothing is shuffled.
+    The two tokens share the text's UTF-8 bytes from ``start`` up to ``end``, so a document's links tile its text. The
+    added space is not counted: a link that has nothing else is empty. Groups, places and bytes count from 0 within a
+    document, and one without tokens gives no row. Nothing is shuffled.
     """
-    return alignments.select("doc_id", "steps", "a_ids", "b_ids").mapInArrow(_list_links, _LINKS)
+    stored = alignments.select("doc_id", "steps", "a_ids", "b_ids")
+    return stored.mapInArrow(partial(_list_links, vocabularies.token_lengths()), _LINKS)
 
 
 def count_linked_pairs(alignments: DataFrame) -> DataFrame:
@@ -167,6 +170,13 @@ class Alignments:
             "b_id": self.b_ids.take(self.b_places).astype(np.int32),
         }
 
+    def spans(self, a_lengths: np.ndarray, b_lengths: np.ndarray) -> dict[str, np.ndarray]:
+        """Each link's start and end in its own text, given every id's length. It ends when either token does."""
+        a_ends, b_ends = offsets_of(a_lengths.take(self.a_ids))[1:], offsets_of(b_lengths.take(self.b_ids))[1:]
+        edges = np.append(0, np.minimum(a_ends.take(self.a_places), b_ends.take(self.b_places)))
+        text_starts = np.repeat(edges[self.offsets[:-1]] + 1, np.diff(self.offsets))
+        return {"start": np.maximum(edges[:-1] - text_starts, 0), "end": edges[1:] - text_starts}
+
     def linked_pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each document's distinct id pairs, as numbers; how many links each has; and where a document's begin."""
         bases = np.arange(len(self.offsets)) << 2 * ID_BITS
@@ -216,13 +226,13 @@ def _align(vocabularies: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield pa.record_batch([batch["doc_id"], *binary], ["doc_id", *columns])
 
 
-def _list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_links(lengths: tuple[np.ndarray, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         for part in slices(joined_bytes(batch["steps"])[1], _LINKS_AT_ONCE):
             doc_ids, *columns = batch[part].columns
             alignments = Alignments(*columns)
             holders = np.repeat(np.arange(len(doc_ids)), np.diff(alignments.offsets))
-            yield pa.record_batch({"doc_id": doc_ids.take(holders)} | alignments.links())
+            yield pa.record_batch({"doc_id": doc_ids.take(holders)} | alignments.links() | alignments.spans(*lengths))
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

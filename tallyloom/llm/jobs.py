@@ -194,9 +194,9 @@ def repeat_report(spark: SparkSession, data_dir: str, min_bytes: int = MIN_BYTES
 def unrepeated_texts(spark: SparkSession, data_dir: str, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Cut the passages of earlier documents out of every text, and list the byte ``spans`` of the original that went.
 
-    What is left of a character that a span cuts through becomes U+FFFD.
+    A character that a passage covers only in part stays whole.
     """
-    cut = remove_repeats(read_corpus_table(spark, data_dir), min_bytes)
+    cut = remove_repeats(read_corpus_table(spark, data_dir), min_bytes, whole_characters=True)
     return cut.select("doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("text"), "spans")
 
 
@@ -211,8 +211,9 @@ def token_alignments(
 def token_links(
     spark: SparkSession, data_dir: str, byte_level: str | None = None, sentence_piece: str | None = None
 ) -> DataFrame:
-    """List every two tokens of a document that overlap, with their places, to carry per-token labels or logits over."""
-    return linked_tokens(token_alignments(spark, data_dir, byte_level, sentence_piece))
+    """List every two tokens of a document that overlap, with the bytes that they share, to carry labels over."""
+    alignments = token_alignments(spark, data_dir, byte_level, sentence_piece)
+    return linked_tokens(alignments, Vocabularies.read(byte_level, sentence_piece))
 
 
 def vocabulary_map(
@@ -230,6 +231,11 @@ def alignment_report(
     return summarize_alignments(alignments, count_linked_pairs(alignments))
 
 
-def divergence_report(spark: SparkSession, data_dir: str, min_documents: int = 10, top_terms: int = 10) -> DataFrame:
-    """Rank the other sources of each source's language by how much their words differ, and name its telling terms."""
-    return source_divergence(read_corpus_table(spark, data_dir), min_documents, top_terms)
+def divergence_report(
+    spark: SparkSession, data_dir: str, min_documents: int = 10, top_terms: int = 10, without_copies: bool = False
+) -> DataFrame:
+    """Rank the other sources of each source's language by how much their words differ, and name its telling terms.
+
+    ``without_copies`` counts each text once per source.
+    """
+    return source_divergence(read_corpus_table(spark, data_dir), min_documents, top_terms, not without_copies)

@@ -47,6 +47,12 @@ class Vocabularies:
             raise ValueError(f"A vocabulary must have fewer than {1 << ID_BITS} ids.")
         return cls(ranks, model)
 
+    def token_lengths(self) -> tuple[np.ndarray, np.ndarray]:
+        """For A and for B, the number of bytes that each id stands for."""
+        a_lengths = np.zeros(max(self.ranks.values()) + 1, np.int32)
+        a_lengths[list(self.ranks.values())] = list(map(len, self.ranks))
+        return a_lengths, np.fromiter(map(len, _piece_bytes(SentencePieceProcessor(model_proto=self.model))), np.int32)
+
 
 def _ranks(definition: dict) -> dict[bytes, int]:
     """The bytes and id of each ordinary token, provided that merging by id is what the definition asks for."""

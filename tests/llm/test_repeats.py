@@ -31,6 +31,21 @@ def brute_force(rows, length=50):
     return sorted(results, key=repr)
 
 
+def by_whole_characters(rows):
+    """The result of :func:`brute_force` if a character goes only when all its bytes do. Ids must be distinct."""
+    texts, results = dict(rows), []
+    for doc_id, size, spans, _ in brute_force(rows):
+        covered = {place for span in spans for place in range(span["start"], span["end"])}
+        marks, kept = bytearray(), bytearray()
+        for encoded in map(str.encode, texts[doc_id] or ""):
+            goes = covered.issuperset(range(len(marks), len(marks) + len(encoded)))
+            marks += (b"x" if goes else b"-") * len(encoded)
+            kept += b"" if goes else encoded
+        spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"x+", marks)]
+        results.append((doc_id, size, spans, bytes(kept)))
+    return sorted(results, key=repr)
+
+
 def removed(documents, **settings):
     return sorted(rows_of(remove_repeats(documents, **settings)), key=repr)
 
@@ -84,6 +99,21 @@ def test_any_division_of_the_work_matches_brute_force(spark, chosen):
     assert removed(frame(spark, rows), **chosen) == brute_force(rows, chosen.get("min_bytes", 50))
 
 
+def test_the_remains_of_two_characters_do_not_make_a_third(spark):
+    passage = "The quick brown fox jumps over the lazy dog again."
+    documents = frame(spark, [(1, f"é{passage}à"), (2, f"ĩ{passage}ü")])
+    assert removed(documents)[1][3].decode() == "ļ"
+    assert removed(documents, whole_characters=True)[1][2:] == ([{"start": 2, "end": 52}], "ĩü".encode())
+
+
+def test_whole_characters_match_brute_force(spark):
+    chance = random.Random(7)
+    edges, passages = ["", *"éĩàกข丁😀😁🨀\U0002f600"], [prose(chance, 14) for _ in range(30)] + ["😀" * 13, "ก" * 17]
+    texts = ["".join(chance.choice(part) for part in (edges, passages, edges) * 2) for _ in range(200)]
+    rows = list(enumerate([*texts, None, ""]))
+    assert removed(frame(spark, rows), whole_characters=True) == by_whole_characters(rows) != brute_force(rows)
+
+
 def test_odd_rows(spark):
     rows = odd_rows() + [(20, "x" * 70_000), (21, odd_rows()[5][1][1000:150_000]), (2**63 - 2, odd_rows()[7][1])]
     documents = with_clashing_columns(frame(spark, rows), "to", "spans", "kept", "n_bytes")
@@ -146,8 +176,9 @@ def test_whole_texts_are_shuffled_once(spark, sample_dir):
 
 
 def test_the_report_on_the_sample_documents(spark, sample_dir):
-    expected = brute_force([(row["doc_id"], row["text"]) for row in stored_rows(sample_dir, "documents")])
+    rows = [(row["doc_id"], row["text"]) for row in stored_rows(sample_dir, "documents")]
+    expected = brute_force(rows)
     digests = [(key, size, size - len(kept), len(cut), sha256(kept).hexdigest()) for key, size, cut, kept in expected]
     assert sorted(rows_of(jobs.repeat_report(spark, sample_dir))) == sorted(digests)
     texts = dict(jobs.unrepeated_texts(spark, sample_dir).select("doc_id", "text").collect())
-    assert texts == {doc_id: kept.decode(errors="replace") for doc_id, _, _, kept in expected}
+    assert texts == {doc_id: kept.decode() for doc_id, _, _, kept in by_whole_characters(rows)}
