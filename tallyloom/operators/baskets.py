@@ -1,7 +1,7 @@
 """Whole baskets: an order's products and quantities, written as one signature.
 
 Lines are summed per order and product before an order is gathered, so a basket is bounded by the catalogue
-and not by the number of lines in its order.
+and not by the number of lines in its order. More lines make more tasks, not larger ones.
 """
 
 import math
@@ -16,7 +16,7 @@ from tallyloom.operators.joins import Lookup, join_lookup
 from tallyloom.operators.keyed import top_per_key
 from tallyloom.operators.reshape import spread_items
 from tallyloom.operators.statistics import histogram, summarize
-from tallyloom.workspace import materialize, materialize_and_measure
+from tallyloom.workspace import materialize, materialize_and_measure, tasks_for
 
 ITEM_KEY = ["order_no", "sku", "description"]
 # A frequent-items sketch with m counters errs by at most this many times the number of rows over m.
@@ -32,15 +32,33 @@ def order_items(lines: DataFrame, products: DataFrame, code: str = "mat_no") ->
     """The ``quantity`` per order, canonical SKU and description. A SKU that the master cannot describe drops out.
 
     Where the master can be broadcast, an order's codes are brought together before they get their descriptions.
-    Those then pass through no shuffle on their way into a basket.
+    Those then pass through no shuffle on their way into a basket. ``lines`` are counted at once, so materialize them
+    first if they are costly to compute.
     """
-    catalogue = Lookup.of(canonical_skus(products))
+    catalogue, tasks = Lookup.of(canonical_skus(products)), _tasks(lines)
     ordered = lines.where(F.col("order_no").isNotNull()).select("order_no", F.col(code).alias("code"), "quantity")
     if catalogue.small:
-        per_code = join_lookup(ordered, catalogue, ["code"], "left_semi").groupBy("order_no", "code")
-        ordered = per_code.agg(F.sum("quantity").alias("quantity")).repartition("order_no")
-    per_item = join_lookup(ordered, catalogue, ["code"]).groupBy(*ITEM_KEY)
-    return per_item.agg(sum_or_zero(F.col("quantity") * F.col("copies")).alias("quantity"))
+        known = join_lookup(ordered, catalogue, ["code"], "left_semi")
+        described = join_lookup(_gather_orders(known, tasks), catalogue, ["code"])
+    else:
+        described = _gather_orders(join_lookup(ordered, catalogue, ["code"]).drop("code"), tasks)
+    return described.groupBy(*ITEM_KEY).agg(sum_or_zero(F.col("quantity") * F.col("copies")).alias("quantity"))
+
+
+def _tasks(lines: DataFrame) -> int:
+    return tasks_for(lines.sparkSession, lines.count())
+
+
+def _gather_orders(lines: DataFrame, tasks: int) -> DataFrame:
+    """Bring each order into one of ``tasks``. A partition's like lines are summed first, to spread a huge order."""
+    alike = [*lines.drop("quantity").columns, "part"]
+    spread = lines.withColumn("part", F.spark_partition_id()).repartition(tasks, *alike)
+    return spread.groupBy(*alike).agg(F.sum("quantity").alias("quantity")).drop("part").repartition(tasks, "order_no")
+
+
+def _per_order(lines: DataFrame, measure: Column) -> DataFrame:
+    """One aggregate per order, in the same tasks as the baskets of these lines, which a join then need not move."""
+    return lines.groupBy("order_no").agg(measure).repartition(_tasks(lines), "order_no")
 
 
 def baskets_of(items: DataFrame) -> DataFrame:
@@ -97,7 +115,7 @@ def monthly_top_baskets(baskets: DataFrame, order_data: DataFrame, top: int) ->
 
 def basket_totals(baskets: DataFrame, order_data: DataFrame, min_orders: int) -> DataFrame:
     """Statistics of what was paid for each signature that has at least ``min_orders`` paid orders."""
-    paid = order_data.groupBy("order_no").agg(F.sum("amount").alias("paid")).where(F.col("paid") > 0)
+    paid = _per_order(order_data, F.sum("amount").alias("paid")).where(F.col("paid") > 0)
     counts = histogram(baskets.join(paid, "order_no"), ["signature"], "paid", F.lit(1))
     statistics = summarize(counts, ["signature"], "total").withColumnRenamed("line_count", "count_order")
     return statistics.where(F.col("count_order") >= min_orders)

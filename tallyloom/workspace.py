@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor, and their layout."""
 
+import math
 import tempfile
 import uuid
 from typing import Any
@@ -7,6 +8,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# Session setting for the most rows that a task gets, on average, in a step that holds all its rows in memory.
+MAX_TASK_ROWS = "spark.tallyloom.maxTaskRows"
+_DEFAULT_MAX_TASK_ROWS = 400_000
 _AMPLE_SPLITS_PER_CORE = 8
 
 
@@ -62,6 +66,15 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks to use all cores, and to keep each one's share of so many rows within ``MAX_TASK_ROWS``.
+
+    Spark would go by their compressed size, which puts many millions of narrow rows into one task's hash table.
+    """
+    per_task = int(spark.conf.get(MAX_TASK_ROWS, str(_DEFAULT_MAX_TASK_ROWS)))
+    return max(math.ceil(row_count / per_task), spark.sparkContext.defaultParallelism)
+
+
 def before_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are about to multiply. Spark would go by their present size and give them few tasks."""
     return rows.repartition(task_count(rows.sparkSession), *keys)
