@@ -98,7 +98,7 @@ def basket_records(ranking: DataFrame) -> DataFrame:
 
 def monthly_top_baskets(baskets: DataFrame, order_data: DataFrame, top: int) -> DataFrame:
     """The ``top`` signatures of each month, with their share of its orders. An order's first line dates it."""
-    months = order_data.groupBy("order_no").agg(F.trunc(F.min("order_cdate"), "month").alias("sale_month"))
+    months = _per_order(order_data, F.trunc(F.min("order_cdate"), "month").alias("sale_month"))
     counts = (
         baskets.join(months.where(F.col("sale_month").isNotNull()), "order_no")
         .groupBy("sale_month", "signature")
