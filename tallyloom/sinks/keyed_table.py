@@ -44,6 +44,10 @@ class Keying:
     looked_up_by: Sequence[str] = ()
 
 
+def _is_rivalled(layers: list[dict], newer_rows: int) -> bool:
+    return bool(layers) and layers[-1]["rows"] <= _LAYER_RATIO * newer_rows
+
+
 class KeyedTable:
     """The table in ``path``. The ``keying`` is only needed to create it, as the table remembers it."""
 
@@ -77,7 +81,8 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The table's rows, one per key."""
         self.require_exists()
-        return self._combine(self._state["layers"])
+        stacked = self._stack(self._state["layers"])
+        return self._one_per_key(stacked) if len(self._state["layers"]) > 1 else stacked.drop("_age")
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The table's rows that agree with any of ``rows`` in the columns that it is looked up by.
@@ -111,6 +116,13 @@ class KeyedTable:
         rows = self._as_stored(rows, self._schema.names) if self.exists else rows
         self._publish([*self._state["layers"], self._write(self._reduce(rows))], rows.schema, batch_id)
 
+    def load_reduced(self, rows: DataFrame, row_count: int, batch_id: int) -> None:
+        """Like :meth:`load`, for so many materialized rows, one per key. They are written only once, in their place."""
+        if self.has_batch(batch_id):
+            return
+        rows = self._as_stored(rows, self._schema.names) if self.exists else rows
+        self._publish(self._topped(self._state["layers"], rows, row_count), rows.schema, batch_id)
+
     def upsert(self, updates: DataFrame) -> None:
         """Load rows that may hold no key twice into a table that must exist."""
         self.require_exists()
@@ -151,10 +163,6 @@ class KeyedTable:
         in_order = [self._folder(layer) for layer in self._state["layers"] if layer.get("sorted")]
         return self._stack(self._state["layers"], files_overlapping(in_order, ranges.toDF("low", "high")))
 
-    def _combine(self, layers: list[dict]) -> DataFrame:
-        stacked = self._stack(layers)
-        return self._one_per_key(stacked) if len(layers) > 1 else stacked.drop("_age")
-
     def _one_per_key(self, stacked: DataFrame) -> DataFrame:
         if not (self._keying.summed or self._keying.latest_by):
             newest = F.min("_age").over(Window.partitionBy(*self._keying.keys))
@@ -171,22 +179,32 @@ class KeyedTable:
         rows.observe(written, F.count("*").alias("rows")).write.parquet(self._folder(layer))
         return layer | written.get
 
+    def _is_large(self, row_count: int) -> bool:
+        return row_count > int(self.spark.conf.get(MAX_UNSORTED_ROWS, str(_DEFAULT_MAX_UNSORTED_ROWS)))
+
     def _settled(self, layers: list[dict], schema: StructType) -> list[dict]:
         """The layers with the newest merged as far as their sizes call for it, and sorted if they make a large one."""
-        layers = [layer for layer in layers if layer["rows"]] or layers[-1:]
-        kept = len(layers) - 1
-        while kept and layers[kept - 1]["rows"] <= _LAYER_RATIO * sum(layer["rows"] for layer in layers[kept:]):
-            kept -= 1
-        newest, row_count = layers[kept:], sum(layer["rows"] for layer in layers[kept:])
-        is_large = row_count > int(self.spark.conf.get(MAX_UNSORTED_ROWS, str(_DEFAULT_MAX_UNSORTED_ROWS)))
-        if len(newest) == 1 and (newest[0].get("sorted") or not is_large):
-            return layers
-        rows = self._combine(newest) if newest[1:] else self.spark.read.schema(schema).parquet(self._folder(newest[0]))
-        if not is_large:
-            return [*layers[:kept], self._write(rows)]
-        layer = {"folder": uuid.uuid4().hex, "sorted": True}
-        layer["rows"] = write_sorted(rows, self._folder(layer), self._lookup_columns, self._keying.keys, row_count)
-        return [*layers[:kept], layer]
+        *older, newest = [layer for layer in layers if layer["rows"]] or layers[-1:]
+        if not _is_rivalled(older, newest["rows"]) and (newest.get("sorted") or not self._is_large(newest["rows"])):
+            return [*older, newest]
+        return self._topped(older, self.spark.read.schema(schema).parquet(self._folder(newest)), newest["rows"])
+
+    def _topped(self, layers: list[dict], rows: DataFrame, row_count: int) -> list[dict]:
+        """The layers with a new one for ``rows``, one per key, which takes in those that it rivals in size."""
+        kept = list(layers)
+        while _is_rivalled(kept, row_count):
+            row_count += kept.pop()["rows"]
+        if merged := layers[len(kept) :]:
+            rows = self._stack(merged).unionByName(rows.withColumn("_age", F.lit(-len(merged))))
+
+        def combine(stacked: DataFrame) -> DataFrame:
+            return self._one_per_key(stacked) if merged else stacked
+
+        if not self._is_large(row_count):
+            return [*kept, self._write(combine(rows))]
+        layer, keys = {"folder": uuid.uuid4().hex, "sorted": True}, self._keying.keys
+        layer["rows"] = write_sorted(rows, self._folder(layer), self._lookup_columns, keys, row_count, combine)
+        return [*kept, layer]
 
     def _publish(self, layers: list[dict], schema: StructType, batch_id: int | None = None) -> None:
         state = {

@@ -2,22 +2,34 @@
 
 import functools
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.running import lowest, running
+from tallyloom.operators.joins import salt
+from tallyloom.workspace import task_count, tasks_for
 
 # The number of files and their rows both grow with the root of the rows in all: a billion make 2,000 files.
 _FILE_ROWS_PER_ROOT = 16
 _RANGES = "_index/ranges"
 
 
-def write_sorted(rows: DataFrame, folder: str, key: Sequence[str], then_by: Sequence[str], about_rows: int) -> int:
-    """Write rows to a new folder in order of ``key``, and return their number. ``then_by`` lets a hot key be split."""
-    written = Observation()
-    ordered = rows.orderBy(*key, *then_by).observe(written, F.count("*").alias("rows"))
+def write_sorted(
+    rows: DataFrame,
+    folder: str,
+    key: Sequence[str],
+    then_by: Sequence[str],
+    about_rows: int,
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> int:
+    """Write rows to a new folder in order of ``key``, and return their number. ``then_by`` lets a hot key be split.
+
+    Rows that agree in all these columns meet in one task, so it takes no further shuffle to ``combine`` them.
+    """
+    written, order = Observation(), list(dict.fromkeys([*key, *then_by]))
+    rows = combine(rows.repartitionByRange(tasks_for(rows.sparkSession, about_rows), *order))
+    ordered = rows.sortWithinPartitions(*order).observe(written, F.count("*").alias("rows"))
     ordered.write.option("maxRecordsPerFile", _FILE_ROWS_PER_ROOT * math.isqrt(about_rows)).parquet(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     files = stored.groupBy(F.col("_metadata.file_name").alias("file"))
@@ -29,7 +41,8 @@ def write_sorted(rows: DataFrame, folder: str, key: Sequence[str], then_by: Sequ
 def files_overlapping(folders: Sequence[str], wanted: DataFrame) -> dict[str, list[str]]:
     """For each sorted folder, the paths of its files that could hold a key between any ``low`` and ``high`` wanted.
 
-    There may be any number of wanted ranges, so they are not compared with each file. One sweep in order of key gives
+    There may be any number of wanted ranges, so they are not compared with each file. Those beyond all files are
+    dropped, and each task takes a share of the rest with the whole list of files. One sweep in order of key then gives
     a file the lowest start among the ranges that end after its own start.
     """
     found = {folder: [] for folder in folders}
@@ -37,11 +50,16 @@ def files_overlapping(folders: Sequence[str], wanted: DataFrame) -> dict[str, li
         return found
     reader = wanted.sparkSession.read.schema(wanted.selectExpr("low", "high", "'' AS file").schema)
     files = (reader.parquet(f"{folder}/{_RANGES}").withColumn("folder", F.lit(folder)) for folder in folders)
+    files = functools.reduce(DataFrame.union, files)
+    extent = F.broadcast(files.agg(F.min("low").alias("first"), F.max("high").alias("last")))
+    wanted = wanted.join(extent, (F.col("high") >= F.col("first")) & (F.col("low") <= F.col("last")), "left_semi")
+    wanted, files = salt(wanted, files, task_count(wanted.sparkSession))
     is_wanted = F.isnull("file")
-    marks = functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), files, wanted)
     place = F.when(is_wanted, F.col("high")).otherwise(F.col("low"))
-    marks = marks.withColumns({"all": F.lit(0), "place": place, "is_wanted": is_wanted})
-    swept = running(marks, ["all"], ["place", "is_wanted"], after={"start": lowest(F.when(is_wanted, F.col("low")))})
-    for folder, file in swept.where("NOT is_wanted AND start <= high").select("folder", "file").collect():
+    downward = Window.partitionBy("salt").orderBy(place.desc(), is_wanted.desc())
+    start = F.min(F.when(is_wanted, F.col("low"))).over(downward.rowsBetween(Window.unboundedPreceding, 0))
+    swept = wanted.unionByName(files, allowMissingColumns=True).withColumn("start", start)
+    needed = swept.where(~is_wanted & (F.col("start") <= F.col("high")))
+    for folder, file in needed.select("folder", "file").distinct().collect():
         found[folder].append(f"{folder}/{file}")
     return found

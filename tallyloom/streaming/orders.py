@@ -16,7 +16,7 @@ from tallyloom.sinks.keyed_table import KeyedTable, Keying
 from tallyloom.sources.feeds import complete, order_lines
 from tallyloom.streaming.runner import append_batch, start_appending, start_batches
 from tallyloom.streaming.watchlist import updated_watchlist
-from tallyloom.workspace import materialize, materialize_and_measure
+from tallyloom.workspace import materialize, materialize_and_measure, tasks_for
 
 
 def start_price_structure(orders: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
@@ -141,17 +141,29 @@ def start_basket_ranking(
         # The items are stored last, so a batch that is repeated still finds its orders as they were before it.
         if items.has_batch(batch_id):
             return
-        arrived = materialize(baskets.order_items(batch, products))
-        earlier = materialize(items.matching(arrived)) if items.exists else arrived.limit(0)
-        withdrawn = baskets.baskets_of(earlier).selectExpr("signature", "-1L AS count_order")
-        added = baskets.baskets_of(sum_per_key(earlier.unionByName(arrived), baskets.ITEM_KEY))
-        changes = materialize(sum_per_key(withdrawn.union(added.selectExpr("signature", "1L")), ["signature"]))
-        rank_baskets(changes, batch_id, output_dir, top)
-        items.load(arrived, batch_id)
+        arrived, item_count = materialize_and_measure(baskets.order_items(batch, products), F.count("*"))
+        rank_baskets(_basket_changes(items, arrived, item_count), batch_id, output_dir, top)
+        items.load_reduced(arrived, item_count, batch_id)
 
     return start_batches(orders.select("order_no", "mat_no", "quantity"), apply, output_dir, every)
 
 
+def _basket_changes(items: KeyedTable, arrived: DataFrame, item_count: int) -> DataFrame:
+    """For each order that items have ``arrived`` for, a ``count_order`` of 1 for its new basket and -1 for its old."""
+
+    def by_order(rows: DataFrame, row_count: int) -> DataFrame:
+        return rows.repartition(tasks_for(rows.sparkSession, row_count), "order_no")
+
+    def counted(rows: DataFrame, change: int) -> DataFrame:
+        return baskets.baskets_of(rows).select("signature", F.lit(change).cast("long").alias("count_order"))
+
+    if not items.exists:
+        return counted(by_order(arrived, item_count), 1)
+    earlier, earlier_count = materialize_and_measure(items.matching(arrived), F.count("*"))
+    current = sum_per_key(by_order(earlier.unionByName(arrived), earlier_count + item_count), baskets.ITEM_KEY)
+    return counted(current, 1).union(counted(by_order(earlier, earlier_count), -1))
+
+
 def rank_baskets(changes: DataFrame, batch_id: int, output_dir: str, top: int) -> None:
     """Add a batch's changes of ``count_order`` per ``signature`` to ``basket_counts``, and renew ``basket_ranking``.
 
@@ -159,7 +171,8 @@ def rank_baskets(changes: DataFrame, batch_id: int, output_dir: str, top: int) -
     """
     spark, per_basket = changes.sparkSession, Keying(["signature"])
     counts = KeyedTable(spark, f"{output_dir}/basket_counts", Keying(["signature"], summed=True))
-    counts.load(changes, batch_id)
+    changes, basket_count = materialize_and_measure(sum_per_key(changes, ["signature"]), F.count("*"))
+    counts.load_reduced(changes, basket_count, batch_id)
     watchlist = KeyedTable(spark, f"{output_dir}/basket_watchlist", per_basket)
     if not watchlist.has_batch(batch_id):
         watchlist.overwrite(updated_watchlist(watchlist, counts, changes, top), batch_id)

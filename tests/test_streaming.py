@@ -356,3 +356,17 @@ def test_the_ranking_stays_exact_while_its_leaders_rise_and_fall(spark, tmp_path
         products = read_table(spark, data, "product_master")
         orders.start_basket_ranking(stream, products, str(tmp_path), top=1).awaitTermination()
         assert_same_rows(KeyedTable(spark, str(tmp_path / "basket_ranking")).read(), [leader])
+
+
+def test_each_batch_writes_its_large_basket_layers_only_once(spark, tmp_path):
+    data = make_data(tmp_path / "tables", product_master=[{"sku_id": sku, "description": "x"} for sku in "AB"])
+    files = with_table_as_folder(tmp_path / "in", data, "order_data")
+    with session_setting(spark, MAX_UNSORTED_ROWS, "100"):
+        for batches, (skus, numbers) in enumerate([("A", range(600)), ("AB", range(300, 900))], 1):
+            lines = [{"order_no": f"SO{n:03}", "mat_no": sku, "quantity": n % 200} for n in numbers for sku in skus]
+            write_rows(files / f"{skus}.parquet", "order_data", lines)
+            ranking = backfills.stream_basket_counts(spark, str(files.parent), str(tmp_path / "out"), batches=1)
+            assert_matches_sql(ranking, str(files.parent), sql_of(backfills.stream_basket_counts))
+            for table in ("order_items", "basket_counts"):
+                assert KeyedTable(spark, str(tmp_path / "out" / table)).can_skip_files
+                assert len(list(tmp_path.glob(f"out/{table}/data/*"))) == batches
