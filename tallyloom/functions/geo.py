@@ -63,6 +63,15 @@ def cell(location: Column, side: Column | float) -> Column:
     return per_axis(lambda axis: F.floor(location[axis] / side))
 
 
+def z_order(location: Column) -> Column:
+    """A point's place on a curve through all cubes of 8 m. Points close on the curve are mostly close in space.
+
+    Reading binary digits as octal ones leaves room between them for those of the other two axes.
+    """
+    x, y, z = (F.conv(F.bin(F.floor(location[axis] / 8)), 8, 10).cast("long") for axis in AXES)
+    return 4 * x + 2 * y + z
+
+
 def cells_around(location: Column, reach: Column | float, side: Column | float) -> Column:
     """The at most eight cubes that hold everything within ``reach``, which must not exceed half a side."""
     ends = {axis: [F.floor((location[axis] + step) / side).alias(axis) for step in (-reach, reach)] for axis in AXES}

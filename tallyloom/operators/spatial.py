@@ -17,7 +17,7 @@ from tallyloom.functions.numbers import sum_or_zero
 from tallyloom.operators.graph import label_components
 from tallyloom.operators.joins import Lookup, join_lookup
 from tallyloom.operators.keyed import top_per_key
-from tallyloom.workspace import materialize, materialize_and_measure
+from tallyloom.workspace import materialize, materialize_and_measure, task_count
 
 # Cubes at level n have a side of 2**n metres. All distances inside the finest ones come to 0 whole metres.
 _FINEST_LEVEL = -2
@@ -47,31 +47,68 @@ def _own_patch(level: Column | int) -> Column:
     return _patch(level, geo.cell(F.col("point"), F.pow(2.0, level)))
 
 
+def _box_at(point: Column) -> Column:
+    return F.struct(point.alias("low"), point.alias("high"))
+
+
+def _reach_for(span: Column) -> Column:
+    """The reach that takes in everything that is no more whole metres away than ``span``."""
+    return geo.chord_spanning(_whole_metres(span) + 0.5) + _SLACK_M
+
+
+def _with_first_reach(spots: DataFrame, targets: DataFrame, wanted: int, farthest: float) -> DataFrame:
+    """Give each spot a ``reach`` that holds ``wanted`` of the targets beside it in Z-order, or else the ``farthest``.
+
+    Any targets give a reach that loses no nearer one. The curve only sees to it that the reach is mostly short.
+    """
+    marks = spots.withColumn("point", F.col("box.low")).unionByName(targets.select("point"), allowMissingColumns=True)
+    marks = marks.withColumn("place", geo.z_order(F.col("point")))
+    marks = marks.repartitionByRange(task_count(spots.sparkSession), "place", *_POSITION)
+    is_spot, stretch = F.isnotnull("spot"), Window.partitionBy("stretch")
+    among_targets = stretch.orderBy(is_spot, "place").rowsBetween(-wanted, wanted + 1)
+    so_far = stretch.orderBy("place", is_spot).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = F.sort_array(F.transform("beside", lambda there: geo.box_span(F.col("box"), _box_at(there))))
+    enough_within = F.when(F.size("beside") >= wanted, _reach_for(F.get(spans, wanted - 1)))
+    return (
+        marks.withColumn("stretch", F.spark_partition_id())
+        .withColumn("beside", F.collect_list(F.when(~is_spot, F.col("point"))).over(among_targets))
+        .withColumn("beside", F.last(F.when(~is_spot, F.col("beside")), ignorenulls=True).over(so_far))
+        .where(is_spot)
+        .select("spot", "box", F.least(F.lit(farthest), enough_within).alias("reach"))
+    )
+
+
 def _shrink_reach(visits: DataFrame, wanted: int) -> DataFrame:
-    """Cut each spot's ``reach`` to where its patches surely hold enough targets, and drop the patches beyond."""
+    """Cut each spot's ``reach`` to where its patches surely hold enough targets, and drop the patches beyond.
+
+    Those that are beyond it already are dropped first, so that they are not shuffled.
+    """
     span, spot = geo.box_span(F.col("box"), F.col("patch_box")), Window.partitionBy("spot")
     surely_held = F.sum("held").over(spot.orderBy(span))
-    enough_within = F.when(surely_held >= wanted, geo.chord_spanning(_whole_metres(span) + 0.5) + _SLACK_M)
+    in_reach = geo.box_gap(F.col("box"), F.col("patch_box")) <= F.col("reach")
     return (
-        visits.withColumn("reach", F.least("reach", enough_within))
+        visits.where(in_reach)
+        .withColumn("reach", F.least("reach", F.when(surely_held >= wanted, _reach_for(span))))
         .withColumn("reach", F.min("reach").over(spot))
-        .where(geo.box_gap(F.col("box"), F.col("patch_box")) <= F.col("reach"))
+        .where(in_reach)
     )
 
 
 def candidates(probes: DataFrame, targets: DataFrame, wanted: int, within_m: float = math.inf) -> DataFrame:
     """Per ``spot`` of probes, a few targets (``neighbour``, ``there``) that include the ``wanted`` nearest of each.
 
-    The search goes from coarse to fine. A spot visits the patches of targets within its reach, and their counts and
-    bounding boxes shrink that reach. Crowded patches that remain in it are divided and visited again. A spot without
-    any is set aside. Single targets are met only at the end, once the crowded patches hold no more than a few for each
-    of the first visits. So a town is a few boxes to a probe far from it.
+    The search goes from coarse to fine, from a first reach that a few targets near the spot vouch for. A spot visits
+    the patches of targets within its reach, and their counts and bounding boxes shrink that reach. Crowded patches that
+    remain in it are divided and visited again. A spot without any is set aside. Single targets are met only at the end,
+    once the crowded patches hold no more than a few for each of the first visits. So a town is a few boxes to a probe
+    far from it.
     """
     farthest = geo.chord_of(within_m + 0.5) + _SLACK_M
     top = math.ceil(math.log2(2 * (farthest + 1)))
     spots = _with_spot(probes).groupBy("spot").agg(geo.bounding_box(F.col("point")).alias("box"))
+    spots = materialize(_with_first_reach(spots, targets, wanted, farthest))
     around = spots.withColumn("cube", F.explode(geo.cells_around(F.col("box.low"), farthest + 1, 2.0**top)))
-    to_divide = around.select("spot", "box", F.lit(farthest).alias("reach"), _patch(top, F.col("cube")).alias("parent"))
+    to_divide = around.select("spot", "box", "reach", _patch(top, F.col("cube")).alias("parent"))
     placed = targets.select("name", "point", _own_patch(top).alias("parent"), _own_patch(top - 1).alias("patch"))
 
     crowded = (F.col("held") > _FEW_POINTS) & (F.col("patch.level") > _FINEST_LEVEL)
@@ -100,14 +137,13 @@ def candidates(probes: DataFrame, targets: DataFrame, wanted: int, within_m: flo
     placed = functools.reduce(DataFrame.unionByName, members, placed)
     # If a spot itself has enough targets, they are all 0 m away, and only the names up to the last of them can win.
     last_names = top_per_key(_with_spot(targets), ["spot"], ["name"], wanted).where(F.col("rank") == wanted)
-    target_box = F.struct(F.col("there").alias("low"), F.col("there").alias("high"))
     return (
         functools.reduce(DataFrame.unionByName, settled, visits)
         .select("spot", "box", "reach", "patch")
         .join(last_names.selectExpr("spot", "name AS last_name"), "spot", "left")
         .transform(join_lookup, placed.selectExpr("patch", "name AS neighbour", "point AS there"), ["patch"])
         .where(F.col("last_name").isNull() | (F.col("neighbour") <= F.col("last_name")))
-        .where(geo.box_gap(F.col("box"), target_box) <= F.col("reach"))
+        .where(geo.box_gap(F.col("box"), _box_at(F.col("there"))) <= F.col("reach"))
         .select("spot", "neighbour", "there")
     )
 
