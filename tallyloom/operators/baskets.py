@@ -41,7 +41,7 @@ def order_items(lines: DataFrame, products: DataFrame, code: str = "mat_no") ->
         known = join_lookup(ordered, catalogue, ["code"], "left_semi")
         described = join_lookup(_gather_orders(known, tasks), catalogue, ["code"])
     else:
-        described = _gather_orders(join_lookup(ordered, catalogue, ["code"]).drop("code"), tasks)
+        described = _gather_orders(join_lookup(ordered, catalogue, ["code"], tasks=tasks).drop("code"), tasks)
     return described.groupBy(*ITEM_KEY).agg(sum_or_zero(F.col("quantity") * F.col("copies")).alias("quantity"))
 
 

@@ -57,19 +57,28 @@ class Lookup:
         return Lookup(change(self.rows), self.small)
 
 
-def join_lookup(rows: DataFrame, lookup: Lookup | DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: Lookup | DataFrame, on: Sequence[str], how: str = "inner", tasks: int | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join to a lookup: broadcast if it is small, else with the hot keys salted.
 
-    Finding the hot keys takes a pass over ``rows``. A stream allows none, so all its keys are salted.
+    Finding the hot keys takes a pass over ``rows``. A stream allows none, so all its keys are salted. Without a
+    broadcast, the rows are sorted in at least so many ``tasks``; if that is not given, Spark goes by their bytes.
     """
     lookup = lookup if isinstance(lookup, Lookup) else Lookup.of(lookup)
     if lookup.small:
         return rows.join(F.broadcast(lookup.rows), list(on), how)
-    salts = F.lit(_SALTS_FOR_ANY_KEY) if rows.isStreaming else _salts_per_key(rows, on)
+    salts = F.lit(_SALTS_FOR_ANY_KEY) if rows.isStreaming else _salts_per_key(rows, on, tasks)
     if salts is None:
-        return rows.join(lookup.rows.hint("merge"), list(on), how)
+        return _merge_join(rows, lookup.rows, list(on), how, tasks)
     salted, repeated = salt(rows, lookup.rows, salts)
-    return salted.join(repeated.hint("merge"), [*on, "salt"], how).drop("salt")
+    return _merge_join(salted, repeated, [*on, "salt"], how, tasks).drop("salt")
+
+
+def _merge_join(rows: DataFrame, other: DataFrame, on: list[str], how: str, tasks: int | None) -> DataFrame:
+    if tasks:
+        rows, other = rows.repartition(tasks, *on), other.repartition(tasks, *on)
+    return rows.join(other.hint("merge"), on, how)
 
 
 def salt(rows: DataFrame, other: DataFrame, salts: Column | int = _SALTS_FOR_ANY_KEY) -> tuple[DataFrame, DataFrame]:
@@ -84,13 +93,13 @@ def salt(rows: DataFrame, other: DataFrame, salts: Column | int = _SALTS_FOR_ANY
     )
 
 
-def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def _salts_per_key(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> Column | None:
     """The number of salts for a row's key: 1 unless it has more rows than an average task. None if no key has.
 
     Rows are counted per hash bucket, which bounds the count's size. The few keys that share a hot key's bucket
     are salted along with it.
     """
-    tasks = task_count(rows.sparkSession)
+    tasks = tasks or task_count(rows.sparkSession)
     bucket = F.pmod(F.xxhash64(*keys), tasks * _BUCKETS_PER_TASK)
     counts, row_count = materialize_and_measure(rows.groupBy(bucket.alias("bucket")).count(), sum_or_zero("count"))
     buckets_by_salts = defaultdict(list)
