@@ -124,15 +124,17 @@ def basket_totals(baskets: DataFrame, order_data: DataFrame, min_orders: int) ->
 def dominant_baskets(baskets: DataFrame, share: float) -> DataFrame:
     """Every signature above a ``share`` of the orders and none below half of that, with ``approx_orders``.
 
-    Each task keeps a sketch of fixed size and reports only its leaders, so the many rare signatures are never
-    shuffled. Together the tasks err by under a quarter of the share, and the cut lies midway between the bounds.
+    Each task keeps a sketch of fixed size. These are merged as they arrive into one per core, which reports only its
+    leaders, so more tasks leave no more sketches in memory. Merging keeps their bound: together they err by under a
+    quarter of the share, and the cut lies midway between the bounds.
     """
     top, counters = math.ceil(8 / share), math.ceil(16 * _SKETCH_ERROR_FACTOR / share)
     leaders = F.call_function("approx_top_k", F.col("signature"), F.lit(top), F.lit(counters)).alias("leaders")
-    per_task = baskets.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("orders"), leaders)
-    per_task, order_count = materialize_and_measure(per_task, sum_or_zero("orders"))
+    core = (F.spark_partition_id() % baskets.sparkSession.sparkContext.defaultParallelism).alias("core")
+    per_core = baskets.groupBy(core).agg(F.count("*").alias("orders"), leaders)
+    per_core, order_count = materialize_and_measure(per_core, sum_or_zero("orders"))
     return (
-        per_task.select(F.inline("leaders").alias("signature", "orders"))
+        per_core.select(F.inline("leaders").alias("signature", "orders"))
         .groupBy("signature")
         .agg(F.sum("orders").alias("approx_orders"))
         .where(F.col("approx_orders") >= 0.75 * share * order_count)
