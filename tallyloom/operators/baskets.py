@@ -84,7 +84,8 @@ def top_baskets(baskets: DataFrame, top: int) -> DataFrame:
     """
     winners = basket_counts(baskets).orderBy(*most_ordered_first()).limit(top)
     winners = winners.withColumn("products", F.split("signature", f"(?<={ITEM_LABEL_END}),"))
-    winners, misread = materialize_and_measure(winners, F.count_if(F.size("products") != F.col("item_count")))
+    # Each task keeps only its own top. With count_if as the measure, Spark would shuffle and sort every signature.
+    winners, misread = materialize_and_measure(winners, F.some(F.size("products") != F.col("item_count")))
     if misread:
         ordered = join_lookup(baskets, winners.drop("products"), ["signature"]).groupBy("signature", "count_order")
         winners = materialize(ordered.agg(F.min("products").alias("products")))
