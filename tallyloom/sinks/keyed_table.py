Put off sorting and merging the table of stream_sun_times_upsert

Symptom: stream_sun_times_upsert shuffled 128 MB for 5 MB of calendar pages and stored days.
Evidence: every batch of days, once reduced by key, was shuffled again to sort it for lookups that the job never makes, in three of five batches together with the stored days (42 MB with the starting table).
Fix: the table is declared as read whole, so layers stay unsorted until eight are due for one merge; a read combines waiting layers in tasks sized by their rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 964 -> 859 s, shuffle 1.43 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.15 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 168 -> 84 MB; at 6 GB of input CPU 3413 -> 2885 s, shuffle 7.22 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.88 GB, longest task 40 -> 41 s, peak JVM execution memory of a task 604 -> 336 MB; with hot keys, at 1 GB of input CPU 883 -> 838 s, shuffle 1.33 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.14 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 134 -> 84 MB.

@@ -22,12 +22,15 @@ from tallyloom import storage
 from tallyloom.operators import keyed
 from tallyloom.operators.joins import Lookup, join_lookup
 from tallyloom.sinks.sorted_files import files_overlapping, write_sorted
+from tallyloom.workspace import task_count, tasks_for
 
 # Session setting for the number of rows up to which a layer is not worth sorting, and is always read whole.
 MAX_UNSORTED_ROWS = "spark.tallyloom.maxUnsortedRows"
 _DEFAULT_MAX_UNSORTED_ROWS = 200_000
 # A layer is left alone while it has more than this many times the rows of all newer ones.
 _LAYER_RATIO = 2
+# The fan-in for a table that every batch adds many rows to, and that no batch reads whole.
+WIDE_FAN_IN = 8
 
 
 @dataclass(frozen=True)
@@ -35,19 +38,28 @@ class Keying:
     """The ``keys`` of a table, and what becomes of two rows that share them.
 
     They are ``summed``, or the one that is last in ``latest_by`` stays, or else that of the later load. Rows are laid
-    out by ``looked_up_by``, which is some of the keys and by default all.
+    out by ``looked_up_by``, which is some of the keys and by default all. A table that is only ever ``read_whole`` has
+    no use for that order, so none of its layers is shuffled just to sort it.
+
+    Layers are merged once ``fan_in`` of them rival each other. More means fewer rewrites, and more layers to read.
     """
 
     keys: Sequence[str]
     summed: bool = False
     latest_by: Sequence[str] = ()
     looked_up_by: Sequence[str] = ()
+    read_whole: bool = False
+    fan_in: int = 2
 
 
 def _is_rivalled(layers: list[dict], newer_rows: int) -> bool:
     return bool(layers) and layers[-1]["rows"] <= _LAYER_RATIO * newer_rows
 
 
+def _row_count(layers: list[dict]) -> int:
+    return sum(layer["rows"] for layer in layers)
+
+
 class KeyedTable:
     """The table in ``path``. The ``keying`` is only needed to create it, as the table remembers it."""
 
@@ -81,8 +93,16 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The table's rows, one per key."""
         self.require_exists()
-        stacked = self._stack(self._state["layers"])
-        return self._one_per_key(stacked) if len(self._state["layers"]) > 1 else stacked.drop("_age")
+        layers = self._state["layers"]
+        stacked, row_count = self._stack(layers), _row_count(layers)
+        if len(layers) == 1:
+            return stacked.drop("_age")
+        if self._keying.read_whole and self._is_large(row_count):
+            # This stands in for the merges that are put off, so its tasks are bounded like theirs. No key is hot, as
+            # it comes once in a layer.
+            tasks = max(tasks_for(self.spark, row_count), task_count(self.spark))
+            stacked = stacked.repartitionByRange(tasks, *self._keying.keys)
+        return self._one_per_key(stacked)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The table's rows that agree with any of ``rows`` in the columns that it is looked up by.
@@ -185,16 +205,24 @@ class KeyedTable:
     def _settled(self, layers: list[dict], schema: StructType) -> list[dict]:
         """The layers with the newest merged as far as their sizes call for it, and sorted if they make a large one."""
         *older, newest = [layer for layer in layers if layer["rows"]] or layers[-1:]
-        if not _is_rivalled(older, newest["rows"]) and (newest.get("sorted") or not self._is_large(newest["rows"])):
+        needs_sorting = self._is_large(newest["rows"]) and not (newest.get("sorted") or self._keying.read_whole)
+        if not (needs_sorting or self._due_for_merge(older, newest["rows"])):
             return [*older, newest]
         return self._topped(older, self.spark.read.schema(schema).parquet(self._folder(newest)), newest["rows"])
 
-    def _topped(self, layers: list[dict], rows: DataFrame, row_count: int) -> list[dict]:
-        """The layers with a new one for ``rows``, one per key, which takes in those that it rivals in size."""
+    def _due_for_merge(self, layers: list[dict], row_count: int) -> list[dict]:
+        """The last layers, which a new one of so many rows rivals in size; none while they fall short of the fan-in."""
         kept = list(layers)
         while _is_rivalled(kept, row_count):
             row_count += kept.pop()["rows"]
-        if merged := layers[len(kept) :]:
+        rivals = layers[len(kept) :]
+        return rivals if len(rivals) + 1 >= self._keying.fan_in else []
+
+    def _topped(self, layers: list[dict], rows: DataFrame, row_count: int) -> list[dict]:
+        """The layers with a new one for ``rows``, one per key, which takes in those that are due for a merge."""
+        merged = self._due_for_merge(layers, row_count)
+        kept, row_count = layers[: len(layers) - len(merged)], row_count + _row_count(merged)
+        if merged:
             rows = self._stack(merged).unionByName(rows.withColumn("_age", F.lit(-len(merged))))
 
         def combine(stacked: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyloom.functions.numbers import ratio
 from tallyloom.operators import branch_sales, calendars, places, sheets
 from tallyloom.operators.joins import join_lookup
-from tallyloom.sinks.keyed_table import KeyedTable, Keying
+from tallyloom.sinks.keyed_table import WIDE_FAN_IN, KeyedTable, Keying
 from tallyloom.sinks.page_table import page_rows
 from tallyloom.sinks.unit_table import UnitTable
 from tallyloom.sources.folders import all_arrivals
@@ -67,7 +67,8 @@ def start_sun_times_upsert(
     A row remembers the page that set it, so an old page that arrives late cannot overwrite a newer one.
     """
     path = f"{output_dir}/sun_days"
-    table = KeyedTable(pages.sparkSession, path, Keying(calendars.DAY_KEY, latest_by=calendars.FETCH_ORDER))
+    keying = Keying(calendars.DAY_KEY, latest_by=calendars.FETCH_ORDER, read_whole=True, fan_in=WIDE_FAN_IN)
+    table = KeyedTable(pages.sparkSession, path, keying)
     if not table.exists:
         no_page = {name: F.lit(None).cast(pages.schema[name].dataType) for name in calendars.FETCH_ORDER}
         table.overwrite(starting_days.withColumns(no_page))

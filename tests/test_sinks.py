@@ -9,6 +9,7 @@ from tallyloom.sinks.database import copy_to_database, execute, upsert_into_data
 from tallyloom.sinks.files import write_table
 from tallyloom.sinks.keyed_table import MAX_UNSORTED_ROWS, KeyedTable, Keying
 from tallyloom.sources.database import open_database
+from tallyloom.workspace import MAX_TASK_ROWS
 from tests.helpers import assert_same_rows, rows_scanned, session_setting
 
 
@@ -50,6 +51,24 @@ def test_many_small_loads_leave_few_layers(table, rows):
     assert_same_rows(table.read().where("id < 100"), [(number, -number) for number in range(12)])
 
 
+def test_layers_are_merged_only_once_they_fill_the_fan_in(spark, tmp_path, rows):
+    table, layer_counts = KeyedTable(spark, str(tmp_path), Keying(["id"], summed=True, fan_in=4)), []
+    for number in range(1, 9):
+        table.load(rows((None, 1), (0, None), *((10 * number + place, 1) for place in range(10))))
+        layer_counts.append(len(list(tmp_path.glob("data/*"))) - len(table.superseded_folders()))
+    assert layer_counts == [1, 2, 3, 1, 2, 3, 1, 2]
+    assert_same_rows(table.read(), [(None, 8), (0, None), *((number, 1) for number in range(10, 90))])
+
+
+def test_waiting_layers_are_combined_in_more_tasks_as_they_grow(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), Keying(["id"], read_whole=True, fan_in=4))
+    with session_setting(spark, MAX_UNSORTED_ROWS, "100"), session_setting(spark, MAX_TASK_ROWS, "100"):
+        for amount in range(3):
+            table.load(spark.range(1_000).selectExpr("id", f"{amount} AS amount"))
+        assert table.read().rdd.getNumPartitions() >= 30
+        assert_same_rows(table.read(), [(number, 2) for number in range(1_000)])
+
+
 def test_a_lookup_finds_the_latest_rows_by_keys_of_another_width(table, rows):
     table.load(rows((2, 20)))
     found = table.matching(rows((2, 0), (2, 1), (11, 0), (7, 0)).selectExpr("int(id) AS id"))

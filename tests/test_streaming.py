@@ -370,3 +370,27 @@ def test_each_batch_writes_its_large_basket_layers_only_once(spark, tmp_path):
             for table in ("order_items", "basket_counts"):
                 assert KeyedTable(spark, str(tmp_path / "out" / table)).can_skip_files
                 assert len(list(tmp_path.glob(f"out/{table}/data/*"))) == batches
+
+
+def test_a_few_batches_of_sun_times_rewrite_no_stored_day(spark, tmp_path):
+    def page(page_id, station, fetched_at, *days):
+        body = "".join(sunrise_row(day, f"06:0{page_id}") for day in days)
+        return page_id, station, "", calendar_page(body), fetched_at
+
+    data = make_data(tmp_path / "tables", sun_days=[("A", "2024-01-01", "05:00", "17:00"), ("C", "2022-01-01")])
+    files = with_table_as_folder(tmp_path / "in", data, "calendar_pages")
+    deliveries = [
+        [page(1, "A", "2024-03-01", 1, 2), page(2, None, "2024-03-01", 1), (3, "A", "", None, "2024-04-01")],
+        [page(4, "A", "2024-02-01", 2, 3), page(5, None, "2024-03-01", 1)],
+        [page(6, "A", "2024-05-01", 1)] * 2 + [page(7, "A", None, 1)],
+    ]
+    for number, pages in enumerate(deliveries):
+        write_rows(files / f"{number}.parquet", "calendar_pages", pages)
+    with session_setting(spark, MAX_UNSORTED_ROWS, "1"):
+        days = backfills.stream_sun_times_upsert(spark, str(files.parent), str(tmp_path / "out"))
+    winners = [("A", 1, 1), ("A", 2, 1), ("A", 3, 4), (None, 1, 5)]
+    expected = [(station, date(2024, 1, day), f"06:0{page_id}", None, page_id) for station, day, page_id in winners]
+    assert_same_rows(days, [*expected, ("C", date(2022, 1, 1), None, None, None)])
+    rejected = spark.read.parquet(str(tmp_path / "out" / "quarantine" / "calendar_pages"))
+    assert_same_rows(rejected.select("page_id"), [(3,), (6,)])
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("out/sun_days/data/*/*.parquet")) == 2 + 3 + 3
