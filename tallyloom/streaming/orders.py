Merge the stored items of stream_basket_counts eight layers at a time

Symptom: stream_basket_counts shuffled 64 MB for 4 MB of order lines.
Evidence: the second and third batches each merged all stored order items again, 15 MB of shuffle, though that table is only looked up by order.
Fix: its layers wait until eight of them are due, so an item is rewritten less often and the number of layers stays logarithmic.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1215 -> 1112 s, shuffle 4.27 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 3.16 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 5714 -> 3983 s, shuffle 25.79 -> 16.27 GB, spill 0.00 -> 0.00 GB, read 6.67 -> 19.98 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 604 -> 503 MB; with hot keys, at 1 GB of input CPU 1504 -> 1079 s, shuffle 4.33 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 2.92 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -12,7 +12,7 @@ from tallyloom.operators import baskets, prices
 from tallyloom.operators.digests import advance, digest
 from tallyloom.operators.joins import Lookup, join_lookup
 from tallyloom.operators.keyed import sum_per_key
-from tallyloom.sinks.keyed_table import KeyedTable, Keying
+from tallyloom.sinks.keyed_table import WIDE_FAN_IN, KeyedTable, Keying
 from tallyloom.sources.feeds import complete, order_lines
 from tallyloom.streaming.runner import append_batch, start_appending, start_batches
 from tallyloom.streaming.watchlist import updated_watchlist
@@ -134,7 +134,7 @@ def start_basket_ranking(
     For each order that a batch touches, its basket before the batch loses a count in ``basket_counts`` and its
     basket after the batch gains one. Both are rebuilt from the stored ``order_items``.
     """
-    per_item = Keying(baskets.ITEM_KEY, summed=True, looked_up_by=["order_no"])
+    per_item = Keying(baskets.ITEM_KEY, summed=True, looked_up_by=["order_no"], fan_in=WIDE_FAN_IN)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         items = KeyedTable(batch.sparkSession, f"{output_dir}/order_items", per_item)

@@ -394,3 +394,29 @@ def test_a_few_batches_of_sun_times_rewrite_no_stored_day(spark, tmp_path):
     rejected = spark.read.parquet(str(tmp_path / "out" / "quarantine" / "calendar_pages"))
     assert_same_rows(rejected.select("page_id"), [(3,), (6,)])
     assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("out/sun_days/data/*/*.parquet")) == 2 + 3 + 3
+
+
+@pytest.fixture
+def stream_orders(spark, tmp_path):
+    """Stream one batch per list of order numbers, each with odd lines too, and compare the ranking with its SQL."""
+    data = make_data(tmp_path / "tables", product_master=[{"sku_id": sku, "description": "x"} for sku in "ABB"])
+    files = with_table_as_folder(tmp_path / "in", data, "order_data")
+    odd = [(None, "A", 1), ("odd", None, 1), ("odd", "unknown", 1), ("odd", "A", None), *[("odd", "B", -0.3)] * 2]
+
+    def run(*deliveries):
+        for name, numbers in enumerate(deliveries):
+            lines = [(f"SO{number:03}", "A", number % 7) for number in numbers] + odd
+            named = [dict(zip(("order_no", "mat_no", "quantity"), line)) for line in lines]
+            write_rows(files / f"{name}.parquet", "order_data", named if numbers else [])
+            stream, products = watch_table(spark, str(files), "order_data"), read_table(spark, data, "product_master")
+            orders.start_basket_ranking(stream, products, str(tmp_path / "out"), top=1000).awaitTermination()
+        ranking = KeyedTable(spark, str(tmp_path / "out" / "basket_ranking")).read()
+        assert_matches_sql(ranking, str(files.parent), sql_of(backfills.stream_basket_counts))
+
+    return run
+
+
+def test_a_few_batches_of_orders_rewrite_no_stored_item(spark, stream_orders, tmp_path):
+    with session_setting(spark, MAX_UNSORTED_ROWS, "100"):
+        stream_orders([], range(200), [], range(150, 350))
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("out/order_items/data/*/*.parquet")) == 2 * 202
