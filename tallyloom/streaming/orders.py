Build the baskets of stream_basket_counts where a batch's items lie

Symptom: stream_basket_counts shuffled each batch's items by order twice.
Evidence: a checkpoint hid from Spark that they were already partitioned by order; the repeat took 2.3 MB per batch of 100,000 lines.
Fix: the items are persisted on disk for the batch instead, and earlier items are brought to them; they move again only if both together call for more tasks.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1215 -> 1112 s, shuffle 4.27 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 3.16 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 5714 -> 3983 s, shuffle 25.79 -> 16.27 GB, spill 0.00 -> 0.00 GB, read 6.67 -> 19.98 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 604 -> 503 MB; with hot keys, at 1 GB of input CPU 1504 -> 1079 s, shuffle 4.33 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 2.92 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -3,6 +3,7 @@
 from datetime import timedelta
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -141,18 +142,27 @@ def start_basket_ranking(
         # The items are stored last, so a batch that is repeated still finds its orders as they were before it.
         if items.has_batch(batch_id):
             return
-        arrived, item_count = materialize_and_measure(baskets.order_items(batch, products), F.count("*"))
-        rank_baskets(_basket_changes(items, arrived, item_count), batch_id, output_dir, top)
-        items.load_reduced(arrived, item_count, batch_id)
+        # Unlike a checkpoint, this lets Spark remember that the items are already partitioned by order.
+        arrived = baskets.order_items(batch, products).persist(StorageLevel.DISK_ONLY)
+        try:
+            item_count = arrived.count()
+            rank_baskets(_basket_changes(items, arrived, item_count), batch_id, output_dir, top)
+            items.load_reduced(arrived, item_count, batch_id)
+        finally:
+            arrived.unpersist()
 
     return start_batches(orders.select("order_no", "mat_no", "quantity"), apply, output_dir, every)
 
 
 def _basket_changes(items: KeyedTable, arrived: DataFrame, item_count: int) -> DataFrame:
-    """For each order that items have ``arrived`` for, a ``count_order`` of 1 for its new basket and -1 for its old."""
+    """For each order that items have ``arrived`` for, a ``count_order`` of 1 for its new basket and -1 for its old.
+
+    The earlier items are brought to those that have arrived, which move only if both together call for more tasks.
+    """
+    partitions = arrived.rdd.getNumPartitions()
 
     def by_order(rows: DataFrame, row_count: int) -> DataFrame:
-        return rows.repartition(tasks_for(rows.sparkSession, row_count), "order_no")
+        return rows.repartition(max(tasks_for(rows.sparkSession, row_count), partitions), "order_no")
 
     def counted(rows: DataFrame, change: int) -> DataFrame:
         return baskets.baskets_of(rows).select("signature", F.lit(change).cast("long").alias("count_order"))
@@ -160,8 +170,10 @@ def _basket_changes(items: KeyedTable, arrived: DataFrame, item_count: int) -> D
     if not items.exists:
         return counted(by_order(arrived, item_count), 1)
     earlier, earlier_count = materialize_and_measure(items.matching(arrived), F.count("*"))
-    current = sum_per_key(by_order(earlier.unionByName(arrived), earlier_count + item_count), baskets.ITEM_KEY)
-    return counted(current, 1).union(counted(by_order(earlier, earlier_count), -1))
+    row_count = earlier_count + item_count
+    earlier = by_order(earlier, row_count)
+    current = sum_per_key(earlier.unionByName(by_order(arrived, row_count)), baskets.ITEM_KEY)
+    return counted(current, 1).union(counted(earlier, -1))
 
 
 def rank_baskets(changes: DataFrame, batch_id: int, output_dir: str, top: int) -> None:

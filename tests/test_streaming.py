@@ -11,13 +11,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyloom import storage
+from tallyloom.operators.baskets import ITEM_KEY
 from tallyloom.operators.production import cancellation_mapping
 from tallyloom.plans import backfills
-from tallyloom.sinks.keyed_table import MAX_UNSORTED_ROWS, KeyedTable
+from tallyloom.sinks.keyed_table import MAX_UNSORTED_ROWS, KeyedTable, Keying
 from tallyloom.sources.folders import WORKBOOK_FILES, all_arrivals, watch_folder
 from tallyloom.sources.tables import SCHEMAS, read_table, table_path
 from tallyloom.streaming import documents, ledger, orders
 from tallyloom.streaming.runner import checkpoint_folder, replay_table, start_batches, watch_table
+from tallyloom.workspace import MAX_TASK_ROWS
 from tests.documents import calendar_page, map_page, report, save_files, sunrise_row, workbook
 from tests.helpers import (
     assert_matches_sql,
@@ -420,3 +422,28 @@ def test_a_few_batches_of_orders_rewrite_no_stored_item(spark, stream_orders, tm
     with session_setting(spark, MAX_UNSORTED_ROWS, "100"):
         stream_orders([], range(200), [], range(150, 350))
     assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("out/order_items/data/*/*.parquet")) == 2 * 202
+
+
+def test_only_earlier_items_are_shuffled_into_their_baskets(stream_orders, monkeypatch, capsys):
+    shuffles, rank_baskets = [], orders.rank_baskets
+
+    def count_shuffles(changes, *arguments):
+        changes.explain()
+        shuffles.append(capsys.readouterr().out.partition("InMemoryRelation")[0].count("Exchange"))
+        rank_baskets(changes, *arguments)
+
+    monkeypatch.setattr(orders, "rank_baskets", count_shuffles)
+    stream_orders(range(200), range(150, 350))
+    assert shuffles == [0, 1]
+
+
+def test_a_small_batch_that_reopens_a_long_order_history_gets_more_tasks(spark, tmp_path):
+    def items(count):
+        return spark.range(count).selectExpr("id % 50 order_no", "string(id) sku", "'x' description", "1 quantity")
+
+    stored = KeyedTable(spark, str(tmp_path), Keying(ITEM_KEY, summed=True, looked_up_by=["order_no"]))
+    stored.load(items(5_000))
+    with session_setting(spark, MAX_TASK_ROWS, "100"):
+        changes = orders._basket_changes(stored, items(50).repartition(2, "order_no"), 50)
+    assert changes.where("count_order = 1").rdd.getNumPartitions() > 50
+    assert_same_rows(changes.groupBy("count_order").count(), [(1, 50), (-1, 50)])
