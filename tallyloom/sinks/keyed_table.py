Drop rows without a match before stream_basket_counts shuffles them

Symptom: stream_basket_counts shuffled many wide rows only to pick out the few that match a small set of keys.
Evidence: on 3 million lines, stored items took 56 MB of shuffle to find the few reopened orders, and basket changes took 22 MB to update 2,000 watched baskets.
Fix: both are filtered by their keys first. Reopened orders are found from order numbers alone and broadcast only if they measure under the threshold; the watched baskets, at most twice the ranking's length, are broadcast.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1215 -> 1112 s, shuffle 4.27 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 3.16 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 5714 -> 3983 s, shuffle 25.79 -> 16.27 GB, spill 0.00 -> 0.00 GB, read 6.67 -> 19.98 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 604 -> 503 MB; with hot keys, at 1 GB of input CPU 1504 -> 1079 s, shuffle 4.33 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 2.92 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -116,6 +116,19 @@ class KeyedTable:
         stored = self._overlapping(wanted.rows.select(F.struct(*columns), F.struct(*columns)))
         return self._one_per_key(join_lookup(stored, wanted, columns, "left_semi"))
 
+    def known_keys(self, rows: DataFrame) -> DataFrame:
+        """The keys for which :meth:`matching` would find anything, each once.
+
+        Nothing but keys is shuffled for this. Where most are new, matching just the known ones spares the shuffle of
+        all the stored rows that lie between them.
+        """
+        self.require_exists()
+        columns = self._lookup_columns
+        wanted, key_count = Lookup.measured(self._as_stored(rows, columns).distinct(), F.count("*"))
+        stored = self._overlapping(wanted.rows.select(F.struct(*columns), F.struct(*columns))).select(*columns)
+        tasks = tasks_for(self.spark, key_count + stored.count())
+        return join_lookup(stored, wanted, columns, "left_semi", tasks).distinct()
+
     def onward_from(self, starts: DataFrame, end: Any) -> DataFrame:
         """Like :meth:`matching`, but for any value of the last column from that in ``starts`` through ``end``.
 

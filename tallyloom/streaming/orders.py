@@ -169,7 +169,7 @@ def _basket_changes(items: KeyedTable, arrived: DataFrame, item_count: int) -> D
 
     if not items.exists:
         return counted(by_order(arrived, item_count), 1)
-    earlier, earlier_count = materialize_and_measure(items.matching(arrived), F.count("*"))
+    earlier, earlier_count = materialize_and_measure(items.matching(items.known_keys(arrived)), F.count("*"))
     row_count = earlier_count + item_count
     earlier = by_order(earlier, row_count)
     current = sum_per_key(earlier.unionByName(by_order(arrived, row_count)), baskets.ITEM_KEY)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.baskets import most_ordered_first
 from tallyloom.operators.keyed import sum_per_key
 from tallyloom.sinks.keyed_table import KeyedTable
-from tallyloom.workspace import materialize_and_measure
+from tallyloom.workspace import materialize, materialize_and_measure
 
 
 class _Bar(NamedTuple):
@@ -35,22 +35,25 @@ def updated_watchlist(watchlist: KeyedTable, counts: KeyedTable, changes: DataFr
     """The rows of the ``watchlist`` after some ``changes`` of ``count_order``, which ``counts`` must have already.
 
     They are at most twice ``top`` baskets with their exact counts, and the first ``top`` of all are among them.
+    The ``changes`` must be materialized, and name each basket once.
     """
     bar = _stored_bar(watchlist.read()) if watchlist.exists else None
     if bar is None:
         return _watched(counts.read(), top, _Bar())
 
-    former = watchlist.read().selectExpr("signature", "count_order", "1 AS watched")
-    merged = sum_per_key(former.unionByName(changes.withColumn("watched", F.lit(0))), ["signature"])
-    gain = F.when(F.col("watched") == 0, F.col("count_order"))
-    merged, (climbers, best_gain) = materialize_and_measure(
-        merged.where("count_order > 0"), F.struct(F.count(gain), F.max(gain))
-    )
-    known, raised = merged.where("watched = 1").drop("watched"), bar._replace(orders=bar.orders + (best_gain or 0))
+    former = watchlist.read().select("signature", "count_order")
+    # However many baskets there are, at most twice ``top`` of them are broadcast.
+    watched = F.broadcast(former.select(F.col("signature").alias("watched")))
+    is_watched = F.col("signature").eqNullSafe(F.col("watched"))
+    totals = sum_per_key(former.unionByName(changes.join(watched, is_watched, "left_semi")), ["signature"])
+    known = materialize(totals.where("count_order > 0"))
+    gains = changes.join(watched, is_watched, "left_anti").where("count_order > 0")
+    climbers, best_gain = gains.agg(F.count("*"), F.max("count_order")).first()
+    raised = bar._replace(orders=bar.orders + (best_gain or 0))
     if known.where(raised.is_cleared()).count() >= top:
         return _watched(known, top, raised)
     if 0 < climbers <= top:
-        known = known.unionByName(counts.matching(merged.where("watched = 0")))
+        known = known.unionByName(counts.matching(gains))
         known, cleared = materialize_and_measure(known, F.count_if(bar.is_cleared()))
         if cleared >= top:
             return _watched(known, top, bar)

@@ -87,6 +87,15 @@ def test_ten_thousand_new_orders_and_some_late_ones_read_little_of_a_large_table
     assert scanned[0] == (0, 0) and scanned[1][1] == 1_003 and scanned[1][0] <= 80_000
 
 
+def test_known_keys_come_once_each_from_the_few_files_that_hold_them(spark, tmp_path, monkeypatch, nothing_broadcast):
+    table = KeyedTable(spark, str(tmp_path), Keying(["order_no", "id"], looked_up_by=["order_no"]))
+    with session_setting(spark, MAX_UNSORTED_ROWS, "100"), rows_scanned(monkeypatch, "known_keys") as scanned:
+        table.load(spark.range(40_000).selectExpr("nullif(id DIV 4, 0) AS order_no", "id"))
+        known = table.known_keys(spark.createDataFrame([(None,), (7,), (7,), (10_000,)], "order_no long"))
+    assert_same_rows(known, [(7,)])
+    assert scanned[0][0] < 4_000
+
+
 def test_sorted_layers_give_the_lookups_of_a_plain_dictionary(spark, tmp_path, any_windows):
     chance, expected = random.Random(6), {}
     names = [None, "", "a", "a ", "B", "ไทย", "😀", *map(str, range(20))] + ["hot"] * 13

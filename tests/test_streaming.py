@@ -447,3 +447,17 @@ def test_a_small_batch_that_reopens_a_long_order_history_gets_more_tasks(spark,
         changes = orders._basket_changes(stored, items(50).repartition(2, "order_no"), 50)
     assert changes.where("count_order = 1").rdd.getNumPartitions() > 50
     assert_same_rows(changes.groupBy("count_order").count(), [(1, 50), (-1, 50)])
+
+
+def test_stored_items_that_lie_between_new_orders_are_not_shuffled(spark, stream_orders, monkeypatch, capsys):
+    plans, matching = [], KeyedTable.matching
+
+    def explained(table, rows):
+        (found := matching(table, rows)).explain()
+        plans.append(capsys.readouterr().out)
+        return found
+
+    monkeypatch.setattr(KeyedTable, "matching", explained)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1k"):
+        stream_orders(range(0, 400, 2), [8, *range(1, 400, 2)])
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
