Sum like lines in a shuffle of their own only for a huge order

Symptom: with a master too large to broadcast, stream_basket_counts and the other whole-basket jobs shuffled each described line twice on the way to its order.
Evidence: on 3 million lines these two shuffles took 39 and 53 MB, and the first, which is there to spread a huge order, removed under 3% of the rows.
Fix: a count over the order numbers tells whether any order exceeds an average task; if none does, lines go straight to their order's task.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1215 -> 1112 s, shuffle 4.27 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 3.16 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 5714 -> 3983 s, shuffle 25.79 -> 16.27 GB, spill 0.00 -> 0.00 GB, read 6.67 -> 19.98 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 604 -> 503 MB; with hot keys, at 1 GB of input CPU 1504 -> 1079 s, shuffle 4.33 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 2.92 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numbers import ratio, sum_or_zero
 from tallyloom.functions.text import ITEM_LABEL_END, item_label
 from tallyloom.operators.catalogue import canonical_skus
-from tallyloom.operators.joins import Lookup, join_lookup
+from tallyloom.operators.joins import Lookup, has_hot_key, join_lookup
 from tallyloom.operators.keyed import top_per_key
 from tallyloom.operators.reshape import spread_items
 from tallyloom.operators.statistics import histogram, summarize
@@ -41,7 +41,10 @@ def order_items(lines: DataFrame, products: DataFrame, code: str = "mat_no") ->
         known = join_lookup(ordered, catalogue, ["code"], "left_semi")
         described = join_lookup(_gather_orders(known, tasks), catalogue, ["code"])
     else:
-        described = _gather_orders(join_lookup(ordered, catalogue, ["code"], tasks=tasks).drop("code"), tasks)
+        joined = join_lookup(ordered, catalogue, ["code"], tasks=tasks).drop("code")
+        # Summing like lines first takes a further shuffle with their descriptions, which only a huge order is worth.
+        has_huge_order = has_hot_key(ordered, ["order_no"], tasks)
+        described = _gather_orders(joined, tasks) if has_huge_order else joined.repartition(tasks, "order_no")
     return described.groupBy(*ITEM_KEY).agg(sum_or_zero(F.col("quantity") * F.col("copies")).alias("quantity"))
 
 

@@ -93,6 +93,11 @@ def salt(rows: DataFrame, other: DataFrame, salts: Column | int = _SALTS_FOR_ANY
     )
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str], tasks: int) -> bool:
+    """Whether some key may have more rows than an average one of so many ``tasks``. This takes a pass over them."""
+    return _salts_per_key(rows, keys, tasks) is not None
+
+
 def _salts_per_key(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> Column | None:
     """The number of salts for a row's key: 1 unless it has more rows than an average task. None if no key has.
 

@@ -68,6 +68,20 @@ def test_lines_get_their_descriptions_after_their_last_shuffle(spark, sample_dir
     assert last_step_first == ["BroadcastHashJoin Inner", "Exchange", "Exchange"]
 
 
+@pytest.mark.parametrize(("repeats", "order_shuffles"), [(2, 1), (5_000, 2)])
+def test_described_lines_are_shuffled_twice_only_for_a_huge_order(
+    spark, tmp_path, plan_of, nothing_broadcast, repeats, order_shuffles
+):
+    lines = [(str(number), "A", 1) for number in range(2_000)] + [("repeated", "A", -0.5)] * repeats
+    lines += [(None, "A", 1)] * 5_000 + [("no code", None, 1), ("no quantity", "A", None)]
+    named = [dict(zip(("order_no", "mat_no", "quantity"), line)) for line in lines]
+    data = make_data(tmp_path, order_data=named, product_master=[{"sku_id": "A", "description": "a"}] * 2)
+    items = order_items(*(read_table(spark, data, name) for name in ("order_data", "product_master")))
+    assert plan_of(baskets_of(items)).count("hashpartitioning(order_no") == order_shuffles
+    expected = [(str(number), 4) for number in range(2_000)] + [("repeated", -2 * repeats), ("no quantity", 0)]
+    assert_same_rows(items.select("order_no", "quantity"), expected)
+
+
 def test_monthly_rankings_are_cut_before_their_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(baskets.top_baskets_by_month(spark, sample_dir))
 
