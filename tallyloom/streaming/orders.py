Shuffle line details in stream_daily_channel_sales only for late lines

Symptom: stream_daily_channel_sales shuffled 103 MB for 44 MB of order lines.
Evidence: 98 MB went into the deduplication by line id, where every line carried its order number, SKU and load time, which only the table of late lines stores.
Fix: those three columns are set to null before that shuffle unless the line is late.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 960 -> 1032 s, shuffle 1.29 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3753 -> 3201 s, shuffle 6.99 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.46 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1112 -> 1113 s, shuffle 1.28 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -83,6 +83,8 @@ def start_daily_sales(
         .where("channel IS NOT NULL AND order_cdate IS NOT NULL")
         .withColumn("late", F.col("loaded_at") - F.col("order_cdate") > late_after)
         .select("line_id", "order_no", "channel", "mat_no", "sale_date", "qty", "amount", "loaded_at", "late")
+        # Only late lines are stored with these details, so the others pass through the shuffle without them.
+        .withColumns({name: F.when(late, F.col(name)) for name in ("order_no", "mat_no", "loaded_at")})
         .dropDuplicates(["line_id"])
     )
     return start_batches(lines, apply, output_dir, every)

@@ -4,7 +4,7 @@ import functools
 import random
 import shutil
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,7 +19,7 @@ from tallyloom.sources.folders import WORKBOOK_FILES, all_arrivals, watch_folder
 from tallyloom.sources.tables import SCHEMAS, read_table, table_path
 from tallyloom.streaming import documents, ledger, orders
 from tallyloom.streaming.runner import checkpoint_folder, replay_table, start_batches, watch_table
-from tallyloom.workspace import MAX_TASK_ROWS
+from tallyloom.workspace import MAX_TASK_ROWS, materialize
 from tests.documents import calendar_page, map_page, report, save_files, sunrise_row, workbook
 from tests.helpers import (
     assert_matches_sql,
@@ -127,6 +127,30 @@ def test_late_lines_are_set_apart_once(spark, stop_and_resume, shuffled_dir, tmp
     assert set_apart.count() == sum(day.late_lines for day in daily.collect()) > 0
 
 
+def test_only_late_lines_take_their_details_through_deduplication(spark, tmp_path, monkeypatch):
+    common = {"order_no": "SO1", "mat_no": "A", "order_cdate": "2024-01-01", "quantity": 2, "amount": 5, "online": 0}
+    loads = {1: "2024-01-08", 2: None, 3: "2024-01-09", None: "2024-01-02"}
+    lines = [common | {"line_id": line_id, "loaded_at": loaded_at} for line_id, loaded_at in loads.items()]
+    lines.append(common | {"line_id": 4, "loaded_at": "2024-01-09", "order_no": None, "quantity": None})
+    details = []
+
+    def start_recording(stream, apply, *arguments):
+        def record_then_apply(batch, batch_id):
+            batch = materialize(batch)
+            details.extend(batch.where("late IS NOT TRUE").select("order_no", "mat_no", "loaded_at").collect())
+            apply(batch, batch_id)
+
+        return start_batches(stream, record_then_apply, *arguments)
+
+    monkeypatch.setattr(orders, "start_batches", start_recording)
+    daily = backfills.stream_daily_channel_sales(spark, make_data(tmp_path / "in", order_data=lines * 2), str(tmp_path))
+    day, loaded = date(2024, 1, 1), datetime(2024, 1, 9)
+    assert_same_rows(daily, [(day, "Offline", 2, 4, 10, 2)])
+    late_lines = [(3, "SO1", "Offline", "A", day, 2, 5, loaded), (4, None, "Offline", "A", day, None, 5, loaded)]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "late_lines")).drop("batch"), late_lines)
+    assert details == [(None, None, None)] * 3
+
+
 def test_each_map_page_is_appended_once(spark, stop_and_resume, shuffled_dir, tmp_path):
     daily = stop_and_resume(backfills.stream_place_lookups)
     assert_matches_sql(daily, shuffled_dir, sql_of(backfills.stream_place_lookups))
